@@ -1,5 +1,5 @@
 SELECT object_name,
-       CASE WHEN object_name IN (SELECT object_name FROM raw_files) THEN 'refused' ELSE 'copied' END AS status,
-       CASE WHEN status = 'copied' THEN strlen(content) END AS size_bytes,
-       CASE WHEN status = 'copied' THEN sha256(content) END AS sha256
-FROM source_objects
+       CASE WHEN file_id IS NULL THEN 'copied' ELSE 'refused' END AS status,
+       CASE WHEN file_id IS NULL THEN strlen(content) END AS size_bytes,
+       CASE WHEN file_id IS NULL THEN sha256(content) END AS sha256
+FROM source_objects LEFT JOIN raw_files USING (object_name)
