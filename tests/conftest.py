@@ -3,11 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables, write_snapshot
 from tillhouse.session import build_session
 from tillhouse.sources.scratch import scratch_scope
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def shared_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -29,3 +28,13 @@ def shared_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSe
 def spark(shared_session: SparkSession) -> Iterator[SparkSession]:
     with scratch_scope():
         yield shared_session
+
+
+@pytest.fixture(scope="session")
+def awkward_snapshot(shared_session: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(shared_session: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})

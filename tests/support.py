@@ -2,17 +2,29 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.operators.joins import BROADCAST_BYTES_SETTING
+from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
+from tillhouse.sources.storage import Location
+
+PROFILE_HEADER = "customer_id,first_name,last_name,email,signup_date"
+TRANSACTION_HEADER = "transaction_id,customer_id,transaction_date,amount,category"
+
+# Settings under which small tables take the routes meant for huge ones: no broadcasts, and hot keys.
+AS_IF_HUGE = {BROADCAST_BYTES_SETTING: "0", HOT_KEY_ROWS_SETTING: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_dir(scale: str) -> str:
@@ -28,10 +40,58 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
+def arrow_table(schema: str, values: Iterable[Sequence]) -> pa.Table:
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in values], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in values], to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, values), StructType.fromDDL(schema))
+
+
+def stored_transactions(spark: SparkSession, purchases: Iterable[Sequence]) -> DataFrame:
+    """A transaction table of (customer_id, transaction_date, amount, category) rows, with ids t0, t1, ..."""
+    numbered = [(f"t{at}", *row, row[2] > 1000, None, None, None) for at, row in enumerate(purchases)]
+    return frame(spark, schemas.TRANSACTIONS, numbered)
+
+
+def text_file(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def files_below(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_publishing(table: str | Path) -> Iterator[None]:
+    """Expect the block to die when it has written new rows for ``table`` but not yet shown them to readers."""
+    create_text = Location.create_text
+
+    def create_or_die(location: Location, text: str) -> None:
+        if f"{table}/_versions/" in location.uri:
+            raise OSError("stopped by the test")
+        create_text(location, text)
+
+    with patch.object(Location, "create_text", create_or_die), pytest.raises(Exception, match="stopped by the test"):
+        yield
 
 
 def _plain(value: object) -> object:

@@ -2,14 +2,30 @@
 
 import pytest
 
-from tests.support import assert_matches_statement, data_dir
+from tests.support import AS_IF_HUGE, assert_matches_statement, data_dir, settings
 from tillhouse import catalog, specs
 
 QUERIES = catalog.queries()
 STATEMENTS = specs.statements()
 
+each_query = pytest.mark.parametrize("name", STATEMENTS)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_snapshot_of_the_shop(spark, name):
-    folder = data_dir("sf0.01")
+
+def check(spark, name, folder):
     assert_matches_statement(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+
+@each_query
+def test_on_a_snapshot_of_the_shop(spark, name):
+    check(spark, name, data_dir("sf0.01"))
+
+
+@each_query
+def test_on_awkward_rows_by_the_routes_for_huge_tables(spark, name, awkward_snapshot):
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}):
+        check(spark, name, awkward_snapshot)
+
+
+@each_query
+def test_on_empty_tables(spark, name, empty_snapshot):
+    check(spark, name, empty_snapshot)

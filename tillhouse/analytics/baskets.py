@@ -36,7 +36,8 @@ def _baskets_of(items: DataFrame, categories: Lookup) -> DataFrame:
     A category in too few baskets can't be part of any result. Leaving those out first, one-off notes
     above all, bounds a basket by the recurring categories however much its customer buys.
     """
-    return categories.attach(items, "left_semi").groupBy(*_BASKET).agg(F.sort_array(F.collect_list("category")).alias("items"))
+    recurring = categories.attach(items, "left_semi")
+    return recurring.groupBy(*_BASKET).agg(F.sort_array(F.collect_list("category")).alias("items"))
 
 
 def pair_affinity(transactions: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -45,9 +46,10 @@ def pair_affinity(transactions: DataFrame, min_baskets: int = 2) -> DataFrame:
     Equal baskets are counted together, and so are equal remainders of baskets: a category with the
     categories after it. Those are spread over all tasks and summed into pair counts where they are.
     """
-    spark = transactions.sparkSession
     items = _basket_items(transactions, F.col("date"))
-    basket_count, categories = run_together(spark, lambda: _count_baskets(items), lambda: _categories_in(items, min_baskets))
+    basket_count, categories = run_together(
+        transactions.sparkSession, lambda: _count_baskets(items), lambda: _categories_in(items, min_baskets)
+    )
     remainders = (
         _baskets_of(items, categories)
         .where(F.size("items") > 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import MISSING_EMAIL, PROFILE
 from tillhouse.functions import dates, money
 from tillhouse.functions.text import folded, is_filled
+from tillhouse.operators.columns import where_known
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.tables import Table
@@ -39,10 +40,9 @@ def _leading_values(rows: DataFrame, value: str, order: Sequence[Column | str],
 def summaries(profiles: DataFrame, transactions: DataFrame, categories: int = 3, purchases: int = 5) -> DataFrame:
     """Per customer: the current email, spending, the categories with most spending and the latest purchases."""
     by_category = transactions.where(is_filled("category")).groupBy("customer_id", "category")
-    favourites = _leading_values(
-        by_category.agg(money.total().alias("spent")), "category", [F.desc("spent"), "category"], categories, "favourites"
-    )
-    timed = transactions.withColumn("moment", dates.exact_timestamp("transaction_date")).dropna(subset="moment")
+    spent = by_category.agg(money.total().alias("spent"))
+    favourites = _leading_values(spent, "category", [F.desc("spent"), "category"], categories, "favourites")
+    timed = where_known(transactions, "moment", dates.exact_timestamp("transaction_date"))
     latest = _leading_values(timed, "transaction_id", [F.desc("moment"), "transaction_id"], purchases, "latest")
     return (
         current_profiles(profiles)

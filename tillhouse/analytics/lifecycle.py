@@ -67,7 +67,8 @@ def monthly_flow(transactions: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("customer_id").orderBy("month")
     neighbours = active.withColumns({"before": F.lag(month).over(in_time), "after": F.lead(month).over(in_time)})
 
-    entry = F.when(F.col("before").isNull(), "new").when(F.col("before") == month - 1, "retained").otherwise("returning")
+    before = F.col("before")
+    entry = F.when(before.isNull(), "new").when(before == month - 1, "retained").otherwise("returning")
     lapse = F.when(~F.col("after").eqNullSafe(month + 1), "lapsed")
     moves = neighbours.select(F.stack(F.lit(2), month, entry, month + 1, lapse).alias("month", "move")).dropna()
 

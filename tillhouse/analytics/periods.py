@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import DATE_PARTS
 from tillhouse.functions import dates, money
 from tillhouse.operators.groups import including
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dated
 
 
@@ -47,8 +48,8 @@ def _monthly_cents(transactions: DataFrame) -> DataFrame:
 
 def month_pivot(transactions: DataFrame) -> DataFrame:
     """Each category's spending per year, with columns m01 to m12 that are null for months without any."""
-    month = F.col("month")
-    columns = [money.to_amount(F.sum(F.when(month % 12 == at, F.col("cents")))).alias(f"m{at + 1:02d}") for at in range(12)]
+    month, cents = F.col("month"), F.col("cents")
+    columns = [money.to_amount(F.sum(F.when(month % 12 == at, cents))).alias(f"m{at + 1:02d}") for at in range(12)]
     return (
         _monthly_cents(transactions)
         .groupBy("category", F.floor(month / 12).cast("int").alias("calendar_year"))
@@ -61,7 +62,7 @@ def monthly_growth(transactions: DataFrame) -> DataFrame:
 
     A ratio is null if its base is missing or zero; a month without spending is never skipped over.
     """
-    totals = _monthly_cents(transactions).withColumn("total_amount", money.to_amount("cents"))
+    totals = materialize(_monthly_cents(transactions)).withColumn("total_amount", money.to_amount("cents"))
     overall = totals.groupBy("month").agg(money.total("total_amount").alias("all_categories"))
 
     def growth_over(months: int) -> Column:

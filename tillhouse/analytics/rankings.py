@@ -57,10 +57,9 @@ def top_customers(profiles: DataFrame, transactions: DataFrame, places: int = 10
 
 def purchase_summaries(transactions: DataFrame) -> DataFrame:
     """Each buying customer's last purchase date, number of dated transactions and their total."""
-    return (
-        dated_purchases(transactions)
-        .groupBy("customer_id")
-        .agg(F.max("date").alias("last_purchase"), F.count("*").alias("transactions"), money.total().alias("total_amount"))
+    customers = dated_purchases(transactions).groupBy("customer_id")
+    return customers.agg(
+        F.max("date").alias("last_purchase"), F.count("*").alias("transactions"), money.total().alias("total_amount")
     )
 
 

@@ -11,6 +11,9 @@ from tillhouse.warehouse import dated_purchases
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
+# The sketches of all reading tasks are merged in this many tasks first, so the last merge has a bounded input.
+_MERGE_LANES = 256
+
 
 def store_customer_sketches(transactions: DataFrame, target: str, log2_registers: int = 13) -> DataFrame:
     """Replace ``target`` with a HyperLogLog sketch of the buyers of each month and category.
@@ -60,11 +63,19 @@ def heavy_customers(transactions: DataFrame, one_in: int = 2000) -> DataFrame:
     The sketch never counts too low, so no such id is missed. With ten counters for each id that
     could qualify, it counts too high by less than half the threshold.
     """
-    sketch = F.call_function("approx_top_k", F.col("customer_id"), F.lit(2 * one_in), F.lit(10 * one_in))
-    summary = transactions.agg(sketch.alias("leaders"), F.count("customer_id").alias("total_transactions"))
-    return summary.select(F.inline("leaders").alias("customer_id", "transactions_estimate"), "total_transactions").where(
-        F.col("customer_id").isNotNull() & (F.col("transactions_estimate") * one_in > F.col("total_transactions"))
+    counters = F.lit(10 * one_in)
+    lanes = transactions.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(
+        F.call_function("approx_top_k_accumulate", F.col("customer_id"), counters).alias("sketch"),
+        F.count("customer_id").alias("rows"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    summary = lanes.groupBy(F.lit("all").alias("scope")).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in)).alias("leaders"),
+        F.sum("rows").alias("total_transactions"),
     )
+    leaders = summary.select(F.inline("leaders").alias("customer_id", "transactions_estimate"), "total_transactions")
+    is_heavy = F.col("transactions_estimate") * one_in > F.col("total_transactions")
+    return leaders.where(F.col("customer_id").isNotNull() & is_heavy)
 
 
 def audit_sample(transactions: DataFrame, seed: int = 0, per_category: int = 50) -> DataFrame:

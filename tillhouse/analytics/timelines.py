@@ -1,57 +1,76 @@
 """Each customer's transactions in time order.
 
 An ordinary customer's rows are sorted in one task. Those of a hot customer, such as the walk-in
-account, are first cut into stretches of time that are worked on separately.
+account, take a second route to the same result, on which they are never brought together.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
 from tillhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from tillhouse.operators.columns import where_known
 from tillhouse.operators.dedup import descending, keep_first
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, with_running
 from tillhouse.operators.skew import hot_key_test
 from tillhouse.warehouse import timed_purchases
 
 
-def running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
-    """Each timed purchase with its number, the customer's total so far and of the last ``days``, and the pause before.
+def _accumulated_in_one_sort(purchases: DataFrame, window_seconds: int) -> DataFrame:
+    """The windowed total is a difference of two running sums: linear, where a sliding frame would be quadratic."""
+    by_time = Window.partitionBy("customer_id").orderBy("second")
+    in_order = by_time.orderBy("second", "transaction_id")
 
-    Every purchase is paired with an event that takes its amount back when it leaves the window. The
-    windowed total is then a running sum too, which is linear where a sliding frame would be quadratic.
-    """
-    second, cents = F.col("second"), F.col("cents")
-    is_purchase = F.col("transaction_id").isNotNull()
-    events = (
-        timed_purchases(transactions)
-        .withColumn("expires", F.explode(F.lit([False, True])))
-        .select(
-            "customer_id",
-            F.when(~F.col("expires"), F.col("transaction_id")).alias("transaction_id"),
-            (second + F.when(F.col("expires"), days * SECONDS_PER_DAY).otherwise(0)).alias("second"),
-            (money.cents() * F.when(F.col("expires"), -1).otherwise(1)).alias("cents"),
-        )
+    def spent_until(offset: int) -> Column:
+        return F.zeroifnull(F.sum("cents").over(by_time.rangeBetween(Window.unboundedPreceding, offset)))
+
+    return purchases.withColumns(
+        {
+            "purchase_number": F.row_number().over(in_order).cast("bigint"),
+            "so_far": F.sum("cents").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "previous_second": F.lag("second").over(in_order),
+            "in_window": spent_until(0) - spent_until(-window_seconds),
+        }
     )
-    accumulated = with_running(
-        events,
-        keys=["customer_id"],
-        order=["second", "transaction_id"],
-        block=F.when(hot_key_test(transactions, ["customer_id"]), F.floor(second / SECONDS_PER_HOUR)),
-        measures={
-            "purchase_number": Running("sum", is_purchase.cast("int")),
-            "so_far": Running("sum", F.when(is_purchase, cents)),
-            "in_window": Running("sum", cents, "ties"),
-            "previous_second": Running("max", F.when(is_purchase, second), "previous"),
-        },
+
+
+def _accumulated_by_hour(purchases: DataFrame, window_seconds: int) -> DataFrame:
+    """Each purchase gets a twin that takes its amount back on leaving the window, so all measures are running ones."""
+    second, cents, is_purchase = F.col("second"), F.col("cents"), F.col("is_purchase")
+    events = purchases.withColumn("is_purchase", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "transaction_id": F.when(is_purchase, F.col("transaction_id")),
+            "second": F.when(is_purchase, second).otherwise(second + window_seconds),
+            "cents": F.when(is_purchase, cents).otherwise(-cents),
+        }
+    )
+    measures = {
+        "purchase_number": Running("sum", is_purchase.cast("bigint")),
+        "so_far": Running("sum", F.when(is_purchase, cents)),
+        "previous_second": Running("max", F.when(is_purchase, second), "previous"),
+        "in_window": Running("sum", cents, "ties"),
+    }
+    hour = F.floor(second / SECONDS_PER_HOUR)
+    accumulated = with_running(events, ["customer_id"], ["second", "transaction_id"], hour, measures)
+    return accumulated.where(is_purchase).drop("is_purchase")
+
+
+def running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
+    """Each timed purchase with its number, the customer's total so far and in the last ``days``, and the pause."""
+    purchases = timed_purchases(transactions).select(
+        "transaction_id", "customer_id", "second", money.cents().alias("cents")
     )
-    return accumulated.where(is_purchase).select(
+    is_hot = hot_key_test(transactions, ["customer_id"])
+    ordinary = _accumulated_in_one_sort(purchases.where(~is_hot), days * SECONDS_PER_DAY)
+    hot = _accumulated_by_hour(purchases.where(is_hot), days * SECONDS_PER_DAY)
+    return ordinary.unionByName(hot).select(
         "transaction_id",
         "customer_id",
         "purchase_number",
         money.to_amount("so_far").alias("running_total"),
         money.to_amount("in_window").alias(f"last_{days}_days_total"),
-        (second - F.col("previous_second")).alias("seconds_since_previous"),
+        (F.col("second") - F.col("previous_second")).alias("seconds_since_previous"),
     )
 
 
@@ -79,55 +98,50 @@ def visits(transactions: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     A slot of time as long as the pause can't hold a break. So for hot customers only the slots are
     sorted and numbered, and the calendar bounds how many of those there are.
     """
-    purchases = timed_purchases(transactions)
+    purchases = timed_purchases(transactions).select("customer_id", "second", "category", "amount")
     is_hot = hot_key_test(transactions, ["customer_id"])
     ordinary = _numbered_visits(purchases.where(~is_hot), "second", "second", pause_seconds)
 
+    slot = ["customer_id", "slot"]
     slotted = purchases.where(is_hot).withColumn("slot", F.floor(F.col("second") / (pause_seconds + 1)))
-    slots = slotted.groupBy("customer_id", "slot").agg(F.min("second").alias("first"), F.max("second").alias("last"))
-    hot = slotted.join(_numbered_visits(slots, "first", "last", pause_seconds), ["customer_id", "slot"])
-    return _summarized_visits(ordinary).unionByName(_summarized_visits(hot))
+    slots = slotted.groupBy(slot).agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    numbers = Lookup(_numbered_visits(slots, "first", "last", pause_seconds).select(*slot, "visit_number"), slot)
+    return _summarized_visits(ordinary).unionByName(_summarized_visits(numbers.attach(slotted)))
+
+
+def _with_version_in_force(probes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Put versions and probes on one timeline and carry each version forward, so that none is compared twice."""
+    is_probe = F.col("version").isNull()
+    in_time = Window.partitionBy("customer_id").orderBy("date", is_probe)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    timeline = probes.unionByName(versions, allowMissingColumns=True).withColumns(
+        {"in_force": F.last("version", ignorenulls=True).over(so_far), "versions": F.count("version").over(ever)}
+    )
+    return timeline.where(is_probe).drop("version")
 
 
-def profiles_as_of(profiles: DataFrame, transactions: DataFrame, lanes_per_day: int = 64) -> DataFrame:
+def profiles_as_of(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each transaction with the profile version in force on its day.
 
-    The status is ``matched``, ``undated``, ``no_profile`` or ``before_signup``. Versions and
-    transactions are put on one timeline and the latest version is carried forward, so no transaction
-    is compared with more than one. Each day of a hot customer is spread over ``lanes_per_day`` blocks.
+    The status is ``matched``, ``undated``, ``no_profile`` or ``before_signup``. For hot customers the
+    answer is found once per day and then looked up.
     """
-    dated_profiles = profiles.withColumn("date", dates.leading_date("signup_date")).where(F.col("date").isNotNull())
-    versions = keep_first(dated_profiles, ["customer_id", "date"], descending(["email", "last_name"]))
-    # Each version also leaves a mark before all dates, which tells early transactions that a profile exists.
-    marks = versions.withColumn("date", F.explode(F.array("date", F.lit(None)))).select(
-        "customer_id",
-        "date",
-        F.lit(0).alias("lane"),
-        F.struct(F.col("date").alias("profile_date"), "email", "last_name").alias("version"),
-    )
-    probes = transactions.select(
-        "transaction_id",
-        "customer_id",
-        dates.leading_date("transaction_date").alias("date"),
-        (1 + F.pmod(F.hash("transaction_id"), F.lit(lanes_per_day))).alias("lane"),
-    )
-    day = F.zeroifnull(F.datediff("date", F.lit("0000-12-31").cast("date")))
-    timeline = with_running(
-        marks.unionByName(probes, allowMissingColumns=True),
-        keys=["customer_id"],
-        order=["date", "lane"],
-        block=F.when(hot_key_test(transactions, ["customer_id"]), day.cast("bigint") * (lanes_per_day + 1) + F.col("lane")),
-        measures={"in_force": Running("max", "version")},
+    day = ["customer_id", "date"]
+    dated_profiles = where_known(profiles.dropna(subset="customer_id"), "date", dates.leading_date("signup_date"))
+    versions = keep_first(dated_profiles, day, descending(["email", "last_name"])).select(
+        *day, F.struct(F.col("date").alias("profile_date"), "email", "last_name").alias("version")
     )
+    probes = transactions.select("transaction_id", "customer_id", dates.leading_date("transaction_date").alias("date"))
 
-    in_force = F.col("in_force")
-    is_matched = in_force["profile_date"].isNotNull()
+    is_hot = hot_key_test(transactions, ["customer_id"])
+    ordinary = _with_version_in_force(probes.where(~is_hot), versions.where(~is_hot))
+    hot_days = _with_version_in_force(probes.where(is_hot).select(day).distinct(), versions.where(is_hot))
+    answered = ordinary.unionByName(Lookup(hot_days, day).attach(probes.where(is_hot)))
     status = (
-        F.when(is_matched, "matched")
+        F.when(F.col("in_force").isNotNull(), "matched")
         .when(F.col("date").isNull(), "undated")
-        .when(in_force.isNull(), "no_profile")
+        .when(F.col("versions") == 0, "no_profile")
         .otherwise("before_signup")
     )
-    values = [F.when(is_matched, in_force[name]).alias(name) for name in ("profile_date", "email", "last_name")]
-    answered = timeline.where(F.col("lane") > 0)
-    return answered.select("transaction_id", "customer_id", status.alias("status"), *values)
+    return answered.select("transaction_id", "customer_id", status.alias("status"), "in_force.*")

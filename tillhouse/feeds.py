@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.functions.text import clean_category, part_count
+from tillhouse.functions.text import clean_category, has_parts
+from tillhouse.operators.columns import where_known, with_column_once
 from tillhouse.operators.dedup import descending, keep_first
 from tillhouse.sources.deliveries import data_lines, origin
 
@@ -20,6 +21,9 @@ DATE_PARTS = ("year", "month", "day")
 # How senders write an email that they don't have.
 MISSING_EMAIL = "null"
 
+# The reason given for a line that lacks fields.
+SHORT = "short"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,7 +33,7 @@ class Feed:
         fields: the declared schema, all text, in file order. The first field is the key.
         precedence: among lines of one key, the greatest in these raw fields wins.
         defect: why a complete line can't be loaded; null if it can.
-        clean_columns: the clean row of a complete line without defect.
+        derived: the columns of the clean row that aren't simply the raw fields.
         unreadable: the defects that mean broken input, not a business rule, and go to quarantine.
     """
 
@@ -37,7 +41,7 @@ class Feed:
     fields: tuple[str, ...]
     precedence: tuple[str, ...]
     defect: Callable[[], Column]
-    clean_columns: Callable[[], list[Column]]
+    derived: Callable[[], dict[str, Column]]
     unreadable: tuple[str, ...] = ()
 
     @property
@@ -51,35 +55,59 @@ class Feed:
         return replace(self, precedence=(field, *[other for other in self.precedence if other != field]))
 
     def is_short(self) -> Column:
-        return part_count("line", ",") < len(self.fields)
+        """Whether ``line`` lacks fields, as a blank line does."""
+        return ~has_parts("line", ",", len(self.fields))
 
     def short_lines(self, lines: DataFrame) -> DataFrame:
-        """The data lines that lack fields, blank ones included, as quarantine rows."""
-        return data_lines(lines).where(self.is_short()).select(*origin(lines), F.lit("short").alias("reason"), "line")
+        """The short data lines, as quarantine rows."""
+        return data_lines(lines).where(self.is_short()).select(*origin(lines), F.lit(SHORT).alias("reason"), "line")
+
+    def parsed(self, lines: DataFrame) -> DataFrame:
+        """All data lines with a text column for each field and for the ``extra`` rest; null past a line's end."""
+        names = (*self.fields, "extra")
+        cut = with_column_once(data_lines(lines), "_parts", F.split("line", ",", len(names)))
+        return cut.withColumns({name: F.get("_parts", at) for at, name in enumerate(names)}).drop("_parts")
+
+    def is_complete(self) -> Column:
+        """Whether a :meth:`parsed` line has all fields."""
+        return F.col(self.fields[-1]).isNotNull()
+
+    def rejoined(self) -> Column:
+        """The exact text of a :meth:`parsed` line, so that it needn't be shuffled beside its fields."""
+        return F.concat_ws(",", *self.fields, "extra")
 
     def records(self, lines: DataFrame) -> DataFrame:
-        """The complete data lines, with a text column for each field. Extra fields are ignored."""
-        parts = F.split("line", ",", len(self.fields) + 1)
-        complete = data_lines(lines).where(~self.is_short()).withColumn("_parts", parts)
-        return complete.withColumns({name: F.get("_parts", at) for at, name in enumerate(self.fields)}).drop("_parts")
+        """The complete data lines, with a text column for each field."""
+        return self.parsed(lines).where(self.is_complete()).drop("extra")
 
-    def winners(self, records: DataFrame) -> DataFrame:
-        """One record per key, valid or not. Of equal copies, the one from the earliest file and line."""
-        return keep_first(records, [self.key], [*descending(self.precedence), *origin(records)])
+    def ranking(self, lines: DataFrame) -> list[Column | str]:
+        """The order among the copies of a key. Of equal copies, the one from the earliest file and line wins."""
+        return [*descending(self.precedence), *origin(lines)]
 
+    def winners(self, lines: DataFrame) -> DataFrame:
+        """The winning record of each key, valid or not."""
+        return keep_first(self.records(lines), [self.key], self.ranking(lines))
 
-def _date_parts(date_text: Column) -> list[Column]:
-    parts = F.split(date_text, "-")
-    return [F.get(parts, at).alias(name) for at, name in enumerate(DATE_PARTS)]
+    def clean_columns(self, is_valid: Column) -> dict[str, Column]:
+        """The clean row of a record, by column name. Nothing is derived from an invalid record."""
+        derived = {name: F.when(is_valid, value).alias(name) for name, value in self.derived().items()}
+        return {**{name: F.col(name) for name in self.fields}, **derived}
+
+
+def _date_parts(date_text: Column) -> dict[str, Column]:
+    return {
+        name: F.substring_index(F.substring_index(date_text, "-", position), "-", -1)
+        for position, name in enumerate(DATE_PARTS, start=1)
+    }
 
 
 def _profile_defect() -> Column:
-    undated = part_count("signup_date", "-") != len(DATE_PARTS)
-    return F.when(F.col("email") == MISSING_EMAIL, "null_email").when(undated, "bad_date")
+    has_three_parts = has_parts("signup_date", "-", 3) & ~has_parts("signup_date", "-", 4)
+    return F.when(F.col("email") == MISSING_EMAIL, "null_email").when(~has_three_parts, "bad_date")
 
 
-def _clean_profile() -> list[Column]:
-    return [*map(F.col, PROFILE.fields), *_date_parts(F.col("signup_date"))]
+def _derived_from_profile() -> dict[str, Column]:
+    return _date_parts(F.col("signup_date"))
 
 
 def transaction_defect(amount: str = "amount", transaction_date: str = "transaction_date") -> Column:
@@ -87,21 +115,18 @@ def transaction_defect(amount: str = "amount", transaction_date: str = "transact
     return (
         F.when(~money.is_number(amount), "bad_amount")
         .when(~money.in_range(F.col(amount).try_cast("double")), "out_of_range")
-        .when(part_count(F.substring_index(transaction_date, " ", 1), "-") < len(DATE_PARTS), "bad_date")
+        .when(~has_parts(F.substring_index(transaction_date, " ", 1), "-", 3), "bad_date")
     )
 
 
-def _clean_transaction() -> list[Column]:
+def _derived_from_transaction() -> dict[str, Column]:
     amount = F.col("amount").try_cast("double")
-    return [
-        F.col("transaction_id"),
-        F.col("customer_id"),
-        F.col("transaction_date"),
-        amount.alias("amount"),
-        clean_category("category").alias("category"),
-        money.is_large(amount).alias("is_large_transaction"),
-        *_date_parts(F.substring_index("transaction_date", " ", 1)),
-    ]
+    return {
+        "amount": amount,
+        "category": clean_category("category"),
+        "is_large_transaction": money.is_large(amount),
+        **_date_parts(F.substring_index("transaction_date", " ", 1)),
+    }
 
 
 PROFILE = Feed(
@@ -109,7 +134,7 @@ PROFILE = Feed(
     fields=("customer_id", "first_name", "last_name", "email", "signup_date"),
     precedence=("signup_date", "email", "last_name", "first_name"),
     defect=_profile_defect,
-    clean_columns=_clean_profile,
+    derived=_derived_from_profile,
 )
 
 # The greatest category wins, not the newest date: the stored tables were built by that rule.
@@ -119,14 +144,19 @@ TRANSACTION = Feed(
     fields=("transaction_id", "customer_id", "transaction_date", "amount", "category"),
     precedence=("category", "transaction_date", "amount", "customer_id"),
     defect=transaction_defect,
-    clean_columns=_clean_transaction,
+    derived=_derived_from_transaction,
     unreadable=("bad_amount", "bad_date"),
 )
 
 FEEDS = {feed.name: feed for feed in (PROFILE, TRANSACTION)}
 
 
+def priced_transactions(lines: DataFrame) -> DataFrame:
+    """The transaction records with a valid ``amount``, as a number."""
+    priced = with_column_once(TRANSACTION.records(lines), "amount", money.parse_amount("amount"))
+    return priced.where(money.in_range("amount"))
+
+
 def timed_transactions(lines: DataFrame) -> DataFrame:
-    """The transaction records with an exact time, as ``moment``, and a valid ``amount``, as a number."""
-    typed = {"moment": dates.exact_timestamp("transaction_date"), "amount": money.parse_amount("amount")}
-    return TRANSACTION.records(lines).withColumns(typed).where(F.col("moment").isNotNull() & money.in_range("amount"))
+    """The :func:`priced_transactions` with an exact time, as ``moment``."""
+    return where_known(priced_transactions(lines), "moment", dates.exact_timestamp("transaction_date"))

@@ -18,7 +18,9 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 
 
 def _as_utc(text: Column) -> Column:
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+    # A zone in the text makes the cast several times slower. Spark settles this condition before it runs.
+    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
+    return zoned.try_cast("timestamp")
 
 
 def exact_date(text: Column | str) -> Column:
@@ -29,7 +31,8 @@ def exact_date(text: Column | str) -> Column:
 
 def leading_date(text: Column | str) -> Column:
     """The date of text that starts with ``yyyy-MM-dd``, whatever follows."""
-    return exact_date(F.substring(text, 1, len("yyyy-MM-dd")))
+    text = as_column(text)
+    return F.when(text.rlike(f"^{_DATE}"), F.substring(text, 1, len("yyyy-MM-dd")).try_cast("date"))
 
 
 def exact_timestamp(text: Column | str) -> Column:
@@ -62,6 +65,12 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_text(moment: Column | str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(moment))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).cast("string")
+
+
 def month_number(date: Column | str) -> Column:
     """Months since the year 0, so that neighbouring months differ by one."""
     return F.year(date) * 12 + F.month(date) - 1

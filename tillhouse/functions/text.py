@@ -30,6 +30,11 @@ def part_count(text: Column | str, separator: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator))) + 1
 
 
+def has_parts(text: Column | str, separator: str, count: int) -> Column:
+    """Whether ``separator`` cuts the text into at least ``count`` parts, for a count of 2 or more."""
+    return F.substring_index(text, separator, count - 1) != as_column(text)
+
+
 def clean_category(raw: Column | str) -> Column:
     """Strip outer white space, then delete the noise: ``' Books -'`` becomes ``'Books '``."""
     return F.regexp_replace(F.btrim(raw, F.lit(WHITE_SPACE)), CATEGORY_NOISE, "")
@@ -40,6 +45,11 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
+def header_names(line: Column | str) -> Column:
+    """The folded column names in a header line, without any byte order mark."""
+    return F.transform(F.split(F.regexp_replace(line, "^\ufeff", ""), ","), folded)
+
+
 def mail_address(email: Column | str) -> Column:
     """The folded email if it has an ``@``, else null."""
     return F.when(as_column(email).contains("@"), folded(email))

@@ -20,7 +20,8 @@ def _bundles(accounts: DataFrame, size: int) -> DataFrame:
     counts = accounts.groupBy(*_NAME).agg(F.ceil(F.count("*") / size).alias("bundles"))
     sized = Lookup(counts.where(F.col("bundles") > 1), _NAME).attach(accounts).fillna({"bundles": 1})
     bundle = F.pmod(F.xxhash64("customer_id"), "bundles").alias("bundle")
-    return sized.groupBy(*_NAME, "bundles", bundle).agg(F.collect_list(F.struct("customer_id", "address")).alias("accounts"))
+    members = F.collect_list(F.struct("customer_id", "address")).alias("accounts")
+    return sized.groupBy(*_NAME, "bundles", bundle).agg(members)
 
 
 def similar_name_pairs(profiles: DataFrame, bundle_size: int = 256) -> DataFrame:

@@ -75,8 +75,8 @@ def _variants(versions: DataFrame) -> DataFrame:
     variants = versions.select("customer_id", *[folded(field).alias(field) for field in FIELDS]).distinct()
 
     def holders_of(field: str) -> Lookup:
-        held = variants.dropna(subset=field).groupBy(field).agg(F.count_distinct("customer_id").alias(f"{field}_holders"))
-        return Lookup(held, [field])
+        holders = F.count_distinct("customer_id").alias(f"{field}_holders")
+        return Lookup(variants.dropna(subset=field).groupBy(field).agg(holders), [field])
 
     for holders in run_together(versions.sparkSession, *[partial(holders_of, field) for field in FIELDS]):
         variants = holders.attach(variants)
@@ -88,15 +88,22 @@ def _candidates(variants: DataFrame) -> DataFrame:
     variant = F.struct(*variants.columns)
     keys = [F.when(F.concat(*block).isNotNull(), F.xxhash64(F.lit(at), *block)) for at, block in enumerate(_BLOCKS)]
     filed = variants.select(F.explode(F.array(*keys)).alias("block"), variant.alias("one")).dropna(subset="block")
-    firsts = filed.groupBy("block").agg(F.min("one").alias("other"), F.count("*").alias("size")).where(F.col("size") > 1)
-    pairs = [Lookup(firsts, ["block"]).attach(filed, "inner")]
+    blocks = filed.groupBy("block").agg(F.min("one").alias("other"), F.count("*").alias("size"))
+    named = variants.dropna(subset=["first_name", "last_name"]).groupBy("first_name", "last_name")
+    firsts, names = run_together(
+        variants.sparkSession,
+        lambda: Lookup(blocks.where(F.col("size") > 1), ["block"]),
+        lambda: materialize(named.agg(F.min(variant).alias("variant"))),
+    )
 
-    named = variants.dropna(subset=["first_name", "last_name"])
-    names = materialize(named.groupBy("first_name", "last_name").agg(F.min(variant).alias("variant")))
+    pairs = [firsts.attach(filed, "inner")]
     for mistyped, same in (("first_name", "last_name"), ("last_name", "first_name")):
         holders = names.select(same, mistyped, "variant")
-        near = one_edit_pairs(names, mistyped, within=[same])
-        pairs.append(near.join(holders.toDF(same, "a", "one"), [same, "a"]).join(holders.toDF(same, "b", "other"), [same, "b"]))
+        pairs.append(
+            one_edit_pairs(names, mistyped, within=[same])
+            .join(holders.toDF(same, "a", "one"), [same, "a"])
+            .join(holders.toDF(same, "b", "other"), [same, "b"])
+        )
     return reduce(DataFrame.union, [found.select("one", "other") for found in pairs])
 
 
@@ -115,7 +122,8 @@ def _compared(candidates: DataFrame, accounts: int) -> DataFrame:
     pairs = (
         candidates.where(F.col(ids[0]) != F.col(ids[1]))
         .withColumns({field: level(field) for field in FIELDS})
-        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), *FIELDS, sum(map(log_chance, FIELDS)).alias("log_chance"))
+        .withColumns({"a": F.least(*ids), "b": F.greatest(*ids), "log_chance": sum(map(log_chance, FIELDS))})
+        .drop("one", "other")
     )
     return materialize(keep_first(pairs, ["a", "b"], ["log_chance", *FIELDS]))
 

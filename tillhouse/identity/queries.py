@@ -23,5 +23,5 @@ def category_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with the person it belongs to, by learned fuzzy matching, and that person's best profile."""
-    versions = master.profile_versions(snapshot.profiles(spark, data_dir), snapshot.read(spark, data_dir, "profile_lines"))
-    return master.resolve_persons(versions).by_account()
+    stored, landed = snapshot.profiles(spark, data_dir), snapshot.read(spark, data_dir, "profile_lines")
+    return master.resolve_persons(master.profile_versions(stored, landed)).by_account()

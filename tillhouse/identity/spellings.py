@@ -30,4 +30,4 @@ def spelling_groups(transactions: DataFrame, min_length: int = 5) -> DataFrame:
         F.count("*").alias("group_size"),
         money.to_amount(F.sum("cents")).alias("group_amount"),
     )
-    return Lookup(groups, ["component"]).attach(members.select("category", "transactions", "component")).drop("component")
+    return Lookup(groups, ["component"]).attach(members).drop("cents", "bare", "component")

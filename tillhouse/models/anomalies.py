@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.joins import Lookup
+from tillhouse.operators.skew import hot_key_test
+from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize
 
 # The shop's habits weigh as much as this many of the customer's own purchases.
 _PRIOR_PURCHASES = 10
@@ -31,60 +34,72 @@ def _per_day_part() -> Column:
     return F.array(*[F.count_if(F.col("part") == part) for part in range(_DAY_PARTS + 1)])
 
 
+def _category_habits(rows: DataFrame) -> Lookup:
+    # A rare category's spread is pulled towards 1, which also keeps it above 0.
+    spread = F.sqrt((F.count("*") * F.var_pop("size") + _PRIOR_PURCHASES) / (F.count("*") + _PRIOR_PURCHASES))
+    habits = rows.groupBy("category").agg(
+        F.count("*").alias("sold"), F.sum("size").alias("sizes"), spread.alias("spread"), _per_day_part().alias("parts")
+    )
+    return Lookup(habits, ["category"])
+
+
+def _with_customer_habits(rows: DataFrame, is_hot: Column) -> DataFrame:
+    named = rows.where(is_filled("customer_id"))
+    overall = named.groupBy("customer_id").agg(
+        F.count("*").alias("own"),
+        F.sum("excess").alias("own_excess"),
+        F.sum(F.col("excess") ** 2).alias("own_squares"),
+        _per_day_part().alias("own_parts"),
+    )
+    in_category = named.groupBy("customer_id", "category").agg(F.count("*").alias("own_in_category"))
+    by_customer, by_category = run_together(
+        rows.sparkSession,
+        lambda: Lookup(overall, ["customer_id"]),
+        lambda: Lookup(in_category, ["customer_id", "category"]),
+    )
+    return by_customer.attach(by_category.attach(rows, is_hot=is_hot), is_hot=is_hot)
+
+
 def _blended(others: Column, shop: Column | float) -> Column:
     """An average over the customer's other transactions, given their sum, pulled towards the shop's."""
     return (F.zeroifnull(others) + _PRIOR_PURCHASES * shop) / (F.zeroifnull(F.col("own") - 1) + _PRIOR_PURCHASES)
 
 
+def _rounded(score: Column) -> Column:
+    return F.rint(score * 1e4) / 1e4
+
+
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """Each transaction's three surprises, their sum as ``anomaly_score``, and the largest as ``main_reason``."""
-    rows = transactions.select(
-        "transaction_id", "customer_id", "category", F.log1p("amount").alias("size"), _day_part().alias("part")
-    )
-    # A rare category's spread is pulled towards 1, which also keeps it above 0.
-    spread = F.sqrt((F.count("*") * F.var_pop("size") + _PRIOR_PURCHASES) / (F.count("*") + _PRIOR_PURCHASES))
-    categories = Lookup(
-        rows.groupBy("category").agg(
-            F.count("*").alias("sold"), F.sum("size").alias("sizes"), spread.alias("spread"), _per_day_part().alias("parts")
-        ),
-        ["category"],
+    rows = materialize(
+        transactions.select(
+            "transaction_id", "customer_id", "category", F.log1p("amount").alias("size"), _day_part().alias("part")
+        )
     )
+    categories = _category_habits(rows)
     shop_sums = [F.sum("sizes"), *[F.sum(F.col("parts")[part]) for part in range(_DAY_PARTS + 1)]]
     shop_sizes, *shop_parts = categories.rows.agg(*map(F.zeroifnull, shop_sums)).first()
     shop_rows = max(sum(shop_parts), 1)
 
+    # The excess says how large an amount is for its category, in standard deviations on a log scale.
     usual_size = (F.col("sizes") - F.col("size") + shop_sizes / shop_rows) / F.col("sold")
-    excess = F.col("excess")
-    rows = categories.attach(rows).withColumn("excess", (F.col("size") - usual_size) / F.col("spread")).drop("parts")
-    by_category = Lookup(
-        rows.where(is_filled("customer_id"))
-        .groupBy("customer_id", "category")
-        .agg(F.count("*").alias("own_in_category")),
-        ["customer_id", "category"],
-    )
-    by_customer = Lookup(
-        rows.where(is_filled("customer_id"))
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("own"),
-            F.sum(excess).alias("own_excess"),
-            F.sum(excess**2).alias("own_squares"),
-            _per_day_part().alias("own_parts"),
-        ),
-        ["customer_id"],
+    sized = categories.attach(rows).withColumn("excess", (F.col("size") - usual_size) / F.col("spread"))
+    compared = _with_customer_habits(
+        sized.select("transaction_id", "customer_id", "category", "part", "sold", "excess"),
+        hot_key_test(rows, ["customer_id"]),
     )
 
+    excess = F.col("excess")
     offset = _blended(F.col("own_excess") - excess, 0.0)
     variance = _blended(F.col("own_squares") - excess**2, 1.0) - offset**2
-    part_share = _blended(F.get("own_parts", "part") - 1, F.get(F.lit(shop_parts), "part") / shop_rows)
     surprises = {
         "amount": (_TAIL_DEGREES + 1) / 2 * F.log1p((excess - offset) ** 2 / variance / _TAIL_DEGREES),
         "category": -F.log(_blended(F.col("own_in_category") - 1, F.col("sold") / shop_rows)),
-        "time": -F.log(part_share),
+        "time": -F.log(_blended(F.get("own_parts", "part") - 1, F.get(F.lit(shop_parts), "part") / shop_rows)),
     }
-    scored = by_category.attach(by_customer.attach(rows)).select(
-        "transaction_id", "customer_id", *[(F.rint(value * 1e4) / 1e4).alias(f"{name}_surprise") for name, value in surprises.items()]
-    )
+    rounded = [_rounded(value).alias(f"{name}_surprise") for name, value in surprises.items()]
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    largest = F.greatest(*[F.struct(value.alias("surprise"), F.lit(name).alias("reason")) for name, value in parts.items()])
-    return scored.withColumns({"anomaly_score": F.rint(sum(parts.values()) * 1e4) / 1e4, "main_reason": largest["reason"]})
+    main_reason = F.coalesce(*[F.when(value == F.greatest(*parts.values()), name) for name, value in parts.items()])
+    return compared.select("transaction_id", "customer_id", *rounded).withColumns(
+        {"anomaly_score": _rounded(sum(parts.values())), "main_reason": main_reason}
+    )

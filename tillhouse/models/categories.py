@@ -20,30 +20,47 @@ _PRIOR_PURCHASES = 12
 _PRIOR_AMOUNTS = 20
 
 
+def _scored(bought: Column, examples: int) -> Column:
+    """A category with its score, for a customer who has ``bought`` it so many times."""
+    habit = bought + _PRIOR_PURCHASES * F.col("overall") / examples
+    fit = F.col("in_band") / (F.col("overall") + _PRIOR_AMOUNTS)
+    return F.struct((habit * fit).alias("score"), "category")
+
+
+def _amount_bands(training: DataFrame) -> Lookup:
+    """Each category's transactions per band and overall. A category has a few dozen bands at most."""
+    in_band = training.groupBy("category", "band").agg(F.count("*").alias("in_band"))
+    overall = F.sum("in_band").over(Window.partitionBy("category"))
+    return Lookup(in_band.withColumn("overall", overall), ["category", "band"])
+
+
+def _best_own_categories(training: DataFrame, wanted: DataFrame, bands: Lookup, examples: int) -> Lookup:
+    """For each customer and band that a prediction is wanted for, the best category that the customer has bought."""
+    habits = training.where(is_filled("customer_id")).groupBy("customer_id", "category").count()
+    asked = Lookup(wanted.where(is_filled("customer_id")).select("customer_id", "band").distinct(), ["customer_id"])
+    options = bands.attach(asked.attach(materialize(habits), "inner"), "inner")
+    best = options.groupBy("customer_id", "band").agg(F.max(_scored(F.col("count"), examples)).alias("by_habit"))
+    return Lookup(best, ["customer_id", "band"])
+
+
 def predict_categories(transactions: DataFrame, held_out: Column) -> Evaluated:
     """Predict the category of the rows that lack one (role ``missing``) and of the ``held_out`` ones (``test``).
 
     The model learns from all other rows; the categories of the test rows only measure its accuracy.
     """
     role = F.when(~is_filled("category"), "missing").when(held_out, "test")
-    rows = transactions.withColumns({"role": role, "band": magnitude_block("amount", 3)})
+    rows = transactions.select(
+        "transaction_id", "customer_id", "category", role.alias("role"), magnitude_block("amount", 3).alias("band")
+    )
     training, wanted = rows.where(F.col("role").isNull()), rows.where(F.col("role").isNotNull())
 
-    in_band = training.groupBy("category", "band").agg(F.count("*").alias("in_band"))
-    bands = Lookup(in_band.withColumn("overall", F.sum("in_band").over(Window.partitionBy("category"))), ["category", "band"])
+    bands = _amount_bands(training)
     examples, commonest = bands.rows.agg(F.sum("in_band"), F.max(F.struct("overall", "category"))["category"]).first()
-
-    def scored(bought: Column) -> Column:
-        habit = bought + _PRIOR_PURCHASES * F.col("overall") / (examples or 1)
-        return F.struct((habit * F.col("in_band") / (F.col("overall") + _PRIOR_AMOUNTS)).alias("score"), "category")
-
+    examples = examples or 1
     # Among the categories that a customer never bought, the best depends on the band alone. So comparing
     # that one with the customer's own categories finds the best of all.
-    by_band = Lookup(bands.rows.groupBy("band").agg(F.max(scored(F.lit(0))).alias("by_band")), ["band"])
-    habits = training.where(is_filled("customer_id")).groupBy("customer_id", "category").count()
-    asked = wanted.where(is_filled("customer_id")).select("customer_id", "band").distinct()
-    options = bands.attach(asked.join(habits, "customer_id"), "inner")
-    by_habit = Lookup(options.groupBy("customer_id", "band").agg(F.max(scored(F.col("count"))).alias("by_habit")), ["customer_id", "band"])
+    by_band = Lookup(bands.rows.groupBy("band").agg(F.max(_scored(F.lit(0), examples)).alias("by_band")), ["band"])
+    by_habit = _best_own_categories(training, wanted, bands, examples)
 
     predicted = F.coalesce(F.greatest("by_band", "by_habit")["category"], F.lit(commonest))
     answers = materialize(

@@ -68,9 +68,8 @@ def _standings(transactions: DataFrame, cutoff: date, horizon_days: int) -> tupl
         )
     )
     cutoffs = {"earlier": cutoff - timedelta(days=horizon_days), "current": cutoff}
-    standings = materialize(
-        buying_days.groupBy("customer_id").agg(*[_standing_at(day, horizon_days).alias(name) for name, day in cutoffs.items()])
-    )
+    measures = [_standing_at(day, horizon_days).alias(name) for name, day in cutoffs.items()]
+    standings = materialize(buying_days.groupBy("customer_id").agg(*measures))
     earlier, current = (
         standings.select("customer_id", f"{name}.*").where(F.col("days") > 0).withColumn("features", _features())
         for name in cutoffs
@@ -93,7 +92,8 @@ def churn_risk(transactions: DataFrame, cutoff: date, horizon_days: int = QUARTE
     earlier, current = _standings(transactions, cutoff, horizon_days)
     churned = F.col("next_purchases") == 0
     scored = _predicted(earlier, current, "binomial", churned, F.lit(1.0))
-    rows = materialize(scored.select("customer_id", F.col("prediction").alias("churn_probability"), churned.alias("churned")))
+    probability = F.round("prediction", 6).alias("churn_probability")
+    rows = materialize(scored.select("customer_id", probability, churned.alias("churned")))
     outcome = F.col("churned").cast("double")
     errors = rows.agg(
         F.avg((F.col("churn_probability") - outcome) ** 2).alias("mean_squared_error"),
@@ -120,6 +120,6 @@ def future_spend(transactions: DataFrame, cutoff: date, horizon_days: int = QUAR
             money.to_amount("next_cents").alias("actual_spend"),
         )
     )
-    totals = rows.agg(money.total("predicted_spend").alias("predicted_total"), money.total("actual_spend").alias("actual_total"))
+    totals = rows.agg(*[money.total(f"{side}_spend").alias(f"{side}_total") for side in ("predicted", "actual")])
     quality = {"rank_correlation": rank_correlation(rows, "predicted_spend", "actual_spend"), **totals.first().asDict()}
     return Evaluated(rows, "predicted_spend", quality)

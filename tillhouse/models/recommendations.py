@@ -1,67 +1,125 @@
-"""Recommending categories that a customer hasn't bought, from what customers of similar taste buy.
+"""Recommending categories that a customer hasn't bought, from what similar customers buy.
 
-Customers are clustered by the mix of categories they buy, and each taste ranks all categories once. A
-customer who owns n categories finds the best k others within the first n + k of that ranking, so the
-work grows with the purchases and never with customers times categories.
+The model is naive Bayes on co-purchases. A category starts from its overall demand, and each category
+that the customer buys raises or lowers it by how much more or less that category's buyers want it. It is
+learned in one pass and has no random start, so the same history always gives the same recommendations.
+
+Only the leading categories have enough buyers to learn from. Customers who have bought nearly all of
+those are offered the remaining categories by their number of buyers.
 """
 
+import sys
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.dedup import top_per_key
-from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, magnitude_block, with_running
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dated_purchases
 
-# Taste is described by this many of the most bought categories, and one axis for all the others.
-_TASTE_AXES = 48
+# What a category's buyers want is pulled towards the overall demand with this much weight.
+_PRIOR_WEIGHT = 20
 
-# Categories of nearly equal score, of which the long tail has many, are ranked in this many separate blocks.
+# Categories with equally few buyers, of which there are many, are ranked in this many separate blocks.
 _TIE_LANES = 32
 
+# Send this module's functions along with the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _purchase_matrix(customers: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A batch of customers as a matrix of purchases per leading category, and each row's total, at least 1."""
+    purchases = np.zeros((len(customers), width))
+    row = np.repeat(np.arange(len(customers)), customers["axis"].map(len))
+    purchases[row, np.concatenate(customers["axis"].tolist())] = np.concatenate(customers["purchases"].tolist())
+    return purchases, purchases.sum(axis=1, keepdims=True).clip(min=1)
+
+
+def _co_purchases(customers: DataFrame, width: int) -> np.ndarray:
+    """How much two leading categories go together. Only a customer's mix counts, not the volume."""
+
+    def of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        together = np.zeros((width, width))
+        for batch in batches:
+            mix = np.sqrt(np.divide(*_purchase_matrix(batch, width)))
+            together += mix.T @ mix
+        yield pd.DataFrame({"cell": np.arange(together.size), "weight": together.ravel()})
+
+    together = np.zeros((width, width))
+    cells = customers.mapInPandas(of_partition, "cell int, weight double").groupBy("cell").sum("weight")
+    for cell, weight in cells.collect():
+        together.flat[cell] = weight
+    np.fill_diagonal(together, 0)
+    return together
 
-def _tastes_of(owned: DataFrame, tastes: int, seed: int) -> DataFrame:
-    """Each customer's ``taste`` and the number of categories that they ``own``."""
-    leading = owned.groupBy("category").count().orderBy(F.desc("count"), "category").take(_TASTE_AXES)
-    axis = F.array_position(F.lit([row.category for row in leading]).cast("array<string>"), F.col("category"))
-    # The squares of a customer's coordinates add up to one, so only the mix matters, not the volume.
-    coordinates = [F.sqrt(F.sum(F.when(F.col("axis") == at, F.col("weight")).otherwise(0)) / F.sum("weight")) for at in range(len(leading) + 1)]
-    customers = materialize(
-        owned.withColumn("axis", axis).groupBy("customer_id").agg(F.count("*").alias("owns"), F.array(*coordinates).alias("mix"))
-    )
-    if not leading:
-        return customers.select("customer_id", "owns", F.lit(0).alias("taste"))
-    # Those who bought more kinds of things show their taste more clearly, up to a point.
-    points = customers.withColumns({"features": array_to_vector("mix"), "clarity": F.least("owns", F.lit(10))})
-    model = KMeans(k=tastes, seed=seed, tol=0.01, weightCol="clarity", predictionCol="taste").fit(points)
-    return materialize(model.transform(points).select("customer_id", "owns", "taste"))
-
-
-def _rankings(owned: DataFrame, tastes: int) -> DataFrame:
-    """All categories in each taste's order. A small share of the overall demand fills in where a taste has none."""
-    by_taste = owned.groupBy("category", "taste").agg(F.sum("weight").alias("weight"))
-    scored = (
-        by_taste.groupBy("category")
-        .agg(F.map_from_entries(F.collect_list(F.struct("taste", "weight"))).alias("weights"), F.sum("weight").alias("overall"))
-        .withColumn("taste", F.explode(F.lit(list(range(tastes)))))
-        .select("taste", "category", (F.zeroifnull(F.col("weights")[F.col("taste")]) + 0.01 * F.col("overall")).alias("score"))
-    )
-    block = magnitude_block(-F.col("score"), 1024) * _TIE_LANES + F.pmod(F.hash("category"), F.lit(_TIE_LANES))
-    return with_running(scored, ["taste"], ["category"], block, {"rank": Running("sum", F.lit(1))}).drop("score")
 
+def _leading_picks(customers: DataFrame, leading: list[str], count: int) -> DataFrame:
+    width = len(leading)
+    together = _co_purchases(customers, width)
+    demand = (together.sum(axis=0) + 1) / (together.sum() + width)
+    wanted = (together + _PRIOR_WEIGHT * demand) / (together.sum(axis=1, keepdims=True) + _PRIOR_WEIGHT)
+    log_lift = np.log(wanted / demand)
 
-def recommend(transactions: DataFrame, cutoff: date, count: int = 3, tastes: int = 12, seed: int = 0) -> DataFrame:
-    """The best ``count`` unbought categories for every customer, from the purchases before ``cutoff``."""
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            purchases, total = _purchase_matrix(batch, width)
+            # A customer's purchases aren't independent, so the evidence grows with the root of their number.
+            scores = np.where(purchases > 0, -np.inf, np.log(demand) + purchases / np.sqrt(total) @ log_lift)
+            best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :count]
+            row, place = np.nonzero(np.take_along_axis(purchases, best, axis=1) == 0)
+            customer_id = batch["customer_id"].to_numpy()[row]
+            yield pd.DataFrame({"customer_id": customer_id, "place": place + 1, "axis": best[row, place]})
+
+    picks = customers.mapInPandas(pick, "customer_id string, place int, axis int")
+    return picks.select("customer_id", "place", F.get(F.lit(leading), "axis").alias("category"))
+
+
+def _tail_picks(customers: DataFrame, owned: DataFrame, tail: DataFrame, count: int) -> DataFrame:
+    """Fill the places that the leading categories left open.
+
+    A customer who has bought n categories of the tail finds enough others among its first n + ``count``,
+    so the work grows with the purchases and never with customers times categories.
+    """
+    block = magnitude_block(-F.col("buyers"), 1024) * _TIE_LANES + F.pmod(F.hash("category"), F.lit(_TIE_LANES))
+    ranked = with_running(tail, [], ["category"], block, {"rank": Running("sum", F.lit(1))})
+    unserved = customers.where(F.col("unbought_leading") < count)
+    shortlists = unserved.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought_of_tail") + count)))
+    bought = owned.join(unserved, "customer_id", "left_semi")
+    unbought = shortlists.join(ranked, "rank").join(bought, ["customer_id", "category"], "left_anti")
+    picks = top_per_key(unbought, ["customer_id"], ["rank"], count)
+    placed = picks.select("customer_id", (F.col("unbought_leading") + F.col("place")).alias("place"), "category")
+    return placed.where(F.col("place") <= count)
+
+
+def recommend(transactions: DataFrame, cutoff: date, count: int = 3, modelled: int = 64) -> DataFrame:
+    """The best ``count`` unbought categories for every customer, from the purchases before ``cutoff``.
+
+    The ``modelled`` categories with the most buyers are the leading ones.
+    """
     history = dated_purchases(transactions.where(is_filled("category"))).where(F.col("date") < F.lit(cutoff))
-    owned = materialize(history.groupBy("customer_id", "category").agg(F.sqrt(F.count("*")).alias("weight")))
-    customers = _tastes_of(owned, tastes, seed)
-    rankings = Lookup(_rankings(owned.join(customers, "customer_id"), tastes), ["taste", "rank"])
-    shortlists = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owns") + count)))
-    unbought = rankings.attach(shortlists, "inner").join(owned, ["customer_id", "category"], "left_anti")
-    return top_per_key(unbought, ["customer_id"], ["rank"], count).select("customer_id", "place", "category")
+    owned = materialize(history.groupBy("customer_id", "category").agg(F.count("*").alias("purchases")))
+    categories = materialize(owned.groupBy("category").agg(F.count("*").alias("buyers")))
+    leading = [row.category for row in categories.orderBy(F.desc("buyers"), "category").take(modelled)]
+    if not leading:
+        return owned.select("customer_id", F.lit(1).alias("place"), "category")
+
+    is_leading = F.col("category").isin(leading)
+    axis = (F.array_position(F.lit(leading), F.col("category")) - 1).alias("axis")
+    customers = materialize(
+        owned.groupBy("customer_id")
+        .agg(
+            F.collect_list(F.when(is_leading, F.struct(axis, "purchases"))).alias("bought"),
+            (len(leading) - F.count_if(is_leading)).cast("int").alias("unbought_leading"),
+            F.count_if(~is_leading).alias("bought_of_tail"),
+        )
+        .select("customer_id", "bought.axis", "bought.purchases", "unbought_leading", "bought_of_tail")
+    )
+    rest = _tail_picks(customers, owned.where(~is_leading), categories.where(~is_leading), count)
+    return _leading_picks(customers, leading, count).unionByName(rest)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,17 @@ def segment_customers(transactions: DataFrame, segments: int = 5, starts: int =
     """
     summaries = materialize(purchase_summaries(transactions))
     last_day = summaries.agg(F.max(F.unix_date("last_purchase"))).first()[0]
-    customers = summaries.withColumn("recency_days", F.lit(last_day) - F.unix_date("last_purchase")).drop("last_purchase")
+    recency = F.lit(last_day) - F.unix_date("last_purchase")
+    customers = summaries.withColumn("recency_days", recency).drop("last_purchase")
     if last_day is None:
         return customers.withColumn("segment", F.lit(0))
 
     moments = customers.agg(*[F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in _MEASURES]).first()
     scaled = [(F.log1p(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(_MEASURES, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = [KMeans(k=segments, seed=seed + start, maxIter=100, tol=5e-3, predictionCol="segment") for start in range(starts)]
-    models = run_together(transactions.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + start, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
+
+    models = run_together(transactions.sparkSession, *[partial(fit, start) for start in range(starts)])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -5,6 +5,7 @@ with the same key, nulls counting as equal; the action ``'deleted'`` leaves noth
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,24 +13,26 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_null_safe
 
 ACTION = "action"
-SEQUENCE = "change_set"
 DELETED = "deleted"
 
 
-def as_changes(rows: DataFrame, deleted: Column | None = None) -> DataFrame:
-    """Mark rows to be inserted or replaced, except those that meet the ``deleted`` condition."""
-    action = F.lit("upserted") if deleted is None else F.when(deleted, DELETED).otherwise("upserted")
-    return rows.withColumn(ACTION, action)
+def deleting(rows: DataFrame, condition: Column) -> DataFrame:
+    """A change set that deletes the keys of the rows that meet the condition, and stores the other rows."""
+    return rows.withColumn(ACTION, F.when(condition, DELETED))
 
 
 def surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col(ACTION) != DELETED)
+    return changes.where(~F.col(ACTION).eqNullSafe(DELETED))
 
 
-def latest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of several numbered change sets, each key's rows from the last one that mentions it."""
-    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(SEQUENCE)))
-    return changes.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+def net_changes(change_sets: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Several change sets as one: each key's rows from the last set that mentions it."""
+    if len(change_sets) == 1:
+        return change_sets[0]
+    numbered = [changes.withColumn("_number", F.lit(number)) for number, changes in enumerate(change_sets)]
+    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_number")))
+    ranked = reduce(DataFrame.unionByName, numbered).withColumn("_recency", recency)
+    return ranked.where(F.col("_recency") == 1).drop("_number", "_recency")
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

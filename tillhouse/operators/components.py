@@ -1,10 +1,10 @@
 """Connected components by repeated contraction.
 
-In each pass every node points at the node with the smallest hash among itself and its neighbours, the
-pointers are followed a few hops, and nodes that end up at the same place become one. A fresh hash per
-pass shrinks any graph by a constant factor on average, long chains included, so the passes are
-logarithmic in number and the work is dominated by the first (Boegeholz, Brand and Todor, "In-database
-connected component analysis", 2020). A hub costs one partial minimum; no neighbour list is ever built.
+In each pass every node points at the node with the smallest hash among itself and its neighbours, and
+nodes whose pointers lead to the same place become one. A fresh hash per pass shrinks any graph by a
+constant factor on average, long chains included, so the passes are logarithmic in number and the work
+is dominated by the first (Boegeholz, Brand and Todor, "In-database connected component analysis",
+2020). A hub costs one partial minimum; no neighbour list is ever built.
 """
 
 from pyspark.sql import DataFrame
@@ -13,16 +13,38 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.scratch import materialize
 
-_HOPS = 4
+# Following pointers further shrinks chains faster. It pays only while a hop costs no shuffle.
+_BROADCAST_HOPS = 3
 
 
-def _followed(rows: DataFrame, pointers: Lookup, column: str) -> DataFrame:
+def _pointers(edges: DataFrame, seed: int) -> Lookup:
+    ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ends.columns]
+    return Lookup(ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("pointer")), ["node"])
+
+
+def _followed(rows: DataFrame, pointers: Lookup, column: str, hops: int | None = None) -> DataFrame:
     """Replace the node in ``column`` with the one that its pointers lead to."""
-    for _ in range(_HOPS):
-        rows = pointers.attach(rows, node=column).withColumn(column, F.coalesce("pointer", column)).drop("pointer")
+    for _ in range(hops or (_BROADCAST_HOPS if pointers.is_small else 1)):
+        attached = pointers.attach(rows, node=column, pointer="_next")
+        rows = attached.withColumn(column, F.coalesce("_next", column)).drop("_next")
     return rows
 
 
+def _final_nodes(passes: list[Lookup]) -> DataFrame:
+    """Each ``node`` of the first pass, with the node that it has become after the last as its ``pointer``.
+
+    Large passes are composed from the last one back, so each is joined at its own size only.
+    """
+    first, *later = passes
+    nodes = _followed(first.rows.withColumn("pointer", F.col("node")), first, "pointer")
+    if not all(pointers.is_small for pointers in later):
+        return _followed(materialize(nodes), Lookup(_final_nodes(later), ["node"]), "pointer", hops=1)
+    for pointers in later:
+        nodes = _followed(nodes, pointers, "pointer")
+    return nodes
+
+
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one of the component's nodes, the same for all of its members.
 
@@ -30,14 +52,12 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     """
     is_link = F.col("a") != F.col("b")
     edges = materialize(edges.toDF("a", "b").where(is_link))
-    ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
-    labels = edges.select(ends).select(F.col("node").alias(node), F.col("node").alias("component")).distinct()
-
-    passes = 0
+    passes: list[Lookup] = []
     while not edges.isEmpty():
-        passes += 1
-        ranked = [F.struct(F.xxhash64(F.lit(passes), end), F.col(end).alias("id")) for end in ("node", "neighbour")]
-        pointers = Lookup(edges.select(ends).groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("pointer")), ["node"])
+        pointers = _pointers(edges, seed=len(passes))
+        passes.append(pointers)
         edges = materialize(_followed(_followed(edges, pointers, "a"), pointers, "b").where(is_link).distinct())
-        labels = _followed(labels, pointers, "component")
-    return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    if not passes:
+        return nodes.withColumn("component", F.col(node))
+    labelled = nodes.join(_final_nodes(passes).toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, place: str = "place"
-) -> DataFrame:
+
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, count: int, place: str = "place") -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``place``.
 
     For counts up to 1000 Spark applies the limit before the shuffle too, so each task sends at most
@@ -18,7 +18,7 @@ def top_per_key(
     return numbered.where(F.col(place) <= count)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """One row per key: the first in ``order``."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 

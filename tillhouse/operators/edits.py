@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 
 def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
     """The pairs ``a`` < ``b`` of distinct rows' texts that differ by one code point and agree on ``within``."""
@@ -17,7 +19,9 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
     # Steps alternate between the gap before a character (even) and that character itself (odd).
     before = F.shiftright("step", 1)
     after = F.substr(F.col(text), before + F.col("step") % 2 + 1)
-    filed = texts.select(*within, text, F.explode(F.sequence(F.lit(0), 2 * length)).alias("step")).select(
+    # The work grows with the square of a text's length, which Spark can't tell from the size of the input.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), *within, text)
+    filed = spread.select(*within, text, F.explode(F.sequence(F.lit(0), 2 * length)).alias("step")).select(
         F.xxhash64(*within, F.left(F.col(text), before), after).alias("pattern"), F.xxhash64(*within, text).alias("id")
     )
     # Only hashes have been shuffled so far. The texts are fetched for the few that met, and checked.

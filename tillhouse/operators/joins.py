@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import hot_key_test
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.tillhouse.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,13 +20,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_salted(facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left :func:`join_null_safe` to ``entries`` that have few rows per key.
+def join_salted(
+    facts: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner", is_hot: Column | None = None
+) -> DataFrame:
+    """A :func:`join_null_safe` to ``entries`` that have few rows per key. ``how`` is inner or one of the left joins.
 
     The facts of a hot key are dealt out over all tasks by a hash of the row, and the key's entries
     are repeated for each. The hash is the same when a task is retried, unlike a random salt.
+    ``is_hot``, a condition on the keys, saves the pass over the facts that finds the hot ones.
     """
-    is_hot = hot_key_test(facts, keys)
+    if is_hot is None:
+        is_hot = hot_key_test(facts, keys)
     salts = 4 * shuffle_partitions(facts.sparkSession)
     dealt = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0))
     repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -34,23 +38,22 @@ def join_salted(facts: DataFrame, entries: DataFrame, keys: Sequence[str], how:
 
 
 class Lookup:
-    """Rows with one entry per key, computed once and measured, to be attached to a larger table.
+    """Rows with one entry, or a few, per key: computed once and measured, to be attached to a larger table.
 
-    Up to ``spark.tillhouse.broadcastBytes`` on disk they are broadcast and the large table isn't
+    Up to ``spark.tillhouse.broadcastBytes``, uncompressed, they are broadcast and the large table isn't
     shuffled at all. Beyond that the join is a salted shuffle.
     """
 
     def __init__(self, entries: DataFrame, keys: Sequence[str]):
-        spark = entries.sparkSession
-        folder = scratch_folder(spark, "lookup")
+        limit = int(entries.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.keys = list(keys)
-        self.rows = materialize(entries, folder)
-        self.is_small = folder.size() <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.rows, size = materialize_measured(entries)
+        self.is_small = size <= limit
 
-    def attach(self, facts: DataFrame, how: str = "left", **renamed: str) -> DataFrame:
-        """Add the entry's columns to each fact, null matching null. Keywords rename entry columns first."""
-        entries = self.rows.withColumnsRenamed(renamed)
+    def attach(self, facts: DataFrame, how: str = "left", is_hot: Column | None = None, **renamed: str) -> DataFrame:
+        """Add the entry's columns to each fact, null matching null. Other keywords rename entry columns first."""
+        entries = self.rows.toDF(*[renamed.get(name, name) for name in self.rows.columns])
         keys = [renamed.get(key, key) for key in self.keys]
         if self.is_small:
             return join_null_safe(facts, F.broadcast(entries), keys, how)
-        return join_salted(facts, entries, keys, how)
+        return join_salted(facts, entries, keys, how, is_hot)

@@ -1,14 +1,14 @@
 """Running sums and maxima over keys that are too large to sort in one task.
 
 A key's rows are cut into blocks that follow the sort order. Each block is windowed on its own, and
-what the blocks before it add up to is carried in from a summary with one row per block.
+what the blocks before it add up to is carried in as an extra first row.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import as_column
@@ -31,8 +31,9 @@ class Running:
     def aggregate(self, value: Column | str) -> Column:
         return F.sum(value) if self.kind == "sum" else F.max(value)
 
-    def combine(self, carried: Column, local: Column) -> Column:
-        return F.zeroifnull(carried) + F.zeroifnull(local) if self.kind == "sum" else F.greatest(carried, local)
+    def over(self, name: str, frame: WindowSpec) -> Column:
+        running = self.aggregate(name).over(frame)
+        return F.zeroifnull(running) if self.kind == "sum" else running
 
 
 def with_running(
@@ -42,36 +43,30 @@ def with_running(
     block: Column,
     measures: Mapping[str, Running],
 ) -> DataFrame:
-    """Add one column per measure, running through each key's rows in ``order``.
+    """Add one column per measure, running through each key's blocks, and through a block's rows in ``order``.
 
-    ``block`` must never decrease along the order. It may be null for all rows of a key that is small
-    enough to stay in one piece; such keys cost no more than a plain window.
+    ``rows`` is read twice, so it should be a table or cheap to compute.
     """
-    # As a struct the key matches itself in a plain equi-join even if it is null, and the windows
-    # can then use that join's partitioning.
-    rows = rows.withColumns({"_key": F.struct(*keys) if keys else F.lit(0), "_block": block})
+    values = {name: as_column(measure.value) for name, measure in measures.items()}
+    rows = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
 
-    blocks_before = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks_before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.where(F.col("_block").isNotNull())
-        .groupBy("_key", "_block")
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
-        .withColumns({f"_carried_{name}": m.aggregate(name).over(blocks_before) for name, m in measures.items()})
-        .drop(*measures)
+        rows.groupBy(*keys, "_block")
+        .agg(*[measure.aggregate(name).alias(name) for name, measure in measures.items()])
+        .withColumns({name: measure.over(name, blocks_before) for name, measure in measures.items()})
+        .withColumn("_is_row", F.lit(False))
     )
 
-    in_block = Window.partitionBy("_key", "_block")
+    in_block = Window.partitionBy(*keys, "_block")
     frames = {
-        "row": in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0),
-        "previous": in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1),
-        "ties": in_block.orderBy(order[0]).rangeBetween(Window.unboundedPreceding, 0),
+        "row": in_block.orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0),
+        "previous": in_block.orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, -1),
+        "ties": in_block.orderBy("_is_row", order[0]).rangeBetween(Window.unboundedPreceding, 0),
     }
-    return (
-        rows.join(carried, ["_key", "_block"], "left")
-        .withColumns({name: m.aggregate(m.value).over(frames[m.through]) for name, m in measures.items()})
-        .withColumns({name: m.combine(F.col(f"_carried_{name}"), F.col(name)) for name, m in measures.items()})
-        .drop("_key", "_block", *[f"_carried_{name}" for name in measures])
-    )
+    running = {name: measure.over(name, frames[measure.through]) for name, measure in measures.items()}
+    accumulated = rows.unionByName(carried, allowMissingColumns=True).withColumns(running)
+    return accumulated.where("_is_row").drop("_block", "_is_row")
 
 
 def magnitude_block(value: Column | str, per_unit: int = 64) -> Column:

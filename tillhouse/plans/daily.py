@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("raw", "silver", "gold")
+Layer = Literal["raw", "silver", "gold"]
+LAYERS = get_args(Layer)
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class DailyRun:
         """The steps that are complete, as ``<layer>.<table>``."""
         return [name.removesuffix(".done") for name in self.markers.names("*.done")]
 
-    def run_layer(self, layer: str, steps: Mapping[str, Callable[[], object]]) -> None:
+    def run_layer(self, layer: Layer, steps: Mapping[str, Callable[[], object]]) -> None:
         """Run the layer's unfinished steps side by side."""
 
         def run_step(name: str) -> None:
@@ -68,7 +70,7 @@ def run_daily(
     source: str | LandedLines,
     target: str,
     run_date: date,
-    stop_after: str = "gold",
+    stop_after: Layer = "gold",
     strict: bool = False,
 ) -> DailyRun:
     """Run or resume the load of ``run_date``, up to and including the layer ``stop_after``.

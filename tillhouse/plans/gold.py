@@ -9,6 +9,7 @@ from tillhouse.sources.tables import Table, read_table
 
 # Both sides are summed up before they are joined, so the busiest account is a single row in the join.
 # A profile that is stored n times shows n times its spending, as it would if rows were joined first.
+# With <=> the join has shuffles of its own, which lets Spark split an id that has very many versions.
 SPENDING_REPORT = """
 WITH profile AS (
     SELECT customer_id, first_name, last_name, email, signup_date, year, month, day, count(*) AS copies
@@ -18,10 +19,11 @@ WITH profile AS (
 spent AS (
     SELECT customer_id, sum(cents) AS cents
     FROM {transactions}
+    WHERE customer_id IS NOT NULL
     GROUP BY customer_id
 )
 SELECT profile.* EXCEPT (copies), round(round(cents * copies, 6)) / 100 AS total_spending
-FROM profile LEFT JOIN spent ON profile.customer_id = spent.customer_id
+FROM profile LEFT JOIN spent ON profile.customer_id <=> spent.customer_id
 """
 
 

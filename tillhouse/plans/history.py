@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import MISSING_EMAIL, PROFILE
 from tillhouse.functions.dates import exact_date
 from tillhouse.functions.text import is_filled
-from tillhouse.operators.changes import as_changes
+from tillhouse.operators.columns import where_known
 from tillhouse.operators.dedup import descending, keep_first
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 _TRACKED = ("first_name", "last_name", "email")
@@ -24,9 +24,9 @@ def _one_per_day(states: DataFrame) -> DataFrame:
 
 def daily_states(lines: DataFrame) -> DataFrame:
     """What the usable profile lines say about each customer on each day."""
-    records = PROFILE.records(lines).withColumn("valid_from", exact_date("signup_date"))
-    usable = is_filled("customer_id") & (F.col("email") != MISSING_EMAIL) & F.col("valid_from").isNotNull()
-    return _one_per_day(records.where(usable).select("customer_id", "valid_from", *_TRACKED))
+    usable = PROFILE.records(lines).where(is_filled("customer_id") & (F.col("email") != MISSING_EMAIL))
+    dated = where_known(usable, "valid_from", exact_date("signup_date"))
+    return _one_per_day(dated.select("customer_id", "valid_from", *_TRACKED))
 
 
 def versions(states: DataFrame) -> DataFrame:
@@ -55,9 +55,10 @@ def fold_into_history(lines: DataFrame, target: str) -> DataFrame:
     stored_states = history.side_table("states")
     states = daily_states(lines)
     if stored_states.exists():
+        states = materialize(states)
         earlier = stored_states.read().join(states, "customer_id", "left_semi")
         states = _one_per_day(states.unionByName(earlier))
-    with cached(states):
-        history.merge(as_changes(versions(states)), ["customer_id"])
-        stored_states.merge(as_changes(states), ["customer_id"])
+    staged = stored_states.stage(states)
+    history.merge(versions(staged.read()), ["customer_id"])
+    stored_states.merge(staged, ["customer_id"])
     return history.read()

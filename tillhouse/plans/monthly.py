@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import TRANSACTION
 from tillhouse.functions import dates, money
-from tillhouse.plans.silver import deduplicated
+from tillhouse.plans.silver import stage_winners
 from tillhouse.sources.deliveries import read_lines
 from tillhouse.sources.tables import Table
 
@@ -37,15 +37,15 @@ def refresh_months(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     table = Table(spark, target)
     before = table.read()
-    with deduplicated(read_lines(spark, source), TRANSACTION) as batch:
-        batch.add_to_quarantine(table)
-        arrivals = _with_period(batch.clean)
-        replaced = before.join(arrivals, "transaction_id", "left_semi")
-        months = arrivals.select(PERIOD).union(replaced.select(PERIOD)).distinct()
-        touched = {month[PERIOD] for month in months.collect()}
-        is_touched = F.col(PERIOD).isin(touched)
-        staying = before.where(is_touched).join(arrivals, "transaction_id", "left_anti")
-        table.replace_partitions(_in_even_files(staying.unionByName(arrivals)), touched)
+    batch = stage_winners(table, read_lines(spark, source), TRANSACTION)
+    batch.add_to_quarantine()
+    arrivals = _with_period(batch.clean.read())
+    replaced = before.join(arrivals, "transaction_id", "left_semi")
+    months = arrivals.select(PERIOD).union(replaced.select(PERIOD)).distinct()
+    touched = {month[PERIOD] for month in months.collect()}
+    is_touched = F.col(PERIOD).isin(touched)
+    staying = before.where(is_touched).join(arrivals, "transaction_id", "left_anti")
+    table.replace_partitions(_in_even_files(staying.unionByName(arrivals)), touched)
 
     is_after = F.col("amount").isNotNull()
     return (

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import DATE_PARTS
-from tillhouse.plans import daily, gold, history, landing, monthly, silver, totals, upkeep
+from tillhouse.feeds import DATE_PARTS, TRANSACTION
+from tillhouse.plans import daily, gold, headers, history, landing, monthly, silver, totals, upkeep
 from tillhouse.sources import deliveries, snapshot
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_table
@@ -32,7 +32,7 @@ def silver_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_profile_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one load of clean profiles to the stored ones."""
-    target = snapshot.writable_copy(spark, data_dir, "stored_profiles")
+    target = snapshot.writable(spark, data_dir, "stored_profiles")
     return silver.append_profiles(spark, snapshot.location(data_dir, "profile_lines"), target)
 
 
@@ -48,6 +48,12 @@ def silver_transactions_newest_copy(spark: SparkSession, data_dir: str) -> DataF
     return silver.load_transactions(spark, source, target, decide_by="transaction_date")
 
 
+def silver_transactions_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clean transaction table by column name, saving files with swapped columns or no header."""
+    source, target = snapshot.location(data_dir, "transaction_lines"), scratch_folder(spark, "transactions").uri
+    return headers.load_by_header(spark, source, target, TRANSACTION)
+
+
 def silver_transactions_all_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every valid transaction line, duplicates included."""
     source = snapshot.location(data_dir, "transaction_lines")
@@ -104,19 +110,19 @@ def daily_layers_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed transactions and corrections into the stored table."""
-    target = snapshot.writable_copy(spark, data_dir, "stored_transactions")
+    target = snapshot.writable(spark, data_dir, "stored_transactions")
     return upkeep.upsert_transactions(spark, snapshot.location(data_dir, "transaction_lines"), target)
 
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed profiles into the stored ones, ignoring stale updates."""
-    target = snapshot.writable_copy(spark, data_dir, "stored_profiles")
+    target = snapshot.writable(spark, data_dir, "stored_profiles")
     return upkeep.upsert_profiles(spark, snapshot.location(data_dir, "profile_lines"), target).drop(*DATE_PARTS)
 
 
 def profile_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the appended profile table to one row per customer."""
-    return upkeep.compact_profiles(spark, snapshot.writable_copy(spark, data_dir, "stored_profiles"))
+    return upkeep.compact_profiles(spark, snapshot.writable(spark, data_dir, "stored_profiles"))
 
 
 def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +138,7 @@ def customer_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return totals.update_customer_totals(
         spark,
         snapshot.location(data_dir, "transaction_lines"),
-        snapshot.writable_copy(spark, data_dir, "stored_transactions"),
+        snapshot.writable(spark, data_dir, "stored_transactions"),
         scratch_folder(spark, "totals").uri,
     )
 

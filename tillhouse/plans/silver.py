@@ -2,21 +2,22 @@
 
 Duplicates are resolved first and rows are checked afterwards, so a key whose winning line is invalid
 has no row even if a losing line was fine. Lines that can't be read go to the target's ``quarantine``
-side table; with ``strict`` they stop the load before it has written anything.
+side table; with ``strict`` they stop the load before it has changed anything.
+
+A load reads its lines once, shuffles them once and writes clean rows and unreadable lines together.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import PROFILE, TRANSACTION, Feed
+from tillhouse.feeds import PROFILE, SHORT, TRANSACTION, Feed
 from tillhouse.functions.dates import unpadded_timestamp
-from tillhouse.operators.dedup import descending, keep_first
+from tillhouse.operators.columns import with_column_once
+from tillhouse.operators.dedup import Columns, descending, keep_first
 from tillhouse.sources.deliveries import origin, read_lines
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Table
 
 
@@ -26,60 +27,57 @@ class UnreadableLines(ValueError):
 
 @dataclass(frozen=True)
 class Batch:
-    """What a load makes of its lines: the clean rows, and the lines it could not read."""
-
-    clean: DataFrame
-    unreadable: DataFrame
+    """What a load made of its lines for ``table``: written, but not yet shown to readers."""
 
-    def check(self) -> None:
-        """Raise :class:`UnreadableLines` if there are any."""
-        example = self.unreadable.first()
-        if example:
-            raise UnreadableLines(f"line {example.line_no} of file {example[0]} can't be loaded: {example.reason}")
+    table: Table
+    clean: Files
+    unreadable: Files
 
-    def replace(self, table: Table, strict: bool = False) -> DataFrame:
-        """Make this batch the content of the table and of its quarantine."""
-        if strict:
-            self.check()
-        table.side_table("quarantine").replace(self.unreadable)
-        return table.replace(self.clean).read()
+    def replace(self) -> DataFrame:
+        """Make this batch the content of the table and of its quarantine, and return the table's rows."""
+        self.table.replace(self.clean)
+        self.table.side_table("quarantine").replace(self.unreadable)
+        return self.table.read()
 
-    def add_to_quarantine(self, table: Table) -> None:
+    def add_to_quarantine(self) -> None:
         """Add the unreadable lines to the table's quarantine, except those that are there already."""
-        quarantine = table.side_table("quarantine")
-        quarantine.append(self.unreadable.exceptAll(quarantine.read()) if quarantine.exists() else self.unreadable)
+        quarantine = self.table.side_table("quarantine")
+        is_first = not quarantine.exists()
+        quarantine.append(self.unreadable if is_first else self.unreadable.read().subtract(quarantine.read()))
 
 
-def _judged(records: DataFrame, feed: Feed) -> DataFrame:
-    """Records with their defect as ``reason``. Only those bound for quarantine carry their line along."""
-    judged = records.withColumn("reason", feed.defect())
-    line = F.when(F.col("reason").isin(*feed.unreadable), F.col("line"))
-    return judged.select(*origin(records), *feed.fields, "reason", line.alias("line"))
+def _first_of_each(parsed: DataFrame, key: str, order: Columns, competes: Column) -> DataFrame:
+    """Each key's first competing line, and all lines that don't compete: each is a group of its own."""
+    return keep_first(parsed, [key, *[F.when(~competes, F.col(name)) for name in origin(parsed)]], order)
 
 
-def _batch(judged: DataFrame, feed: Feed, set_aside: DataFrame) -> Batch:
-    return Batch(
-        clean=judged.where(F.col("reason").isNull()).select(feed.clean_columns()),
-        unreadable=set_aside.unionByName(judged.where(F.col("line").isNotNull()).select(set_aside.columns)),
+def _stage(table: Table, parsed: DataFrame, feed: Feed, defect: Column, strict: bool) -> Batch:
+    judged = with_column_once(parsed, "reason", F.when(feed.is_complete(), defect).otherwise(SHORT))
+    is_clean = F.col("reason").isNull()
+    clean = feed.clean_columns(is_clean)
+    evidence = {name: F.col(name) for name in (*origin(parsed), "reason")} | {"line": feed.rejoined()}
+    outcomes = judged.where(is_clean | F.col("reason").isin(SHORT, *feed.unreadable)).select(
+        *clean.values(),
+        *[F.when(~is_clean, value).alias(name) for name, value in evidence.items()],
+        F.when(is_clean, "clean").otherwise("unreadable").alias("outcome"),
     )
+    files = table.stage(outcomes, partition_by="outcome")
+    batch = Batch(table, files.partitions("clean").select(clean), files.partitions("unreadable").select(evidence))
+    if strict and batch.unreadable.folders:
+        file, line_no, reason, _ = batch.unreadable.read().first()
+        raise UnreadableLines(f"line {line_no} of file {file}: {reason}; all are in {batch.unreadable.folders[0]}")
+    return batch
 
 
-@contextmanager
-def deduplicated(lines: DataFrame, feed: Feed) -> Iterator[Batch]:
-    """The batch with one line per key. Inside the block, both of its parts share one shuffle."""
-    winners = feed.winners(_judged(feed.records(lines), feed))
-    batch = _batch(winners, feed, feed.short_lines(lines))
-    if feed.unreadable:
-        with cached(winners):
-            yield batch
-    else:
-        yield Batch(batch.clean, feed.short_lines(lines))
+def stage_winners(table: Table, lines: DataFrame, feed: Feed, strict: bool = False) -> Batch:
+    """The batch that has the winning line of each key."""
+    winners = _first_of_each(feed.parsed(lines), feed.key, feed.ranking(lines), feed.is_complete())
+    return _stage(table, winners, feed, feed.defect(), strict)
 
 
 def load_feed(lines: DataFrame, feed: Feed, target: str, strict: bool = False) -> DataFrame:
     """Replace the table ``target`` with one clean row per key, and return the rows it then holds."""
-    with deduplicated(lines, feed) as batch:
-        return batch.replace(Table(lines.sparkSession, target), strict)
+    return stage_winners(Table(lines.sparkSession, target), lines, feed, strict).replace()
 
 
 def load_profiles(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
@@ -96,30 +94,25 @@ def load_transactions(
 
 def load_all_transactions(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Load every valid transaction line, repeats included. Nothing is shuffled."""
-    lines = read_lines(spark, source)
-    batch = _batch(_judged(TRANSACTION.records(lines), TRANSACTION), TRANSACTION, TRANSACTION.short_lines(lines))
-    return batch.replace(Table(spark, target), strict)
+    parsed = TRANSACTION.parsed(read_lines(spark, source))
+    return _stage(Table(spark, target), parsed, TRANSACTION, TRANSACTION.defect(), strict).replace()
 
 
 def load_latest_transactions(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Load each customer's most recent transaction by parsed time; ties go to the smallest id."""
     lines = read_lines(spark, source)
-    records = TRANSACTION.records(lines).withColumn("moment", unpadded_timestamp("transaction_date"))
+    parsed = with_column_once(TRANSACTION.parsed(lines), "moment", unpadded_timestamp("transaction_date"))
     is_timed = F.col("moment").isNotNull()
-    untimed = records.where(~is_timed).select(*origin(lines), F.lit("bad_date").alias("reason"), "line")
     order = [F.desc("moment"), "transaction_id", *descending(["category", "amount", "transaction_date"])]
-    latest = keep_first(records.where(is_timed), ["customer_id"], [*order, *origin(lines)])
-    with cached(_judged(latest, TRANSACTION)) as judged:
-        batch = _batch(judged, TRANSACTION, TRANSACTION.short_lines(lines).unionByName(untimed))
-        return batch.replace(Table(spark, target), strict)
+    latest = _first_of_each(parsed, "customer_id", [*order, *origin(lines)], TRANSACTION.is_complete() & is_timed)
+    defect = F.when(is_timed, TRANSACTION.defect()).otherwise("bad_date")
+    return _stage(Table(spark, target), latest, TRANSACTION, defect, strict).replace()
 
 
 def append_profiles(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Add one load of clean profiles to whatever ``target`` holds. Running it again adds them again."""
     table = Table(spark, target)
-    with deduplicated(read_lines(spark, source), PROFILE) as batch:
-        if strict:
-            batch.check()
-        batch.add_to_quarantine(table)
-        table.append(batch.clean)
+    batch = stage_winners(table, read_lines(spark, source), PROFILE, strict)
+    batch.add_to_quarantine()
+    table.append(batch.clean)
     return table.read()

@@ -6,12 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import TRANSACTION
 from tillhouse.functions import money
-from tillhouse.operators.changes import as_changes, surviving
+from tillhouse.operators.changes import deleting, surviving
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.plans.silver import deduplicated
-from tillhouse.sources.deliveries import read_lines
+from tillhouse.plans.upkeep import upsert_transactions
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 _MEASURES = ("transactions", "large_transactions", "cents")
@@ -49,10 +48,11 @@ def refresh_totals(source: Table, totals: Table, group_by: Sequence[str]) -> Tab
 
     key = source.version.key
     displaced = join_null_safe(source.read(shown), changes.select(*key), key, "left_semi")
-    deltas = _summed(group_by, _contributions(surviving(changes), group_by, 1), _contributions(displaced, group_by, -1))
+    added, taken_back = _contributions(surviving(changes), group_by, 1), _contributions(displaced, group_by, -1)
+    deltas = materialize(_summed(group_by, added, taken_back))
     concerned = join_null_safe(totals.read(), deltas.select(*group_by), group_by, "left_semi")
-    updated = as_changes(_summed(group_by, concerned, deltas), deleted=F.col("transactions") == 0)
-    return totals.merge(updated, group_by, progress)
+    totals.merge(deleting(_summed(group_by, concerned, deltas), F.col("transactions") == 0), group_by, progress)
+    return totals
 
 
 def update_customer_totals(spark: SparkSession, source: str, transactions: str, target: str) -> DataFrame:
@@ -61,12 +61,10 @@ def update_customer_totals(spark: SparkSession, source: str, transactions: str,
     The totals are published first if they are missing or behind. Returns each customer's total before
     and after the batch; a correction may have moved all of a customer's transactions to another.
     """
-    stored, totals = Table(spark, transactions), Table(spark, target)
-    before = refresh_totals(stored, totals, ["customer_id"]).read()
-    with deduplicated(read_lines(spark, source), TRANSACTION) as batch:
-        batch.add_to_quarantine(stored)
-        stored.merge(as_changes(batch.clean), ["transaction_id"])
-    after = refresh_totals(stored, totals, ["customer_id"]).read()
+    totals = Table(spark, target)
+    before = refresh_totals(Table(spark, transactions), totals, ["customer_id"]).read()
+    upsert_transactions(spark, source, transactions)
+    after = refresh_totals(Table(spark, transactions), totals, ["customer_id"]).read()
 
     previous = before.select("customer_id", F.col("total_amount").alias("previous_total"))
     return (

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import DATE_PARTS, PROFILE, TRANSACTION
-from tillhouse.operators.changes import ACTION
-from tillhouse.plans.silver import deduplicated
+from tillhouse.operators.changes import ACTION, apply_changes
+from tillhouse.plans.silver import stage_winners
 from tillhouse.sources.deliveries import read_lines
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 _PROFILE_VALUES = (*PROFILE.fields[1:], *DATE_PARTS)
@@ -25,47 +24,48 @@ def _unpacked(profile: Column) -> list[Column]:
     return [profile[name].alias(name) for name in _PROFILE_VALUES]
 
 
-def upsert_transactions(spark: SparkSession, source: str, target: str) -> DataFrame:
+def upsert_transactions(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Merge the transaction lines at ``source`` into ``target``; a batch row always replaces a stored one.
 
-    Returns the table's rows with the action ``inserted``, ``replaced`` or ``kept``. Of the stored
-    table only the id column is read for the merge, and only the batch is written.
+    The merge writes the batch and doesn't read the stored rows at all. Returns the table's rows, each
+    with the action ``inserted``, ``replaced`` or ``kept``.
     """
     table = Table(spark, target)
-    with deduplicated(read_lines(spark, source), TRANSACTION) as batch:
-        stored = table.read() if table.exists() else batch.clean.limit(0)
-        known = stored.select("transaction_id", F.lit("replaced").alias(ACTION))
-        batch.add_to_quarantine(table)
-        table.merge(batch.clean.join(known, "transaction_id", "left").fillna({ACTION: "inserted"}), ["transaction_id"])
-    return table.read_with_actions()
+    batch = stage_winners(table, read_lines(spark, source), TRANSACTION, strict)
+    before = table.read_or_empty(batch.clean.schema)
+    batch.add_to_quarantine()
+    merged = table.merge(batch.clean, ["transaction_id"])
 
+    known = before.select("transaction_id", F.lit("replaced").alias(ACTION))
+    changes = merged.drop(ACTION).join(known, "transaction_id", "left").fillna({ACTION: "inserted"})
+    return apply_changes(before, changes, ["transaction_id"]).fillna({ACTION: "kept"})
 
-def upsert_profiles(spark: SparkSession, source: str, target: str) -> DataFrame:
+
+def upsert_profiles(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Merge the profile lines at ``source`` into ``target``, leaving one row per customer.
 
     Returns the table's rows with the action ``inserted``, ``replaced``, ``kept``, or ``stale`` where
     the batch brought an older profile than the stored one, which then stays.
     """
     table = Table(spark, target)
-    with deduplicated(read_lines(spark, source), PROFILE) as batch:
-        stored = table.read() if table.exists() else batch.clean.limit(0)
-        newest = stored.groupBy("customer_id").agg(F.max(_ranked_profile()).alias("old"), F.count("*").alias("copies"))
-        old, new = F.col("old"), F.col("new")
-        action = (
-            F.when(old.isNull(), "inserted")
-            .when(new.isNull(), "kept")
-            .when(new["signup_date"] < old["signup_date"], "stale")
-            .otherwise("replaced")
-        )
-        profile = F.when(action.isin("inserted", "replaced"), new).otherwise(old)
-        changes = (
-            newest.join(batch.clean.select("customer_id", _ranked_profile().alias("new")), "customer_id", "full")
-            .where(new.isNotNull() | (F.col("copies") > 1))
-            .select("customer_id", *_unpacked(profile), action.alias(ACTION))
-        )
-        batch.add_to_quarantine(table)
-        table.merge(changes, ["customer_id"])
-    return table.read_with_actions()
+    batch = stage_winners(table, read_lines(spark, source), PROFILE, strict)
+    before = table.read_or_empty(batch.clean.schema)
+    newest = before.groupBy("customer_id").agg(F.max(_ranked_profile()).alias("old"), F.count("*").alias("copies"))
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "kept")
+        .when(new["signup_date"] < old["signup_date"], "stale")
+        .otherwise("replaced")
+    )
+    profile = F.when(action.isin("inserted", "replaced"), new).otherwise(old)
+    changes = (
+        newest.join(batch.clean.read().select("customer_id", _ranked_profile().alias("new")), "customer_id", "full")
+        .where(new.isNotNull() | (F.col("copies") > 1))
+        .select("customer_id", *_unpacked(profile), action.alias(ACTION))
+    )
+    batch.add_to_quarantine()
+    return apply_changes(before, table.merge(changes, ["customer_id"]), ["customer_id"]).fillna({ACTION: "kept"})
 
 
 def compact_profiles(spark: SparkSession, target: str) -> DataFrame:
@@ -74,8 +74,9 @@ def compact_profiles(spark: SparkSession, target: str) -> DataFrame:
     Returns the kept profiles with the number of rows and of distinct versions that each had.
     """
     table = Table(spark, target)
-    versions = table.read().groupBy("customer_id", *_PROFILE_VALUES).count()
-    kept = materialize(
+    columns = ["customer_id", *_PROFILE_VALUES]
+    versions = table.read().groupBy(*columns).count()
+    kept = table.stage(
         versions.groupBy("customer_id")
         .agg(
             F.max(_ranked_profile()).alias("newest"),
@@ -84,5 +85,5 @@ def compact_profiles(spark: SparkSession, target: str) -> DataFrame:
         )
         .select("customer_id", *_unpacked(F.col("newest")), "rows_before", "versions_before")
     )
-    table.replace(kept.drop("rows_before", "versions_before"))
-    return kept
+    table.replace(kept.select(columns))
+    return kept.read()

@@ -15,7 +15,7 @@ def unloaded_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The reason is ``short``, ``superseded`` by another line of the key, or the winner's defect. Winners
     are matched to lines by file and line number, which stay spread out however often a key repeats.
     """
-    winners = feed.winners(feed.records(lines))
+    winners = feed.winners(lines)
     outcomes = winners.select(*origin(lines), F.coalesce(feed.defect(), F.lit("loaded")).alias("outcome"))
     reason = F.when(feed.is_short(), "short").otherwise(F.coalesce("outcome", F.lit("superseded")))
     return (
@@ -40,10 +40,12 @@ def file_reconciliation(raw_files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     loaded_amount = F.when(TRANSACTION.defect().isNull(), F.col("amount").try_cast("double"))
     won = (
-        TRANSACTION.winners(TRANSACTION.records(lines))
+        TRANSACTION.winners(lines)
         .select("file_id", loaded_amount.alias("amount"))
         .groupBy("file_id")
-        .agg(F.count("*").alias("winners"), F.count("amount").alias("loaded_lines"), money.total().alias("loaded_amount"))
+        .agg(
+            F.count("*").alias("winners"), F.count("amount").alias("loaded_lines"), money.total().alias("loaded_amount")
+        )
     )
     files = raw_files.where(F.col("feed") == TRANSACTION.name).select("file_id")
     return (

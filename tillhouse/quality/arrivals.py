@@ -43,10 +43,8 @@ def redeliveries(objects: DataFrame) -> DataFrame:
 
 def calendar(raw_files: DataFrame, lines_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     """Files and lines per feed for every day from the first landing to the last, silent days included."""
-    sizes = reduce(
-        DataFrame.unionByName,
-        [data_lines(lines).groupBy("file_id", F.lit(name).alias("feed")).count() for name, lines in lines_by_feed.items()],
-    )
+    fed = [data_lines(lines).select("file_id", F.lit(name).alias("feed")) for name, lines in lines_by_feed.items()]
+    sizes = reduce(DataFrame.unionByName, fed).groupBy("file_id", "feed").count()
     files = raw_files.withColumn("landing_date", dates.utc_date("landed_at"))
     deliveries = (
         files.join(sizes, ["feed", "file_id"], "left")

@@ -5,27 +5,25 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import PROFILE, TRANSACTION, transaction_defect
 from tillhouse.functions.text import names_where
+from tillhouse.operators.joins import Lookup
 from tillhouse.warehouse import timed_purchases
 
 
 def copy_conflicts(lines: DataFrame) -> DataFrame:
-    """The transaction ids on several lines, with the raw fields in which their copies disagree."""
-    records = TRANSACTION.records(lines)
+    """The transaction ids on several lines, with the raw fields in which their copies disagree.
+
+    Most ids come once. They are counted out by their id alone, before any fields are compared.
+    """
+    records = TRANSACTION.records(lines).select("file_id", *TRANSACTION.fields)
     fields = TRANSACTION.fields[1:]
-    versions = (
-        records.groupBy("transaction_id", *fields)
-        .count()
-        .groupBy("transaction_id")
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-            names_where({field: F.min(field) != F.max(field) for field in fields}).alias("differing_fields"),
-        )
-        .where(F.col("copies") > 1)
-    )
-    files = records.groupBy("transaction_id").agg(F.count_distinct("file_id").alias("files"))
-    return versions.join(files, "transaction_id").select(
-        "transaction_id", "copies", "files", "versions", "differing_fields"
+    counted = records.groupBy("transaction_id").agg(F.count("*").alias("copies"))
+    repeated = Lookup(counted.where(F.col("copies") > 1), ["transaction_id"]).attach(records, "inner")
+    copy = ["transaction_id", "copies"]
+    distinct = repeated.groupingSets([[*copy, "file_id"], [*copy, *fields]], *copy, "file_id", *fields).count()
+    return distinct.groupBy(copy).agg(
+        F.count("file_id").alias("files"),
+        F.count(fields[0]).alias("versions"),
+        names_where({field: F.min(field) != F.max(field) for field in fields}).alias("differing_fields"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, PROFILE, TRANSACTION
 from tillhouse.functions import dates, money
-from tillhouse.functions.text import clean_category, folded
+from tillhouse.functions.text import clean_category, header_names
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.deliveries import data_lines, origin
 from tillhouse.sources.scratch import materialize
@@ -21,8 +21,10 @@ _CSV_FIELD = r'(?>"(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def _type_bit(value: Column) -> Column:
+    starts_with_letter = value >= "A"
     return (
         F.when(value == "", 0)
+        .when(starts_with_letter, _STRING)
         .when(value.rlike(r"^[+-]?\d{1,18}\z"), _BIGINT)
         .when(money.is_number(value), _DOUBLE)
         .when(dates.exact_date(value).isNotNull(), _DATE)
@@ -45,18 +47,12 @@ def detected_types(lines_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     """The narrowest type that fits all non-empty values of each field of each file."""
 
     def of_feed(name: str, lines: DataFrame) -> DataFrame:
-        feed = FEEDS[name]
-        summaries = [
-            F.struct(
-                F.lit(position).alias("field_position"),
-                F.count_if(F.col(field) != "").alias("value_count"),
-                _common_type(F.bit_or(_type_bit(F.col(field)))).alias("detected_type"),
-            )
-            for position, field in enumerate(feed.fields, start=1)
-        ]
-        file = origin(lines)[0]
-        per_file = feed.records(lines).groupBy(file).agg(F.array(*summaries).alias("fields"))
-        return per_file.select(F.lit(name).alias("feed"), file, F.inline("fields"))
+        feed, file, value = FEEDS[name], origin(lines)[0], F.col("value")
+        values = feed.records(lines).select(file, F.posexplode(F.array(*feed.fields)).alias("position", "value"))
+        return values.groupBy(F.lit(name).alias("feed"), file, (F.col("position") + 1).alias("field_position")).agg(
+            F.count_if(value != "").alias("value_count"),
+            _common_type(F.bit_or(_type_bit(value))).alias("detected_type"),
+        )
 
     return reduce(DataFrame.unionByName, [of_feed(name, lines) for name, lines in lines_by_feed.items()])
 
@@ -71,8 +67,7 @@ def header_drift(raw_files: DataFrame, lines_by_feed: Mapping[str, DataFrame]) -
     def of_feed(name: str, lines: DataFrame) -> DataFrame:
         fields = FEEDS[name].fields
         expected = F.array(*map(F.lit, fields))
-        header = F.transform(F.split(F.regexp_replace("line", "^﻿", ""), ","), folded)
-        headers = lines.where(F.col("line_no") == 1).select("file_id", header.alias("names"))
+        headers = lines.where(F.col("line_no") == 1).select("file_id", header_names("line").alias("names"))
         names = F.col("names")
         missing = F.array_except(expected, names)
         status = (
@@ -84,7 +79,8 @@ def header_drift(raw_files: DataFrame, lines_by_feed: Mapping[str, DataFrame]) -
             .otherwise("no_header")
         )
         files = raw_files.where(F.col("feed") == name).join(headers, "file_id", "left")
-        return files.select("file_id", "feed", status.alias("status"), F.array_join(missing, ",").alias("missing_names"))
+        missing_names = F.array_join(missing, ",")
+        return files.select("file_id", "feed", status.alias("status"), missing_names.alias("missing_names"))
 
     return reduce(DataFrame.unionByName, [of_feed(name, lines) for name, lines in lines_by_feed.items()])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import FEEDS, PROFILE, TRANSACTION
-from tillhouse.quality import accounting, arrivals, duplicates, formats, stored
+from tillhouse.quality import accounting, arrivals, corrections, duplicates, formats, monitors, stored
 from tillhouse.sources import snapshot
 from tillhouse.sources.scratch import scratch_folder
 
@@ -47,6 +47,11 @@ def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.calendar(snapshot.read(spark, data_dir, "raw_files"), _lines_by_feed(spark, data_dir))
 
 
+def delivery_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a feed sent nothing, or far less or more than on that weekday before."""
+    return monitors.volume_alerts(delivery_calendar(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after their date transactions first arrive."""
     return arrivals.lateness(snapshot.read(spark, data_dir, "transaction_lines"))
@@ -71,6 +76,28 @@ def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suspect_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files with far more rejected lines than chance explains."""
+    return monitors.suspect_files(file_load_reconciliation(spark, data_dir))
+
+
+def quarantined_transaction_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows for the quarantined transactions whose amount or date is only spelled oddly."""
+    return corrections.repairs(snapshot.read(spark, data_dir, "transaction_lines"))
+
+
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions that the landed batch would change, field by field."""
+    lines = snapshot.read(spark, data_dir, "transaction_lines")
+    return corrections.corrections(lines, snapshot.transactions(spark, data_dir))
+
+
+def daily_totals_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published daily totals that the landed batch's late rows and corrections would change."""
+    lines = snapshot.read(spark, data_dir, "transaction_lines")
+    return corrections.restatement(lines, snapshot.transactions(spark, data_dir))
+
+
 def transaction_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids that arrive more than once, and where their copies disagree."""
     return duplicates.copy_conflicts(snapshot.read(spark, data_dir, "transaction_lines"))

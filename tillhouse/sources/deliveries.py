@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.text import part_count
+from tillhouse.operators.joins import Lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import Table, read_table
@@ -106,7 +107,7 @@ def _text_lines(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
         .select("object_name", "block", (first_line_no - F.col("first_id")).alias("shift"))
     )
-    numbered = lines.join(blocks, ["object_name", "block"])
+    numbered = Lookup(blocks, ["object_name", "block"]).attach(lines, is_hot=F.lit(False))
     return numbered.select("object_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 

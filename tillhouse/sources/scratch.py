@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,12 +49,23 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, folder: FreshFolder | None = None) -> DataFrame:
-    """Compute the rows once into a scratch table, which cuts their lineage and fixes their size."""
-    spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "rows")
-    rows.write.parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+def _written(rows: DataFrame, folder: FreshFolder, options: Mapping[str, str]) -> DataFrame:
+    rows.write.options(**options).parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, which cuts their lineage."""
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"), {})
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also give the size of the rows in bytes.
+
+    They are written without compression or dictionaries, so a small file can't hide a large table.
+    """
+    folder = scratch_folder(rows.sparkSession, "measured")
+    return _written(rows, folder, {"compression": "none", "parquet.enable.dictionary": "false"}), folder.size()
 
 
 @contextmanager

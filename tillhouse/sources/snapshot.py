@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import adopt
 
 
 def location(data_dir: str, name: str) -> str:
@@ -24,8 +24,8 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "stored_transactions")
 
 
-def writable_copy(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Copy a table to scratch space for a job that changes it; the snapshot itself is never written."""
+def writable(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A scratch table that starts with the rows of a snapshot table. The snapshot itself is never written."""
     target = scratch_folder(spark, name).uri
-    Table(spark, target).replace(read(spark, data_dir, name))
+    adopt(spark, location(data_dir, name), target, schemas.BY_TABLE[name])
     return target

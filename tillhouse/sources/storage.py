@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder on HDFS, an object store or a local disk."""
+    """A file or folder on HDFS, an object store or a local disk. ``uri`` is its full address, with scheme."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self.spark = spark
-        self.uri = uri.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._system.makeQualified(path)
+        self.uri = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
@@ -25,7 +26,7 @@ class Location:
 
     def absolute_path(self) -> str:
         """The path from the root of the file system, without scheme or host."""
-        return self._system.makeQualified(self._path).toUri().getPath()
+        return self._path.toUri().getPath()
 
     def size(self) -> int:
         """Bytes in all files at or below this location."""
@@ -62,9 +63,6 @@ class Location:
         if destination.exists() or not self._system.rename(self._path, destination._path):
             raise FileExistsError(destination.uri)
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
     def _matches(self, pattern: str):
         return self._system.globStatus((self / pattern)._path) or []
 
@@ -73,7 +71,7 @@ class FreshFolder(Location):
     """A folder under a name made up in this run: the only kind of location that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

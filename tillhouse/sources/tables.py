@@ -1,8 +1,8 @@
 """Tables of plain Parquet (or JSON) files that change all at once or not at all.
 
 Spark's own overwrite deletes the old files before the new ones exist, and its append shows files
-one by one. Here every write goes to a new folder, and only then a small numbered file names the
-folders that now make up the table::
+one by one. Here Spark writes to a new folder, and only then a small numbered file names the folders
+that now make up the table::
 
     <table>/_data/write=<id>/part-*.parquet
     <table>/_versions/<number>.json
@@ -12,19 +12,26 @@ removed. This module is all that would be swapped for Delta Lake or Iceberg wher
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changes import ACTION, SEQUENCE, apply_changes, latest_changes
+from tillhouse.operators.changes import ACTION, apply_changes, net_changes
+from tillhouse.sources.files import Files, write_files
 from tillhouse.sources.storage import Location
 
 # Readers apply the pending change sets, so they are folded into the table once there are this many.
-MAX_CHANGE_SETS = 48
+MAX_CHANGE_SETS = 24
+
+# A DataFrame is written when a table takes it in. Files are only named, and never copied.
+Rows = DataFrame | Files
+
+# Per writer, the last numbered input that a table's rows include.
+Progress = Mapping[str, int]
 
 
 class SchemaMismatch(ValueError):
@@ -35,8 +42,8 @@ class SchemaMismatch(ValueError):
 class Version:
     """What a table consists of at one moment.
 
-    ``progress`` holds, per writer, the last numbered input that the rows include. It is stored
-    together with the rows, which is how a writer that restarts knows what not to apply again.
+    ``progress`` is stored together with the rows, which is how a writer that restarts knows what
+    not to apply again.
     """
 
     number: int = 0
@@ -46,7 +53,7 @@ class Version:
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     change_sets: Sequence[str] = ()
-    progress: Mapping[str, int] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
 
 
 class Table:
@@ -59,11 +66,16 @@ class Table:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = Location(spark, name if "/" in name else f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
-        self.version = self._load((self.root / "_versions").count("*.json"))
+        self.data = self.root / "_data"
+        self.version = self._load(self._latest_number())
 
     def exists(self) -> bool:
         return self.version.number > 0
 
+    def has_reached(self, progress: Progress | None) -> bool:
+        reached = self.version.progress
+        return bool(progress) and all(reached.get(writer, -1) >= number for writer, number in progress.items())
+
     def side_table(self, name: str) -> "Table":
         """A table that belongs to this one, such as its quarantine."""
         return Table(self.spark, f"{self.root.uri}/_{name}")
@@ -71,120 +83,126 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows now, or as they were in an earlier version."""
         version = self.version if number is None else self._load(number)
-        rows = self._scan(version, version.folders)
+        rows = self._files(version).read()
         if not version.change_sets:
             return rows
         return apply_changes(rows, self._changes(version, version.change_sets), version.key).select(rows.columns)
 
-    def read_with_actions(self) -> DataFrame:
-        """The rows after a merge, each with the action that the merge gave it, or ``'kept'``."""
-        version = self.version
-        rows = self._scan(version, version.folders)
-        merged = apply_changes(rows, self._changes(version, version.change_sets), version.key)
-        action = F.when(F.col(SEQUENCE) == version.number, F.col(ACTION)).otherwise("kept")
-        return merged.select(*rows.columns, action.alias(ACTION))
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The rows now; none, with the given columns, if the table is yet to be created."""
+        return self.read() if self.exists() else Files(self.spark, [], schema).read()
+
+    def plain_folders(self) -> Sequence[str]:
+        """The folders whose files are the table's rows, for other tools to read."""
+        if self.version.change_sets:
+            raise ValueError(f"{self.root.uri} has merges that only this library applies; compact it first")
+        return self._files(self.version).folders
+
+    def history(self, count: int) -> list[Version]:
+        """The latest versions, newest first."""
+        return [self._load(number) for number in range(self.version.number, 0, -1)[:count]]
 
     def changes_since(self, number: int) -> DataFrame | None:
         """The net changes merged after a version, or None if more than merges happened since."""
         then, now = self._load(number), self.version
-        if number == 0 or list(then.folders) != list(now.folders):
+        if number == 0 or list(then.folders) != list(now.folders) or not set(then.change_sets) <= set(now.change_sets):
             return None
         return self._changes(now, now.change_sets[len(then.change_sets) :])
 
-    def folders(self) -> list[str]:
-        """The folders of the current version, for other tools to read or a retention policy to spare."""
-        return self._uris([*self.version.folders, *self.version.change_sets])
+    def stage(self, rows: Rows, partition_by: str | None = None, file_format: str = "parquet") -> Files:
+        """Write rows into the table's folder without showing them to readers yet."""
+        if isinstance(rows, Files):
+            return rows
+        return write_files(rows, self.data / f"write={uuid4().hex}", file_format, partition_by)
 
     def replace(
         self,
-        rows: DataFrame,
+        rows: Rows,
         partition_by: str | None = None,
         file_format: str = "parquet",
-        progress: Mapping[str, int] | None = None,
+        progress: Progress | None = None,
     ) -> "Table":
         """Make ``rows`` the table's only rows, with one folder per value of ``partition_by``."""
-        layout = replace(
-            self.version, schema=rows.schema.jsonValue(), partition_by=partition_by, file_format=file_format
-        )
-        return self._publish(replace(layout, folders=self._write(rows, layout), change_sets=()), progress)
+        files = self.stage(rows, partition_by, file_format)
+        layout = {"schema": files.schema.jsonValue(), "file_format": files.file_format, "partition_by": partition_by}
+        return self._publish(replace(self.version, folders=files.folders, change_sets=(), **layout), progress)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> DataFrame:
+    def append(self, rows: Rows, progress: Progress | None = None) -> DataFrame:
         """Add the rows, unless the table has reached ``progress`` already. Returns what was added."""
-        layout = self.compact()._layout_for(rows)
-        if self._has_reached(progress):
-            return self._scan(layout, [])
-        added = self._write(rows, layout)
-        self._publish(replace(layout, folders=[*layout.folders, *added]), progress)
-        return self._scan(layout, added)
+        if self.has_reached(progress):
+            return self.read().limit(0)
+        layout = self._settled()._layout_for(rows.schema)
+        added = self.stage(rows, layout.partition_by, layout.file_format)
+        self._publish(replace(layout, folders=[*layout.folders, *added.folders]), progress)
+        return added.read()
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> "Table":
         """Put ``rows`` in the place of the partitions named by ``values``; all others keep their files."""
-        layout = self.compact()._layout_for(rows)
+        layout = self._settled()._layout_for(rows.schema)
         if not layout.partition_by:
             raise ValueError(f"{self.root.uri} is not partitioned")
-        spared = [folder for folder in layout.folders if folder.rpartition("=")[2] not in values]
-        return self._publish(replace(layout, folders=[*spared, *self._write(rows, layout)]))
+        spared = set(layout.folders) - set(self._files(layout).partitions(*values).folders)
+        added = self.stage(rows, layout.partition_by, layout.file_format)
+        return self._publish(replace(layout, folders=[*sorted(spared), *added.folders]))
 
-    def merge(self, changes: DataFrame, key: Sequence[str], progress: Mapping[str, int] | None = None) -> "Table":
+    def merge(self, changes: Rows, key: Sequence[str], progress: Progress | None = None) -> DataFrame:
         """Insert, replace and delete by key, as :mod:`tillhouse.operators.changes` describes.
 
-        Only the changes are written, so the cost follows the batch and not the table.
+        Only the changes are written, so the cost follows the batch and not the table. Without an
+        ``action`` column nothing is deleted. Returns the changes as they were stored.
         """
-        if self._has_reached(progress):
-            return self
+        if self.has_reached(progress):
+            return self._changes(self.version, [])
         if len(self.version.change_sets) >= MAX_CHANGE_SETS or list(self.version.key) != list(key):
-            self.compact()
-        layout = self._layout_for(changes.drop(ACTION))
-        added = self._write(changes.withColumn(SEQUENCE, F.lit(layout.number + 1)), Version())
-        return self._publish(replace(layout, key=key, change_sets=[*layout.change_sets, *added]), progress)
+            self._settled()
+        layout = self._layout_for(StructType([column for column in changes.schema if column.name != ACTION]))
+        added = self.stage(changes).folders
+        self._publish(replace(layout, key=key, change_sets=[*layout.change_sets, *added]), progress)
+        return self._changes(self.version, added)
 
     def compact(self) -> "Table":
-        """Fold pending change sets into the table's own files."""
-        if self.version.change_sets:
-            self.replace(self.read(), self.version.partition_by, self.version.file_format)
-        return self
+        """Rewrite the table to files of even size, folding in all appended folders and pending changes."""
+        version = self.version
+        rows = self.read().hint("rebalance", *filter(None, [version.partition_by]))
+        return self.replace(rows, version.partition_by, version.file_format)
 
-    def _has_reached(self, progress: Mapping[str, int] | None) -> bool:
-        reached = self.version.progress
-        return bool(progress) and all(reached.get(writer, -1) >= number for writer, number in progress.items())
+    def _settled(self) -> "Table":
+        return self.compact() if self.version.change_sets else self
 
-    def _layout_for(self, rows: DataFrame) -> Version:
+    def _layout_for(self, schema: StructType) -> Version:
         if not self.exists():
-            return Version(schema=rows.schema.jsonValue())
+            return Version(schema=schema.jsonValue())
         stored = StructType.fromJson(self.version.schema)
-        if sorted(rows.dtypes) != sorted((column.name, column.dataType.simpleString()) for column in stored):
-            raise SchemaMismatch(f"{self.root.uri} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
+            raise SchemaMismatch(f"{self.root.uri} holds {stored.simpleString()}, not {schema.simpleString()}")
         return self.version
 
-    def _uris(self, folders: Sequence[str]) -> list[str]:
-        return [f"{self.root.uri}/_data/{folder}" for folder in folders]
-
-    def _write(self, rows: DataFrame, layout: Version) -> list[str]:
-        name = f"write={uuid4().hex}"
-        folder = self.root / f"_data/{name}"
-        rows.write.save(folder.uri, layout.file_format, partitionBy=layout.partition_by, ignoreNullFields=False)
-        if layout.partition_by:
-            return [f"{name}/{partition}" for partition in folder.names(f"{layout.partition_by}=*")]
-        return [name]
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+    def _files(self, version: Version) -> Files:
         if not version.schema:
             raise FileNotFoundError(f"no table at {self.root.uri}")
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return self.spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root.uri}/_data")
-        return reader.load(self._uris(folders), version.file_format).select(schema.names)
+        base = self.data.uri if version.partition_by else None
+        return Files(self.spark, version.folders, StructType.fromJson(version.schema), version.file_format, base)
 
     def _changes(self, version: Version, change_sets: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(ACTION, "string").add(SEQUENCE, "integer")
-        changes = self._scan(Version(schema=schema.jsonValue()), change_sets)
-        return latest_changes(changes, version.key) if len(change_sets) > 1 else changes
+        nothing = Files(self.spark, [], StructType.fromJson(version.schema).add(ACTION, "string"))
+        stored = [replace(nothing, folders=[folder]) for folder in change_sets] or [nothing]
+        return net_changes([files.read() for files in stored], version.key)
+
+    def _latest_number(self) -> int:
+        """Found by bisection, since a stream leaves too many versions to list on every batch."""
+
+        def is_free(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
-    def _publish(self, version: Version, progress: Mapping[str, int] | None = None) -> "Table":
+    def _publish(self, version: Version, progress: Progress | None = None) -> "Table":
         version = replace(version, number=self.version.number + 1, progress={**version.progress, **(progress or {})})
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self.version = version
@@ -194,6 +212,12 @@ class Table:
         return self.root / f"_versions/{number:010d}.json"
 
 
+def adopt(spark: SparkSession, parquet: str, target: str, schema: str | None = None) -> Table:
+    """Start the writable table ``target`` from existing Parquet files, which are neither copied nor changed."""
+    columns = StructType.fromDDL(schema) if schema else spark.read.parquet(parquet).schema
+    return Table(spark, target).replace(Files(spark, [Location(spark, parquet).uri], columns))
+
+
 def read_table(spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
     """Read a :class:`Table`, a catalog table or view, or plain Parquet with the declared ``schema``."""
     table = Table(spark, name)

@@ -1,21 +1,26 @@
 """Watching transactions for large amounts, in one piece or in several."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import TRANSACTION
+from tillhouse.feeds import priced_transactions
 from tillhouse.functions import money
-from tillhouse.operators.changes import as_changes
+from tillhouse.functions.dates import SECONDS_PER_HOUR
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.deliveries import ARRIVAL_ORDER
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch
 from tillhouse.warehouse import current_profiles, timed_purchases
 
+_WINDOW_SECONDS = SECONDS_PER_HOUR
+_STEP_SECONDS = SECONDS_PER_HOUR // 4
+
+# The windows that start within one span share an entry of the state. A purchase lies in four windows,
+# but mostly in one span, so the state is a third of what an entry per window would make it.
+_SPAN_SECONDS = 2 * SECONDS_PER_HOUR
+
 
 def contact_list(profiles: DataFrame) -> Lookup:
     """Each customer's current email, prepared once for all batches of :func:`alert_on_large_amounts`."""
@@ -30,36 +35,61 @@ def alert_on_large_amounts(
 
     The alert table is the job's memory: later copies of an id neither repeat nor withdraw its alert.
     """
-    records = TRANSACTION.records(lines).withColumn("amount", money.parse_amount("amount"))
 
-    def raise_alerts(batch: DataFrame, alerts: Table, progress: Mapping[str, int]) -> None:
+    def raise_alerts(batch: DataFrame, alerts: Table, progress: Progress) -> None:
         firsts = keep_first(batch, ["transaction_id"], ARRIVAL_ORDER)
         if alerts.exists():
             firsts = firsts.join(alerts.read().select("transaction_id"), "transaction_id", "left_anti")
         raised = firsts.select("transaction_id", "customer_id", "amount", F.col("landed_at").alias("alerted_at"))
         alerts.append(contacts.attach(raised).fillna({"has_profile": False}), progress)
 
-    large = records.where(money.is_large("amount") & money.in_range("amount"))
-    return [for_each_batch(large, target, raise_alerts, trigger)]
+    large = priced_transactions(lines).where(money.is_large("amount"))
+    needed = large.select("transaction_id", "customer_id", "amount", *ARRIVAL_ORDER)
+    return [for_each_batch(needed, target, raise_alerts, trigger)]
+
+
+def _window_totals(offset: int) -> Column:
+    """Aggregate over a span's purchases: the window that starts ``offset`` seconds into the span."""
+    start = F.col("span") * _SPAN_SECONDS + offset
+    cents = F.when((F.col("second") - start).between(0, _WINDOW_SECONDS - 1), F.col("cents"))
+    return F.struct(start.alias("start"), F.count(cents).alias("transactions"), F.sum(cents).alias("cents"))
+
+
+def spending_bursts(transactions: DataFrame, min_transactions: int = 3) -> DataFrame:
+    """The hours in which a customer's small transactions add up to a large amount, for a table or a stream.
+
+    A window starts every quarter of an hour, and overlapping windows are all listed.
+    """
+    second = F.col("second")
+    spans = F.sequence(
+        F.floor((second - _WINDOW_SECONDS + _STEP_SECONDS) / _SPAN_SECONDS), F.floor(second / _SPAN_SECONDS)
+    )
+    return (
+        timed_purchases(transactions.where(~money.is_large("amount")))
+        .select("customer_id", "second", money.cents().alias("cents"), F.explode(spans).alias("span"))
+        .groupBy("customer_id", "span")
+        .agg(F.array(*map(_window_totals, range(0, _SPAN_SECONDS, _STEP_SECONDS))).alias("windows"))
+        .select("customer_id", F.inline("windows"))
+        .select(
+            "customer_id",
+            F.timestamp_seconds("start").alias("window_start"),
+            "transactions",
+            money.to_amount("cents").alias("total_amount"),
+        )
+        .where((F.col("transactions") >= min_transactions) & money.is_large("total_amount"))
+    )
 
 
 def watch_bursts(
     transactions: DataFrame, target: str, min_transactions: int = 3, trigger: Trigger = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
-    """Keep in ``target`` the hours in which a customer's small transactions add up to a large amount.
+    """Keep the :func:`spending_bursts` in ``target``.
 
-    A window starts every quarter of an hour. Counts and sums only grow, so a window that qualified
-    once never has to be withdrawn, whatever order the rows come in.
+    Counts and sums only grow, so a window that qualified once never has to be withdrawn, whatever
+    order the rows come in.
     """
-    small = timed_purchases(transactions.where(~money.is_large("amount")))
-    hours = small.groupBy("customer_id", F.window(F.timestamp_seconds("second"), "1 hour", "15 minutes"))
-    bursts = (
-        hours.agg(F.count("*").alias("transactions"), money.total().alias("total_amount"))
-        .where((F.col("transactions") >= min_transactions) & money.is_large("total_amount"))
-        .select("customer_id", F.col("window.start").alias("window_start"), "transactions", "total_amount")
-    )
 
-    def merge(batch: DataFrame, table: Table, progress: Mapping[str, int]) -> None:
-        table.merge(as_changes(batch), ["customer_id", "window_start"], progress)
+    def merge(batch: DataFrame, table: Table, progress: Progress) -> None:
+        table.merge(batch, ["customer_id", "window_start"], progress)
 
-    return [for_each_batch(bursts, target, merge, trigger)]
+    return [for_each_batch(spending_bursts(transactions, min_transactions), target, merge, trigger)]

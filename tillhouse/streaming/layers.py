@@ -1,17 +1,18 @@
 """The raw and silver layers, kept current as files and lines arrive."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import Feed
-from tillhouse.operators.changes import as_changes
+from tillhouse.feeds import FEEDS, Feed
+from tillhouse.operators.changes import deleting
+from tillhouse.operators.columns import with_column_once
 from tillhouse.operators.dedup import keep_first
 from tillhouse.sources.deliveries import FEED_NAMES, data_lines, object_lines
 from tillhouse.sources.scratch import cached
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside
 
 
@@ -25,7 +26,7 @@ def ingest_files(
     """
     upload = ["object_name", "feed", "uploaded_at"]
 
-    def land(batch: DataFrame, zone: Table, progress: Mapping[str, int]) -> None:
+    def land(batch: DataFrame, zone: Table, progress: Progress) -> None:
         receipts = zone.side_table("receipts")
         fresh = batch
         for held in (listing, receipts.read() if receipts.exists() else None):
@@ -42,9 +43,10 @@ def ingest_files(
 
 def landed_line_counts(lines: DataFrame) -> DataFrame:
     """Per landed file, its data lines, those among them that lack fields, and its characters."""
+    is_short = F.coalesce(*[F.when(F.col("feed") == name, feed.is_short()) for name, feed in FEEDS.items()])
     return lines.groupBy("object_name", "feed").agg(
         F.count("*").alias("data_lines"),
-        F.count_if(~F.col("line").rlike("^(?:[^,]*+,){4}")).alias("short_lines"),
+        F.count_if(is_short).alias("short_lines"),
         F.sum(F.length("line")).alias("characters"),
     )
 
@@ -62,10 +64,11 @@ def keep_clean_table(
     row and keeps out the losers that come later. Short lines go to the ``quarantine`` side table.
     """
     winners = feed.records(lines).groupBy(feed.key).agg(F.max(F.struct(*feed.precedence)).alias("winner"))
-    judged = winners.select(feed.key, "winner.*").select(*feed.clean_columns(), feed.defect().alias("defect"))
-    changes = as_changes(judged, deleted=F.col("defect").isNotNull()).drop("defect")
+    judged = with_column_once(winners.select(feed.key, "winner.*"), "is_valid", feed.defect().isNull())
+    is_valid = F.col("is_valid")
+    changes = deleting(judged.select(*feed.clean_columns(is_valid).values(), is_valid), ~is_valid).drop("is_valid")
 
-    def merge(batch: DataFrame, table: Table, progress: Mapping[str, int]) -> None:
+    def merge(batch: DataFrame, table: Table, progress: Progress) -> None:
         table.merge(batch, [feed.key], progress)
         if after_batch:
             after_batch(table)

@@ -28,7 +28,8 @@ def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, deliv
     spark = tables[0].sparkSession
     folders = [scratch_folder(spark, "replay") for _ in tables]
     for rows, folder in zip(tables, folders):
-        rows.withColumn("delivery", _delivery_of(rows, deliveries)).write.parquet(f"{folder.uri}/waiting", partitionBy="delivery")
+        numbered = rows.withColumn("delivery", _delivery_of(rows, deliveries))
+        numbered.write.parquet(f"{folder.uri}/waiting", partitionBy="delivery")
 
     for number in range(deliveries):
         streams = []

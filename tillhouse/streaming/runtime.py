@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Progress, Table
 
 Trigger = Mapping[str, object]
 
@@ -47,7 +47,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def for_each_batch(
-    stream: DataFrame, target: str, apply: Callable[[DataFrame, Table, Mapping[str, int]], object], trigger: Trigger
+    stream: DataFrame, target: str, apply: Callable[[DataFrame, Table, Progress], object], trigger: Trigger
 ) -> StreamingQuery:
     """Start a query that calls ``apply(batch, table, progress)`` for each batch.
 
@@ -57,13 +57,13 @@ def for_each_batch(
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        progress = {spark.sparkContext.getLocalProperty("sql.streaming.queryId"): batch_id}
         table = Table(spark, target)
-        if table.version.progress.get(query_id, -1) >= batch_id:
+        if table.has_reached(progress):
             # The rows are stored already, but the state behind them is only saved by computing them.
             batch.write.format("noop").mode("append").save()
         with scratch_scope():
-            apply(batch, table, {query_id: batch_id})
+            apply(batch, table, progress)
 
     checkpoint = Table(spark, target).root / "_checkpoints"
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint.uri)

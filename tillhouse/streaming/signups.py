@@ -1,75 +1,80 @@
 """Matching signups with the purchases of their first week, whichever feed delivers first.
 
 Nothing is ever too late, so both sides have to be kept for good. They are kept as a Parquet table,
-not as join state: a batch reads only the days it concerns, and a hot customer's purchases can be
+not as join state: a batch reads only the weeks it concerns, and a hot customer's purchases can be
 spread over tasks, which the state of a stream-stream join would pin to one.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import PROFILE, timed_transactions
 from tillhouse.functions import dates
 from tillhouse.functions.text import is_filled
-from tillhouse.operators.joins import Lookup
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table
+from tillhouse.operators.columns import where_known
+from tillhouse.operators.joins import join_salted
+from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch
 
+_WEEK_DAYS = 7
+
+
+def _week_of(date: Column | str) -> Column:
+    return F.floor(F.unix_date(date) / _WEEK_DAYS).cast("int")
+
 
 def _events(profile_lines: DataFrame, transaction_lines: DataFrame) -> DataFrame:
     """Both feeds as one stream. A signup is an event without a transaction id."""
-    signups = (
-        PROFILE.records(profile_lines)
-        .select("customer_id", F.unix_date(dates.exact_date("signup_date")).alias("day"))
-        .dropna()
-    )
+    signups = where_known(PROFILE.records(profile_lines), "date", dates.exact_date("signup_date"))
     purchases = timed_transactions(transaction_lines).select(
-        "customer_id", F.unix_date(dates.utc_date("moment")).alias("day"), "transaction_id", "moment"
+        "customer_id", dates.utc_date("moment").alias("date"), "transaction_id", "moment"
     )
-    return signups.unionByName(purchases, allowMissingColumns=True).where(is_filled("customer_id"))
+    events = purchases.unionByName(signups.select("customer_id", "date"), allowMissingColumns=True)
+    return events.where(is_filled("customer_id")).withColumn("week", _week_of("date"))
+
 
+def _near(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier events within a week of one that arrived. The calendar bounds the list of weeks."""
+    weeks = [week for (week,) in arrived.select("week").distinct().collect()]
+    return earlier.where(F.col("week").isin({week + offset for week in weeks for offset in (-1, 0, 1)}))
 
-def _new_matches(events: DataFrame, days: int) -> DataFrame:
+
+def _new_matches(events: DataFrame) -> DataFrame:
     """The new signups, and each pair of signup and purchase of which at least one ``is_new``."""
-    is_signup, day = F.col("transaction_id").isNull(), F.col("day")
-    signups = events.where(is_signup).groupBy("customer_id", "day").agg(F.every("is_new").alias("is_new"))
-    open_signups = (
-        signups.select("customer_id", F.struct(day, "is_new").alias("signup"), F.explode(F.sequence(day, day + days - 1)))
-        .groupBy("customer_id", F.col("col").alias("day"))
-        .agg(F.collect_list("signup").alias("signups"))
+    is_signup = F.col("transaction_id").isNull()
+    signups = (
+        events.where(is_signup)
+        .groupBy("customer_id", F.col("date").alias("signup_date"))
+        .agg(F.every("is_new").alias("is_new_signup"))
     )
+    # A first week touches two calendar weeks at most, so a purchase meets no more than thirteen signups.
+    weeks = F.sequence(_week_of("signup_date"), _week_of(F.date_add("signup_date", _WEEK_DAYS - 1)))
     pairs = (
-        Lookup(open_signups, ["customer_id", "day"])
-        .attach(events.where(~is_signup), "inner")
-        .withColumn("signup", F.explode("signups"))
-        .where(F.col("is_new") | F.col("signup.is_new"))
-        .groupBy("customer_id", "signup.day", "transaction_id")
+        join_salted(events.where(~is_signup), signups.withColumn("week", F.explode(weeks)), ["customer_id", "week"])
+        .where(F.datediff("date", "signup_date").between(0, _WEEK_DAYS - 1))
+        .where(F.col("is_new") | F.col("is_new_signup"))
+        .groupBy("customer_id", "signup_date", "transaction_id")
         .agg(F.min("moment").alias("purchased_at"))
     )
-    matches = pairs.unionByName(signups.where("is_new").drop("is_new"), allowMissingColumns=True)
-    return matches.select("customer_id", F.date_from_unix_date(day).alias("signup_date"), "transaction_id", "purchased_at")
+    return pairs.unionByName(signups.where("is_new_signup").drop("is_new_signup"), allowMissingColumns=True)
 
 
 def match_first_week(
-    profile_lines: DataFrame, transaction_lines: DataFrame, target: str, days: int = 7, trigger: Trigger = UNTIL_DRAINED
+    profile_lines: DataFrame, transaction_lines: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
-    """Append to ``target`` a row per signup, and a row per purchase in the first ``days`` of a signup."""
+    """Append to ``target`` a row per signup, and a row per purchase in the first seven days of a signup."""
 
-    def match(batch: DataFrame, matches: Table, progress: Mapping[str, int]) -> None:
+    def match(batch: DataFrame, matches: Table, progress: Progress) -> None:
         seen = matches.side_table("events")
-        arrived = materialize(batch)
+        staged = seen.stage(batch.sortWithinPartitions("week"))
+        arrived = staged.read()
         events = arrived.withColumn("is_new", F.lit(True))
         if seen.exists():
-            near = arrived.select(F.explode(F.sequence(F.col("day") - days + 1, F.col("day") + days - 1))).distinct()
-            earlier = seen.read().where(F.col("day").isin([day for (day,) in near.collect()]))
-            events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            events = events.unionByName(_near(seen.read(), arrived).withColumn("is_new", F.lit(False)))
         # Matches go first: a repeated batch must not find itself among the earlier events too early.
-        matches.append(_new_matches(events, days), progress)
-        seen.append(arrived.sortWithinPartitions("day"), progress)
+        matches.append(_new_matches(events), progress)
+        seen.append(staged, progress)
 
     return [for_each_batch(_events(profile_lines, transaction_lines), target, match, trigger)]
 

@@ -4,8 +4,6 @@ Each job keeps the transactions that count in a side table, and moves the totals
 changes. A copy that displaces another therefore takes its amount back from wherever it had gone.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.feeds import TRANSACTION, timed_transactions
 from tillhouse.functions import dates
 from tillhouse.functions.text import clean_category
-from tillhouse.operators.changes import as_changes
 from tillhouse.plans.totals import refresh_totals
 from tillhouse.sources.deliveries import ARRIVAL_ORDER
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.layers import keep_clean_table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside
 
@@ -53,8 +50,8 @@ def keep_daily_category_totals(
         "first.amount",
     )
 
-    def merge(batch: DataFrame, counted: Table, progress: Mapping[str, int]) -> None:
-        counted.merge(as_changes(batch), ["transaction_id"], progress)
+    def merge(batch: DataFrame, counted: Table, progress: Progress) -> None:
+        counted.merge(batch, ["transaction_id"], progress)
         refresh_totals(counted, Table(spark, target), ["business_date", "category"])
 
     return [

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import PROFILE
 from tillhouse.functions import dates, money
 from tillhouse.functions.text import is_filled
+from tillhouse.operators.columns import where_known
 from tillhouse.operators.dedup import descending, keep_first
 
 
@@ -32,7 +33,7 @@ def spend_by_customer(transactions: DataFrame) -> DataFrame:
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The transactions whose date text starts with a real day, with that day as ``date``."""
-    return transactions.withColumn("date", dates.leading_date("transaction_date")).where(F.col("date").isNotNull())
+    return where_known(transactions, "date", dates.leading_date("transaction_date"))
 
 
 def dated_purchases(transactions: DataFrame) -> DataFrame:
@@ -43,4 +44,4 @@ def dated_purchases(transactions: DataFrame) -> DataFrame:
 def timed_purchases(transactions: DataFrame) -> DataFrame:
     """The transactions that name a customer and an exact time, with that time as the Unix ``second``."""
     second = F.unix_seconds(dates.exact_timestamp("transaction_date"))
-    return transactions.where(is_filled("customer_id")).withColumn("second", second).where(F.col("second").isNotNull())
+    return where_known(transactions.where(is_filled("customer_id")), "second", second)
