@@ -1,9 +1,12 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, write_snapshot
+from tests.support import text_file
 from tillhouse.session import build_session
 from tillhouse.sources.scratch import scratch_scope
 
@@ -30,6 +33,18 @@ def spark(shared_session: SparkSession) -> Iterator[SparkSession]:
         yield shared_session
 
 
+@pytest.fixture
+def target(tmp_path: Path) -> str:
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def deliver(tmp_path: Path) -> Callable[..., str]:
+    """Writes the given lines to a new text file and returns its path."""
+    numbers = count()
+    return lambda *lines: text_file(tmp_path / f"delivery_{next(numbers)}.csv", *lines)
+
+
 @pytest.fixture(scope="session")
 def awkward_snapshot(shared_session: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -9,13 +9,14 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse import schemas
+from tillhouse import schemas, specs
 from tillhouse.operators.joins import BROADCAST_BYTES_SETTING
 from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tillhouse.sources.storage import Location
@@ -40,6 +41,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(folder: str, statement: str) -> pd.DataFrame:
+    """The result of SQL over a snapshot's tables and the common relations."""
+    return duck(folder).execute(specs.self_contained(statement)).df()
+
+
 def arrow_table(schema: str, values: Iterable[Sequence]) -> pa.Table:
     struct = StructType.fromDDL(schema)
     return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in values], to_arrow_schema(struct))

@@ -7,8 +7,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog, schemas
+from tillhouse.analytics import customers
 from tillhouse.feeds import FEEDS, PROFILE, TRANSACTION
 from tillhouse.plans import daily, gold, headers, history, landing, monthly, silver, totals, upkeep
+from tillhouse.quality import accounting
 from tillhouse.sources import tables
 from tillhouse.sources.deliveries import read_lines
 from tillhouse.sources.retention import unused_folders
@@ -16,18 +18,22 @@ from tillhouse.streaming import alerts, layers, signups
 from tillhouse.streaming import totals as streamed_totals
 from tillhouse.streaming.runtime import UNTIL_DRAINED, drain, read_stream
 
+FeedName = Literal["profile", "transaction"]
 StreamJob = Literal[
     "raw", "profiles", "transactions", "customer-totals", "category-totals", "large-alerts", "bursts", "signups"
 ]
 
 
-def load_by_header(
-    spark: SparkSession, feed: Literal["profile", "transaction"], source: str, target: str, strict: bool = False
-) -> None:
+def load_by_header(spark: SparkSession, feed: FeedName, source: str, target: str, strict: bool = False) -> None:
     """Load a feed, taking each file's column order from its header."""
     headers.load_by_header(spark, source, target, FEEDS[feed], strict)
 
 
+def quarantine(spark: SparkSession, feed: FeedName, source: str, target: str) -> None:
+    """Replace ``target`` with every line that the standard load leaves out, and the reason."""
+    accounting.publish_quarantine(read_lines(spark, source), FEEDS[feed], target)
+
+
 def profile_history(spark: SparkSession, source: str, target: str) -> None:
     """Fold the profile lines at ``source`` into the history table ``target``."""
     history.fold_into_history(read_lines(spark, source), target)
@@ -50,6 +56,15 @@ def sql(spark: SparkSession, sql_file: str, target: str, *inputs: str) -> None:
     gold.publish_query(spark, Path(sql_file).read_text(encoding="utf-8"), target, **aliases)
 
 
+def export(
+    spark: SparkSession, kind: Literal["detail", "summaries"], profiles: str, transactions: str, target: str
+) -> None:
+    """Replace an export: each profile beside its transactions as Parquet, or one JSON summary per customer."""
+    write = customers.export_transaction_detail if kind == "detail" else customers.export_summaries
+    stored = tables.read_table(spark, transactions, schemas.TRANSACTIONS)
+    write(tables.read_table(spark, profiles, schemas.PROFILES), stored, target)
+
+
 def query(spark: SparkSession, name: str, snapshot: str, target: str = "", rows: int = 20) -> None:
     """Run a named query on a snapshot folder, and publish it as ``target`` or print its first rows."""
     queries = catalog.queries()
@@ -116,9 +131,11 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "load-all-transactions": silver.load_all_transactions,
     "load-latest-transactions": silver.load_latest_transactions,
     "load-by-header": load_by_header,
+    "quarantine": quarantine,
     "spending": spending,
     "totals": gold.publish_totals,
     "sql": sql,
+    "export": export,
     "upsert-profiles": upkeep.upsert_profiles,
     "upsert-transactions": upkeep.upsert_transactions,
     "compact-profiles": upkeep.compact_profiles,

@@ -78,7 +78,7 @@ def email_clusters(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder"))
         .where(F.col("first_holder") != F.col("last_holder"))
     )
-    edges = Lookup(shared, ["address"]).attach(held, "inner").select("customer_id", "first_holder").distinct()
+    edges = Lookup(shared, ["address"]).attach(held, "inner").select("customer_id", "first_holder")
     customers = profiles.select("customer_id").distinct().join(spend_by_customer(transactions), "customer_id", "left")
     members = materialize(connected_components(customers, "customer_id", edges))
     clusters = members.groupBy("component").agg(

@@ -29,6 +29,10 @@ FIELDS = ("first_name", "last_name", "email")
 # Levels of agreement on one field. A missing value says nothing either way.
 _EQUAL, _NEAR, _DIFFERENT, _MISSING = range(4)
 
+# Candidates are found by their agreement, so they understate how often one person's accounts disagree,
+# as after a change of name. Each level is credited with this share of the matches on top of its own.
+_UNSEEN_SHARE = 0.01
+
 # Accounts that agree on one of these are compared with the first account that does. Whatever the key
 # proves between two of them it also proves between each and the first, so no other pair is needed.
 _BLOCKS = (("email",), ("email", "first_name"), ("email", "last_name"), ("first_name", "last_name"), FIELDS)
@@ -107,21 +111,30 @@ def _candidates(variants: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [found.select("one", "other") for found in pairs])
 
 
+def _level(field: str) -> Column:
+    """How far two variants agree on a field. Near is one typo apart: a single edit, or two characters swapped."""
+    one, other = F.col(f"one.{field}"), F.col(f"other.{field}")
+    edits = F.levenshtein(one, other, 2)
+    same_characters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    return (
+        F.when(one.isNull() | other.isNull(), _MISSING)
+        .when(one == other, _EQUAL)
+        .when((edits == 1) | ((edits == 2) & same_characters), _NEAR)
+        .otherwise(_DIFFERENT)
+    )
+
+
 def _compared(candidates: DataFrame, accounts: int) -> DataFrame:
     """Per pair of accounts, the levels of the variants whose agreement is the least likely by chance."""
 
-    def level(field: str) -> Column:
-        edits = F.levenshtein(f"one.{field}", f"other.{field}", 1)
-        return F.when(edits.isNull(), _MISSING).when(edits == 0, _EQUAL).when(edits == 1, _NEAR).otherwise(_DIFFERENT)
-
     def log_chance(field: str) -> Column:
-        holders = F.greatest(f"one.{field}_holders", f"other.{field}_holders", F.lit(2))
-        return F.when(F.col(field) <= _NEAR, F.log(holders / max(accounts, 2))).otherwise(0.0)
+        other_holders = F.greatest(f"one.{field}_holders", f"other.{field}_holders", F.lit(2)) - 1
+        return F.when(F.col(field) <= _NEAR, F.log(other_holders / max(accounts - 1, 1))).otherwise(0.0)
 
     ids = ("one.customer_id", "other.customer_id")
     pairs = (
         candidates.where(F.col(ids[0]) != F.col(ids[1]))
-        .withColumns({field: level(field) for field in FIELDS})
+        .withColumns({field: _level(field) for field in FIELDS})
         .withColumns({"a": F.least(*ids), "b": F.greatest(*ids), "log_chance": sum(map(log_chance, FIELDS))})
         .drop("one", "other")
     )
@@ -134,7 +147,8 @@ def _learn(pairs: DataFrame, accounts: int, steps: int = 50) -> MatchModel:
     levels, log_chance, counts = cells[:, :3].astype(int), cells[:, 3], cells[:, 4]
     matches = counts / 2
     for _ in range(steps):
-        seen = np.array([np.bincount(column, matches, _MISSING + 1)[:_MISSING] + 1 for column in levels.T])
+        unseen = 1 + _UNSEEN_SHARE * matches.sum()
+        seen = np.array([np.bincount(column, matches, _MISSING + 1)[:_MISSING] + unseen for column in levels.T])
         agreement = np.pad(np.log(seen / seen.sum(axis=1, keepdims=True)), ((0, 0), (0, 1)))
         prior = np.log((matches.sum() + 1) / (accounts * (accounts - 1) / 2 + 1))
         log_odds = prior + agreement[np.arange(len(FIELDS)), levels].sum(axis=1) - log_chance

@@ -1,63 +1,95 @@
 """Connected components by repeated contraction.
 
-In each pass every node points at the node with the smallest hash among itself and its neighbours, and
-nodes whose pointers lead to the same place become one. A fresh hash per pass shrinks any graph by a
-constant factor on average, long chains included, so the passes are logarithmic in number and the work
-is dominated by the first (Boegeholz, Brand and Todor, "In-database connected component analysis",
-2020). A hub costs one partial minimum; no neighbour list is ever built.
+In each pass the nodes are ranked by a fresh hash. Every task joins up the edges that it happens to hold,
+a bounded chunk at a time, and each node is replaced by the lowest node that it met in any chunk. That is
+at least as low as its lowest neighbour, which is enough to shrink any graph by a constant factor on
+average, long chains included (Boegeholz, Brand and Todor, "In-database connected component analysis",
+2020). So the passes are few and the first is most of the work. A hub's edges are never brought together.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.scratch import materialize
 
-# Following pointers further shrinks chains faster. It pays only while a hop costs no shuffle.
-_BROADCAST_HOPS = 3
+# Send this module's functions along with the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _pointers(edges: DataFrame, seed: int) -> Lookup:
-    ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ends.columns]
-    return Lookup(ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("pointer")), ["node"])
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches into chunks of ``size`` rows; the last may be smaller."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        while sum(map(len, pending)) > size:
+            joined = pa.concat_batches(pending)
+            pending = [joined.slice(size)]
+            yield joined.slice(0, size)
+    if pending:
+        yield pa.concat_batches(pending)
 
 
-def _followed(rows: DataFrame, pointers: Lookup, column: str, hops: int | None = None) -> DataFrame:
-    """Replace the node in ``column`` with the one that its pointers lead to."""
-    for _ in range(hops or (_BROADCAST_HOPS if pointers.is_small else 1)):
-        attached = pointers.attach(rows, node=column, pointer="_next")
-        rows = attached.withColumn(column, F.coalesce("_next", column)).drop("_next")
-    return rows
+def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For the nodes numbered below ``count``, the lowest number that the edges from ``a`` to ``b`` lead to."""
+    lowest = np.arange(count)
+    while not np.array_equal(lowest[a], lowest[b]):
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+    return lowest
 
 
-def _final_nodes(passes: list[Lookup]) -> DataFrame:
-    """Each ``node`` of the first pass, with the node that it has become after the last as its ``pointer``.
+def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of a chunk, with the rank and id of the lowest node that it is connected to there."""
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), dtype=np.int64)
+    ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
+    by_rank = np.argsort(ranks)
+    nodes, numbers = ends.dictionary.take(by_rank), np.argsort(by_rank)
+    lowest = _lowest_connected(*np.split(numbers[codes], 2), len(nodes))
+    return pa.record_batch({"node": nodes, "rank": ranks[by_rank][lowest], "lowest": nodes.take(lowest)})
 
-    Large passes are composed from the last one back, so each is joined at its own size only.
-    """
-    first, *later = passes
-    nodes = _followed(first.rows.withColumn("pointer", F.col("node")), first, "pointer")
-    if not all(pointers.is_small for pointers in later):
-        return _followed(materialize(nodes), Lookup(_final_nodes(later), ["node"]), "pointer", hops=1)
-    for pointers in later:
-        nodes = _followed(nodes, pointers, "pointer")
-    return nodes
+
+def _replacements(edges: DataFrame, seed: int, chunk_edges: int) -> Lookup:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_contract, _chunks(batches, chunk_edges))
+
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    met = ranked.mapInArrow(contract, f"node {kind}, rank bigint, lowest {kind}")
+    return Lookup(met.groupBy("node").agg(F.min(F.struct("rank", "lowest"))["lowest"].alias("component")), ["node"])
 
 
-def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def _replaced(rows: DataFrame, column: str, replacements: Lookup) -> DataFrame:
+    attached = replacements.attach(rows, node=column, component="_replacement")
+    return attached.withColumn(column, F.coalesce("_replacement", column)).drop("_replacement")
+
+
+def connected_components(nodes: DataFrame, node: str, edges: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
     """Add ``component`` to ``nodes``: one of the component's nodes, the same for all of its members.
 
     ``edges`` has two columns of node ids. Their direction, repeats and loops don't matter.
     """
     is_link = F.col("a") != F.col("b")
-    edges = materialize(edges.toDF("a", "b").where(is_link))
+    edges = materialize(edges.toDF("a", "b").where(is_link).distinct())
     passes: list[Lookup] = []
     while not edges.isEmpty():
-        pointers = _pointers(edges, seed=len(passes))
-        passes.append(pointers)
-        edges = materialize(_followed(_followed(edges, pointers, "a"), pointers, "b").where(is_link).distinct())
+        passes.append(_replacements(edges, len(passes), chunk_edges))
+        edges = materialize(_replaced(_replaced(edges, "a", passes[-1]), "b", passes[-1]).where(is_link).distinct())
     if not passes:
         return nodes.withColumn("component", F.col(node))
-    labelled = nodes.join(_final_nodes(passes).toDF(node, "component"), node, "left")
+
+    # Composed from the last pass back, so that each is joined at its own size only.
+    final = passes.pop()
+    while passes:
+        final = Lookup(_replaced(passes.pop().rows, "component", final), ["node"])
+    labelled = final.attach(nodes, is_hot=F.lit(False), node=node)
     return labelled.withColumn("component", F.coalesce("component", node))

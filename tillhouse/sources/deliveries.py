@@ -4,6 +4,7 @@ Lines end at LF or CRLF and are otherwise untouched: quotes, tabs, outer spaces
 stay. Numbering starts at 1, with the header.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +30,17 @@ def read_objects(spark: SparkSession, source: str) -> DataFrame:
     if _is_table(spark, source):
         return read_table(spark, source, schemas.SOURCE_OBJECTS)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    name = _name_within(Location(spark, source))
-    top_folder = F.substring_index(name, "/", 1)
-    return files.select(
-        name.alias("object_name"),
-        F.when(top_folder.isin(*FEED_NAMES), top_folder).alias("feed"),
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
+    folder = Location(spark, source)
+    filled = files.select(
+        _name_within(folder, "_metadata.file_path"), F.col("modificationTime").alias("uploaded_at"), "content"
     )
+    # Spark lists empty files but reads no row from them, not even their upload time.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(_name_within(folder, "uri")).join(filled, "object_name", "left_anti")
+    objects = filled.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    top_folder = F.substring_index("object_name", "/", 1)
+    feed = F.when(top_folder.isin(*FEED_NAMES), top_folder)
+    return objects.select("object_name", feed.alias("feed"), "uploaded_at", "content")
 
 
 def object_lines(objects: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def _text_lines(spark: SparkSession, source: str) -> DataFrame:
     text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
         text.select(
-            _name_within(Location(spark, source)).alias("object_name"),
+            _name_within(Location(spark, source), "_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("id"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -118,11 +122,11 @@ def _is_table(spark: SparkSession, source: str) -> bool:
     return table.exists() or table.root.count("*.parquet") > 0
 
 
-def _name_within(source: Location) -> Column:
-    """The path of a row's file, relative to the folder being read."""
+def _name_within(source: Location, file_uri: str) -> Column:
+    """A file's object_name: its path relative to the folder being read."""
     root = source.absolute_path()
     folder = root if source.is_folder() else root.rpartition("/")[0]
-    escaped = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))
+    escaped = F.parse_url(F.col(file_uri), F.lit("PATH"))
     # In a path '+' is itself, but url_decode would make it a space.
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
+    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2)).alias("object_name")

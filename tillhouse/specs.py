@@ -9,10 +9,12 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def self_contained(statement: str) -> str:
+    """The statement with the common relations put before it."""
+    return f"{(_PACKAGE / 'common.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def statements() -> dict[str, str]:
     """A self-contained statement per query name."""
-    common = (_PACKAGE / "common.sql").read_text(encoding="utf-8")
-    return {
-        file.stem: f"{common}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(_PACKAGE.glob("*/sql/*.sql"))
-    }
+    files = sorted(_PACKAGE.glob("*/sql/*.sql"))
+    return {file.stem: self_contained(file.read_text(encoding="utf-8")) for file in files}

@@ -36,8 +36,8 @@ def _events(profile_lines: DataFrame, transaction_lines: DataFrame) -> DataFrame
 
 def _near(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The earlier events within a week of one that arrived. The calendar bounds the list of weeks."""
-    weeks = [week for (week,) in arrived.select("week").distinct().collect()]
-    return earlier.where(F.col("week").isin({week + offset for week in weeks for offset in (-1, 0, 1)}))
+    weeks = {week + offset for (week,) in arrived.select("week").distinct().collect() for offset in (-1, 0, 1)}
+    return earlier.where(f"week IN ({', '.join(map(str, weeks)) or 'NULL'})")
 
 
 def _new_matches(events: DataFrame) -> DataFrame:
