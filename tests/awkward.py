@@ -31,6 +31,7 @@ ODD_DATES = [
     *["2024-03-01 24:00:00", "2024-03-01 10:60:00", "2024-03-01 10:00:60", "2024-03-01T10:00:00", "2024-3-1 1:2:3"],
     *[" 2024-03-01 10:00:00", "2024-03-01 10:00:00 ", "2024-03-01 10:00:00.5", "2024-03-01 10:00", "٢٠٢٤-03-01"],
     *["1969-12-31 23:50:00", "1970-01-01 00:00:00", "31-02-2024", "01-03-2024T10:00:00", "2024-03-01x"],
+    *["0001-01-02", "0001-01-02 00:00:00", "1582-10-10 12:00:00", "9999-12-31", "9999-12-31 23:59:59"],
 ]
 BROKEN_LINES = ["", " ", ",", ",,,", ",,,,", "# resent", "7,Ann,Lee", '"7","a,b"', '7,"a""b",c"d,e,f', '7,"a,b,c,d,e']
 

@@ -126,7 +126,9 @@ def test_one_edit_pairs_are_complete(spark):
         for one, other in combinations(sorted(own), 2)
         if is_one_edit(one, other)
     ]
-    assert_rows(one_edit_pairs(frame(spark, "group int, text string", texts), "text", ["group"]), expected)
+    pairs = one_edit_pairs(frame(spark, "group int, text string", texts), "text", ["group"])
+    both = ("one.text", "other.text")
+    assert_rows(pairs.select("one.group", F.least(*both), F.greatest(*both)), expected)
 
 
 @pytest.mark.parametrize("route, chunk_edges", [({}, 10_000), (AS_IF_HUGE, 100)], ids=["small", "huge"])

@@ -1,31 +1,41 @@
 """Every query with an exact result returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.support import AS_IF_HUGE, assert_matches_statement, data_dir, settings
 from tillhouse import catalog, specs
+from tillhouse.sources.scratch import scratch_scope
 
 QUERIES = catalog.queries()
 STATEMENTS = specs.statements()
 
-each_query = pytest.mark.parametrize("name", STATEMENTS)
-
-
-def check(spark, name, folder):
-    assert_matches_statement(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
+@pytest.fixture(scope="module", params=["shop", "awkward", "empty"])
+def comparisons(request, shared_session, awkward_snapshot, empty_snapshot):
+    """The selected comparisons on one snapshot. They run side by side, since none can keep the cores busy.
 
-@each_query
-def test_on_a_snapshot_of_the_shop(spark, name):
-    check(spark, name, data_dir("sf0.01"))
+    The awkward rows take the routes for huge tables, in a session whose time zone isn't UTC.
+    """
+    folder, route = {
+        "shop": (data_dir("sf0.01"), {}),
+        "awkward": (awkward_snapshot, AS_IF_HUGE | {"spark.sql.session.timeZone": "America/New_York"}),
+        "empty": (empty_snapshot, {}),
+    }[request.param]
 
+    def compare(name):
+        with scratch_scope():
+            assert_matches_statement(QUERIES[name](shared_session, folder), STATEMENTS[name], folder)
 
-@each_query
-def test_on_awkward_rows_by_the_routes_for_huge_tables(spark, name, awkward_snapshot):
-    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, awkward_snapshot)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with settings(shared_session, route), ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(inheritable_thread_target(shared_session)(compare), name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, name, empty_snapshot):
-    check(spark, name, empty_snapshot)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -67,7 +67,7 @@ def test_a_numbered_batch_counts_once(spark, keyed, target):
     assert rows(read_table(spark, target)) == [("a", 0), ("a", 1)]
 
 
-def test_merges_insert_replace_and_delete_across_compactions(spark, keyed, target, monkeypatch):
+def test_merges_insert_replace_and_delete_without_rewriting_the_table(spark, keyed, target, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
     table = Table(spark, target).replace(keyed(("a", 1), ("a", 2), ("b", 1), (None, 1)))
     expected = {"b": 1, None: 1}
@@ -76,6 +76,7 @@ def test_merges_insert_replace_and_delete_across_compactions(spark, keyed, targe
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert_rows(read_table(spark, target), expected.items())
         assert len(table.version.change_sets) <= 2
+    assert len({tuple(version.folders) for version in table.history(5)}) == 1
 
 
 def test_other_tools_can_read_a_compacted_table(spark, keyed, target):

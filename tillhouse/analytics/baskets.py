@@ -9,35 +9,28 @@ from pyspark.sql import functions as F
 from tillhouse.functions import dates
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.joins import Lookup
-from tillhouse.session import run_together, shuffle_partitions
-from tillhouse.sources.scratch import cached, materialize
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dated_purchases
 
-_BASKET = ("customer_id", "period")
 
+def _baskets(transactions: DataFrame, period: Column, min_baskets: int) -> DataFrame:
+    """One row per basket, with its ``items`` as a sorted array.
 
-def _basket_items(transactions: DataFrame, period: Column) -> DataFrame:
-    purchases = dated_purchases(transactions.where(is_filled("category")))
-    return materialize(purchases.select("customer_id", period.alias("period"), "category").distinct())
-
-
-def _count_baskets(items: DataFrame) -> int:
-    return items.select(*_BASKET).distinct().count()
-
-
-def _categories_in(items: DataFrame, min_baskets: int) -> Lookup:
-    held = items.groupBy("category").agg(F.count("*").alias("holders"))
-    return Lookup(held.where(F.col("holders") >= min_baskets), ["category"])
-
-
-def _baskets_of(items: DataFrame, categories: Lookup) -> DataFrame:
-    """Baskets as sorted arrays of the given categories.
-
-    A category in too few baskets can't be part of any result. Leaving those out first, one-off notes
-    above all, bounds a basket by the recurring categories however much its customer buys.
+    A category with fewer than ``min_baskets`` purchases can't be part of any result. Leaving those out,
+    one-off notes above all, bounds a basket by the recurring categories however much its customer buys.
+    A basket that is left without items still counts.
     """
-    recurring = categories.attach(items, "left_semi")
-    return recurring.groupBy(*_BASKET).agg(F.sort_array(F.collect_list("category")).alias("items"))
+    purchases = transactions.where(is_filled("category"))
+    recurring = purchases.groupBy("category").count().where(F.col("count") >= min_baskets)
+    item = F.when(F.col("count").isNotNull(), F.col("category"))
+    return (
+        Lookup(recurring, ["category"])
+        .attach(dated_purchases(purchases).select("transaction_id", "customer_id", "date", "category"))
+        .groupBy("customer_id", period)
+        .agg(F.sort_array(F.collect_set(item)).alias("items"))
+        .select("items")
+    )
 
 
 def pair_affinity(transactions: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -46,25 +39,22 @@ def pair_affinity(transactions: DataFrame, min_baskets: int = 2) -> DataFrame:
     Equal baskets are counted together, and so are equal remainders of baskets: a category with the
     categories after it. Those are spread over all tasks and summed into pair counts where they are.
     """
-    items = _basket_items(transactions, F.col("date"))
-    basket_count, categories = run_together(
-        transactions.sparkSession, lambda: _count_baskets(items), lambda: _categories_in(items, min_baskets)
-    )
-    remainders = (
-        _baskets_of(items, categories)
-        .where(F.size("items") > 1)
-        .select("items", F.posexplode(F.slice("items", 1, F.size("items") - 1)).alias("position", "category_a"))
-        .groupBy("category_a", F.slice("items", F.col("position") + 2, F.size("items")).alias("later"))
-        .count()
-    )
+    baskets = materialize(_baskets(transactions, F.col("date"), min_baskets).groupBy("items").count())
+    basket_count = baskets.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    held = baskets.select("items", "count", F.posexplode("items").alias("position", "category"))
+    holders = Lookup(held.groupBy("category").agg(F.sum("count").alias("holders")), ["category"])
+
+    later = F.slice("items", F.col("position") + 2, F.size("items")).alias("later")
     pairs = (
-        remainders.select("category_a", F.explode("later").alias("category_b"), "count")
+        held.groupBy(F.col("category").alias("category_a"), later)
+        .agg(F.sum("count").alias("count"))
+        .select("category_a", F.explode("later").alias("category_b"), "count")
         .groupBy("category_a", "category_b")
         .agg(F.sum("count").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
     for side in "ab":
-        pairs = categories.attach(pairs, category=f"category_{side}", holders=f"holders_{side}")
+        pairs = holders.attach(pairs, category=f"category_{side}", holders=f"holders_{side}")
     shared = F.col("baskets").cast("double")
     return pairs.select(
         "category_a",
@@ -81,15 +71,13 @@ def frequent_sets(transactions: DataFrame, one_in: int = 200, min_baskets: int =
 
     The sets are mined exactly, by Spark's parallel FP-growth.
     """
-    items = _basket_items(transactions, dates.month_number("date"))
-    basket_count = _count_baskets(items)
+    baskets = materialize(_baskets(transactions, dates.month_number("date"), min_baskets))
+    basket_count = baskets.count()
     needed = max(math.ceil(basket_count / one_in), min_baskets)
-    with cached(_baskets_of(items, _categories_in(items, needed)).select("items")) as baskets:
-        # FP-growth takes the threshold as a share and rounds it up; half a basket less lands on it exactly.
-        share = (needed - 0.5) / max(baskets.count(), needed)
-        miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(transactions.sparkSession))
-        found = materialize(miner.fit(baskets).freqItemsets)
-    return found.select(
+    # FP-growth takes the threshold as a share and rounds it up; half a basket less lands on it exactly.
+    share = (needed - 0.5) / max(basket_count, needed)
+    miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(transactions.sparkSession))
+    return miner.fit(baskets).freqItemsets.select(
         F.array_join(F.sort_array("items"), "|").alias("categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),

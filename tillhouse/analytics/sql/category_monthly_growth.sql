@@ -9,5 +9,7 @@ SELECT this.*,
        this.total_amount / nullif(y.total_amount, 0) AS year_growth,
        this.total_amount / nullif(sum(this.total_amount) OVER (PARTITION BY this.month_start), 0) AS month_share
 FROM monthly this
-LEFT JOIN monthly m ON m.category IS NOT DISTINCT FROM this.category AND m.month_start + INTERVAL 1 MONTH = this.month_start
-LEFT JOIN monthly y ON y.category IS NOT DISTINCT FROM this.category AND y.month_start + INTERVAL 1 YEAR = this.month_start
+LEFT JOIN monthly m
+    ON m.category IS NOT DISTINCT FROM this.category AND m.month_start + INTERVAL 1 MONTH = this.month_start
+LEFT JOIN monthly y
+    ON y.category IS NOT DISTINCT FROM this.category AND y.month_start + INTERVAL 1 YEAR = this.month_start

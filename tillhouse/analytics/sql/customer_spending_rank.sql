@@ -4,6 +4,7 @@ WITH spent AS (
     GROUP BY customer_id
 )
 SELECT customer_id, total::DOUBLE AS total_spending, rank() OVER w AS spending_rank,
-       CASE WHEN total IS NOT NULL THEN (sum(total) OVER w)::DOUBLE / nullif(sum(total) OVER (), 0)::DOUBLE END AS cumulative_share
+       CASE WHEN total IS NOT NULL
+            THEN (sum(total) OVER w)::DOUBLE / nullif(sum(total) OVER (), 0)::DOUBLE END AS cumulative_share
 FROM spent
 WINDOW w AS (ORDER BY total DESC NULLS LAST)

@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, coalesce(date_diff('second', lag(moment) OVER (PARTITION BY customer_id ORDER BY moment), moment) > 1800, true) AS opens
+    SELECT *,
+        coalesce(date_diff('second', lag(moment) OVER (PARTITION BY customer_id ORDER BY moment), moment) > 1800,
+                 true) AS opens
     FROM stored_transaction
     WHERE moment IS NOT NULL AND customer_id <> ''
 )

@@ -98,7 +98,7 @@ def visits(transactions: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     A slot of time as long as the pause can't hold a break. So for hot customers only the slots are
     sorted and numbered, and the calendar bounds how many of those there are.
     """
-    purchases = timed_purchases(transactions).select("customer_id", "second", "category", "amount")
+    purchases = timed_purchases(transactions).select("transaction_id", "customer_id", "second", "category", "amount")
     is_hot = hot_key_test(transactions, ["customer_id"])
     ordinary = _numbered_visits(purchases.where(~is_hot), "second", "second", pause_seconds)
 

@@ -12,7 +12,8 @@ profile_record AS (
            f[1] AS customer_id, f[2] AS first_name, f[3] AS last_name, f[4] AS email, f[5] AS signup_date,
            string_split(f[5], '-') AS parts,
            f[4] <> 'null' AND len(parts) = 3 AS is_valid,
-           CASE WHEN regexp_full_match(f[5], '\d{4}-\d\d-\d\d') AND f[5] >= '0001' THEN try_cast(f[5] AS DATE) END AS date
+           CASE WHEN regexp_full_match(f[5], '\d{4}-\d\d-\d\d') AND f[5] >= '0001'
+                THEN try_cast(f[5] AS DATE) END AS date
     FROM (SELECT *, string_split(line, ',') AS f FROM profile_lines WHERE line_no <> 1)
     WHERE len(f) >= 5
 ),
@@ -29,9 +30,11 @@ clean_profile AS (
 ),
 transaction_record AS (
     SELECT file_id, line_no, landed_at,
-           f[1] AS transaction_id, f[2] AS customer_id, f[3] AS transaction_date, f[4] AS raw_amount, f[5] AS raw_category,
+           f[1] AS transaction_id, f[2] AS customer_id, f[3] AS transaction_date,
+           f[4] AS raw_amount, f[5] AS raw_category,
            regexp_full_match(f[4], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AS is_number,
-           CASE WHEN is_number AND try_cast(f[4] AS DOUBLE) BETWEEN 0 AND 1000000 THEN try_cast(f[4] AS DOUBLE) END AS amount,
+           CASE WHEN is_number AND try_cast(f[4] AS DOUBLE) BETWEEN 0 AND 1000000
+                THEN try_cast(f[4] AS DOUBLE) END AS amount,
            amount::DECIMAL(18, 9) AS exact_amount,
            regexp_replace(
                regexp_replace(f[5], '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '[^a-zA-Z0-9\t-\r\x85\pZ]', '', 'g'

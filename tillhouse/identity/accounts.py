@@ -15,13 +15,23 @@ from tillhouse.warehouse import current_profiles, spend_by_customer
 _NAME = ("last_name", "first_name")
 
 
-def _bundles(accounts: DataFrame, size: int) -> DataFrame:
-    """The accounts of each name, in lists of about ``size``. Only a very common name has more than one."""
-    counts = accounts.groupBy(*_NAME).agg(F.ceil(F.count("*") / size).alias("bundles"))
-    sized = Lookup(counts.where(F.col("bundles") > 1), _NAME).attach(accounts).fillna({"bundles": 1})
+def _bundles(accounts: DataFrame, names: DataFrame) -> DataFrame:
+    """The accounts of each name, dealt into as many lists as ``names`` gives it ``bundles``."""
+    sized = Lookup(names.where(F.col("bundles") > 1), _NAME).attach(accounts).fillna({"bundles": 1})
     bundle = F.pmod(F.xxhash64("customer_id"), "bundles").alias("bundle")
-    members = F.collect_list(F.struct("customer_id", "address")).alias("accounts")
-    return sized.groupBy(*_NAME, "bundles", bundle).agg(members)
+    return sized.groupBy(*_NAME, bundle).agg(F.collect_list(F.struct("customer_id", "address")).alias("accounts"))
+
+
+def _tiles(names: DataFrame) -> DataFrame:
+    """The pairs of bundles whose names are equal or one edit apart, spread over all tasks."""
+    tasks = shuffle_partitions(names.sparkSession)
+    equal = names.where(F.col("holders") > 1).select(F.struct("*").alias("one"), F.struct("*").alias("other"))
+    tiles = equal.unionByName(one_edit_pairs(names, "first_name", within=["last_name"]))
+    for side in ("one", "other"):
+        tiles = tiles.withColumn(f"{side}_bundle", F.explode(F.sequence(F.lit(0), F.col(f"{side}.bundles") - 1)))
+        tiles = tiles.repartition(tasks, *tiles.columns)
+    first_names = [F.col(f"{side}.first_name").alias(f"{side}_name") for side in ("one", "other")]
+    return tiles.select("one.last_name", *first_names, "one_bundle", "other_bundle")
 
 
 def similar_name_pairs(profiles: DataFrame, bundle_size: int = 256) -> DataFrame:
@@ -35,27 +45,22 @@ def similar_name_pairs(profiles: DataFrame, bundle_size: int = 256) -> DataFrame
         .select("customer_id", *[folded(part).alias(part) for part in _NAME], mail_address("email").alias("address"))
         .where(is_filled("first_name") & is_filled("last_name"))
     )
-    bundles = materialize(_bundles(accounts, bundle_size))
-    names = accounts.groupBy(*_NAME).count()
-    equal = names.where(F.col("count") > 1).select("last_name", "first_name", "first_name").toDF("last_name", "a", "b")
-    alike = equal.unionByName(one_edit_pairs(names, "first_name", within=["last_name"]))
-
-    def side(name: str) -> DataFrame:
-        return bundles.toDF("last_name", name, f"bundles_{name}", f"bundle_{name}", f"accounts_{name}")
-
-    distance = (F.col("a") != F.col("b")).cast("int")
-    tiles = (
-        alike.join(side("b").select("last_name", "b", "bundles_b").distinct(), ["last_name", "b"])
-        .join(side("a").select("last_name", "a", "bundle_a"), ["last_name", "a"])
-        .repartition(shuffle_partitions(profiles.sparkSession), "last_name", "a", "bundle_a")
-        .join(side("a"), ["last_name", "a", "bundle_a"])
-        .withColumn("bundle_b", F.explode(F.sequence(F.lit(0), F.col("bundles_b") - 1)))
-        .join(side("b").drop("bundles_b"), ["last_name", "b", "bundle_b"])
+    holders = F.count("*")
+    names = materialize(
+        accounts.groupBy(*_NAME).agg(holders.alias("holders"), F.ceil(holders / bundle_size).alias("bundles"))
     )
+    bundles = Lookup(_bundles(accounts, names), [*_NAME, "bundle"])
+    pairs = _tiles(names)
+    for side in ("one", "other"):
+        pairs = bundles.attach(
+            pairs, is_hot=F.lit(False), first_name=f"{side}_name", bundle=f"{side}_bundle", accounts=side
+        )
+
     one, other = F.col("one.customer_id"), F.col("other.customer_id")
+    distance = (F.col("one_name") != F.col("other_name")).cast("int")
     return (
-        tiles.withColumn("one", F.explode("accounts_a"))
-        .withColumn("other", F.explode("accounts_b"))
+        pairs.withColumn("one", F.explode("one"))
+        .withColumn("other", F.explode("other"))
         .where((distance == 1) | (one < other))
         .select(
             F.least(one, other).alias("customer_id_a"),
@@ -78,7 +83,7 @@ def email_clusters(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder"))
         .where(F.col("first_holder") != F.col("last_holder"))
     )
-    edges = Lookup(shared, ["address"]).attach(held, "inner").select("customer_id", "first_holder")
+    edges = Lookup(shared, ["address"]).attach(held.distinct(), "inner").select("customer_id", "first_holder")
     customers = profiles.select("customer_id").distinct().join(spend_by_customer(transactions), "customer_id", "left")
     members = materialize(connected_components(customers, "customer_id", edges))
     clusters = members.groupBy("component").agg(

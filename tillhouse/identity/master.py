@@ -7,7 +7,6 @@ often it happens within one person is learned from the candidates by expectation
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,8 +32,8 @@ _EQUAL, _NEAR, _DIFFERENT, _MISSING = range(4)
 # as after a change of name. Each level is credited with this share of the matches on top of its own.
 _UNSEEN_SHARE = 0.01
 
-# Accounts that agree on one of these are compared with the first account that does. Whatever the key
-# proves between two of them it also proves between each and the first, so no other pair is needed.
+# Accounts that agree on one of these are all compared with a single one among them. Whatever the key
+# proves between two of them it also proves between each and that one, so no other pair is needed.
 _BLOCKS = (("email",), ("email", "first_name"), ("email", "last_name"), ("first_name", "last_name"), FIELDS)
 
 
@@ -75,40 +74,55 @@ def profile_versions(profiles: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _variants(versions: DataFrame) -> DataFrame:
-    """Each account's distinct folded values, each with the number of accounts that hold it."""
+    """Each account's distinct folded values, with short hashes of the ``account`` and of the ``variant``."""
     variants = versions.select("customer_id", *[folded(field).alias(field) for field in FIELDS]).distinct()
+    hashes = {"account": F.xxhash64("customer_id"), "variant": F.xxhash64("customer_id", *FIELDS)}
+    return materialize(variants.withColumns(hashes))
 
-    def holders_of(field: str) -> Lookup:
-        holders = F.count_distinct("customer_id").alias(f"{field}_holders")
-        return Lookup(variants.dropna(subset=field).groupBy(field).agg(holders), [field])
 
-    for holders in run_together(versions.sparkSession, *[partial(holders_of, field) for field in FIELDS]):
-        variants = holders.attach(variants)
-    return materialize(variants)
+def _key(*fields: str) -> Column:
+    """A hash of these fields' values, or null if one is missing."""
+    return F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(",".join(fields)), *fields))
+
+
+def _common_values(variants: DataFrame) -> Lookup:
+    """The number of ``holders`` of each value that more than two accounts hold."""
+    held = variants.select(F.explode(F.array(*map(_key, FIELDS))).alias("value"), "account").dropna()
+    counted = held.groupBy("value").agg(F.count_distinct("account").alias("holders"))
+    return Lookup(counted.where(F.col("holders") > 2), ["value"])
 
 
 def _candidates(variants: DataFrame) -> DataFrame:
-    """Pairs ``one``, ``other`` of variants that share a block or have names one edit apart."""
-    variant = F.struct(*variants.columns)
-    keys = [F.when(F.concat(*block).isNotNull(), F.xxhash64(F.lit(at), *block)) for at, block in enumerate(_BLOCKS)]
-    filed = variants.select(F.explode(F.array(*keys)).alias("block"), variant.alias("one")).dropna(subset="block")
-    blocks = filed.groupBy("block").agg(F.min("one").alias("other"), F.count("*").alias("size"))
+    """The hashes ``one``, ``other`` of variants that share a block or have names one edit apart."""
+    keys = F.array(*[_key(*block) for block in _BLOCKS])
+    filed = variants.select(F.explode(keys).alias("block"), "account", F.col("variant").alias("one")).dropna()
+    blocks = filed.groupBy("block").agg(
+        F.min("one").alias("other"), (F.min("account") != F.max("account")).alias("is_shared")
+    )
     named = variants.dropna(subset=["first_name", "last_name"]).groupBy("first_name", "last_name")
     firsts, names = run_together(
         variants.sparkSession,
-        lambda: Lookup(blocks.where(F.col("size") > 1), ["block"]),
-        lambda: materialize(named.agg(F.min(variant).alias("variant"))),
+        lambda: Lookup(blocks.where("is_shared"), ["block"]),
+        lambda: materialize(named.agg(F.min("variant").alias("variant"))),
     )
-
-    pairs = [firsts.attach(filed, "inner")]
+    pairs = firsts.attach(filed, "inner").select("one", "other")
     for mistyped, same in (("first_name", "last_name"), ("last_name", "first_name")):
-        holders = names.select(same, mistyped, "variant")
-        pairs.append(
-            one_edit_pairs(names, mistyped, within=[same])
-            .join(holders.toDF(same, "a", "one"), [same, "a"])
-            .join(holders.toDF(same, "b", "other"), [same, "b"])
-        )
-    return reduce(DataFrame.union, [found.select("one", "other") for found in pairs])
+        pairs = pairs.union(one_edit_pairs(names, mistyped, within=[same]).select("one.variant", "other.variant"))
+    return materialize(pairs.where(F.col("one") != F.col("other")).distinct())
+
+
+def _described(candidates: DataFrame, variants: DataFrame, common: Lookup) -> DataFrame:
+    """The candidates with each hash replaced by a struct of the variant's values and their holders."""
+    involved = variants.join(candidates.select(F.stack(F.lit(2), "one", "other").alias("variant")), "variant", "semi")
+    involved = involved.withColumns({f"{field}_key": _key(field) for field in FIELDS})
+    for field in FIELDS:
+        involved = common.attach(involved, value=f"{field}_key", holders=f"{field}_holders")
+    details = F.struct("customer_id", *FIELDS, *[f"{field}_holders" for field in FIELDS]).alias("details")
+    lookup = Lookup(involved.select("variant", details), ["variant"])
+    pairs = candidates.toDF("one_hash", "other_hash")
+    for side in ("one", "other"):
+        pairs = lookup.attach(pairs, variant=f"{side}_hash", details=side)
+    return pairs.select("one", "other")
 
 
 def _level(field: str) -> Column:
@@ -188,9 +202,11 @@ def resolve_persons(versions: DataFrame, min_probability: float = 0.5) -> Resolu
     A person's id is the smallest of their customer ids.
     """
     versions = materialize(versions.distinct())
-    accounts = versions.select("customer_id").distinct()
-    account_count = accounts.count()
-    pairs = _compared(_candidates(_variants(versions)), account_count)
+    variants, accounts = _variants(versions), versions.select("customer_id").distinct()
+    account_count, common, candidates = run_together(
+        versions.sparkSession, accounts.count, lambda: _common_values(variants), lambda: _candidates(variants)
+    )
+    pairs = _compared(_described(candidates, variants, common), account_count)
     is_match = _learn(pairs, account_count).log_odds() >= float(np.log(min_probability / (1 - min_probability)))
 
     grouped = materialize(connected_components(accounts, "customer_id", pairs.where(is_match).select("a", "b")))

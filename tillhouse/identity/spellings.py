@@ -23,7 +23,7 @@ def spelling_groups(transactions: DataFrame, min_length: int = 5) -> DataFrame:
         .withColumn("bare", F.lower(F.regexp_replace("category", "[^a-zA-Z0-9]", "")))
     )
     forms = spellings.select("bare").distinct()
-    typos = one_edit_pairs(forms.where(F.length("bare") >= min_length), "bare")
+    typos = one_edit_pairs(forms.where(F.length("bare") >= min_length), "bare").select("one.bare", "other.bare")
     members = Lookup(connected_components(forms, "bare", typos), ["bare"]).attach(spellings)
     groups = members.groupBy("component").agg(
         F.min(F.struct(-F.col("transactions"), "category"))["category"].alias("canonical_category"),

@@ -8,7 +8,8 @@ WITH RECURSIVE spelling AS MATERIALIZED (
 link AS MATERIALIZED (
     SELECT DISTINCT a.bare, b.bare AS other
     FROM spelling a JOIN spelling b ON length(a.bare) BETWEEN length(b.bare) - 1 AND length(b.bare) + 1
-    WHERE CASE WHEN a.bare <> b.bare AND least(length(a.bare), length(b.bare)) >= 5 THEN levenshtein(a.bare, b.bare) = 1 END
+    WHERE CASE WHEN a.bare <> b.bare AND least(length(a.bare), length(b.bare)) >= 5
+               THEN levenshtein(a.bare, b.bare) = 1 END
 ),
 reach(category, transactions, bare) AS (
     SELECT category, transactions, bare FROM spelling

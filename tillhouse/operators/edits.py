@@ -14,28 +14,29 @@ from tillhouse.session import shuffle_partitions
 
 
 def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
-    """The pairs ``a`` < ``b`` of distinct rows' texts that differ by one code point and agree on ``within``."""
-    length = F.length(text)
-    # Steps alternate between the gap before a character (even) and that character itself (odd).
-    before = F.shiftright("step", 1)
-    after = F.substr(F.col(text), before + F.col("step") % 2 + 1)
+    """The pairs of rows that agree on ``within`` and whose ``text`` differs by one code point.
+
+    No two rows may have the same text and ``within``. Each pair comes once, as the structs ``one`` and ``other``.
+    """
+    named = texts.withColumn("_id", F.xxhash64(*within, text))
     # The work grows with the square of a text's length, which Spark can't tell from the size of the input.
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), *within, text)
-    filed = spread.select(*within, text, F.explode(F.sequence(F.lit(0), 2 * length)).alias("step")).select(
-        F.xxhash64(*within, F.left(F.col(text), before), after).alias("pattern"), F.xxhash64(*within, text).alias("id")
-    )
-    # Only hashes have been shuffled so far. The texts are fetched for the few that met, and checked.
+    spread = named.repartition(shuffle_partitions(texts.sparkSession), "_id")
+    # Steps alternate between the gap before a character (even) and that character itself (odd).
+    steps = spread.withColumn("_step", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    kept = F.shiftright("_step", 1)
+    before, after = F.left(F.col(text), kept), F.substr(F.col(text), kept + F.col("_step") % 2 + 1)
+    filed = steps.select(F.xxhash64(*within, before, after).alias("pattern"), "_id").hint("merge")
+
+    # Only hashes are shuffled to find who meets. The rows are fetched for the few that do, and checked.
     met = (
-        filed.toDF("pattern", "id_a")
-        .join(filed.toDF("pattern", "id_b"), "pattern")
-        .where(F.col("id_a") < F.col("id_b"))
-        .select("id_a", "id_b")
+        filed.toDF("pattern", "one_id")
+        .join(filed.toDF("pattern", "other_id"), "pattern")
+        .where(F.col("one_id") < F.col("other_id"))
+        .select("one_id", "other_id")
         .distinct()
     )
-    named = texts.select(F.xxhash64(*within, text).alias("id"), *within, text)
-    return (
-        met.join(named.toDF("id_a", *within, "a"), "id_a")
-        .join(named.toDF("id_b", *within, "b"), ["id_b", *within])
-        .where(F.levenshtein("a", "b", 1) == 1)
-        .select(*within, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    )
+    rows = named.select("_id", F.struct(*texts.columns))
+    pairs = met.join(rows.toDF("one_id", "one"), "one_id").join(rows.toDF("other_id", "other"), "other_id")
+    for column in within:
+        pairs = pairs.where(F.col("one")[column] == F.col("other")[column])
+    return pairs.where(F.levenshtein(F.col("one")[text], F.col("other")[text], 1) == 1).select("one", "other")

@@ -26,7 +26,9 @@ def join_salted(
     """A :func:`join_null_safe` to ``entries`` that have few rows per key. ``how`` is inner or one of the left joins.
 
     The facts of a hot key are dealt out over all tasks by a hash of the row, and the key's entries
-    are repeated for each. The hash is the same when a task is retried, unlike a random salt.
+    are repeated for each. The hash is the same when a task is retried, unlike a random salt. It can't
+    part equal rows, so the facts should be distinct or carry an id.
+
     ``is_hot``, a condition on the keys, saves the pass over the facts that finds the hot ones.
     """
     if is_hot is None:
@@ -41,7 +43,8 @@ class Lookup:
     """Rows with one entry, or a few, per key: computed once and measured, to be attached to a larger table.
 
     Up to ``spark.tillhouse.broadcastBytes``, uncompressed, they are broadcast and the large table isn't
-    shuffled at all. Beyond that the join is a salted shuffle.
+    shuffled at all. Beyond that the join is a salted shuffle, which needs no sorting as long as one
+    task's share of the entries stays within the same limit.
     """
 
     def __init__(self, entries: DataFrame, keys: Sequence[str]):
@@ -49,6 +52,7 @@ class Lookup:
         self.keys = list(keys)
         self.rows, size = materialize_measured(entries)
         self.is_small = size <= limit
+        self._strategy = "shuffle_hash" if size <= limit * shuffle_partitions(entries.sparkSession) else "merge"
 
     def attach(self, facts: DataFrame, how: str = "left", is_hot: Column | None = None, **renamed: str) -> DataFrame:
         """Add the entry's columns to each fact, null matching null. Other keywords rename entry columns first."""
@@ -56,4 +60,4 @@ class Lookup:
         keys = [renamed.get(key, key) for key in self.keys]
         if self.is_small:
             return join_null_safe(facts, F.broadcast(entries), keys, how)
-        return join_salted(facts, entries, keys, how, is_hot)
+        return join_salted(facts, entries.hint(self._strategy), keys, how, is_hot)

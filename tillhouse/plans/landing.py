@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import Lookup
 from tillhouse.sources.deliveries import read_objects
 from tillhouse.sources.tables import Table
 
@@ -17,6 +18,19 @@ log = logging.getLogger(__name__)
 NAME_TAKEN = "the raw zone already holds an object of this name"
 
 
+def _receipts(copies: DataFrame, refused: DataFrame, source: str, zone: Table) -> DataFrame:
+    copied = copies.select(
+        "object_name",
+        F.lit("copied").alias("status"),
+        F.length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+    errors = refused.withColumns({"status": F.lit("refused"), "error": F.lit(NAME_TAKEN)})
+    places = {"source": source.rstrip("/"), "destination": zone.root.uri}
+    addresses = {name: F.concat(F.lit(f"{place}/"), "object_name") for name, place in places.items()}
+    return copied.unionByName(errors, allowMissingColumns=True).withColumns(addresses)
+
+
 def land_files(
     spark: SparkSession, source: str, destination: str, listing: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
@@ -29,29 +43,16 @@ def land_files(
     """
     zone = Table(spark, destination)
     objects = read_objects(spark, source).withColumn("content", F.col("content").cast("binary"))
+    held = zone.read_or_empty(objects.schema).select("object_name")
+    if listing is not None:
+        held = held.union(listing.select("object_name"))
 
-    fresh = objects
-    for held in (listing, zone.read() if zone.exists() else None):
-        if held is not None:
-            fresh = fresh.join(held.select("object_name"), "object_name", "left_anti")
-    copies = zone.append(fresh).select(
-        "object_name", F.length("content").cast("bigint").alias("size_bytes"), F.sha2("content", 256).alias("sha256")
-    )
-
-    is_refused = F.col("sha256").isNull()
-    receipts = zone.side_table("receipts").append(
-        objects.join(copies, "object_name", "left").select(
-            "object_name",
-            F.when(is_refused, "refused").otherwise("copied").alias("status"),
-            "size_bytes",
-            "sha256",
-            F.concat(F.lit(f"{source.rstrip('/')}/"), "object_name").alias("source"),
-            F.concat(F.lit(f"{zone.root.uri}/"), "object_name").alias("destination"),
-            F.when(is_refused, NAME_TAKEN).alias("error"),
-        )
-    )
+    # The names are compared on their own, so that contents needn't be shuffled for it.
+    taken = Lookup(objects.select("object_name").join(held, "object_name", "left_semi"), ["object_name"])
+    copies = zone.append(taken.attach(objects, "left_anti", is_hot=F.lit(False)))
+    receipts = zone.side_table("receipts").append(_receipts(copies, taken.rows, source, zone))
 
-    refusals = receipts.where(is_refused).count()
+    refusals = taken.rows.count()
     if refusals:
         message = f"{refusals} objects from {source} were refused; see {zone.root.uri}/_receipts"
         log.error(message)

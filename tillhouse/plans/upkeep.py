@@ -36,9 +36,9 @@ def upsert_transactions(spark: SparkSession, source: str, target: str, strict: b
     batch.add_to_quarantine()
     merged = table.merge(batch.clean, ["transaction_id"])
 
-    known = before.select("transaction_id", F.lit("replaced").alias(ACTION))
-    changes = merged.drop(ACTION).join(known, "transaction_id", "left").fillna({ACTION: "inserted"})
-    return apply_changes(before, changes, ["transaction_id"]).fillna({ACTION: "kept"})
+    kept = before.join(merged, "transaction_id", "left_anti").withColumn(ACTION, F.lit("kept"))
+    known = before.join(merged, "transaction_id", "left_semi").select("transaction_id", F.lit("replaced").alias(ACTION))
+    return kept.unionByName(merged.drop(ACTION).join(known, "transaction_id", "left").fillna({ACTION: "inserted"}))
 
 
 def upsert_profiles(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ def copy_conflicts(lines: DataFrame) -> DataFrame:
 
     Most ids come once. They are counted out by their id alone, before any fields are compared.
     """
-    records = TRANSACTION.records(lines).select("file_id", *TRANSACTION.fields)
+    records = TRANSACTION.records(lines).select("file_id", "line_no", *TRANSACTION.fields)
     fields = TRANSACTION.fields[1:]
     counted = records.groupBy("transaction_id").agg(F.count("*").alias("copies"))
     repeated = Lookup(counted.where(F.col("copies") > 1), ["transaction_id"]).attach(records, "inner")

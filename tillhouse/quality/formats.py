@@ -25,10 +25,10 @@ def _type_bit(value: Column) -> Column:
     return (
         F.when(value == "", 0)
         .when(starts_with_letter, _STRING)
+        .when(value.contains(":") & dates.exact_timestamp(value).isNotNull(), _TIMESTAMP)
         .when(value.rlike(r"^[+-]?\d{1,18}\z"), _BIGINT)
         .when(money.is_number(value), _DOUBLE)
         .when(dates.exact_date(value).isNotNull(), _DATE)
-        .when(dates.exact_timestamp(value).isNotNull(), _TIMESTAMP)
         .otherwise(_STRING)
     )
 

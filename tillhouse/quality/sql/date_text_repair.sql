@@ -13,5 +13,6 @@ parsed AS (
     FROM shaped
 )
 SELECT file_id, line_no, transaction_date, occurred_at,
-       CASE WHEN moment IS NOT NULL THEN 'standard' WHEN occurred_at IS NOT NULL THEN 'repaired' ELSE 'unreadable' END AS status
+       CASE WHEN moment IS NOT NULL THEN 'standard' WHEN occurred_at IS NOT NULL THEN 'repaired'
+            ELSE 'unreadable' END AS status
 FROM parsed

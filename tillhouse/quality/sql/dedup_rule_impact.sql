@@ -1,7 +1,8 @@
 WITH newest AS (
     SELECT * FROM transaction_record
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY transaction_id ORDER BY transaction_date DESC, raw_category DESC, raw_amount DESC, customer_id DESC)
+        PARTITION BY transaction_id
+        ORDER BY transaction_date DESC, raw_category DESC, raw_amount DESC, customer_id DESC)
 )
 SELECT transaction_id,
        c.transaction_date AS current_date_text, c.raw_category AS current_category,

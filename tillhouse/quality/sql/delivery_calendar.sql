@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT unnest(['profile', 'transaction']) AS feed, day::DATE AS landing_date
-    FROM (SELECT unnest(generate_series(min(landed_at::DATE), max(landed_at::DATE), INTERVAL 1 DAY)) AS day FROM raw_files)
+    FROM (SELECT unnest(generate_series(min(landed_at::DATE), max(landed_at::DATE), INTERVAL 1 DAY)) AS day
+          FROM raw_files)
 ),
 size AS (
     SELECT feed, file_id, count(*) AS lines

@@ -10,5 +10,6 @@ bucketed AS (
 SELECT bucket, count(transaction_id) AS transactions, count(DISTINCT customer_id) AS customers,
        coalesce(round(sum(exact_amount), 2), 0)::DOUBLE AS true_amount,
        coalesce(round(sum(exact_amount * matches), 2), 0)::DOUBLE AS reported_amount
-FROM (SELECT unnest(['no_id', 'no_profile', 'one_profile', 'many_profiles']) AS bucket) LEFT JOIN bucketed USING (bucket)
+FROM (SELECT unnest(['no_id', 'no_profile', 'one_profile', 'many_profiles']) AS bucket)
+LEFT JOIN bucketed USING (bucket)
 GROUP BY bucket

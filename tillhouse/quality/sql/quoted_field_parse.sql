@@ -7,6 +7,7 @@ WITH parsed AS (
     WHERE line_no <> 1
 )
 SELECT file_id, line_no,
-       CASE WHEN f IS NULL THEN 'malformed' WHEN f = string_split(line, ',')[:5] THEN 'same' ELSE 'repaired' END AS status,
+       CASE WHEN f IS NULL THEN 'malformed' WHEN f = string_split(line, ',')[:5] THEN 'same'
+            ELSE 'repaired' END AS status,
        f[1] AS customer_id, f[2] AS first_name, f[3] AS last_name, f[4] AS email, f[5] AS signup_date
 FROM parsed

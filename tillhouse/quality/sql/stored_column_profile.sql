@@ -1,6 +1,8 @@
 WITH described(table_name, names) AS (
-    VALUES ('stored_profiles', ['customer_id', 'first_name', 'last_name', 'email', 'signup_date', 'year', 'month', 'day']),
-           ('stored_transactions', ['transaction_id', 'customer_id', 'transaction_date', 'category', 'year', 'month', 'day'])
+    VALUES ('stored_profiles',
+            ['customer_id', 'first_name', 'last_name', 'email', 'signup_date', 'year', 'month', 'day']),
+           ('stored_transactions',
+            ['transaction_id', 'customer_id', 'transaction_date', 'category', 'year', 'month', 'day'])
 ),
 cell AS (
     SELECT table_name, unnest(names) AS column_name, unnest(cells) AS v, cells IS NOT NULL AS is_row

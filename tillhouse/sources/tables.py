@@ -24,7 +24,7 @@ from tillhouse.operators.changes import ACTION, apply_changes, net_changes
 from tillhouse.sources.files import Files, write_files
 from tillhouse.sources.storage import Location
 
-# Readers apply the pending change sets, so they are folded into the table once there are this many.
+# Readers apply the pending change sets, so they are folded into one once there are this many.
 MAX_CHANGE_SETS = 24
 
 # A DataFrame is written when a table takes it in. Files are only named, and never copied.
@@ -153,11 +153,13 @@ class Table:
         """
         if self.has_reached(progress):
             return self._changes(self.version, [])
-        if len(self.version.change_sets) >= MAX_CHANGE_SETS or list(self.version.key) != list(key):
+        if list(self.version.key) != list(key):
             self._settled()
         layout = self._layout_for(StructType([column for column in changes.schema if column.name != ACTION]))
-        added = self.stage(changes).folders
-        self._publish(replace(layout, key=key, change_sets=[*layout.change_sets, *added]), progress)
+        pending, added = layout.change_sets, self.stage(changes).folders
+        if len(pending) >= MAX_CHANGE_SETS:
+            pending = self.stage(self._changes(layout, pending)).folders
+        self._publish(replace(layout, key=key, change_sets=[*pending, *added]), progress)
         return self._changes(self.version, added)
 
     def compact(self) -> "Table":

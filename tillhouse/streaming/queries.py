@@ -57,7 +57,8 @@ def stream_large_transaction_alerts(spark: SparkSession, data_dir: str) -> DataF
 def stream_spending_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect customers whose small transactions add up to a large amount within an hour."""
     target = scratch_folder(spark, "bursts").uri
-    replay(lambda arriving: alerts.watch_bursts(arriving, target), snapshot.transactions(spark, data_dir))
+    purchases = snapshot.transactions(spark, data_dir).select("customer_id", "transaction_date", "amount")
+    replay(lambda arriving: alerts.watch_bursts(arriving, target), purchases)
     return read_table(spark, target)
 
 

@@ -5,6 +5,7 @@ A job's offsets and state lie in ``_checkpoints`` below its target table, on the
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def read_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -67,7 +69,7 @@ def for_each_batch(
 
     checkpoint = Table(spark, target).root / "_checkpoints"
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint.uri)
-    with _state_on_disk(spark):
+    with _starting, _state_on_disk(spark):
         return writer.trigger(**trigger).start()
 
 

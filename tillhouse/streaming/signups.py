@@ -67,7 +67,7 @@ def match_first_week(
 
     def match(batch: DataFrame, matches: Table, progress: Progress) -> None:
         seen = matches.side_table("events")
-        staged = seen.stage(batch.sortWithinPartitions("week"))
+        staged = seen.stage(batch.distinct().sortWithinPartitions("week"))
         arrived = staged.read()
         events = arrived.withColumn("is_new", F.lit(True))
         if seen.exists():

@@ -1,4 +1,5 @@
-SELECT moment::DATE AS business_date, category, count(*) AS transactions, round(sum(exact_amount), 2)::DOUBLE AS total_amount
+SELECT moment::DATE AS business_date, category, count(*) AS transactions,
+       round(sum(exact_amount), 2)::DOUBLE AS total_amount
 FROM (
     SELECT * FROM transaction_record
     WHERE amount IS NOT NULL AND landed_at <= moment + INTERVAL 72 HOUR
