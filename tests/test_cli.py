@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import PROFILE_LINES, SPENDING, TRANSACTION_LINES
+from tests.samples import CUSTOMER_TOTALS, PROFILE_LINES, SPENDING, TRANSACTION_LINES
 from tests.support import arrow_table, assert_rows, rows, text_file
 from tillhouse import catalog, schemas
 from tillhouse.cli import main
@@ -61,9 +61,20 @@ def test_a_query_is_printed_or_published(spark, awkward_snapshot, target, capsys
         main(["query", "unheard_of", awkward_snapshot])
 
 
-def test_a_stream_works_off_its_inbox(spark, tmp_path, target):
+def test_a_stream_works_off_an_inbox_of_landed_lines(spark, tmp_path, target):
     (tmp_path / "inbox").mkdir()
     lines = [(1, line_no, datetime(2025, 1, 1), line) for line_no, line in enumerate(PROFILE_LINES, start=1)]
     pq.write_table(arrow_table(schemas.LINES, lines), tmp_path / "inbox/1.parquet")
-    main(["stream", "profiles", str(tmp_path / "inbox"), target])
+    main(["stream", "profiles", str(tmp_path / "inbox"), target, "--parquet"])
     assert_rows(read_table(spark, target), [row[:-1] for row in SPENDING])
+
+
+def test_streams_work_off_an_inbox_of_text_files(spark, tmp_path, target):
+    text_file(tmp_path / "inbox/transaction/a.csv", *TRANSACTION_LINES)
+    main(["stream", "raw", str(tmp_path / "inbox"), f"{target}/raw"])
+    assert_rows(
+        read_table(spark, f"{target}/raw").select("object_name", "feed", "line_no", "line"),
+        [("transaction/a.csv", "transaction", *line) for line in enumerate(TRANSACTION_LINES[1:], start=2)],
+    )
+    main(["stream", "customer-totals", str(tmp_path / "inbox/transaction"), f"{target}/totals"])
+    assert_rows(read_table(spark, f"{target}/totals").select("customer_id", "total_amount"), CUSTOMER_TOTALS.items())

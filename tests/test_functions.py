@@ -5,8 +5,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, settings
+from tests.support import frame, rows
 from tillhouse.functions import dates, money, text
+from tillhouse.session import settings
 
 
 def assert_maps(spark, function, expected, kind="string"):

@@ -5,9 +5,11 @@ from hashlib import sha256
 
 import pytest
 
-from tests.support import assert_rows, rows, settings, stopped_before_publishing, text_file
+from tests.support import assert_rows, stopped_before_publishing, text_file
 from tillhouse.plans.landing import NAME_TAKEN, land_files
-from tillhouse.sources.deliveries import scan_lines
+from tillhouse.session import settings
+from tillhouse.sources.deliveries import object_lines, scan_lines
+from tillhouse.sources.folders import WHOLE_FILE_BYTES_SETTING
 from tillhouse.sources.tables import Table, read_table
 
 # Made-up deliveries; the stray file is deliberately not UTF-8.
@@ -16,6 +18,7 @@ CONTENTS = {
     "profile/twin.csv": "\ufeffheader\r\n1,Änn\r\n".encode(),
     "transaction/2025-07-01/empty.csv": b"",
     "transaction/2025-07-01/unended.csv": b"header\nlast",
+    "transaction/marked and unended.csv": "\ufeffheader\r\r\n\nlast\r".encode(),
     "stray.bin": b"\xff\x00\xfe",
 }
 
@@ -30,7 +33,8 @@ def source(tmp_path):
 
 
 def landed(spark, zone):
-    return dict(rows(read_table(spark, zone), "object_name", "content"))
+    parts = read_table(spark, zone).toPandas().sort_values("first_line_no")
+    return parts.groupby("object_name").content.agg(b"".join).to_dict()
 
 
 def test_files_are_copied_byte_for_byte(spark, source, target):
@@ -42,6 +46,23 @@ def test_files_are_copied_byte_for_byte(spark, source, target):
     )
 
 
+def test_large_files_are_copied_by_many_tasks_to_the_same_bytes_and_lines(spark, source, target):
+    land_files(spark, str(source), f"{target}/whole")
+    with settings(spark, {WHOLE_FILE_BYTES_SETTING: "2", "spark.sql.files.maxPartitionBytes": "7"}):
+        receipts = land_files(spark, str(source), f"{target}/parts")
+    assert landed(spark, f"{target}/parts") == CONTENTS
+    assert_rows(receipts.select("object_name", "size_bytes"), [(name, len(raw)) for name, raw in CONTENTS.items()])
+    whole, parts = (read_table(spark, f"{target}/{zone}").drop("uploaded_at") for zone in ("whole", "parts"))
+    assert parts.count() > whole.count()
+    assert_rows(object_lines(parts), object_lines(whole).collect())
+
+
+def test_a_large_compressed_file_stops_the_landing(spark, source, target):
+    (source / "profile/packed.csv.gz").write_bytes(gzip.compress(b"header\n" * 100))
+    with settings(spark, {WHOLE_FILE_BYTES_SETTING: "2"}), pytest.raises(ValueError, match="packed.csv.gz"):
+        land_files(spark, str(source), target)
+
+
 def test_a_taken_name_is_refused_and_keeps_its_content(spark, source, target):
     land_files(spark, str(source), target)
     text_file(source / "stray.bin", "changed")

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, data_dir, rows, select, settings, stored_transactions
+from tests.support import AS_IF_HUGE, data_dir, rows, select, stored_transactions
 from tillhouse import catalog, specs
-from tillhouse.models import anomalies, categories, demand, outlook, queries, recommendations
+from tillhouse.models import anomalies, categories, demand, outlook, queries, recommendations, segments
+from tillhouse.session import settings
 from tillhouse.sources import snapshot
 
 CUTOFF = queries.HELD_OUT_FROM
@@ -57,6 +58,11 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, folder):
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.95
 
 
+def test_customers_who_are_all_alike_are_one_segment(spark):
+    alike = stored_transactions(spark, [(customer, "2024-01-01", 0.1, "Books") for customer in "abcdefg"])
+    assert rows(segments.segment_customers(alike), "segment") == [(0,)] * 7
+
+
 def test_churn_risk(spark, folder):
     result = queries.churn_risk_scores(spark, folder)
     found = matched(result, select(folder, NEXT_QUARTER))

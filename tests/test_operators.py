@@ -9,7 +9,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_rows, frame, ordered, rows, settings
+from tests.support import AS_IF_HUGE, assert_rows, frame, ordered, rows
 from tillhouse.operators.clipping import sigma_clip
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import descending, keep_first
@@ -17,6 +17,7 @@ from tillhouse.operators.edits import one_edit_pairs
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, exact_quantiles, with_running
 from tillhouse.operators.skew import hot_key_test
+from tillhouse.session import settings
 
 both_routes = pytest.mark.parametrize("route", [{}, AS_IF_HUGE], ids=["small", "huge"])
 

@@ -8,12 +8,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, data_dir, settings
+from tests.support import AS_IF_HUGE, data_dir
 from tillhouse import catalog
 from tillhouse.analytics import customers, timelines
 from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tillhouse.plans import gold
 from tillhouse.quality import duplicates
+from tillhouse.session import settings
 from tillhouse.sources import tables
 
 

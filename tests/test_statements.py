@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark import inheritable_thread_target
 
-from tests.support import AS_IF_HUGE, assert_matches_statement, data_dir, settings
+from tests.support import AS_IF_HUGE, assert_matches_statement, data_dir
 from tillhouse import catalog, specs
+from tillhouse.session import settings
 from tillhouse.sources.scratch import scratch_scope
 
 QUERIES = catalog.queries()

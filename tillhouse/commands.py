@@ -12,7 +12,8 @@ from tillhouse.feeds import FEEDS, PROFILE, TRANSACTION
 from tillhouse.plans import daily, gold, headers, history, landing, monthly, silver, totals, upkeep
 from tillhouse.quality import accounting
 from tillhouse.sources import tables
-from tillhouse.sources.deliveries import read_lines
+from tillhouse.sources.deliveries import as_landed_lines, read_lines
+from tillhouse.sources.folders import read_uploads
 from tillhouse.sources.retention import unused_folders
 from tillhouse.streaming import alerts, layers, signups
 from tillhouse.streaming import totals as streamed_totals
@@ -94,21 +95,33 @@ def compact(spark: SparkSession, table: str) -> None:
     tables.Table(spark, table).compact()
 
 
-def stream(spark: SparkSession, job: StreamJob, inbox: str, target: str, profiles: str = "", every: str = "") -> None:
-    """Run a streaming job on the Parquet files that appear in ``inbox``.
+def stream(
+    spark: SparkSession,
+    job: StreamJob,
+    inbox: str,
+    target: str,
+    profiles: str = "",
+    every: str = "",
+    parquet: bool = False,
+) -> None:
+    """Run a streaming job on the files that appear in ``inbox``.
 
-    The job works off what has arrived and stops, unless ``every`` gives an interval such as "1 minute".
-    ``profiles`` is the profile table for large-alerts, and the inbox of profile lines for signups.
+    They are delivered text files, or with ``parquet`` pieces of a table; bursts always reads pieces of a
+    transaction table. The job works off what has arrived and stops, unless ``every`` gives an interval
+    such as "1 minute". ``profiles`` is the profile table for large-alerts, and their inbox for signups.
     """
     if job in ("large-alerts", "signups") and not profiles:
         raise SystemExit(f"the job {job} needs --profiles")
     options = {"target": target, "trigger": {"processingTime": every} if every else UNTIL_DRAINED}
 
-    def arriving(schema: str = schemas.LINES, folder: str = inbox) -> DataFrame:
-        return read_stream(spark, folder, schema)
+    def uploads() -> DataFrame:
+        return read_stream(spark, inbox, schemas.SOURCE_OBJECTS) if parquet else read_uploads(spark, inbox)
+
+    def arriving(folder: str = inbox) -> DataFrame:
+        return read_stream(spark, folder, schemas.LINES) if parquet else as_landed_lines(read_uploads(spark, folder))
 
     starts = {
-        "raw": lambda: layers.ingest_files(arriving(schemas.SOURCE_OBJECTS), **options),
+        "raw": lambda: layers.ingest_files(uploads(), **options),
         "profiles": lambda: layers.keep_clean_table(arriving(), PROFILE, **options),
         "transactions": lambda: layers.keep_clean_table(arriving(), TRANSACTION, **options),
         "customer-totals": lambda: streamed_totals.keep_customer_totals(arriving(), **options),
@@ -116,8 +129,8 @@ def stream(spark: SparkSession, job: StreamJob, inbox: str, target: str, profile
         "large-alerts": lambda: alerts.alert_on_large_amounts(
             arriving(), alerts.contact_list(tables.read_table(spark, profiles, schemas.PROFILES)), **options
         ),
-        "bursts": lambda: alerts.watch_bursts(arriving(schemas.TRANSACTIONS), **options),
-        "signups": lambda: signups.match_first_week(arriving(folder=profiles), arriving(), **options),
+        "bursts": lambda: alerts.watch_bursts(read_stream(spark, inbox, schemas.TRANSACTIONS), **options),
+        "signups": lambda: signups.match_first_week(arriving(profiles), arriving(), **options),
     }
     drain(starts[job]())
 

@@ -24,10 +24,10 @@ def segment_customers(transactions: DataFrame, segments: int = 5, starts: int =
     last_day = summaries.agg(F.max(F.unix_date("last_purchase"))).first()[0]
     recency = F.lit(last_day) - F.unix_date("last_purchase")
     customers = summaries.withColumn("recency_days", recency).drop("last_purchase")
-    if last_day is None:
+    moments = customers.agg(*[F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in _MEASURES]).first()
+    if not any(deviation for _, deviation in moments):
         return customers.withColumn("segment", F.lit(0))
 
-    moments = customers.agg(*[F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in _MEASURES]).first()
     scaled = [(F.log1p(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in zip(_MEASURES, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 

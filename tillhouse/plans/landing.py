@@ -1,7 +1,8 @@
 """The raw layer: delivered files are copied byte for byte, and each name only once.
 
-The raw zone is a table with one row per file. That keeps millions of small deliveries in few large
-Parquet files, and lets all copies of a run appear in one step.
+The raw zone is a table with one row per small file, and one per line of a large file. That keeps millions
+of small deliveries in few Parquet files, spreads a huge one over many, and lets all copies of a run
+appear in one step.
 """
 
 import logging
@@ -18,12 +19,16 @@ log = logging.getLogger(__name__)
 NAME_TAKEN = "the raw zone already holds an object of this name"
 
 
+def _names(parts: DataFrame) -> DataFrame:
+    return parts.where(F.col("first_line_no") == 1).select("object_name")
+
+
 def _receipts(copies: DataFrame, refused: DataFrame, source: str, zone: Table) -> DataFrame:
-    copied = copies.select(
-        "object_name",
+    first_digest = F.max(F.when(F.col("first_line_no") == 1, F.sha2("content", 256)))
+    copied = copies.groupBy("object_name").agg(
         F.lit("copied").alias("status"),
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
+        F.sum(F.length("content")).alias("size_bytes"),
+        F.when(F.count("*") == 1, first_digest).alias("sha256"),
     )
     errors = refused.withColumns({"status": F.lit("refused"), "error": F.lit(NAME_TAKEN)})
     places = {"source": source.rstrip("/"), "destination": zone.root.uri}
@@ -38,18 +43,19 @@ def land_files(
 
     ``listing`` names further objects that count as landed, such as those of an archived zone.
     Returns one receipt per source object, with its status, source, destination and, for a refusal,
-    the error. Size and checksum are taken from the landed copy. The receipts are also added to the
-    zone's ``receipts`` side table. With ``strict``, any refusal raises ``FileExistsError`` at the end.
+    the error. The size, and the checksum of a file that is kept whole, are taken from the landed copy.
+    The receipts are also added to the zone's ``receipts`` side table. With ``strict``, any refusal
+    raises ``FileExistsError`` at the end.
     """
     zone = Table(spark, destination)
-    objects = read_objects(spark, source).withColumn("content", F.col("content").cast("binary"))
-    held = zone.read_or_empty(objects.schema).select("object_name")
+    objects = read_objects(spark, source)
+    held = _names(zone.read_or_empty(objects.schema))
     if listing is not None:
         held = held.union(listing.select("object_name"))
 
     # The names are compared on their own, so that contents needn't be shuffled for it.
-    taken = Lookup(objects.select("object_name").join(held, "object_name", "left_semi"), ["object_name"])
-    copies = zone.append(taken.attach(objects, "left_anti", is_hot=F.lit(False)))
+    taken = Lookup(_names(objects).join(held, "object_name", "left_semi"), ["object_name"])
+    copies = zone.append(taken.attach(objects, "left_anti"))
     receipts = zone.side_table("receipts").append(_receipts(copies, taken.rows, source, zone))
 
     refusals = taken.rows.count()

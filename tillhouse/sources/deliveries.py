@@ -1,66 +1,57 @@
-"""Delivered files, read as whole objects or as numbered lines.
+"""Delivered files, from a folder or a table, as objects or as numbered lines.
 
 Lines end at LF or CRLF and are otherwise untouched: quotes, tabs, outer spaces and blank lines all
 stay. Numbering starts at 1, with the header.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.text import part_count
-from tillhouse.operators.joins import Lookup
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.storage import Location
+from tillhouse.sources import folders
 from tillhouse.sources.tables import Table, read_table
 
-FEED_NAMES = ("profile", "transaction")
-
 # The order in which landed lines arrived.
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_no")
 
 
 def read_objects(spark: SparkSession, source: str) -> DataFrame:
-    """One row per delivered file: object_name, feed, uploaded_at and content.
+    """The delivered files in parts, as :func:`tillhouse.sources.folders.read_parts` gives them.
 
-    ``source`` is a table of such rows, or a folder of files in which the first sub-folder names the
-    feed. A file has to fit in one row; read larger ones in place with :func:`read_lines`.
+    ``source`` is a folder of files, or a table that has each file whole in a row.
     """
-    if _is_table(spark, source):
-        return read_table(spark, source, schemas.SOURCE_OBJECTS)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    folder = Location(spark, source)
-    filled = files.select(
-        _name_within(folder, "_metadata.file_path"), F.col("modificationTime").alias("uploaded_at"), "content"
-    )
-    # Spark lists empty files but reads no row from them, not even their upload time.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(_name_within(folder, "uri")).join(filled, "object_name", "left_anti")
-    objects = filled.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    top_folder = F.substring_index("object_name", "/", 1)
-    feed = F.when(top_folder.isin(*FEED_NAMES), top_folder)
-    return objects.select("object_name", feed.alias("feed"), "uploaded_at", "content")
+    if not _is_table(spark, source):
+        return folders.read_parts(spark, source)
+    as_part = {"content": F.col("content").cast("binary"), "first_line_no": F.lit(1).cast("bigint")}
+    return read_table(spark, source, schemas.SOURCE_OBJECTS).withColumns(as_part)
 
 
 def object_lines(objects: DataFrame) -> DataFrame:
-    """Replace each object's content with its lines, as line_no and line."""
+    """Replace the content of each object, or part of one, with its lines, as line_no and line."""
     text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+    first_line_no = F.col("first_line_no") if "first_line_no" in objects.columns else F.lit(1).cast("bigint")
+    others = [name for name in objects.columns if name not in ("content", "first_line_no")]
     # A final line end closes the last line; it doesn't open an empty one.
-    body = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
-    others = [name for name in objects.columns if name != "content"]
+    lines = F.slice("pieces", 1, F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int"))
     return (
-        objects.where(F.octet_length("content") > 0)
-        .select(*others, F.posexplode(F.split(body, "\n")).alias("position", "line"))
-        .select(*others, (F.col("position").cast("bigint") + 1).alias("line_no"), "line")
+        objects.withColumn("pieces", F.split(text, "\n"))
+        .select("*", F.posexplode(lines).alias("position", "line"))
+        .select(*others, (first_line_no + F.col("position")).alias("line_no"), "line")
     )
 
 
+def as_landed_lines(objects: DataFrame) -> DataFrame:
+    """The objects' lines with the columns of a table of landed lines. A file's id is a hash of its name."""
+    file = [F.xxhash64("object_name").alias("file_id"), F.col("uploaded_at").alias("landed_at")]
+    return object_lines(objects).select(*file, "line_no", "line")
+
+
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of one feed, from a table of landed lines or from a text file or a folder of them."""
     if _is_table(spark, source):
         return read_table(spark, source, schemas.LINES)
-    return _text_lines(spark, source)
+    return folders.numbered_lines(spark, source).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -83,50 +74,15 @@ def arrival_period(rows: DataFrame, arrived_at: str, periods: int) -> Column:
 def scan_lines(spark: SparkSession, source: str) -> DataFrame:
     """The data lines of a folder of text files, or of the feeds in a table of objects."""
     if _is_table(spark, source):
-        lines = object_lines(read_objects(spark, source).where(F.col("feed").isin(*FEED_NAMES)))
+        objects = read_table(spark, source, schemas.SOURCE_OBJECTS)
+        lines = object_lines(objects.where(F.col("feed").isin(*schemas.FEED_NAMES)))
     else:
-        lines = _text_lines(spark, source)
+        lines = read_lines(spark, source)
     return data_lines(lines).select("object_name", "line_no", "line", part_count("line", ",").alias("field_count"))
 
 
-def _text_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Number the lines of text files without ever holding a whole file in one task.
-
-    Spark reads a large file in blocks, and the ids it hands out are consecutive within a block. A
-    line's number is its distance from its block's first id plus the lines in the blocks before.
-    """
-    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            _name_within(Location(spark, source), "_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("id"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
-    in_file = Window.partitionBy("object_name").orderBy("block")
-    first_line_no = F.sum("lines").over(in_file) - F.col("lines") + 1
-    blocks = (
-        lines.groupBy("object_name", "block")
-        .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
-        .select("object_name", "block", (first_line_no - F.col("first_id")).alias("shift"))
-    )
-    numbered = Lookup(blocks, ["object_name", "block"]).attach(lines, is_hot=F.lit(False))
-    return numbered.select("object_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
-
-
 def _is_table(spark: SparkSession, source: str) -> bool:
-    if source.rstrip("/").endswith(".parquet") or "/" not in source:
-        return True
     table = Table(spark, source)
-    return table.exists() or table.root.count("*.parquet") > 0
-
-
-def _name_within(source: Location, file_uri: str) -> Column:
-    """A file's object_name: its path relative to the folder being read."""
-    root = source.absolute_path()
-    folder = root if source.is_folder() else root.rpartition("/")[0]
-    escaped = F.parse_url(F.col(file_uri), F.lit("PATH"))
-    # In a path '+' is itself, but url_decode would make it a space.
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2)).alias("object_name")
+    if table.exists() or table.root.uri.endswith(".parquet") or table.root.count("*.parquet") > 0:
+        return True
+    return source.replace(".", "_").isidentifier() and spark.catalog.tableExists(source)

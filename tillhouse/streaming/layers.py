@@ -10,7 +10,8 @@ from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators.changes import deleting
 from tillhouse.operators.columns import with_column_once
 from tillhouse.operators.dedup import keep_first
-from tillhouse.sources.deliveries import FEED_NAMES, data_lines, object_lines
+from tillhouse.schemas import FEED_NAMES
+from tillhouse.sources.deliveries import data_lines, object_lines
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.deliveries import arrival_period
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.streaming.runtime import drain, read_stream
+from tillhouse.streaming.runtime import drain, read_stream, starting_with
+
+_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
 
 
 def _delivery_of(rows: DataFrame, deliveries: int) -> Column:
@@ -19,6 +22,12 @@ def _delivery_of(rows: DataFrame, deliveries: int) -> Column:
     return F.pmod(F.hash(*rows.columns), F.lit(deliveries))
 
 
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Spark can't merge small partitions of a stream's state, and each costs several files per batch."""
+    needed = max(input_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(needed, shuffle_partitions(spark))
+
+
 def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, deliveries: int = 3) -> None:
     """Feed ``tables`` to the job that ``start`` starts when given one stream per table.
 
@@ -30,6 +39,7 @@ def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, deliv
     for rows, folder in zip(tables, folders):
         numbered = rows.withColumn("delivery", _delivery_of(rows, deliveries))
         numbered.write.parquet(f"{folder.uri}/waiting", partitionBy="delivery")
+    partitions = _state_partitions(spark, sum(folder.size() for folder in folders))
 
     for number in range(deliveries):
         streams = []
@@ -39,7 +49,9 @@ def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, deliv
                 rows.limit(0).write.parquet(waiting.uri)
             waiting.move_to(arrived)
             streams.append(read_stream(spark, f"{folder.uri}/inbox", rows.schema.toDDL(), arrived.count("*.parquet")))
-        drain(start(*streams))
+        with starting_with(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            queries = start(*streams)
+        drain(queries)
 
     for folder in folders:
         folder.remove()

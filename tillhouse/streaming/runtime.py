@@ -5,11 +5,12 @@ A job's offsets and state lie in ``_checkpoints`` below its target table, on the
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import settings
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Progress, Table
 
@@ -26,7 +27,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_starting = Lock()
+_starting = RLock()
 
 
 def read_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -36,16 +37,12 @@ def read_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch: i
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session leaves open. A query copies them when it starts."""
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def starting_with(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Settings for the queries that start in the block, which copy them. The state goes to disk by default."""
+    with _starting:
+        unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        with settings(spark, {**unset, **values}):
+            yield
 
 
 def for_each_batch(
@@ -69,7 +66,7 @@ def for_each_batch(
 
     checkpoint = Table(spark, target).root / "_checkpoints"
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint.uri)
-    with _starting, _state_on_disk(spark):
+    with starting_with(spark, {}):
         return writer.trigger(**trigger).start()
 
 
