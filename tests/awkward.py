@@ -115,7 +115,8 @@ class _Shop:
             amount = self.pick([spread, spread, 400.0, 0.1], [0.0, 0.125, 2.675, 1000.0, 1000.01, 1e6], 0.15)
             customer, category = self.pick(CUSTOMERS, [None, "0010", "99"], 0.1), self.pick(CATEGORIES, [None], 0.1)
             transactions.append((f"t{number}", customer, when, amount, category, amount > 1000, *parts))
-        return transactions
+        stuck_till = ("1000", "2024-03-01 00:02:00", 400.0, "Books", False, "2024", "03", "01")
+        return transactions + [(f"stuck{number}", *stuck_till) for number in range(250)]
 
 
 def write_snapshot(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

@@ -24,8 +24,13 @@ from tillhouse.sources.storage import Location
 PROFILE_HEADER = "customer_id,first_name,last_name,email,signup_date"
 TRANSACTION_HEADER = "transaction_id,customer_id,transaction_date,amount,category"
 
-# Settings under which small tables take the routes meant for huge ones: no broadcasts, and hot keys.
-AS_IF_HUGE = {BROADCAST_BYTES_SETTING: "0", HOT_KEY_ROWS_SETTING: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Settings under which small tables take the routes meant for huge ones: no broadcasts, hot keys, many tasks.
+AS_IF_HUGE = {
+    BROADCAST_BYTES_SETTING: "0",
+    HOT_KEY_ROWS_SETTING: "25",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def data_dir(scale: str) -> str:

@@ -56,24 +56,19 @@ def test_lookup_is_measured_without_compression(spark):
     assert not Lookup(repetitive, ["id"]).is_small
 
 
-def test_running_measures_carry_over_blocks(spark):
+@both_routes
+def test_running_measures_carry_over_blocks(spark, route):
     draw = random.Random(1)
-    values = [(draw.choice(["a", None]), draw.randrange(40), number, draw.randint(-5, 9)) for number in range(150)]
-    measures = {
-        "total": Running("sum", "value"),
-        "with_ties": Running("sum", "value", "ties"),
-        "best_before": Running("max", "value", "previous"),
-    }
+    values = [(draw.choice(["a", None]), draw.randrange(40), number, draw.randint(-5, number)) for number in range(700)]
+    measures = {"total": Running("sum", "value"), "best_before": Running("max", "value", "previous")}
     table = frame(spark, "key string, time int, number int, value int", values)
-    found = with_running(table, ["key"], ["time", "number"], F.floor(F.col("time") / 7), measures)
 
     def expected(row):
-        own = [other for other in values if other[0] == row[0]]
-        before = [other[3] for other in own if other[1:3] < row[1:3]]
-        tied = sum(other[3] for other in own if other[1] <= row[1])
-        return (*row, sum(before) + row[3], tied, max(before, default=None))
+        before = [other[3] for other in values if other[0] == row[0] and other[1:3] < row[1:3]]
+        return (*row, sum(before) + row[3], max(before, default=None))
 
-    assert_rows(found, map(expected, values))
+    with settings(spark, route):
+        assert_rows(with_running(table, ["key"], ["time", "number"], measures), map(expected, values))
 
 
 def test_quantiles_are_values_at_exact_positions(spark):

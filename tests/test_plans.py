@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_HUGE, data_dir
 from tillhouse import catalog
 from tillhouse.analytics import customers, timelines
-from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tillhouse.plans import gold
 from tillhouse.quality import duplicates
 from tillhouse.session import settings
@@ -60,8 +59,8 @@ def test_totals_read_two_columns_and_add_up_before_the_shuffle(spark):
     assert "partial_sum" in plans[0]
 
 
-@pytest.fixture
-def lopsided(spark):
+@pytest.fixture(params=[30, 0], ids=["over days", "in one second"])
+def lopsided(request, spark):
     """Profiles and transactions of which one customer has a third each."""
     customer = "if(id % 3 = 0, 'hot', cast(id % 2000 AS string)) AS customer_id"
     rows = spark.range(30_000, numPartitions=8)
@@ -70,7 +69,7 @@ def lopsided(spark):
     transactions = rows.selectExpr(
         "cast(id AS string) AS transaction_id",
         customer,
-        "cast(timestamp_seconds(id * 30) AS string) AS transaction_date",
+        f"cast(timestamp_seconds(id * {request.param}) AS string) AS transaction_date",
         "5d AS amount",
         "'Books' AS category",
     )
@@ -87,8 +86,7 @@ ROW_LEVEL_REPORTS = {
 
 @pytest.mark.parametrize("name", ROW_LEVEL_REPORTS)
 def test_a_hot_customer_is_spread_over_tasks(spark, lopsided, name):
-    uncoalesced = {HOT_KEY_ROWS_SETTING: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, AS_IF_HUGE | uncoalesced):
+    with settings(spark, AS_IF_HUGE):
         found = ROW_LEVEL_REPORTS[name](*lopsided).withColumn("task", F.spark_partition_id()).toPandas()
     assert found[found.customer_id == "hot"].task.value_counts(normalize=True).max() < 0.3
 
@@ -98,7 +96,6 @@ def test_spark_can_split_an_id_with_very_many_profile_versions(spark, lopsided):
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
     with settings(spark, AS_IF_HUGE | sensitive):
         report = gold.customer_spending(*lopsided)

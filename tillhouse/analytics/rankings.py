@@ -7,7 +7,7 @@ from tillhouse.functions import money
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import Lookup
-from tillhouse.operators.running import Running, magnitude_block, with_running
+from tillhouse.operators.running import Running, with_running
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import current_profiles, dated_purchases, spend_by_customer
 
@@ -25,12 +25,10 @@ def spending_rank(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
         .select("customer_id", money.whole_cents("cents").alias("cents"))
     )
     all_cents = customers.agg(F.zeroifnull(F.sum("cents"))).first()[0]
-    position = F.coalesce(-F.col("cents"), F.lit(1))
     ranks = with_running(
         customers.groupBy("cents").count(),
         keys=[],
-        order=[position],
-        block=magnitude_block(position),
+        order=[F.desc_nulls_last("cents")],
         measures={"ahead": Running("sum", "count", "previous"), "carried": Running("sum", F.expr("count * cents"))},
     )
     ranked = Lookup(ranks, ["cents"]).attach(customers)
@@ -76,9 +74,7 @@ def rfm_scores(transactions: DataFrame, levels: int = 5) -> DataFrame:
         "monetary_score": F.col("total_amount"),
     }
     counts = customers.withColumns(measures).unpivot([], list(measures), "measure", "value").groupBy("measure", "value")
-    below = with_running(
-        counts.count(), ["measure"], ["value"], magnitude_block("value"), {"below": Running("sum", "count", "previous")}
-    )
+    below = with_running(counts.count(), ["measure"], ["value"], {"below": Running("sum", "count", "previous")})
     score = 1 + F.floor(levels * F.col("below") / max(customers.count(), 1))
     starts = below.groupBy("measure", score.alias("score")).agg(F.min("value").alias("value")).collect()
 

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, money
-from tillhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from tillhouse.functions.dates import SECONDS_PER_DAY
 from tillhouse.operators.columns import where_known
 from tillhouse.operators.dedup import descending, keep_first
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, with_running
 from tillhouse.operators.skew import hot_key_test
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import timed_purchases
 
 
@@ -35,25 +36,25 @@ def _accumulated_in_one_sort(purchases: DataFrame, window_seconds: int) -> DataF
     )
 
 
-def _accumulated_by_hour(purchases: DataFrame, window_seconds: int) -> DataFrame:
-    """Each purchase gets a twin that takes its amount back on leaving the window, so all measures are running ones."""
-    second, cents, is_purchase = F.col("second"), F.col("cents"), F.col("is_purchase")
-    events = purchases.withColumn("is_purchase", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "transaction_id": F.when(is_purchase, F.col("transaction_id")),
-            "second": F.when(is_purchase, second).otherwise(second + window_seconds),
-            "cents": F.when(is_purchase, cents).otherwise(-cents),
-        }
+def _accumulated_in_blocks(purchases: DataFrame, window_seconds: int) -> DataFrame:
+    """What enters and leaves the window in a second is put before that second's purchases, and simply added up."""
+    second, cents, is_purchase = F.col("second"), F.col("cents"), F.col("transaction_id").isNotNull()
+    purchases = materialize(purchases)
+    moves = (
+        purchases.select("customer_id", F.stack(F.lit(2), second, cents, second + window_seconds, -cents))
+        .toDF("customer_id", "second", "moved")
+        .groupBy("customer_id", "second")
+        .agg(F.sum("moved").alias("moved"))
     )
     measures = {
         "purchase_number": Running("sum", is_purchase.cast("bigint")),
-        "so_far": Running("sum", F.when(is_purchase, cents)),
+        "so_far": Running("sum", cents),
         "previous_second": Running("max", F.when(is_purchase, second), "previous"),
-        "in_window": Running("sum", cents, "ties"),
+        "in_window": Running("sum", "moved"),
     }
-    hour = F.floor(second / SECONDS_PER_HOUR)
-    accumulated = with_running(events, ["customer_id"], ["second", "transaction_id"], hour, measures)
-    return accumulated.where(is_purchase).drop("is_purchase")
+    events = purchases.unionByName(moves, allowMissingColumns=True)
+    accumulated = with_running(events, ["customer_id"], ["second", F.asc_nulls_first("transaction_id")], measures)
+    return accumulated.where(is_purchase).drop("moved")
 
 
 def running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
@@ -63,7 +64,7 @@ def running_spend(transactions: DataFrame, days: int = 30) -> DataFrame:
     )
     is_hot = hot_key_test(transactions, ["customer_id"])
     ordinary = _accumulated_in_one_sort(purchases.where(~is_hot), days * SECONDS_PER_DAY)
-    hot = _accumulated_by_hour(purchases.where(is_hot), days * SECONDS_PER_DAY)
+    hot = _accumulated_in_blocks(purchases.where(is_hot), days * SECONDS_PER_DAY)
     return ordinary.unionByName(hot).select(
         "transaction_id",
         "customer_id",

@@ -39,6 +39,11 @@ def is_large(amount: Column | str) -> Column:
     return as_column(amount) > LARGE_AMOUNT
 
 
+def magnitude_band(amount: Column | str, per_unit: int) -> Column:
+    """The amount's band on a log scale with ``per_unit`` bands per factor e. Their number is bounded."""
+    return F.floor(F.asinh(as_column(amount)) * per_unit)
+
+
 def cents(amount: Column | str = "amount") -> Column:
     """The amount in cents: a whole number exactly when the amount is whole cents."""
     amount = as_column(amount)

@@ -7,10 +7,10 @@ share of its transactions that fall into the amount's band.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import magnitude_band
 from tillhouse.functions.text import is_filled
 from tillhouse.models.evaluation import Evaluated
 from tillhouse.operators.joins import Lookup
-from tillhouse.operators.running import magnitude_block
 from tillhouse.sources.scratch import materialize
 
 # A customer's habits are pulled towards the shop's as if they had this many average purchases more.
@@ -50,7 +50,7 @@ def predict_categories(transactions: DataFrame, held_out: Column) -> Evaluated:
     """
     role = F.when(~is_filled("category"), "missing").when(held_out, "test")
     rows = transactions.select(
-        "transaction_id", "customer_id", "category", role.alias("role"), magnitude_block("amount", 3).alias("band")
+        "transaction_id", "customer_id", "category", role.alias("role"), magnitude_band("amount", 3).alias("band")
     )
     training, wanted = rows.where(F.col("role").isNull()), rows.where(F.col("role").isNotNull())
 

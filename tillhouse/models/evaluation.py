@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.running import magnitude_block
+from tillhouse.functions.money import magnitude_band
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def _mean_ranks(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def rank_correlation(rows: DataFrame, one: str, other: str) -> float | None:
     """Spearman's correlation of two amounts, from a bounded histogram in which values within 6% tie."""
-    cells = np.array(rows.groupBy(magnitude_block(one, 16), magnitude_block(other, 16)).count().collect(), dtype=float)
+    cells = np.array(rows.groupBy(magnitude_band(one, 16), magnitude_band(other, 16)).count().collect(), dtype=float)
     if len(cells) < 2 or np.ptp(cells[:, 0]) == 0 or np.ptp(cells[:, 1]) == 0:
         return None
     counts = cells[:, 2]

@@ -20,16 +20,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.dedup import top_per_key
-from tillhouse.operators.running import Running, magnitude_block, with_running
+from tillhouse.operators.running import Running, with_running
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dated_purchases
 
 # What a category's buyers want is pulled towards the overall demand with this much weight.
 _PRIOR_WEIGHT = 20
 
-# Categories with equally few buyers, of which there are many, are ranked in this many separate blocks.
-_TIE_LANES = 32
-
 # Send this module's functions along with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -87,8 +84,7 @@ def _tail_picks(customers: DataFrame, owned: DataFrame, tail: DataFrame, count:
     A customer who has bought n categories of the tail finds enough others among its first n + ``count``,
     so the work grows with the purchases and never with customers times categories.
     """
-    block = magnitude_block(-F.col("buyers"), 1024) * _TIE_LANES + F.pmod(F.hash("category"), F.lit(_TIE_LANES))
-    ranked = with_running(tail, [], ["category"], block, {"rank": Running("sum", F.lit(1))})
+    ranked = with_running(tail, [], [F.desc("buyers"), "category"], {"rank": Running("sum", F.lit(1))})
     unserved = customers.where(F.col("unbought_leading") < count)
     shortlists = unserved.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought_of_tail") + count)))
     bought = owned.join(unserved, "customer_id", "left_semi")

@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import magnitude_band
 from tillhouse.operators.joins import Lookup
-from tillhouse.operators.running import magnitude_block
 from tillhouse.sources.scratch import materialize
 
 _CELLS_PER_UNIT = 1024
@@ -81,7 +81,7 @@ def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float = 3) ->
         "rows bigint, kept bigint, mean double, low double, high double, unsure array<bigint>"
     )
     distinct = rows.groupBy(key, F.col(value).alias("value")).count()
-    counts = materialize(distinct.withColumn("block", magnitude_block("value", _CELLS_PER_UNIT)))
+    counts = materialize(distinct.withColumn("block", magnitude_band("value", _CELLS_PER_UNIT)))
 
     def clip(cells: pd.DataFrame) -> pd.DataFrame:
         return _clip_cells(cells, key, deviations)

@@ -1,7 +1,8 @@
 """Running sums and maxima over keys that are too large to sort in one task.
 
-A key's rows are cut into blocks that follow the sort order. Each block is windowed on its own, and
-what the blocks before it add up to is carried in as an extra first row.
+The rows are sorted across the cluster and cut into blocks of bounded size, so it doesn't matter how
+they crowd in time or value. Each block is windowed on its own, and what the blocks before it add up
+to is carried in as an extra first row.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,81 +13,70 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import as_column
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.dedup import Columns
+from tillhouse.operators.joins import Lookup
+from tillhouse.operators.skew import hot_key_rows
 from tillhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True, eq=False)
 class Running:
-    """A running aggregate of ``value``.
+    """A running aggregate of ``value``, up to and including the ``'row'`` or the ``'previous'`` one.
 
-    It reaches up to and including the ``'row'``, up to the ``'previous'`` row, or over all ``'ties'``
-    of the row in the first order column. A sum of nothing is 0, a maximum of nothing null.
+    A sum of nothing is 0, a maximum of nothing null.
     """
 
     kind: Literal["sum", "max"]
     value: Column | str
-    through: Literal["row", "previous", "ties"] = "row"
+    through: Literal["row", "previous"] = "row"
 
-    def aggregate(self, value: Column | str) -> Column:
-        return F.sum(value) if self.kind == "sum" else F.max(value)
+    def aggregate(self, column: str) -> Column:
+        return F.sum(column) if self.kind == "sum" else F.max(column)
 
-    def over(self, name: str, frame: WindowSpec) -> Column:
-        running = self.aggregate(name).over(frame)
+    def along(self, column: str, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.through == "row" else -1)
+        running = self.aggregate(column).over(frame)
         return F.zeroifnull(running) if self.kind == "sum" else running
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    measures: Mapping[str, Running],
-) -> DataFrame:
-    """Add one column per measure, running through each key's blocks, and through a block's rows in ``order``.
+def _in_blocks(rows: DataFrame, order: Columns) -> DataFrame:
+    """Add a ``_position`` and a ``_block`` that rise along the order. They are stored, so no retry can move them."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
+    return placed.withColumn("_block", F.expr(f"_position div {4 * hot_key_rows(rows.sparkSession)}"))
 
-    ``rows`` is read twice, so it should be a table or cheap to compute.
-    """
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: Columns, measures: Mapping[str, Running]) -> DataFrame:
+    """Add one column per measure, running through each key's rows in ``order``."""
     values = {name: as_column(measure.value) for name, measure in measures.items()}
-    rows = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
+    rows = _in_blocks(rows, [*keys, *order]).withColumns(values)
 
     blocks_before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "_block")
         .agg(*[measure.aggregate(name).alias(name) for name, measure in measures.items()])
-        .withColumns({name: measure.over(name, blocks_before) for name, measure in measures.items()})
-        .withColumn("_is_row", F.lit(False))
+        .withColumns({name: measure.aggregate(name).over(blocks_before) for name, measure in measures.items()})
     )
 
-    in_block = Window.partitionBy(*keys, "_block")
-    frames = {
-        "row": in_block.orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0),
-        "previous": in_block.orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, -1),
-        "ties": in_block.orderBy("_is_row", order[0]).rangeBetween(Window.unboundedPreceding, 0),
-    }
-    running = {name: measure.over(name, frames[measure.through]) for name, measure in measures.items()}
-    accumulated = rows.unionByName(carried, allowMissingColumns=True).withColumns(running)
-    return accumulated.where("_is_row").drop("_block", "_is_row")
-
-
-def magnitude_block(value: Column | str, per_unit: int = 64) -> Column:
-    """An order-preserving block for any number, on a log scale with ``per_unit`` blocks per factor e.
-
-    The number of blocks is bounded by the range of the type, not by the number of rows.
-    """
-    return F.floor(F.asinh(as_column(value)) * per_unit)
+    in_block = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first("_position"))
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: measure.along(name, in_block) for name, measure in measures.items()})
+        .where(F.col("_position").isNotNull())
+        .drop("_position", "_block")
+    )
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """Per key and named share q, the value at position ceil(q * n) of the key's n sorted values.
 
-    Equal values are counted before the shuffle, and the counts are accumulated block by block.
+    Equal values are counted before the shuffle, and only the counts are accumulated.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
-    sizes = counts.groupBy(*keys).agg(F.sum("_rows").alias("_size"))
-    reached = with_running(counts, keys, [value], magnitude_block(value), {"_reached": Running("sum", "_rows")})
+    counts = rows.groupBy(*keys, value).count()
+    reached = with_running(counts, keys, [value], {"_reached": Running("sum", "count")})
+    sizes = Lookup(rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys)
     quantiles = [
         F.min(F.when(F.col("_reached") >= F.col("_size") * share, F.col(value))).alias(name)
         for name, share in shares.items()
     ]
-    return join_null_safe(reached, sizes, keys).groupBy(*keys).agg(*quantiles)
+    return sizes.attach(reached).groupBy(*keys).agg(*quantiles)

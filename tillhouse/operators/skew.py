@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
@@ -15,13 +15,18 @@ MAX_HOT_KEYS = 1000
 _SIGHTINGS = 50
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition on the ``keys`` columns that holds for the hot keys of ``rows``.
 
     Key sizes are estimated in one pass over the key columns. The answer only decides which keys are
     spread over several tasks. Every row is processed either way, so no result depends on it.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS / threshold)
     fingerprint = F.xxhash64(*keys)
     sightings = rows.select(fingerprint.alias("fingerprint")).sample(fraction, seed=0).groupBy("fingerprint").count()

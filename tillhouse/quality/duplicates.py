@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import PROFILE, TRANSACTION, transaction_defect
 from tillhouse.functions.text import names_where
 from tillhouse.operators.joins import Lookup
+from tillhouse.operators.running import Running, with_running
+from tillhouse.operators.skew import hot_key_test
 from tillhouse.warehouse import timed_purchases
 
 
@@ -72,22 +74,19 @@ def last_valid_profiles(lines: DataFrame) -> DataFrame:
 def double_charges(transactions: DataFrame, within_seconds: int = 120) -> DataFrame:
     """The transactions that repeat a customer's amount and category within moments, under another id.
 
-    Time is cut into slices that are compared separately, so the busiest account spreads over many
-    tasks. A row near the end of its slice is also lent to the next one, as a predecessor only.
+    Each is compared with its direct predecessor only. A charge that was booked a huge number of times
+    is worked through in blocks, not in one task.
     """
-    slice_seconds = 30 * max(within_seconds, 1)
-    own_slice = F.floor(F.col("second") / slice_seconds)
-    reach = F.floor((F.col("second") + within_seconds) / slice_seconds)
-    charges = timed_purchases(transactions.where(F.col("amount") > 0))
-    alike = Window.partitionBy("customer_id", "amount", "category", "slice").orderBy("second", "transaction_id")
+    alike, order = ["customer_id", "amount", "category"], ["second", "transaction_id"]
+    charges = timed_purchases(transactions.where(F.col("amount") > 0)).select(*alike, *order)
+    is_hot, charge = hot_key_test(transactions, alike), F.struct(*order)
+    in_time = Window.partitionBy(alike).orderBy(order)
+    ordinary = charges.where(~is_hot).withColumn("previous", F.lag(charge).over(in_time))
+    hot = with_running(charges.where(is_hot), alike, order, {"previous": Running("max", charge, "previous")})
+    gap = F.col("second") - F.col("previous.second")
     return (
-        charges.withColumn("slice", F.explode(F.sequence(own_slice, reach)))
-        .withColumns(
-            {
-                "previous_transaction_id": F.lag("transaction_id").over(alike),
-                "gap_seconds": F.col("second") - F.lag("second").over(alike),
-            }
-        )
-        .where((F.col("slice") == own_slice) & (F.col("gap_seconds") <= within_seconds))
+        ordinary.unionByName(hot)
+        .where(gap <= within_seconds)
+        .withColumns({"previous_transaction_id": F.col("previous.transaction_id"), "gap_seconds": gap})
         .select("transaction_id", "previous_transaction_id", "customer_id", "amount", "gap_seconds")
     )
