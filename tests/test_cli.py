@@ -1,6 +1,7 @@
 """The command line, from files to printed reports."""
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -28,6 +29,11 @@ def test_list_names_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.queries())
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(catalog.queries())
+
+
 def test_a_day_from_delivered_files_to_reports_and_exports(spark, tmp_path, target, capsys):
     text_file(tmp_path / "source/profile/a.csv", *PROFILE_LINES)
     text_file(tmp_path / "source/transaction/a.csv", *TRANSACTION_LINES)

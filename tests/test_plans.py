@@ -59,6 +59,15 @@ def test_totals_read_two_columns_and_add_up_before_the_shuffle(spark):
     assert "partial_sum" in plans[0]
 
 
+def test_reading_a_few_keys_of_a_merged_table_shuffles_only_those(spark, target):
+    table = tables.Table(spark, target)
+    for _ in range(2):
+        table.merge(spark.range(1000), ["id"])
+    after_shuffle, _, before_shuffle = plan_of(table.read(among=spark.range(3))).partition("Exchange hashpartitioning")
+    assert "Join" not in after_shuffle
+    assert before_shuffle.count("BroadcastHashJoin") == 2
+
+
 @pytest.fixture(params=[30, 0], ids=["over days", "in one second"])
 def lopsided(request, spark):
     """Profiles and transactions of which one customer has a third each."""
@@ -91,6 +100,16 @@ def test_a_hot_customer_is_spread_over_tasks(spark, lopsided, name):
     assert found[found.customer_id == "hot"].task.value_counts(normalize=True).max() < 0.3
 
 
+def test_tied_totals_are_sorted_by_many_tasks(spark, lopsided, target):
+    profiles, transactions = lopsided
+    profiles.createOrReplaceTempView("profiles")
+    transactions.limit(0).createOrReplaceTempView("nothing_bought")
+    with settings(spark, AS_IF_HUGE):
+        report = gold.publish_spending(spark, "profiles", "nothing_bought", target)
+        tasks = report.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.3
+
+
 def test_spark_can_split_an_id_with_very_many_profile_versions(spark, lopsided):
     sensitive = {
         "spark.sql.shuffle.partitions": "32",

@@ -56,7 +56,7 @@ def test_an_invalid_winner_deletes_and_keeps_out_stale_versions(spark, inbox, ta
         inbox.put_lines(line, "1,Ann")
         drain(layers.keep_clean_table(inbox.stream, PROFILE, target))
         assert rows(read_table(spark, target), "email") == emails
-    assert side_rows(spark, target, "quarantine", "file_id", "line") == [(file, "1,Ann") for file in range(4)]
+    assert side_rows(spark, target, "quarantine", "file", "line") == [(file, "1,Ann") for file in "0123"]
 
 
 def test_a_running_job_takes_lines_as_they_come(spark, inbox, target):

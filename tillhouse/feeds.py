@@ -60,7 +60,8 @@ class Feed:
 
     def short_lines(self, lines: DataFrame) -> DataFrame:
         """The short data lines, as quarantine rows."""
-        return data_lines(lines).where(self.is_short()).select(*origin(lines), F.lit(SHORT).alias("reason"), "line")
+        evidence = quarantine_columns(lines, F.lit(SHORT), F.col("line"))
+        return data_lines(lines).where(self.is_short()).withColumns(evidence).select(*evidence)
 
     def parsed(self, lines: DataFrame) -> DataFrame:
         """All data lines with a text column for each field and for the ``extra`` rest; null past a line's end."""
@@ -94,6 +95,12 @@ class Feed:
         return {**{name: F.col(name) for name in self.fields}, **derived}
 
 
+def quarantine_columns(lines: DataFrame, reason: Column, line: Column) -> dict[str, Column]:
+    """A quarantine row. Its ``file`` is the id or the name, so that lines from any source fit one table."""
+    file, line_no = map(F.col, origin(lines))
+    return {"file": file.cast("string"), "line_no": line_no, "reason": reason, "line": line}
+
+
 def _date_parts(date_text: Column) -> dict[str, Column]:
     return {
         name: F.substring_index(F.substring_index(date_text, "-", position), "-", -1)

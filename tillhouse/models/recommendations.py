@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,26 +31,25 @@ _PRIOR_WEIGHT = 20
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _purchase_matrix(customers: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _purchase_matrix(customers: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A batch of customers as a matrix of purchases per leading category, and each row's total, at least 1."""
     purchases = np.zeros((len(customers), width))
-    row = np.repeat(np.arange(len(customers)), customers["axis"].map(len))
-    purchases[row, np.concatenate(customers["axis"].tolist())] = np.concatenate(customers["purchases"].tolist())
+    purchases[customers["axis"].value_parent_indices(), customers["axis"].flatten()] = customers["purchases"].flatten()
     return purchases, purchases.sum(axis=1, keepdims=True).clip(min=1)
 
 
 def _co_purchases(customers: DataFrame, width: int) -> np.ndarray:
     """How much two leading categories go together. Only a customer's mix counts, not the volume."""
 
-    def of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         together = np.zeros((width, width))
         for batch in batches:
             mix = np.sqrt(np.divide(*_purchase_matrix(batch, width)))
             together += mix.T @ mix
-        yield pd.DataFrame({"cell": np.arange(together.size), "weight": together.ravel()})
+        yield pa.record_batch({"cell": np.arange(together.size), "weight": together.ravel()})
 
     together = np.zeros((width, width))
-    cells = customers.mapInPandas(of_partition, "cell int, weight double").groupBy("cell").sum("weight")
+    cells = customers.mapInArrow(of_partition, "cell bigint, weight double").groupBy("cell").sum("weight")
     for cell, weight in cells.collect():
         together.flat[cell] = weight
     np.fill_diagonal(together, 0)
@@ -64,18 +63,19 @@ def _leading_picks(customers: DataFrame, leading: list[str], count: int) -> Data
     wanted = (together + _PRIOR_WEIGHT * demand) / (together.sum(axis=1, keepdims=True) + _PRIOR_WEIGHT)
     log_lift = np.log(wanted / demand)
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             purchases, total = _purchase_matrix(batch, width)
             # A customer's purchases aren't independent, so the evidence grows with the root of their number.
             scores = np.where(purchases > 0, -np.inf, np.log(demand) + purchases / np.sqrt(total) @ log_lift)
             best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :count]
             row, place = np.nonzero(np.take_along_axis(purchases, best, axis=1) == 0)
-            customer_id = batch["customer_id"].to_numpy()[row]
-            yield pd.DataFrame({"customer_id": customer_id, "place": place + 1, "axis": best[row, place]})
+            customer_id = batch["customer_id"].take(row)
+            yield pa.record_batch({"customer_id": customer_id, "place": place + 1, "axis": best[row, place]})
 
-    picks = customers.mapInPandas(pick, "customer_id string, place int, axis int")
-    return picks.select("customer_id", "place", F.get(F.lit(leading), "axis").alias("category"))
+    picks = customers.mapInArrow(pick, "customer_id string, place bigint, axis bigint")
+    category = F.get(F.lit(leading), F.col("axis").cast("int")).alias("category")
+    return picks.select("customer_id", F.col("place").cast("int"), category)
 
 
 def _tail_picks(customers: DataFrame, owned: DataFrame, tail: DataFrame, count: int) -> DataFrame:

@@ -9,7 +9,7 @@ steps are played again.
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,9 @@ _TIE_MARGIN = 1e-12
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _clip_cells(cells: pd.DataFrame, key: str, deviations: float) -> pd.DataFrame:
+def _clip_cells(cells: pa.Table, deviations: float) -> dict[str, object]:
     """Play all steps on one key's cells. ``unsure`` lists the blocks to open before the outcome is exact."""
-    cells = cells.sort_values("low")
+    cells = cells.sort_by("low")
     block, rows, low, high, centre, spread = (
         cells[name].to_numpy() for name in ("block", "rows", "low", "high", "centre", "spread")
     )
@@ -48,8 +48,8 @@ def _clip_cells(cells: pd.DataFrame, key: str, deviations: float) -> pd.DataFram
         kept &= ~dropped
     # The true cuts lie very near these, so opening the neighbours too usually saves a pass.
     unsure = np.unique(block[cut_through, None] + np.arange(-2, 3))
-    outcome = (cells[key].iloc[0], rows.sum(), rows[kept].sum(), origin + mean, origin, high[kept][-1], unsure)
-    return pd.DataFrame([outcome], columns=[key, "rows", "kept", "mean", "low", "high", "unsure"])
+    extent = {"mean": origin + mean, "low": origin, "high": high[kept][-1]}
+    return {"rows": rows.sum(), "kept": rows[kept].sum(), **extent, "unsure": unsure}
 
 
 def _cells(counts: DataFrame, key: str) -> DataFrame:
@@ -83,11 +83,11 @@ def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float = 3) ->
     distinct = rows.groupBy(key, F.col(value).alias("value")).count()
     counts = materialize(distinct.withColumn("block", magnitude_band("value", _CELLS_PER_UNIT)))
 
-    def clip(cells: pd.DataFrame) -> pd.DataFrame:
-        return _clip_cells(cells, key, deviations)
+    def clip(cells: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_clip_cells(cells, deviations)]).add_column(0, key, cells[key][:1])
 
     def play(pending: DataFrame) -> DataFrame:
-        return _cells(pending, key).groupBy(key).applyInPandas(clip, schema)
+        return _cells(pending, key).groupBy(key).applyInArrow(clip, schema)
 
     is_exact = F.size("unsure") == 0
     outcomes = play(counts.withColumn("opened", F.array().cast("array<bigint>"))).withColumn("opened", F.col("unsure"))

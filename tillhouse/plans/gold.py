@@ -56,7 +56,9 @@ def publish_spending(
     spending = customer_spending(
         read_table(spark, profiles, schemas.PROFILES), read_table(spark, transactions, schemas.TRANSACTIONS), report
     )
-    return Table(spark, target).replace(spending).read().orderBy(F.desc_nulls_last("total_spending"))
+    # Without further sort columns, everyone who bought nothing would tie and be sorted by a single task.
+    others = [name for name in spending.columns if name != "total_spending"]
+    return Table(spark, target).replace(spending).read().orderBy(F.desc_nulls_last("total_spending"), *others)
 
 
 def publish_query(spark: SparkSession, query: str, target: str, /, **tables: str) -> DataFrame:

@@ -56,7 +56,7 @@ def fold_into_history(lines: DataFrame, target: str) -> DataFrame:
     states = daily_states(lines)
     if stored_states.exists():
         states = materialize(states)
-        earlier = stored_states.read().join(states, "customer_id", "left_semi")
+        earlier = stored_states.read(among=states.select("customer_id"))
         states = _one_per_day(states.unionByName(earlier))
     staged = stored_states.stage(states)
     history.merge(versions(staged.read()), ["customer_id"])

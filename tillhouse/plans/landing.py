@@ -55,8 +55,10 @@ def land_files(
 
     # The names are compared on their own, so that contents needn't be shuffled for it.
     taken = Lookup(_names(objects).join(held, "object_name", "left_semi"), ["object_name"])
-    copies = zone.append(taken.attach(objects, "left_anti"))
-    receipts = zone.side_table("receipts").append(_receipts(copies, taken.rows, source, zone))
+    copies = zone.stage(taken.attach(objects, "left_anti"))
+    receipts = zone.stage(_receipts(copies.read(), taken.rows, source, zone))
+    zone.append(copies)
+    zone.side_table("receipts").append(receipts)
 
     refusals = taken.rows.count()
     if refusals:
@@ -64,4 +66,4 @@ def land_files(
         log.error(message)
         if strict:
             raise FileExistsError(message)
-    return receipts
+    return receipts.read()

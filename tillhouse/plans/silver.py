@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import PROFILE, SHORT, TRANSACTION, Feed
+from tillhouse.feeds import PROFILE, SHORT, TRANSACTION, Feed, quarantine_columns
 from tillhouse.functions.dates import unpadded_timestamp
 from tillhouse.operators.columns import with_column_once
 from tillhouse.operators.dedup import Columns, descending, keep_first
@@ -55,7 +55,7 @@ def _stage(table: Table, parsed: DataFrame, feed: Feed, defect: Column, strict:
     judged = with_column_once(parsed, "reason", F.when(feed.is_complete(), defect).otherwise(SHORT))
     is_clean = F.col("reason").isNull()
     clean = feed.clean_columns(is_clean)
-    evidence = {name: F.col(name) for name in (*origin(parsed), "reason")} | {"line": feed.rejoined()}
+    evidence = quarantine_columns(parsed, F.col("reason"), feed.rejoined())
     outcomes = judged.where(is_clean | F.col("reason").isin(SHORT, *feed.unreadable)).select(
         *clean.values(),
         *[F.when(~is_clean, value).alias(name) for name, value in evidence.items()],

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.operators.changes import deleting, surviving
-from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.upkeep import upsert_transactions
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
@@ -46,11 +45,10 @@ def refresh_totals(source: Table, totals: Table, group_by: Sequence[str]) -> Tab
     if changes is None:
         return totals.replace(_summed(group_by, _contributions(source.read(), group_by, 1)), progress=progress)
 
-    key = source.version.key
-    displaced = join_null_safe(source.read(shown), changes.select(*key), key, "left_semi")
+    displaced = source.read(shown, among=changes.select(*source.version.key))
     added, taken_back = _contributions(surviving(changes), group_by, 1), _contributions(displaced, group_by, -1)
     deltas = materialize(_summed(group_by, added, taken_back))
-    concerned = join_null_safe(totals.read(), deltas.select(*group_by), group_by, "left_semi")
+    concerned = totals.read(among=deltas.select(*group_by))
     totals.merge(deleting(_summed(group_by, concerned, deltas), F.col("transactions") == 0), group_by, progress)
     return totals
 

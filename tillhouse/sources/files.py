@@ -23,7 +23,7 @@ class Files:
     def read(self) -> DataFrame:
         if not self.folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return self.spark.range(1).select(nulls).where(F.lit(False))
         options = {"basePath": self.base} if self.base else {}
         rows = self.spark.read.load(list(self.folders), self.file_format, self.schema, **options)
         return rows.select(self.schema.names)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.changes import ACTION, apply_changes, net_changes
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.files import Files, write_files
 from tillhouse.sources.storage import Location
 
@@ -80,13 +81,16 @@ class Table:
         """A table that belongs to this one, such as its quarantine."""
         return Table(self.spark, f"{self.root.uri}/_{name}")
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows now, or as they were in an earlier version."""
+    def read(self, number: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows now, or as they were in an earlier version.
+
+        ``among`` limits them to its values of the merge key, before anything is shuffled.
+        """
         version = self.version if number is None else self._load(number)
-        rows = self._files(version).read()
+        rows = _limited(self._files(version).read(), among)
         if not version.change_sets:
             return rows
-        return apply_changes(rows, self._changes(version, version.change_sets), version.key).select(rows.columns)
+        return apply_changes(rows, self._changes(version, version.change_sets, among), version.key).select(rows.columns)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The rows now; none, with the given columns, if the table is yet to be created."""
@@ -105,7 +109,8 @@ class Table:
     def changes_since(self, number: int) -> DataFrame | None:
         """The net changes merged after a version, or None if more than merges happened since."""
         then, now = self._load(number), self.version
-        if number == 0 or list(then.folders) != list(now.folders) or not set(then.change_sets) <= set(now.change_sets):
+        has_same_files = list(then.folders) == list(now.folders) and set(then.change_sets) <= set(now.change_sets)
+        if not (number and now.key and has_same_files):
             return None
         return self._changes(now, now.change_sets[len(then.change_sets) :])
 
@@ -185,10 +190,10 @@ class Table:
         base = self.data.uri if version.partition_by else None
         return Files(self.spark, version.folders, StructType.fromJson(version.schema), version.file_format, base)
 
-    def _changes(self, version: Version, change_sets: Sequence[str]) -> DataFrame:
+    def _changes(self, version: Version, change_sets: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         nothing = Files(self.spark, [], StructType.fromJson(version.schema).add(ACTION, "string"))
         stored = [replace(nothing, folders=[folder]) for folder in change_sets] or [nothing]
-        return net_changes([files.read() for files in stored], version.key)
+        return net_changes([_limited(files.read(), among) for files in stored], version.key)
 
     def _latest_number(self) -> int:
         """Found by bisection, since a stream leaves too many versions to list on every batch."""
@@ -214,6 +219,10 @@ class Table:
         return self.root / f"_versions/{number:010d}.json"
 
 
+def _limited(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
+
+
 def adopt(spark: SparkSession, parquet: str, target: str, schema: str | None = None) -> Table:
     """Start the writable table ``target`` from existing Parquet files, which are neither copied nor changed."""
     columns = StructType.fromDDL(schema) if schema else spark.read.parquet(parquet).schema
