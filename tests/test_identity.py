@@ -52,6 +52,7 @@ def test_persons_are_resolved_despite_typos_placeholders_and_common_names(spark)
         add(None, "John", "Smith", f"{word()}@mail.example")
     best = add(None, "Maria", "Okafor", "old@mail.example", "2021-01-01")
     add(best, "Marai", "Okafor", "old@mail.example", "2022-01-01")
+    profiles.append((best, "Maria", "Okafor", "none@shop.example", "2025-06-01"))
     landed = frame(spark, schemas.LINES, [(1, 2, None, f'{best},"Maria",OKAFOR,New@Mail.example,2025-01-01')])
 
     resolution = master.resolve_persons(master.profile_versions(stored_profiles(spark, profiles), landed))

@@ -97,6 +97,20 @@ def test_adopted_files_are_neither_copied_nor_changed(spark, keyed, tmp_path, ta
     assert files_below(tmp_path / "plain") == before
 
 
+def test_plain_parquet_has_to_be_adopted_before_rows_are_added_to_it(spark, keyed, target):
+    keyed(("a", 1)).write.parquet(target)
+    with pytest.raises(FileExistsError, match="adopt"):
+        Table(spark, target).merge(keyed(("b", 2)), ["key"])
+    adopt(spark, target, target).append(keyed(("b", 2)))
+    assert rows(read_table(spark, target)) == [("a", 1), ("b", 2)]
+
+
+def test_partitioned_parquet_can_be_adopted_and_added_to(spark, keyed, tmp_path, target):
+    keyed(("a", 1), ("b", 2)).write.parquet(str(tmp_path / "plain"), partitionBy="value")
+    adopt(spark, str(tmp_path / "plain"), target).append(keyed(("c", 3)))
+    assert rows(read_table(spark, target)) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_names_resolve_to_warehouse_tables_and_catalog_views(spark, keyed):
     Table(spark, "in_warehouse").replace(keyed(("a", 1)))
     keyed(("b", 2)).createOrReplaceTempView("in_catalog")

@@ -32,6 +32,9 @@ _EQUAL, _NEAR, _DIFFERENT, _MISSING = range(4)
 # as after a change of name. Each level is credited with this share of the matches on top of its own.
 _UNSEEN_SHARE = 0.01
 
+# An address that more accounts hold is a placeholder, and is never chosen as a person's email.
+_MAX_EMAIL_HOLDERS = 10
+
 # Accounts that agree on one of these are all compared with a single one among them. Whatever the key
 # proves between two of them it also proves between each and that one, so no other pair is needed.
 _BLOCKS = (("email",), ("email", "first_name"), ("email", "last_name"), ("first_name", "last_name"), FIELDS)
@@ -170,8 +173,8 @@ def _learn(pairs: DataFrame, accounts: int, steps: int = 50) -> MatchModel:
     return MatchModel(float(prior), agreement)
 
 
-def _best_profiles(versions: DataFrame) -> DataFrame:
-    """Per person: the names that most versions use, so typos lose; the newest email; the first date."""
+def _best_profiles(versions: DataFrame, common: Lookup) -> DataFrame:
+    """Per person: the names that most versions use, so typos lose; the newest real email; the first date."""
     votes = (
         versions.unpivot(["person_id", "date"], ["first_name", "last_name"], "field", "value")
         .dropna(subset="value")
@@ -188,9 +191,11 @@ def _best_profiles(versions: DataFrame) -> DataFrame:
             for name in ("first_name", "last_name")
         ]
     )
-    others = versions.groupBy("person_id").agg(
+    is_real = F.col("email").isNotNull() & (F.zeroifnull("holders") <= _MAX_EMAIL_HOLDERS)
+    mailable = common.attach(versions.withColumn("value", _key("email")))
+    others = mailable.groupBy("person_id").agg(
         F.count_distinct("customer_id").alias("accounts"),
-        F.max(F.when(F.col("email").isNotNull(), F.struct("date", "email")))["email"].alias("email"),
+        F.max(F.when(is_real, F.struct("date", "email")))["email"].alias("email"),
         F.min("date").alias("first_signup"),
     )
     return others.join(names, "person_id", "left").select("person_id", "accounts", *FIELDS, "first_signup")
@@ -212,4 +217,4 @@ def resolve_persons(versions: DataFrame, min_probability: float = 0.5) -> Resolu
     grouped = materialize(connected_components(accounts, "customer_id", pairs.where(is_match).select("a", "b")))
     ids = Lookup(grouped.groupBy("component").agg(F.min("customer_id").alias("person_id")), ["component"])
     members = Lookup(ids.attach(grouped).drop("component"), ["customer_id"])
-    return Resolution(members.rows, Lookup(_best_profiles(members.attach(versions)), ["person_id"]))
+    return Resolution(members.rows, Lookup(_best_profiles(members.attach(versions), common), ["person_id"]))

@@ -38,7 +38,7 @@ def refresh_totals(source: Table, totals: Table, group_by: Sequence[str]) -> Tab
     twice, wherever a run was stopped. If the source was rewritten, the totals are recomputed.
     """
     shown = totals.version.progress.get(source.root.uri, 0)
-    if shown == source.version.number:
+    if source.exists() and shown == source.version.number:
         return totals
     progress = {source.root.uri: source.version.number}
     changes = source.changes_since(shown)

@@ -24,9 +24,11 @@ class Files:
         if not self.folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(1).select(nulls).where(F.lit(False))
-        options = {"basePath": self.base} if self.base else {}
-        rows = self.spark.read.load(list(self.folders), self.file_format, self.schema, **options)
-        return rows.select(self.schema.names)
+        if self.base:
+            return self._load(self.folders, basePath=self.base)
+        # The first folder may be an adopted one with partitions of its own, which Spark won't read beside others.
+        first, *others = self.folders
+        return self._load([first]).union(self._load(others)) if others else self._load([first])
 
     def select(self, columns: Iterable[str]) -> "Files":
         """The same files, of which only these columns are seen."""
@@ -36,6 +38,9 @@ class Files:
         """The folders of these partition values."""
         return replace(self, folders=[folder for folder in self.folders if folder.rpartition("=")[2] in values])
 
+    def _load(self, folders: Sequence[str], **options: str) -> DataFrame:
+        return self.spark.read.load(list(folders), self.file_format, self.schema, **options).select(self.schema.names)
+
 
 def write_files(
     rows: DataFrame, folder: Location, file_format: str = "parquet", partition_by: str | None = None

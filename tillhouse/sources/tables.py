@@ -178,6 +178,8 @@ class Table:
 
     def _layout_for(self, schema: StructType) -> Version:
         if not self.exists():
+            if self.root.count("[!_.]*"):
+                raise FileExistsError(f"{self.root.uri} holds files that a new table would hide; adopt them first")
             return Version(schema=schema.jsonValue())
         stored = StructType.fromJson(self.version.schema)
         if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
@@ -224,7 +226,10 @@ def _limited(rows: DataFrame, among: DataFrame | None) -> DataFrame:
 
 
 def adopt(spark: SparkSession, parquet: str, target: str, schema: str | None = None) -> Table:
-    """Start the writable table ``target`` from existing Parquet files, which are neither copied nor changed."""
+    """Start the writable table ``target`` from existing Parquet files, which are neither copied nor changed.
+
+    ``target`` may be the folder that the files are in.
+    """
     columns = StructType.fromDDL(schema) if schema else spark.read.parquet(parquet).schema
     return Table(spark, target).replace(Files(spark, [Location(spark, parquet).uri], columns))
 
