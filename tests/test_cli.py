@@ -58,6 +58,36 @@ def test_a_day_from_delivered_files_to_reports_and_exports(spark, tmp_path, targ
     )
 
 
+def test_single_jobs_feed_each_other(spark, deliver, target, capsys):
+    profile_file, transaction_file = deliver(*PROFILE_LINES), deliver(*TRANSACTION_LINES)
+    steps = [
+        (["land", profile_file], "raw", 1),
+        (["load-profiles", profile_file], "profiles", 10),
+        (["append-profiles", profile_file], "profiles", 20),
+        (["compact-profiles"], "profiles", 10),
+        (["upsert-profiles", profile_file], "profiles", 10),
+        (["profile-history", profile_file], "history", 9),
+        (["quarantine", "profile", profile_file], "left_out", 7),
+        (["load-all-transactions", transaction_file], "transactions", 10),
+        (["load-latest-transactions", transaction_file], "transactions", 4),
+        (["load-by-header", "transaction", transaction_file], "transactions", 9),
+        (["load-transactions", "--decide-by", "transaction_date", transaction_file], "transactions", 8),
+        (["store-by-month", f"{target}/transactions"], "monthly", 8),
+        (["refresh-months", transaction_file], "monthly", 9),
+        (["upsert-transactions", transaction_file], "transactions", 9),
+        (["update-customer-totals", transaction_file, f"{target}/transactions"], "customer_totals", 6),
+        (["compact"], "transactions", 9),
+        (["totals", f"{target}/transactions", "month"], "month_totals", 3),
+        (["spending", f"{target}/profiles", f"{target}/transactions"], "spending", 10),
+    ]
+    for arguments, table, expected_rows in steps:
+        main([*arguments, f"{target}/{table}"])
+        assert read_table(spark, f"{target}/{table}").count() == expected_rows, arguments[0]
+    assert_rows(read_table(spark, f"{target}/spending"), SPENDING)
+    main(["show", f"{target}/spending"])
+    assert "Lee-Kay" in capsys.readouterr().out
+
+
 def test_a_query_is_printed_or_published(spark, awkward_snapshot, target, capsys):
     main(["query", "gold_totals_reconciliation", awkward_snapshot])
     assert "many_profiles" in capsys.readouterr().out

@@ -93,7 +93,8 @@ def clipped(values):
         kept = inside
 
 
-def test_sigma_clipping_equals_exact_arithmetic(spark):
+@both_routes
+def test_sigma_clipping_equals_exact_arithmetic(spark, route):
     draw = random.Random(3)
     samples = {
         "long tail": [round(draw.lognormvariate(3, 1.2), 2) for _ in range(6000)],
@@ -103,7 +104,8 @@ def test_sigma_clipping_equals_exact_arithmetic(spark):
         None: [7.0],
     }
     values = frame(spark, "key string, value double", [(key, value) for key, own in samples.items() for value in own])
-    assert_rows(sigma_clip(values, "key", "value"), [(key, *clipped(own)) for key, own in samples.items()])
+    with settings(spark, route):
+        assert_rows(sigma_clip(values, "key", "value"), [(key, *clipped(own)) for key, own in samples.items()])
 
 
 def is_one_edit(one, other):

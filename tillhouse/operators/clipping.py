@@ -3,7 +3,7 @@
 Each key's values are summarised in narrow cells on a log scale, a bounded number per key. All steps
 are then played through on the cells. If every cut falls between two cells, the outcome is exactly that
 of the single values. Otherwise the cells at the cuts are opened into their distinct values, and the
-steps are played again.
+steps are played again. A key with few distinct values has all of its cells open from the start.
 """
 
 import sys
@@ -11,11 +11,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import magnitude_band
 from tillhouse.operators.joins import Lookup
+from tillhouse.operators.skew import hot_key_rows
 from tillhouse.sources.scratch import materialize
 
 _CELLS_PER_UNIT = 1024
@@ -52,15 +53,15 @@ def _clip_cells(cells: pa.Table, deviations: float) -> dict[str, object]:
     return {"rows": rows.sum(), "kept": rows[kept].sum(), **extent, "unsure": unsure}
 
 
-def _cells(counts: DataFrame, key: str) -> DataFrame:
-    """Count, ends, mean and variance of each block's values; in opened blocks, of each distinct value."""
+def _cells(counts: DataFrame, key: str, is_open: Column) -> DataFrame:
+    """Count, ends, mean and variance of each block's values; in open blocks, of each distinct value."""
     value, count = F.col("value"), F.col("count")
     # Measuring from the block's start keeps the variance from drowning in the square of the mean.
     start = F.sinh(F.col("block") / _CELLS_PER_UNIT)
     mean_offset = F.sum(count * (value - start)) / F.sum(count)
     mean_square = F.sum(count * (value - start) ** 2) / F.sum(count)
     is_single = F.min(value) == F.max(value)
-    return counts.groupBy(key, "block", F.when(F.array_contains("opened", F.col("block")), value).alias("cell")).agg(
+    return counts.groupBy(key, "block", F.when(is_open, value).alias("cell")).agg(
         F.sum(count).alias("rows"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
@@ -86,16 +87,17 @@ def sigma_clip(rows: DataFrame, key: str, value: str, deviations: float = 3) ->
     def clip(cells: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([_clip_cells(cells, deviations)]).add_column(0, key, cells[key][:1])
 
-    def play(pending: DataFrame) -> DataFrame:
-        return _cells(pending, key).groupBy(key).applyInArrow(clip, schema)
+    def play(pending: DataFrame, is_open: Column) -> DataFrame:
+        return _cells(pending, key, is_open).groupBy(key).applyInArrow(clip, schema)
 
     is_exact = F.size("unsure") == 0
-    outcomes = play(counts.withColumn("opened", F.array().cast("array<bigint>"))).withColumn("opened", F.col("unsure"))
-    outcomes = materialize(outcomes)
+    sized = Lookup(counts.groupBy(key).agg(F.count("*").alias("values")), [key]).attach(counts)
+    first_outcomes = play(sized, F.col("values") < hot_key_rows(rows.sparkSession))
+    outcomes = materialize(first_outcomes.withColumn("opened", F.col("unsure")))
     exact = outcomes.where(is_exact)
     while not outcomes.where(~is_exact).isEmpty():
         opened = Lookup(outcomes.where(~is_exact).select(key, "opened"), [key])
-        replayed = opened.attach(play(opened.attach(counts, "inner")))
+        replayed = opened.attach(play(opened.attach(counts, "inner"), F.array_contains("opened", F.col("block"))))
         outcomes = materialize(replayed.withColumn("opened", F.array_union("opened", "unsure")))
         exact = exact.unionByName(outcomes.where(is_exact))
     return exact.drop("unsure", "opened")

@@ -13,7 +13,7 @@ from tillhouse.feeds import PROFILE, timed_transactions
 from tillhouse.functions import dates
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.columns import where_known
-from tillhouse.operators.joins import join_salted
+from tillhouse.operators.joins import Lookup
 from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch
 
@@ -50,14 +50,16 @@ def _new_matches(events: DataFrame) -> DataFrame:
     )
     # A first week touches two calendar weeks at most, so a purchase meets no more than thirteen signups.
     weeks = F.sequence(_week_of("signup_date"), _week_of(F.date_add("signup_date", _WEEK_DAYS - 1)))
+    by_week = Lookup(signups.withColumn("week", F.explode(weeks)), ["customer_id", "week"])
     pairs = (
-        join_salted(events.where(~is_signup), signups.withColumn("week", F.explode(weeks)), ["customer_id", "week"])
+        by_week.attach(events.where(~is_signup), "inner")
         .where(F.datediff("date", "signup_date").between(0, _WEEK_DAYS - 1))
         .where(F.col("is_new") | F.col("is_new_signup"))
         .groupBy("customer_id", "signup_date", "transaction_id")
         .agg(F.min("moment").alias("purchased_at"))
     )
-    return pairs.unionByName(signups.where("is_new_signup").drop("is_new_signup"), allowMissingColumns=True)
+    new_signups = by_week.rows.where(F.col("is_new_signup") & (F.col("week") == _week_of("signup_date")))
+    return pairs.unionByName(new_signups.select("customer_id", "signup_date"), allowMissingColumns=True)
 
 
 def match_first_week(
