@@ -1,5 +1,6 @@
 """The published totals, and the daily run that leads up to them."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -101,6 +102,12 @@ def test_a_run_stopped_in_every_layer_finishes_without_redoing_anything(spark, s
     assert {path.name for path in Path(target).rglob("_versions/*.json")} == {"0000000001.json"}
 
 
+def test_a_compressed_delivery_is_not_read_as_text(spark, source, target):
+    Path(source, "profile/b.csv.gz").write_bytes(gzip.compress(Path(source, "profile/a.csv").read_bytes()))
+    with pytest.raises(Exception, match="profile/b.csv.gz is compressed"):
+        run_daily(spark, source, target, DAY)
+
+
 def test_an_error_ends_the_run_before_the_next_layer(spark, source, target):
     with pytest.raises(UnreadableLines):
         run_daily(spark, source, target, DAY, strict=True)

@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 Layer = Literal["raw", "silver", "gold"]
 LAYERS = get_args(Layer)
 
+# No UTF-8 text can begin with these bytes.
+_GZIP_START = b"\x1f\x8b"
+
 
 @dataclass(frozen=True)
 class LandedLines:
@@ -65,6 +68,13 @@ class DailyRun:
         run_together(self.spark, *[partial(run_step, name) for name in steps if f"{layer}.{name}" not in finished])
 
 
+def _text_lines(objects: DataFrame) -> DataFrame:
+    """The lines of landed files. One that is packed with gzip is an error, since its rows would be lost."""
+    is_packed = F.substring("content", 1, len(_GZIP_START)) == _GZIP_START
+    error = F.raise_error(F.concat("object_name", F.lit(" is compressed; deliver it as plain text")))
+    return object_lines(objects.withColumn("content", F.when(is_packed, error).otherwise(F.col("content"))))
+
+
 def run_daily(
     spark: SparkSession,
     source: str | LandedLines,
@@ -84,7 +94,7 @@ def run_daily(
     def lines_of(feed: str) -> DataFrame:
         if is_landed:
             return read_lines(spark, getattr(source, feed))
-        return object_lines(Table(spark, run.raw).read().where(F.col("feed") == feed))
+        return _text_lines(Table(spark, run.raw).read().where(F.col("feed") == feed))
 
     steps = {
         "raw": {} if is_landed else {"files": lambda: landing.land_files(spark, source, run.raw)},
