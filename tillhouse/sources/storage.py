@@ -73,5 +73,8 @@ class FreshFolder(Location):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
