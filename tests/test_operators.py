@@ -16,7 +16,7 @@ from tillhouse.operators.dedup import descending, keep_first
 from tillhouse.operators.edits import one_edit_pairs
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, exact_quantiles, with_running
-from tillhouse.operators.skew import hot_key_test
+from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test
 from tillhouse.session import settings
 
 both_routes = pytest.mark.parametrize("route", [{}, AS_IF_HUGE], ids=["small", "huge"])
@@ -40,6 +40,12 @@ def test_hot_keys_include_null(spark):
         assert_rows(keys.where(hot_key_test(keys, ["key"])).distinct(), [("hot",), (None,)])
 
 
+def test_every_key_that_weighs_on_a_task_is_hot(spark):
+    keys = spark.range(45_000).select((F.col("id") % 1500).cast("string").alias("key"))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "25", "spark.sql.shuffle.partitions": "200"}):
+        assert keys.where(~hot_key_test(keys, ["key"])).isEmpty()
+
+
 @both_routes
 def test_lookup_gives_each_fact_its_entry_once(spark, route):
     facts = [(key, number) for number, key in enumerate(["hot"] * 130 + [None] * 60 + ["rare", "unknown"])]

@@ -7,20 +7,18 @@ average, long chains included (Boegeholz, Brand and Todor, "In-database connecte
 2020). So the passes are few and the first is most of the work. A hub's edges are never brought together.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup
+from tillhouse.session import ship_with_tasks
 from tillhouse.sources.scratch import materialize
 
-# Send this module's functions along with the tasks, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -36,7 +34,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(pending)
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For the nodes numbered below ``count``, the lowest number that the edges from ``a`` to ``b`` lead to."""
     lowest = np.arange(count)
     while not np.array_equal(lowest[a], lowest[b]):
@@ -54,7 +52,7 @@ def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
     by_rank = np.argsort(ranks)
     nodes, numbers = ends.dictionary.take(by_rank), np.argsort(by_rank)
-    lowest = _lowest_connected(*np.split(numbers[codes], 2), len(nodes))
+    lowest = lowest_connected(*np.split(numbers[codes], 2), len(nodes))
     return pa.record_batch({"node": nodes, "rank": ranks[by_rank][lowest], "lowest": nodes.take(lowest)})
 
 

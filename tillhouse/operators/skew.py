@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# A key outside the heaviest thousand has less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A key is left whole if this many of its size would still fit in one task's even share of the rows.
+_KEYS_PER_TASK = 8
 
 # How often a key at the threshold is expected to turn up in the estimate.
 _SIGHTINGS = 50
@@ -20,15 +22,20 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> Column:
     """A condition on the ``keys`` columns that holds for the hot keys of ``rows``.
 
-    Key sizes are estimated in one pass over the key columns. The answer only decides which keys are
-    spread over several tasks. Every row is processed either way, so no result depends on it.
+    Key sizes are estimated in one pass over the key columns, or added up from the column ``counts``. The answer
+    only decides which keys are spread over several tasks. Every row is processed either way.
     """
     threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS / threshold)
-    fingerprint = F.xxhash64(*keys)
-    sightings = rows.select(fingerprint.alias("fingerprint")).sample(fraction, seed=0).groupBy("fingerprint").count()
-    heaviest = sightings.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return fingerprint.isin([key.fingerprint for key in heaviest]) if heaviest else F.lit(False)
+    fraction = 1.0 if counts else min(1.0, _SIGHTINGS / threshold)
+    # A test of a text key's own values can be pushed into the scan.
+    is_text = rows.select(*keys).dtypes == [(keys[0], "string")]
+    identity = F.col(keys[0]) if is_text else F.xxhash64(*keys)
+    sightings = rows.select(identity.alias("key"), (F.col(counts) if counts else F.lit(1)).alias("rows"))
+    sizes = sightings.sample(fraction, seed=0).groupBy("key").agg(F.sum("rows").alias("rows"))
+    large = sizes.where(F.col("rows") >= threshold * fraction).orderBy(F.desc("rows"))
+    hot = {row.key for row in large.take(_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession))}
+    is_listed = identity.isin(sorted(hot - {None})) if hot - {None} else F.lit(False)
+    return identity.isNull() | is_listed if None in hot else identity.isNotNull() & is_listed

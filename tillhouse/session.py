@@ -1,11 +1,12 @@
 """The Spark session the jobs are tuned for, and running independent jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -50,6 +51,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send the functions of a module or package along with the tasks, so executors don't need it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

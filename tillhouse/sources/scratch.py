@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillhouse.sources.storage import FreshFolder
 
@@ -49,23 +51,34 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _written(rows: DataFrame, folder: FreshFolder, options: Mapping[str, str]) -> DataFrame:
-    rows.write.options(**options).parquet(folder.uri)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, which cuts their lineage."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table, which cuts their lineage."""
-    return _written(rows, scratch_folder(rows.sparkSession, "rows"), {})
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """A word for the value, and what it holds beyond that."""
+    if isinstance(kind, StructType):
+        held = sum((_bytes_in_memory(value[part.name], part.dataType) for part in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        held = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes_in_memory(element, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType, MapType)):
+        held = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(8)
+    return 8 + F.zeroifnull(held)
 
 
 def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and also give the size of the rows in bytes.
+    """Like :func:`materialize`, and also give the bytes that the rows take in memory.
 
-    They are written without compression or dictionaries, so a small file can't hide a large table.
+    They are measured on their way to the files, so compression can't hide a large table.
     """
-    folder = scratch_folder(rows.sparkSession, "measured")
-    return _written(rows, folder, {"compression": "none", "parquet.enable.dictionary": "false"}), folder.size()
+    row_bytes, observation = sum(_bytes_in_memory(rows[column.name], column.dataType) for column in rows.schema), Observation()
+    written = materialize(rows.observe(observation, F.sum(row_bytes).alias("bytes")))
+    return written, observation.get["bytes"] or 0
 
 
 @contextmanager
