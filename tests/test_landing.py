@@ -1,6 +1,7 @@
 """Reading delivered files, and copying them into the raw zone."""
 
 import gzip
+import random
 from hashlib import sha256
 
 import pytest
@@ -8,8 +9,8 @@ import pytest
 from tests.support import assert_rows, stopped_before_publishing, text_file
 from tillhouse.plans.landing import NAME_TAKEN, land_files
 from tillhouse.session import settings
-from tillhouse.sources.deliveries import object_lines, scan_lines
-from tillhouse.sources.folders import WHOLE_FILE_BYTES_SETTING
+from tillhouse.sources.deliveries import object_lines, scan_lines, whole_lines
+from tillhouse.sources.folders import BLOCK_BYTES_SETTING, PART_BYTES_SETTING
 from tillhouse.sources.tables import Table, read_table
 
 # Made-up deliveries; the stray file is deliberately not UTF-8.
@@ -19,6 +20,9 @@ CONTENTS = {
     "transaction/2025-07-01/empty.csv": b"",
     "transaction/2025-07-01/unended.csv": b"header\nlast",
     "transaction/marked and unended.csv": "\ufeffheader\r\r\n\nlast\r".encode(),
+    "transaction/_late.csv": b"header\nlate\n",
+    ".hidden/.note": "ä\n".encode("utf-16"),
+    "stray.parquet": b"no table",
     "stray.bin": b"\xff\x00\xfe",
 }
 
@@ -33,7 +37,7 @@ def source(tmp_path):
 
 
 def landed(spark, zone):
-    parts = read_table(spark, zone).toPandas().sort_values("first_line_no")
+    parts = read_table(spark, zone).toPandas().sort_values("part_no")
     return parts.groupby("object_name").content.agg(b"".join).to_dict()
 
 
@@ -46,21 +50,26 @@ def test_files_are_copied_byte_for_byte(spark, source, target):
     )
 
 
-def test_large_files_are_copied_by_many_tasks_to_the_same_bytes_and_lines(spark, source, target):
-    land_files(spark, str(source), f"{target}/whole")
-    with settings(spark, {WHOLE_FILE_BYTES_SETTING: "2", "spark.sql.files.maxPartitionBytes": "7"}):
-        receipts = land_files(spark, str(source), f"{target}/parts")
+@pytest.mark.parametrize("part_bytes", ["1", "4"])
+def test_parts_of_any_size_give_the_same_bytes_checksums_and_lines(spark, source, target, part_bytes):
+    expected = land_files(spark, str(source), f"{target}/whole").drop("destination").collect()
+    with settings(spark, {PART_BYTES_SETTING: part_bytes}):
+        assert_rows(land_files(spark, str(source), f"{target}/parts").drop("destination"), expected)
     assert landed(spark, f"{target}/parts") == CONTENTS
-    assert_rows(receipts.select("object_name", "size_bytes"), [(name, len(raw)) for name, raw in CONTENTS.items()])
-    whole, parts = (read_table(spark, f"{target}/{zone}").drop("uploaded_at") for zone in ("whole", "parts"))
+    whole, parts = (read_table(spark, f"{target}/{zone}") for zone in ("whole", "parts"))
     assert parts.count() > whole.count()
-    assert_rows(object_lines(parts), object_lines(whole).collect())
+    assert_rows(object_lines(whole_lines(parts)), object_lines(whole_lines(whole)).collect())
 
 
-def test_a_large_compressed_file_stops_the_landing(spark, source, target):
-    (source / "profile/packed.csv.gz").write_bytes(gzip.compress(b"header\n" * 100))
-    with settings(spark, {WHOLE_FILE_BYTES_SETTING: "2"}), pytest.raises(ValueError, match="packed.csv.gz"):
-        land_files(spark, str(source), target)
+def test_large_files_land_in_bounded_parts_whatever_they_hold(spark, tmp_path, target):
+    contents = {"a.csv": b"1,Ann\n" * 200_000, "b.gz": gzip.compress(random.randbytes(900_000)), "c": bytes(900_000)}
+    (tmp_path / "large.parquet").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "large.parquet" / name).write_bytes(content)
+    receipts = land_files(spark, f"files={tmp_path}/large.parquet", target)
+    assert landed(spark, target) == contents
+    assert_rows(receipts.select("object_name", "sha256"), [(name, sha256(raw).hexdigest()) for name, raw in contents.items()])
+    assert read_table(spark, target).where("length(content) > 256 * 1024").isEmpty()
 
 
 def test_a_taken_name_is_refused_and_keeps_its_content(spark, source, target):
@@ -86,19 +95,22 @@ def test_a_stopped_landing_leaves_no_copy(spark, source, target):
 def test_scanned_lines_are_unchanged(spark, tmp_path):
     lines = ['"a,b",\tc ', "", "header", "lone\rreturn", "\x01,é"]
     text_file(tmp_path / "lf.csv", "header", *lines)
+    text_file(tmp_path / "_late.csv", "header", *lines)
+    text_file(tmp_path / "stray.parquet", "header")
     text_file(tmp_path / "only_header.csv", "header")
     (tmp_path / "crlf.csv").write_bytes("\r\n".join(["header", *lines]).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress((tmp_path / "lf.csv").read_bytes()))
     expected = [
         (name, line_no, line, line.count(",") + 1)
-        for name in ("lf.csv", "crlf.csv", "packed.csv.gz")
+        for name in ("lf.csv", "_late.csv", "crlf.csv", "packed.csv.gz")
         for line_no, line in enumerate(lines, start=2)
     ]
     assert_rows(scan_lines(spark, str(tmp_path)), expected)
 
 
-def test_a_file_read_by_many_tasks_is_numbered_throughout(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["2000", "10", "3"])
+def test_a_file_read_by_many_tasks_is_numbered_throughout(spark, tmp_path, block_bytes):
     path = text_file(tmp_path / "long.csv", *[f"line {number}" for number in range(1, 3000)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with settings(spark, {BLOCK_BYTES_SETTING: block_bytes, PART_BYTES_SETTING: "300"}):
         lines = scan_lines(spark, path)
     assert_rows(lines, [("long.csv", number, f"line {number}", 1) for number in range(2, 3000)])

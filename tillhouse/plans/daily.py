@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import PROFILE, TRANSACTION
 from tillhouse.plans import gold, landing, silver
 from tillhouse.session import run_together
-from tillhouse.sources.deliveries import object_lines, read_lines
+from tillhouse.sources.deliveries import object_lines, read_lines, whole_lines
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import Table
 
@@ -68,11 +68,11 @@ class DailyRun:
         run_together(self.spark, *[partial(run_step, name) for name in steps if f"{layer}.{name}" not in finished])
 
 
-def _text_lines(objects: DataFrame) -> DataFrame:
+def _text_lines(parts: DataFrame) -> DataFrame:
     """The lines of landed files. One that is packed with gzip is an error, since its rows would be lost."""
     is_packed = F.substring("content", 1, len(_GZIP_START)) == _GZIP_START
     error = F.raise_error(F.concat("object_name", F.lit(" is compressed; deliver it as plain text")))
-    return object_lines(objects.withColumn("content", F.when(is_packed, error).otherwise(F.col("content"))))
+    return object_lines(whole_lines(parts).withColumn("content", F.when(is_packed, error).otherwise(F.col("content"))))
 
 
 def run_daily(

@@ -1,8 +1,7 @@
 """The raw layer: delivered files are copied byte for byte, and each name only once.
 
-The raw zone is a table with one row per small file, and one per line of a large file. That keeps millions
-of small deliveries in few Parquet files, spreads a huge one over many, and lets all copies of a run
-appear in one step.
+The raw zone is a table with a row for each part of a file. That keeps millions of small deliveries in few
+Parquet files, lets many tasks read a huge one, and makes all copies of a run appear in one step.
 """
 
 import logging
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Lookup
-from tillhouse.sources.deliveries import read_objects
+from tillhouse.sources.deliveries import read_objects, resolve
 from tillhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -19,16 +18,11 @@ log = logging.getLogger(__name__)
 NAME_TAKEN = "the raw zone already holds an object of this name"
 
 
-def _names(parts: DataFrame) -> DataFrame:
-    return parts.where(F.col("first_line_no") == 1).select("object_name")
-
-
 def _receipts(copies: DataFrame, refused: DataFrame, source: str, zone: Table) -> DataFrame:
-    first_digest = F.max(F.when(F.col("first_line_no") == 1, F.sha2("content", 256)))
     copied = copies.groupBy("object_name").agg(
         F.lit("copied").alias("status"),
         F.sum(F.length("content")).alias("size_bytes"),
-        F.when(F.count("*") == 1, first_digest).alias("sha256"),
+        F.max("sha256").alias("sha256"),
     )
     errors = refused.withColumns({"status": F.lit("refused"), "error": F.lit(NAME_TAKEN)})
     places = {"source": source.rstrip("/"), "destination": zone.root.uri}
@@ -43,20 +37,20 @@ def land_files(
 
     ``listing`` names further objects that count as landed, such as those of an archived zone.
     Returns one receipt per source object, with its status, source, destination and, for a refusal,
-    the error. The size, and the checksum of a file that is kept whole, are taken from the landed copy.
+    the error. The size and the checksum are those of the bytes that were landed.
     The receipts are also added to the zone's ``receipts`` side table. With ``strict``, any refusal
     raises ``FileExistsError`` at the end.
     """
     zone = Table(spark, destination)
-    objects = read_objects(spark, source)
-    held = _names(zone.read_or_empty(objects.schema))
+    objects, parts_of = read_objects(spark, source)
+    held = zone.read_or_empty(parts_of(objects).schema).where(F.col("part_no") == 0).select("object_name")
     if listing is not None:
         held = held.union(listing.select("object_name"))
 
     # The names are compared on their own, so that contents needn't be shuffled for it.
-    taken = Lookup(_names(objects).join(held, "object_name", "left_semi"), ["object_name"])
-    copies = zone.stage(taken.attach(objects, "left_anti"))
-    receipts = zone.stage(_receipts(copies.read(), taken.rows, source, zone))
+    taken = Lookup(objects.select("object_name").join(held, "object_name", "left_semi"), ["object_name"])
+    copies = zone.stage(parts_of(taken.attach(objects, "left_anti")))
+    receipts = zone.stage(_receipts(copies.read(), taken.rows, resolve(spark, source)[1], zone))
     zone.append(copies)
     zone.side_table("receipts").append(receipts)
 

@@ -2,8 +2,14 @@
 
 Lines end at LF or CRLF and are otherwise untouched: quotes, tabs, outer spaces and blank lines all
 stay. Numbering starts at 1, with the header.
+
+A source says what it is as ``files=<location>`` or ``table=<location or name>``. Without that it is a table if
+it is one of this library or of the catalog, or if its own name ends in ``.parquet``. What lies in a folder
+never decides.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +22,27 @@ from tillhouse.sources.tables import Table, read_table
 ARRIVAL_ORDER = ("landed_at", "file_id", "line_no")
 
 
-def read_objects(spark: SparkSession, source: str) -> DataFrame:
-    """The delivered files in parts, as :func:`tillhouse.sources.folders.read_parts` gives them.
+def read_objects(spark: SparkSession, source: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A row for each delivered file, and a function that gives the parts of some of those rows.
 
-    ``source`` is a folder of files, or a table that has each file whole in a row.
+    ``source`` is a folder of files, or a table that has each file whole in a row. The parts are those of
+    :func:`tillhouse.sources.folders.read_parts`.
     """
-    if not _is_table(spark, source):
-        return folders.read_parts(spark, source)
-    as_part = {"content": F.col("content").cast("binary"), "first_line_no": F.lit(1).cast("bigint")}
-    return read_table(spark, source, schemas.SOURCE_OBJECTS).withColumns(as_part)
+    is_table, location = resolve(spark, source)
+    if not is_table:
+        uri, files = folders.list_files(spark, location)
+        return files, lambda chosen: folders.read_parts(uri, chosen)
+    place = {"part_no": F.lit(0).cast("bigint"), "first_line_no": F.lit(1).cast("bigint"), "is_piece": F.lit(False)}
+    as_part = {**place, "content": F.col("content").cast("binary"), "sha256": F.sha2("content", 256)}
+    return read_table(spark, location, schemas.SOURCE_OBJECTS), lambda chosen: chosen.withColumns(as_part)
+
+
+def whole_lines(parts: DataFrame) -> DataFrame:
+    """``object_name``, ``first_line_no`` and ``content`` of landed parts, with the pieces of long lines joined."""
+    place = ["object_name", "first_line_no"]
+    pieces = F.sort_array(F.collect_list(F.struct("part_no", F.col("content").cast("string").alias("text"))))
+    joined = parts.where("is_piece").groupBy(place).agg(F.array_join(pieces["text"], "").cast("binary"))
+    return parts.where(~F.col("is_piece")).select(*place, "content").union(joined)
 
 
 def object_lines(objects: DataFrame) -> DataFrame:
@@ -49,9 +67,8 @@ def as_landed_lines(objects: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of one feed, from a table of landed lines or from a text file or a folder of them."""
-    if _is_table(spark, source):
-        return read_table(spark, source, schemas.LINES)
-    return folders.numbered_lines(spark, source).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    is_table, location = resolve(spark, source)
+    return read_table(spark, location, schemas.LINES) if is_table else object_lines(folders.read_text(spark, location))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -73,16 +90,22 @@ def arrival_period(rows: DataFrame, arrived_at: str, periods: int) -> Column:
 
 def scan_lines(spark: SparkSession, source: str) -> DataFrame:
     """The data lines of a folder of text files, or of the feeds in a table of objects."""
-    if _is_table(spark, source):
-        objects = read_table(spark, source, schemas.SOURCE_OBJECTS)
+    is_table, location = resolve(spark, source)
+    if is_table:
+        objects = read_table(spark, location, schemas.SOURCE_OBJECTS)
         lines = object_lines(objects.where(F.col("feed").isin(*schemas.FEED_NAMES)))
     else:
         lines = read_lines(spark, source)
     return data_lines(lines).select("object_name", "line_no", "line", part_count("line", ",").alias("field_count"))
 
 
-def _is_table(spark: SparkSession, source: str) -> bool:
-    table = Table(spark, source)
-    if table.exists() or table.root.uri.endswith(".parquet") or table.root.count("*.parquet") > 0:
-        return True
-    return source.replace(".", "_").isidentifier() and spark.catalog.tableExists(source)
+def resolve(spark: SparkSession, source: str) -> tuple[bool, str]:
+    """Whether a source is a table, and its location or name."""
+    kind, stated, location = source.partition("=")
+    if stated and kind in ("files", "table"):
+        return kind == "table", location
+    if source.rstrip("/").endswith(".parquet"):
+        return True, source
+    if source.replace(".", "_").isidentifier() and spark.catalog.tableExists(source):
+        return True, source
+    return ("/" in source or source.isidentifier()) and Table(spark, source).exists(), source

@@ -1,107 +1,193 @@
-"""Reading a folder of delivered files without ever holding a large one in a single task.
+"""Reading a folder of delivered files, whatever their size, name or encoding.
+
+Spark's own readers pass over empty files and names that start with ``_`` or ``.``, and take a binary file
+only in one piece. So here the tasks list and open the files themselves, through Arrow's file systems, and
+hand them to Spark in parts of bounded size. The listing is a DataFrame and never reaches the driver process.
 
 A file's ``object_name`` is its path below the folder, and the first sub-folder names its ``feed``.
 """
 
+import hashlib
+import io
+import math
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice
+from urllib.parse import quote
+
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import Lookup
 from tillhouse.schemas import FEED_NAMES
+from tillhouse.session import ship_with_tasks, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location
 
-# Spark reads Parquet 4096 rows at a time, and so many whole files have to fit in a task's memory.
-WHOLE_FILE_BYTES_SETTING = "spark.tillhouse.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 256 * 1024
+ship_with_tasks(__name__)
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark reads Parquet 4096 rows at a time, and so many parts have to fit in a task's memory.
+PART_BYTES_SETTING = "spark.tillhouse.partBytes"
+DEFAULT_PART_BYTES = 128 * 1024
 
+# A text file is read by one task for each block of this size.
+BLOCK_BYTES_SETTING = "spark.tillhouse.blockBytes"
+DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
 
-def _name_within(source: Location, file_uri: str = "_metadata.file_path") -> Column:
-    root = source.absolute_path()
-    folder = root if source.is_folder() else root.rpartition("/")[0]
-    escaped = F.parse_url(F.col(file_uri), F.lit("PATH"))
-    # In a path '+' is itself, but url_decode would make it a space.
-    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2)).alias("object_name")
+# By default a stream passes over files that are a week older than the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "10000000d"}
 
+_PACKED_NAME = r"\.(gz|bz2|lz4|zst)$"
+_ROWS_PER_BATCH = 128
 
-def _as_objects(files: DataFrame, source: Location) -> DataFrame:
-    return files.select(_name_within(source), F.col("modificationTime").alias("uploaded_at"), "length", "content")
 
+class Folder:
+    """A folder as the tasks see it."""
 
-def _with_feed(objects: DataFrame) -> DataFrame:
-    top_folder = F.substring_index("object_name", "/", 1)
-    return objects.withColumn("feed", F.when(top_folder.isin(*FEED_NAMES), top_folder))
+    def __init__(self, uri: str):
+        self.files, self._path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
+    def path(self, name: str) -> str:
+        return f"{self._path.rstrip('/')}/{name}"
 
-def numbered_lines(spark: SparkSession, source: str, above_bytes: int = 0) -> DataFrame:
-    """The object_name, line_no and line of the files above a size. A CR before the line end is still there.
+    def open(self, name: str, unpack: bool = False) -> io.BufferedReader:
+        opener = self.files.open_input_stream if unpack else self.files.open_input_file
+        return io.BufferedReader(opener(self.path(name)), 1 << 20)
 
-    Spark reads a large file in blocks, and the ids it hands out are consecutive within a block. A
-    line's number is its distance from its block's first id plus the lines in the blocks before.
-    """
-    text = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
-    block = ["file_path", "file_block_start"]
-    lines = materialize(
-        text.where(F.col("_metadata.file_size") > above_bytes).select(
-            *[f"_metadata.{name}" for name in block], F.monotonically_increasing_id().alias("id"), "value"
-        )
-    )
-    first_line_no = F.sum("lines").over(Window.partitionBy(block[0]).orderBy(block[1])) - F.col("lines") + 1
-    blocks = (
-        lines.groupBy(block)
-        .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
-        .withColumn("shift", first_line_no - F.col("first_id"))
-        .select(*block, "shift", _name_within(Location(spark, source), "file_path"))
-    )
-    numbered = Lookup(blocks, block).attach(lines, is_hot=F.lit(False))
-    return numbered.select("object_name", (F.col("id") + F.col("shift")).alias("line_no"), F.col("value").alias("line"))
-
-
-def _line_parts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines as parts that add up to their file's bytes.
-
-    The text reader hides a byte order mark and whether the last line is ended. The file's length tells both.
+
+def on_tasks(work: DataFrame, uri: str, produce: Callable[..., Iterable[dict]], adds: str) -> DataFrame:
+    """Spread ``work`` over the tasks and call ``produce(folder, **row)`` for each row, a file or a block of one.
+
+    Every dictionary that it gives becomes a copy of the row with the further columns ``adds``.
     """
-    read = lines.groupBy("object_name").agg(F.count("*").alias("last"), F.sum(F.octet_length("line") + 1).alias("seen"))
-    unseen = read.join(files, "object_name").withColumn("unseen", F.col("length") - F.col("seen"))
-    known = Lookup(unseen.select("object_name", "uploaded_at", "last", "unseen"), ["object_name"])
-    has_mark, is_unended = F.col("unseen").isin(2, 3), F.col("unseen").isin(-1, 2)
-    misfit = known.rows.where(~has_mark & ~is_unended & (F.col("unseen") != 0)).first()
-    if misfit:
-        raise ValueError(f"{misfit.object_name} is too large to copy whole, and compressed or still changing")
+    schema = StructType([*work.schema, *StructType.fromDDL(adds)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        results = (row | added for batch in batches for row in batch.to_pylist() for added in produce(folder, **row))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    mark = F.when(has_mark & (F.col("line_no") == 1), "\ufeff").otherwise("")
-    ending = F.when(is_unended & (F.col("line_no") == F.col("last")), "").otherwise("\n")
-    content = F.concat(mark, "line", ending).cast("binary").alias("content")
-    return known.attach(lines).select("object_name", "uploaded_at", F.col("line_no").alias("first_line_no"), content)
+    return work.repartition(shuffle_partitions(work.sparkSession), *work.columns).mapInArrow(run, schema)
 
 
-def read_parts(spark: SparkSession, source: str) -> DataFrame:
-    """The files in parts: object_name, feed, uploaded_at, first_line_no and the bytes as content.
+def _entries(folder: Folder, parent: str) -> Iterator[dict]:
+    """What is in the sub-folder ``parent``, which ends in ``/`` or is empty; otherwise the file of that name."""
+    prefix, path = parent[: parent.rfind("/") + 1], folder.path(parent)
+    for entry in folder.files.get_file_info(fs.FileSelector(path) if prefix == parent else [path]):
+        size = None if entry.type == fs.FileType.Directory else entry.size or 0
+        yield {"object_name": prefix + entry.base_name, "uploaded_at": entry.mtime, "size": size}
 
-    A file of up to ``spark.tillhouse.wholeFileBytes`` is a single part. A larger one has a part per line.
+
+def list_files(spark: SparkSession, source: str) -> tuple[str, DataFrame]:
+    """The address of a folder, and the ``object_name``, ``uploaded_at`` and ``size`` of all files below it.
+
+    If ``source`` is a single file, that is the folder's only one. Each level of sub-folders takes a job.
     """
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    folder = Location(spark, source)
-    listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
-    files = _as_objects(listing, folder)
-    # Spark lists empty files but reads no row from them, not even their upload time.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    empty = uris.select(_name_within(folder, "uri"), F.lit(b"").alias("content")).join(files, "object_name", "anti")
-    whole = files.where(F.col("length") <= limit).drop("length").unionByName(empty, allowMissingColumns=True)
+    location = Location(spark, source)
+    uri, _, start = (location.uri, "", "") if location.is_folder() else location.uri.rpartition("/")
+    pending, files = spark.range(1, numPartitions=1).select(F.lit(start).alias("parent")), None
+    while files is None or not pending.isEmpty():
+        level = materialize(on_tasks(pending, uri, _entries, "object_name string, uploaded_at timestamp, size bigint"))
+        found = level.where(F.col("size").isNotNull()).drop("parent")
+        files = found if files is None else files.union(found)
+        pending = level.where(F.col("size").isNull()).select(F.concat("object_name", F.lit("/")).alias("parent"))
+    return uri, files
+
 
-    parts, large = whole.withColumn("first_line_no", F.lit(1).cast("bigint")), files.where(F.col("length") > limit)
-    if not large.isEmpty():
-        parts = parts.unionByName(_line_parts(numbered_lines(spark, source, limit), large))
-    return _with_feed(parts)
+def _with_feed(objects: DataFrame) -> DataFrame:
+    top_folder = F.substring_index("object_name", "/", 1)
+    return objects.withColumn("feed", F.when(top_folder.isin(*FEED_NAMES), top_folder))
+
+
+def _part_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+
+
+def read_parts(uri: str, files: DataFrame) -> DataFrame:
+    """The exact bytes of listed files as the ``content`` of parts, in the order of ``part_no``.
+
+    A file is read once, from front to back, and its last part carries the ``sha256`` of it all. A part holds
+    whole lines from ``first_line_no`` on, unless it ``is_piece``: where no line end comes in time, the lines
+    are spread over several parts with the same number.
+    """
+    size = _part_bytes(files.sparkSession)
+
+    def parts(folder: Folder, object_name: str, **_) -> Iterator[dict]:
+        digest, first_line_no, line_ends, was_cut = hashlib.sha256(), 1, 0, False
+        with folder.open(object_name) as stream:
+            for part_no in count():
+                content = stream.read(size) + stream.readline(size)
+                digest.update(content)
+                is_last = not stream.peek(1)
+                is_cut = not is_last and not content.endswith(b"\n")
+                place = {"part_no": part_no, "first_line_no": first_line_no, "is_piece": was_cut or is_cut}
+                yield place | {"content": content, "sha256": digest.hexdigest() if is_last else None}
+                if is_last:
+                    return
+                line_ends, was_cut = line_ends + content.count(b"\n"), is_cut
+                first_line_no = first_line_no if is_cut else line_ends + 1
+
+    columns = "part_no bigint, first_line_no bigint, is_piece boolean, content binary, sha256 string"
+    return _with_feed(on_tasks(files.select("object_name", "uploaded_at"), uri, parts, columns))
+
+
+def read_text(spark: SparkSession, source: str) -> DataFrame:
+    """The files at ``source`` as runs of whole lines: ``object_name``, ``first_line_no`` and ``content``.
+
+    A large file is read in blocks, each of which takes the lines that start in it. To number them, the lines of
+    all blocks but the last are counted first. A compressed file is unpacked, and is one block.
+    """
+    part_bytes, block_bytes = _part_bytes(spark), int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
+
+    def runs(folder: Folder, object_name: str, start: int, is_last: bool) -> Iterator[bytes]:
+        with folder.open(object_name, unpack=not start and is_last) as stream:
+            left = math.inf if is_last else block_bytes
+            if start:
+                stream.seek(start - 1)
+                left -= len(stream.readline(block_bytes + 1)) - 1
+            while left > 0 and (content := stream.read(min(part_bytes, left - 1)) + stream.readline()):
+                left -= len(content)
+                yield content
+
+    def counted(folder: Folder, **block) -> list[dict]:
+        return [{"lines": sum(content.count(b"\n") for content in runs(folder, **block))}]
+
+    def numbered(folder: Folder, lines_before: int, **block) -> Iterator[dict]:
+        for content in runs(folder, **block):
+            yield {"first_line_no": lines_before + 1, "content": content}
+            lines_before += content.count(b"\n")
+
+    uri, files = list_files(spark, source)
+    last_byte = F.when(F.col("object_name").rlike(_PACKED_NAME), 0).otherwise(F.greatest(F.col("size") - 1, F.lit(0)))
+    blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(block_bytes))))
+    blocks = blocks.select("object_name", "start", (F.col("start") + block_bytes > last_byte).alias("is_last"))
+    counts = on_tasks(blocks.where(~F.col("is_last")), uri, counted, "lines bigint")
+    before = Window.partitionBy("object_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counts.unionByName(blocks.where("is_last"), allowMissingColumns=True)
+    placed = placed.withColumn("lines_before", F.zeroifnull(F.sum("lines").over(before))).drop("lines")
+    text = on_tasks(placed, uri, numbered, "first_line_no bigint, content binary")
+    return text.select("object_name", "first_line_no", "content")
+
+
+def _name_within(inbox: Location) -> Column:
+    escaped = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))
+    # In a path '+' is itself, but url_decode would make it a space.
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(inbox.absolute_path().rstrip("/")) + 2)).alias("object_name")
 
 
 def read_uploads(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the non-empty files that appear in a folder, each whole and once."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    files = spark.readStream.load(inbox, "binaryFile", _BINARY_FILES, **options)
-    return _with_feed(_as_objects(files, Location(spark, inbox)).drop("length"))
+    """A stream of the non-empty files that appear in a folder, each whole and once, however old its date.
+
+    A name that starts with ``_`` or ``.`` marks an upload in progress, which is taken when it has been renamed.
+    """
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, **FILES_OF_ANY_AGE}
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(inbox, "binaryFile", schema, **options)
+    uploaded_at = F.col("modificationTime").alias("uploaded_at")
+    return _with_feed(files.select(_name_within(Location(spark, inbox)), uploaded_at, "content"))
