@@ -50,8 +50,9 @@ def test_a_day_from_delivered_files_to_reports_and_exports(spark, tmp_path, targ
 
     for _ in range(2):
         main(["export", "summaries", profiles, transactions, f"{target}/export"])
-    main(["folders", f"{target}/export"])
-    folder = Path(urlparse(capsys.readouterr().out.strip()).path)
+    main(["folders", f"{target}/large"])
+    assert pq.read_table(urlparse(capsys.readouterr().out.strip()).path).num_rows == 2
+    folder = Path(target, "export")
     documents = [json.loads(line) for part in folder.glob("*.json") for line in part.read_text().splitlines()]
     assert sorted((one["customer_id"], one["total_spending"]) for one in documents) == sorted(
         (row[0], row[-1]) for row in SPENDING

@@ -4,12 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, files_below, frame, rows, stopped_before_publishing
 from tillhouse.operators.changes import deleting
 from tillhouse.sources import tables
+from tillhouse.sources.exports import replace_export
 from tillhouse.sources.retention import unused_folders
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tillhouse.sources.tables import SchemaMismatch, Table, adopt, read_table
@@ -68,17 +70,72 @@ def test_a_numbered_batch_counts_once(spark, keyed, target):
 
 
 def test_merges_insert_replace_and_delete_without_rewriting_the_table(spark, keyed, target, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(tables, "SETS_PER_FOLD", 2)
     table = Table(spark, target).replace(keyed(("a", 1), ("a", 2), ("b", 1), (None, 1)))
     expected = {"b": 1, None: 1}
     for batch in [{"a": 3, "c": 1}, {None: 2, "c": None}, {"c": 5, "b": None}, {None: None}]:
         table.merge(deleting(keyed(*batch.items()), F.col("value").isNull()), ["key"])
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert_rows(read_table(spark, target), expected.items())
-        assert len(table.version.change_sets) <= 2
+    assert [len(version.change_sets) for version in table.history(5)] == [3, 2, 2, 1, 0]
     assert len({tuple(version.folders) for version in table.history(5)}) == 1
 
 
+def test_many_small_merges_never_rewrite_the_whole_history(spark, target):
+    table = Table(spark, target)
+    for number in range(60):
+        table.merge(spark.range(10 * number, 10 * number + 10, numPartitions=1), ["id"])
+    sizes = [pq.read_table(folder).num_rows for folder in Path(target, "_data").iterdir()]
+    assert max(sizes) == 80 and sum(sizes) < 2 * table.read().count() == 1200
+    assert rows(table.changes_since(55), "id") == [(key,) for key in range(550, 600)]
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_an_export_holds_only_its_last_run(spark, keyed, target, file_format):
+    for value in (1, 2):
+        replace_export(keyed(("a", value)), target, "a job", file_format)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace_export(keyed(("a", 0)).withColumn("value", 1 / F.col("value")), target, "a job", file_format)
+    assert rows(spark.read.load(target, file_format)) == [("a", 2)]
+
+
+def test_an_export_refuses_a_folder_with_other_files(spark, keyed, target):
+    replace_export(keyed(("a", 1)), target, "a job")
+    with pytest.raises(FileExistsError):
+        replace_export(keyed(("a", 2)), target, "another job")
+    Path(target, "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        replace_export(keyed(("a", 2)), target, "a job")
+
+
+def test_plain_sql_follows_a_named_table_through_every_kind_of_write(spark, keyed):
+    steps = [
+        (lambda table: table.replace(keyed(("a", 1))), [("a", 1)]),
+        (lambda table: table.replace(keyed(("b", 2))), [("b", 2)]),
+        (lambda table: table.append(keyed(("c", 3), ("c", 3))), [("b", 2), ("c", 3), ("c", 3)]),
+        (lambda table: table.merge(keyed(("b", 4)), ["key"]), [("b", 4), ("c", 3), ("c", 3)]),
+        (lambda table: table.merge(deleting(keyed(("c", 0)), F.lit(True)), ["key"]), [("b", 4)]),
+        (lambda table: table.replace(keyed(("d", 5), ("e", 6)), partition_by="key"), [("d", 5), ("e", 6)]),
+        (lambda table: table.replace(spark.range(1)), [(0,)]),
+    ]
+    for write, expected in steps:
+        write(Table(spark, "followed"))
+        assert rows(spark.sql("SELECT * FROM followed")) == expected
+    with stopped_before_publishing("followed"):
+        Table(spark, "followed").replace(spark.range(5))
+    assert rows(spark.sql("SELECT * FROM followed")) == [(0,)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_catalog_table_of_someone_else_is_replaced_but_not_added_to(spark, keyed, file_format):
+    name = f"theirs_in_{file_format}"
+    keyed(("old", 1)).write.saveAsTable(name, file_format)
+    with pytest.raises(FileExistsError, match="adopt"):
+        Table(spark, name).append(keyed(("new", 2)))
+    Table(spark, name).replace(keyed(("new", 2)))
+    assert rows(spark.table(name)) == [("new", 2)]
+
+
 def test_other_tools_can_read_a_compacted_table(spark, keyed, target):
     table = Table(spark, target).replace(keyed(("a", 1), ("b", 1)))
     table.merge(keyed(("a", 2)), ["key"])

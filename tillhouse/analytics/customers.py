@@ -11,7 +11,7 @@ from tillhouse.functions.text import folded, is_filled
 from tillhouse.operators.columns import where_known
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.joins import Lookup
-from tillhouse.sources.tables import Table
+from tillhouse.sources.exports import replace_export
 from tillhouse.warehouse import current_profiles, spend_by_customer
 
 _VALID_EMAIL = r"^[a-z0-9._%+-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++\z"
@@ -28,7 +28,7 @@ def transaction_detail(profiles: DataFrame, transactions: DataFrame) -> DataFram
 
 def export_transaction_detail(profiles: DataFrame, transactions: DataFrame, target: str) -> DataFrame:
     """Replace the export at ``target`` with the :func:`transaction_detail`, and return its rows."""
-    return Table(profiles.sparkSession, target).replace(transaction_detail(profiles, transactions)).read()
+    return replace_export(transaction_detail(profiles, transactions), target, "transaction detail")
 
 
 def _leading_values(rows: DataFrame, value: str, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
@@ -62,7 +62,7 @@ def summaries(profiles: DataFrame, transactions: DataFrame, categories: int = 3,
 
 def export_summaries(profiles: DataFrame, transactions: DataFrame, target: str) -> DataFrame:
     """Replace the export at ``target`` with the :func:`summaries` as JSON lines, and return them read back."""
-    return Table(profiles.sparkSession, target).replace(summaries(profiles, transactions), file_format="json").read()
+    return replace_export(summaries(profiles, transactions), target, "customer summaries", "json")
 
 
 def reachability(profiles: DataFrame, transactions: DataFrame) -> DataFrame:

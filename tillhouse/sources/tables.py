@@ -1,4 +1,4 @@
-"""Tables of plain Parquet (or JSON) files that change all at once or not at all.
+"""Tables of plain Parquet files that change all at once or not at all.
 
 Spark's own overwrite deletes the old files before the new ones exist, and its append shows files
 one by one. Here Spark writes to a new folder, and only then a small numbered file names the folders
@@ -15,6 +15,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.changes import ACTION, apply_changes, net_changes
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.sources import names
 from tillhouse.sources.files import Files, write_files
 from tillhouse.sources.storage import Location
 
-# Readers apply the pending change sets, so they are folded into one once there are this many.
-MAX_CHANGE_SETS = 24
+# Readers apply the pending change sets, so this many that hold equally many merges are folded into one.
+SETS_PER_FOLD = 8
 
 # A DataFrame is written when a table takes it in. Files are only named, and never copied.
 Rows = DataFrame | Files
@@ -49,16 +51,16 @@ class Version:
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    file_format: str = "parquet"
     partition_by: str | None = None
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     change_sets: Sequence[str] = ()
+    merges: int = 0
     progress: Progress = field(default_factory=dict)
 
 
 class Table:
-    """A table at a location, or under a bare name in ``spark.sql.warehouse.dir``.
+    """A table at a location, or under a bare name, by which the session's catalog then knows it too.
 
     The object sees the version that was current when it was opened, and its own writes. A write
     raises ``FileExistsError`` if another writer got in between. Any write creates a missing table.
@@ -66,7 +68,8 @@ class Table:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.root = Location(spark, name if "/" in name else f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+        self.name = None if "/" in name else name
+        self.root = Location(spark, names.folder_for(spark, name) if self.name else name)
         self.data = self.root / "_data"
         self.version = self._load(self._latest_number())
 
@@ -108,28 +111,23 @@ class Table:
 
     def changes_since(self, number: int) -> DataFrame | None:
         """The net changes merged after a version, or None if more than merges happened since."""
-        then, now = self._load(number), self.version
-        has_same_files = list(then.folders) == list(now.folders) and set(then.change_sets) <= set(now.change_sets)
-        if not (number and now.key and has_same_files):
+        if not (number and self.version.key):
             return None
-        return self._changes(now, now.change_sets[len(then.change_sets) :])
+        steps = list(pairwise(map(self._load, range(number, self.version.number + 1))))
+        if any(then.folders != now.folders or then.merges > now.merges for then, now in steps):
+            return None
+        return self._changes(self.version, [now.change_sets[-1] for then, now in steps if now.merges > then.merges])
 
-    def stage(self, rows: Rows, partition_by: str | None = None, file_format: str = "parquet") -> Files:
+    def stage(self, rows: Rows, partition_by: str | None = None) -> Files:
         """Write rows into the table's folder without showing them to readers yet."""
         if isinstance(rows, Files):
             return rows
-        return write_files(rows, self.data / f"write={uuid4().hex}", file_format, partition_by)
-
-    def replace(
-        self,
-        rows: Rows,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        progress: Progress | None = None,
-    ) -> "Table":
+        return write_files(rows, self.data / f"write={uuid4().hex}", "parquet", partition_by)
+
+    def replace(self, rows: Rows, partition_by: str | None = None, progress: Progress | None = None) -> "Table":
         """Make ``rows`` the table's only rows, with one folder per value of ``partition_by``."""
-        files = self.stage(rows, partition_by, file_format)
-        layout = {"schema": files.schema.jsonValue(), "file_format": files.file_format, "partition_by": partition_by}
+        files = self.stage(rows, partition_by)
+        layout = {"schema": files.schema.jsonValue(), "partition_by": partition_by, "merges": 0}
         return self._publish(replace(self.version, folders=files.folders, change_sets=(), **layout), progress)
 
     def append(self, rows: Rows, progress: Progress | None = None) -> DataFrame:
@@ -137,7 +135,7 @@ class Table:
         if self.has_reached(progress):
             return self.read().limit(0)
         layout = self._settled()._layout_for(rows.schema)
-        added = self.stage(rows, layout.partition_by, layout.file_format)
+        added = self.stage(rows, layout.partition_by)
         self._publish(replace(layout, folders=[*layout.folders, *added.folders]), progress)
         return added.read()
 
@@ -147,13 +145,13 @@ class Table:
         if not layout.partition_by:
             raise ValueError(f"{self.root.uri} is not partitioned")
         spared = set(layout.folders) - set(self._files(layout).partitions(*values).folders)
-        added = self.stage(rows, layout.partition_by, layout.file_format)
+        added = self.stage(rows, layout.partition_by)
         return self._publish(replace(layout, folders=[*sorted(spared), *added.folders]))
 
     def merge(self, changes: Rows, key: Sequence[str], progress: Progress | None = None) -> DataFrame:
         """Insert, replace and delete by key, as :mod:`tillhouse.operators.changes` describes.
 
-        Only the changes are written, so the cost follows the batch and not the table. Without an
+        The stored rows are left alone, and over n merges a change is rewritten log n times. Without an
         ``action`` column nothing is deleted. Returns the changes as they were stored.
         """
         if self.has_reached(progress):
@@ -161,25 +159,27 @@ class Table:
         if list(self.version.key) != list(key):
             self._settled()
         layout = self._layout_for(StructType([column for column in changes.schema if column.name != ACTION]))
-        pending, added = layout.change_sets, self.stage(changes).folders
-        if len(pending) >= MAX_CHANGE_SETS:
-            pending = self.stage(self._changes(layout, pending)).folders
-        self._publish(replace(layout, key=key, change_sets=[*pending, *added]), progress)
+        pending, added, folded = layout.change_sets, self.stage(changes).folders, SETS_PER_FOLD
+        while added and layout.merges and layout.merges % folded == 0:
+            fold = self.stage(self._changes(layout, pending[-SETS_PER_FOLD:]))
+            pending, folded = [*pending[:-SETS_PER_FOLD], *fold.folders], folded * SETS_PER_FOLD
+        merged = replace(layout, key=key, change_sets=[*pending, *added], merges=layout.merges + len(added))
+        self._publish(merged, progress)
         return self._changes(self.version, added)
 
     def compact(self) -> "Table":
         """Rewrite the table to files of even size, folding in all appended folders and pending changes."""
         version = self.version
         rows = self.read().hint("rebalance", *filter(None, [version.partition_by]))
-        return self.replace(rows, version.partition_by, version.file_format)
+        return self.replace(rows, version.partition_by)
 
     def _settled(self) -> "Table":
         return self.compact() if self.version.change_sets else self
 
     def _layout_for(self, schema: StructType) -> Version:
         if not self.exists():
-            if self.root.count("[!_.]*"):
-                raise FileExistsError(f"{self.root.uri} holds files that a new table would hide; adopt them first")
+            if self.root.count("[!_.]*") or (self.name and names.kind_of(self.spark, self.name)):
+                raise FileExistsError(f"{self.name or self.root.uri} holds rows that would be hidden; adopt them first")
             return Version(schema=schema.jsonValue())
         stored = StructType.fromJson(self.version.schema)
         if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
@@ -190,7 +190,7 @@ class Table:
         if not version.schema:
             raise FileNotFoundError(f"no table at {self.root.uri}")
         base = self.data.uri if version.partition_by else None
-        return Files(self.spark, version.folders, StructType.fromJson(version.schema), version.file_format, base)
+        return Files(self.spark, version.folders, StructType.fromJson(version.schema), base=base)
 
     def _changes(self, version: Version, change_sets: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         nothing = Files(self.spark, [], StructType.fromJson(version.schema).add(ACTION, "string"))
@@ -215,6 +215,8 @@ class Table:
         version = replace(version, number=self.version.number + 1, progress={**version.progress, **(progress or {})})
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self.version = version
+        if self.name:
+            names.show_as(self.name, self._files(version), version.change_sets, version.key)
         return self
 
     def _version_file(self, number: int) -> Location:
@@ -237,8 +239,8 @@ def adopt(spark: SparkSession, parquet: str, target: str, schema: str | None = N
 def read_table(spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
     """Read a :class:`Table`, a catalog table or view, or plain Parquet with the declared ``schema``."""
     table = Table(spark, name)
+    if table.name and (names.kind_of(spark, name) or not table.exists()):
+        return spark.table(name)
     if table.exists():
         return table.read()
-    if "/" not in name:
-        return spark.table(name)
     return (spark.read.schema(schema) if schema else spark.read).parquet(name)
