@@ -3,6 +3,8 @@
 All customers and purchases in this file are made up for the tests.
 """
 
+import os
+import time
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -13,9 +15,10 @@ import pytest
 from tests.support import PROFILE_HEADER, arrow_table, frame, rows, stopped_before_publishing, stored_transactions
 from tillhouse import schemas
 from tillhouse.feeds import PROFILE, TRANSACTION
+from tillhouse.sources.folders import read_uploads
 from tillhouse.sources.tables import Table, read_table
 from tillhouse.streaming import alerts, layers, signups, totals
-from tillhouse.streaming.runtime import drain, read_stream
+from tillhouse.streaming.runtime import UNTIL_DRAINED, drain, read_stream, set_aside
 
 LANDED_AT = datetime(2025, 1, 10)
 
@@ -45,6 +48,17 @@ def side_rows(spark, target, name, *columns):
     return rows(Table(spark, target).side_table(name).read(), *columns)
 
 
+@pytest.mark.parametrize("as_uploads", [False, True], ids=["rows", "files"])
+def test_a_file_dated_a_year_back_is_read_exactly_once(spark, inbox, target, as_uploads):
+    stream = read_uploads(spark, str(inbox.folder)) if as_uploads else inbox.stream
+    for age_days in (0, 365, 0):
+        inbox.put_lines()
+        os.utime(inbox.folder / f"{inbox.files}.parquet", (time.time() - 86_400 * age_days,) * 2)
+        drain([set_aside(stream, target, "seen", UNTIL_DRAINED)])
+        seen = side_rows(spark, target, "seen")
+        assert len(seen) == len(set(seen)) == inbox.files
+
+
 def test_an_invalid_winner_deletes_and_keeps_out_stale_versions(spark, inbox, target):
     steps = [
         ("1,Ann,Lee,first,2024-01-01", [("first",)]),
@@ -130,8 +144,8 @@ def test_a_file_lands_once_across_a_stop_and_a_second_upload(spark, tmp_path, ta
 
 def test_a_burst_can_be_completed_by_an_earlier_purchase(spark, tmp_path, target):
     purchases = Inbox(spark, tmp_path / "purchases", schemas.TRANSACTIONS)
-    for times in (["10:00:00", "10:14:59", "11:00:00"], ["09:30:00"]):
-        purchases.put(rows(stored_transactions(spark, [("1", f"2024-05-01 {time}", 400.0, "Toys") for time in times])))
+    for clocks in (["10:00:00", "10:14:59", "11:00:00"], ["09:30:00"]):
+        purchases.put(rows(stored_transactions(spark, [("1", f"2024-05-01 {at}", 400.0, "Toys") for at in clocks])))
         drain(alerts.watch_bursts(purchases.stream, target))
     assert rows(read_table(spark, target)) == [("1", datetime(2024, 5, 1, 9, minute), 3, 1200.0) for minute in (15, 30)]
 
@@ -140,14 +154,14 @@ def test_signups_and_purchases_match_whichever_comes_first(spark, inbox, tmp_pat
     profiles = Inbox(spark, tmp_path / "profiles")
 
     def run():
-        drain(signups.match_first_week(profiles.stream, inbox.stream, target))
+        drain(signups.match_first_week(profiles.stream, inbox.stream, target, busy_customers=["2"], salts=5))
 
     inbox.put_lines("a,1,2025-01-07 23:59:59,5,Toys", "b,1,2025-01-08 00:00:00,5,Toys")
     profiles.put_lines("2,Bob,Ray,null,2025-01-03", "3,Cy,Doe,,2025-01-03")
     run()
     inbox.put_lines("c,2,2025-01-03 00:00:00,5,Toys", "c,2,2025-01-04 00:00:00,5,Toys", "d,2,2025-01-02 23:59:59,5,")
     profiles.put_lines("1,Ann,Lee,,2025-01-01", "3,Cy,Doe,,2025-01-03")
-    with stopped_before_publishing(f"{target}/_events"):
+    with stopped_before_publishing(target):
         run()
     run()
     assert rows(signups.first_week_summary(read_table(spark, target))) == [

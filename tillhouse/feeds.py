@@ -21,6 +21,9 @@ DATE_PARTS = ("year", "month", "day")
 # How senders write an email that they don't have.
 MISSING_EMAIL = "null"
 
+# The account that the tills book anonymous sales to.
+WALK_IN_CUSTOMER = "1000"
+
 # The reason given for a line that lacks fields.
 SHORT = "short"
 

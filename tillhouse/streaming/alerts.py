@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.feeds import priced_transactions
 from tillhouse.functions import money
 from tillhouse.functions.dates import SECONDS_PER_HOUR
-from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import Lookup
 from tillhouse.sources.deliveries import ARRIVAL_ORDER
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Progress, Table
-from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch
+from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, batch_mark, for_each_batch
 from tillhouse.warehouse import current_profiles, timed_purchases
 
 _WINDOW_SECONDS = SECONDS_PER_HOUR
@@ -33,19 +33,20 @@ def alert_on_large_amounts(
 ) -> list[StreamingQuery]:
     """Append to ``target`` one alert per transaction id, from its first line with a large valid amount.
 
-    The alert table is the job's memory: later copies of an id neither repeat nor withdraw its alert.
+    The state holds the ids that have been seen, so later copies neither repeat nor withdraw an alert.
     """
 
     def raise_alerts(batch: DataFrame, alerts: Table, progress: Progress) -> None:
-        firsts = keep_first(batch, ["transaction_id"], ARRIVAL_ORDER)
-        if alerts.exists():
-            firsts = firsts.join(alerts.read().select("transaction_id"), "transaction_id", "left_anti")
-        raised = firsts.select("transaction_id", "customer_id", "amount", F.col("landed_at").alias("alerted_at"))
-        alerts.append(contacts.attach(raised).fillna({"has_profile": False}), progress)
-
-    large = priced_transactions(lines).where(money.is_large("amount"))
-    needed = large.select("transaction_id", "customer_id", "amount", *ARRIVAL_ORDER)
-    return [for_each_batch(needed, target, raise_alerts, trigger)]
+        alerts.append(contacts.attach(materialize(batch)).fillna({"has_profile": False}), progress)
+
+    large = priced_transactions(lines).where(money.is_large("amount")).withColumn("batch", batch_mark())
+    seen = large.groupBy("transaction_id").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "customer_id", "amount")).alias("first"),
+        (F.min("batch") == F.max("batch")).alias("is_new"),
+    )
+    alerted_at = F.col("first.landed_at").alias("alerted_at")
+    raised = seen.where("is_new").select("transaction_id", "first.customer_id", "first.amount", alerted_at)
+    return [for_each_batch(raised, target, raise_alerts, trigger)]
 
 
 def _window_totals(offset: int) -> Column:

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators.changes import deleting
 from tillhouse.operators.columns import with_column_once
-from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.joins import Lookup
 from tillhouse.schemas import FEED_NAMES
 from tillhouse.sources.deliveries import data_lines, object_lines
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import Progress, Table
-from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside
+from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, batch_mark, for_each_batch, set_aside
 
 
 def ingest_files(
@@ -23,23 +22,28 @@ def ingest_files(
     """Append the data lines of each uploaded feed file to ``target``, with its name and their positions.
 
     A name that is in ``listing``, or that this job has landed, is refused. Every upload leaves a row in
-    the ``receipts`` side table, with the status ``copied`` or ``refused``.
+    the ``receipts`` side table, with the status ``copied`` or ``refused``. The names are kept in the state.
     """
-    upload = ["object_name", "feed", "uploaded_at"]
+    uploads = objects.where(F.col("feed").isin(*FEED_NAMES))
+    names = objects.sparkSession.range(0).select(F.lit("").alias("object_name")) if listing is None else listing
+    listed = Lookup(names.select("object_name", F.lit(True).alias("is_listed")).distinct(), ["object_name"])
 
     def land(batch: DataFrame, zone: Table, progress: Progress) -> None:
-        receipts = zone.side_table("receipts")
-        fresh = batch
-        for held in (listing, receipts.read() if receipts.exists() else None):
-            if held is not None:
-                fresh = fresh.join(held.select("object_name"), "object_name", "left_anti")
-        with cached(keep_first(fresh, ["object_name"], ["uploaded_at", "content"])) as copied:
-            refused = batch.select(upload).exceptAll(copied.select(upload)).withColumn("status", F.lit("refused"))
-            # Lines go first: a repeated batch must not find its own names among the receipts too early.
-            zone.append(data_lines(object_lines(copied)), progress)
-            receipts.append(refused.unionByName(copied.select(*upload, F.lit("copied").alias("status"))), progress)
-
-    return [for_each_batch(objects.where(F.col("feed").isin(*FEED_NAMES)), target, land, trigger)]
+        zone.append(data_lines(object_lines(listed.attach(batch, "left_anti", is_hot=F.lit(False)))), progress)
+
+    def acknowledge(batch: DataFrame, receipts: Table, progress: Progress) -> None:
+        status = F.when((F.col("earlier") == 0) & F.col("is_listed").isNull(), "copied").otherwise("refused")
+        judged = listed.attach(batch, is_hot=F.lit(False))
+        receipts.append(judged.select("object_name", "upload.feed", "upload.uploaded_at", status.alias("status")), progress)
+
+    marked = uploads.withColumn("batch", batch_mark()).groupBy("object_name")
+    by_name = marked.agg(F.sort_array(F.collect_list(F.struct("batch", "uploaded_at", "feed"))).alias("uploads"))
+    each = by_name.select("*", F.posexplode("uploads").alias("earlier", "upload"))
+    arrived = each.where(F.col("upload.batch") == F.array_max("uploads.batch")).drop("uploads")
+    return [
+        for_each_batch(uploads.dropDuplicates(["object_name"]), target, land, trigger),
+        for_each_batch(arrived, Table(objects.sparkSession, target).side_table("receipts").root.uri, acknowledge, trigger),
+    ]
 
 
 def landed_line_counts(lines: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import settings
+from tillhouse.sources.folders import FILES_OF_ANY_AGE
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Progress, Table
 
@@ -31,11 +33,16 @@ _starting = RLock()
 
 
 def read_stream(spark: SparkSession, inbox: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder or its sub-folders, each file once."""
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": str(files_per_batch)}
+    """The rows of the Parquet files that appear in a folder or its sub-folders, each once and however old."""
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": str(files_per_batch), **FILES_OF_ANY_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
+def batch_mark() -> Column:
+    """Tells a stream's batches apart: the time at which Spark planned the batch, which a repeat of it keeps."""
+    return F.current_timestamp()
+
+
 @contextmanager
 def starting_with(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Settings for the queries that start in the block, which copy them. The state goes to disk by default."""
@@ -46,7 +53,11 @@ def starting_with(spark: SparkSession, values: Mapping[str, str]) -> Iterator[No
 
 
 def for_each_batch(
-    stream: DataFrame, target: str, apply: Callable[[DataFrame, Table, Progress], object], trigger: Trigger
+    stream: DataFrame,
+    target: str,
+    apply: Callable[[DataFrame, Table, Progress], object],
+    trigger: Trigger,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Start a query that calls ``apply(batch, table, progress)`` for each batch.
 
@@ -65,7 +76,7 @@ def for_each_batch(
             apply(batch, table, progress)
 
     checkpoint = Table(spark, target).root / "_checkpoints"
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint.uri)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint.uri)
     with starting_with(spark, {}):
         return writer.trigger(**trigger).start()
 

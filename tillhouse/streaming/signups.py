@@ -1,19 +1,19 @@
 """Matching signups with the purchases of their first week, whichever feed delivers first.
 
-Nothing is ever too late, so both sides have to be kept for good. They are kept as a Parquet table,
-not as join state: a batch reads only the weeks it concerns, and a hot customer's purchases can be
-spread over tasks, which the state of a stream-stream join would pin to one.
+Nothing is ever too late, so both sides stay in the state of a join for good. It is keyed by customer and
+week, and a batch touches only the keys of its own rows.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import PROFILE, timed_transactions
+from tillhouse.feeds import PROFILE, WALK_IN_CUSTOMER, timed_transactions
 from tillhouse.functions import dates
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.columns import where_known
-from tillhouse.operators.joins import Lookup
 from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch
 
@@ -24,61 +24,40 @@ def _week_of(date: Column | str) -> Column:
     return F.floor(F.unix_date(date) / _WEEK_DAYS).cast("int")
 
 
-def _events(profile_lines: DataFrame, transaction_lines: DataFrame) -> DataFrame:
-    """Both feeds as one stream. A signup is an event without a transaction id."""
-    signups = where_known(PROFILE.records(profile_lines), "date", dates.exact_date("signup_date"))
-    purchases = timed_transactions(transaction_lines).select(
-        "customer_id", dates.utc_date("moment").alias("date"), "transaction_id", "moment"
-    )
-    events = purchases.unionByName(signups.select("customer_id", "date"), allowMissingColumns=True)
-    return events.where(is_filled("customer_id")).withColumn("week", _week_of("date"))
-
-
-def _near(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earlier events within a week of one that arrived. The calendar bounds the list of weeks."""
-    weeks = {week + offset for (week,) in arrived.select("week").distinct().collect() for offset in (-1, 0, 1)}
-    return earlier.where(f"week IN ({', '.join(map(str, weeks)) or 'NULL'})")
-
-
-def _new_matches(events: DataFrame) -> DataFrame:
-    """The new signups, and each pair of signup and purchase of which at least one ``is_new``."""
-    is_signup = F.col("transaction_id").isNull()
-    signups = (
-        events.where(is_signup)
-        .groupBy("customer_id", F.col("date").alias("signup_date"))
-        .agg(F.every("is_new").alias("is_new_signup"))
-    )
+def match_first_week(
+    profile_lines: DataFrame,
+    transaction_lines: DataFrame,
+    target: str,
+    trigger: Trigger = UNTIL_DRAINED,
+    busy_customers: Collection[str] = (WALK_IN_CUSTOMER,),
+    salts: int = 256,
+) -> list[StreamingQuery]:
+    """Append to ``target`` a row per signup, and a row per purchase line in the first seven days of a signup.
+
+    The purchases of the ``busy_customers`` are spread over ``salts`` keys of the state, and their signups are
+    repeated for each. Both are part of the state's keys, so they must stay the same when the job is resumed.
+    """
+    spread = F.when(F.col("customer_id").isin(*busy_customers), salts).otherwise(1)
+    dated = where_known(PROFILE.records(profile_lines), "signup_date", dates.exact_date("signup_date"))
+    signups = dated.where(is_filled("customer_id")).select("customer_id", "signup_date").dropDuplicates()
     # A first week touches two calendar weeks at most, so a purchase meets no more than thirteen signups.
     weeks = F.sequence(_week_of("signup_date"), _week_of(F.date_add("signup_date", _WEEK_DAYS - 1)))
-    by_week = Lookup(signups.withColumn("week", F.explode(weeks)), ["customer_id", "week"])
-    pairs = (
-        by_week.attach(events.where(~is_signup), "inner")
-        .where(F.datediff("date", "signup_date").between(0, _WEEK_DAYS - 1))
-        .where(F.col("is_new") | F.col("is_new_signup"))
-        .groupBy("customer_id", "signup_date", "transaction_id")
-        .agg(F.min("moment").alias("purchased_at"))
+    waiting = signups.withColumn("week", F.explode(weeks)).withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+
+    purchases = timed_transactions(transaction_lines).where(is_filled("customer_id")).select(
+        "customer_id",
+        "transaction_id",
+        F.col("moment").alias("purchased_at"),
+        _week_of(dates.utc_date("moment")).alias("week"),
+        F.pmod(F.hash("transaction_id"), spread).alias("salt"),
     )
-    new_signups = by_week.rows.where(F.col("is_new_signup") & (F.col("week") == _week_of("signup_date")))
-    return pairs.unionByName(new_signups.select("customer_id", "signup_date"), allowMissingColumns=True)
-
-
-def match_first_week(
-    profile_lines: DataFrame, transaction_lines: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED
-) -> list[StreamingQuery]:
-    """Append to ``target`` a row per signup, and a row per purchase in the first seven days of a signup."""
+    pairs = waiting.join(purchases, ["customer_id", "week", "salt"]).drop("week", "salt")
+    pairs = pairs.where(F.datediff(dates.utc_date("purchased_at"), "signup_date").between(0, _WEEK_DAYS - 1))
 
-    def match(batch: DataFrame, matches: Table, progress: Progress) -> None:
-        seen = matches.side_table("events")
-        staged = seen.stage(batch.distinct().sortWithinPartitions("week"))
-        arrived = staged.read()
-        events = arrived.withColumn("is_new", F.lit(True))
-        if seen.exists():
-            events = events.unionByName(_near(seen.read(), arrived).withColumn("is_new", F.lit(False)))
-        # Matches go first: a repeated batch must not find itself among the earlier events too early.
-        matches.append(_new_matches(events), progress)
-        seen.append(staged, progress)
+    def keep(batch: DataFrame, matches: Table, progress: Progress) -> None:
+        matches.append(batch, progress)
 
-    return [for_each_batch(_events(profile_lines, transaction_lines), target, match, trigger)]
+    return [for_each_batch(pairs.unionByName(signups, allowMissingColumns=True), target, keep, trigger, "append")]
 
 
 def first_week_summary(matches: DataFrame) -> DataFrame:
