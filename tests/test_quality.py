@@ -73,12 +73,19 @@ def test_a_day_is_compared_with_its_own_weekday(spark):
     deliveries = [("profile", day, lines) for day, lines in volumes.items()]
     calendar = frame(spark, "feed string, landing_date date, data_lines bigint", deliveries)
     assert rows(monitors.volume_alerts(calendar), "landing_date", "usual_lines", "alert") == [
+        (days[1], None, "silent"),
         (days[28], 100.0, "silent"),
         (days[29], 100.0, "high"),
         (days[33], 1000.0, "low"),
     ]
 
 
+def test_a_long_outage_keeps_alerting(spark):
+    days = [("profile", date(2025, 1, 6) + timedelta(offset), 100 if offset < 21 else 0) for offset in range(121)]
+    alerts = monitors.volume_alerts(frame(spark, "feed string, landing_date date, data_lines bigint", days))
+    assert rows(alerts, "alert") == [("silent",)] * 100
+
+
 def test_a_small_file_needs_a_larger_share_of_rejects_to_be_suspect(spark):
     files = [(1, 1, 1), (2, 50, 50), *[(file_id, 2, 98) for file_id in range(3, 40)]]
     reconciliation = frame(spark, "file_id bigint, rejected_lines bigint, loaded_lines bigint", files)

@@ -9,8 +9,9 @@ from tillhouse.sources.scratch import materialize
 def volume_alerts(calendar: DataFrame, weeks: int = 8, min_weeks: int = 3, factor: float = 3) -> DataFrame:
     """The days of a delivery calendar on which a feed was ``silent``, ``low`` or ``high``.
 
-    A day is compared with the median of the same weekday over the ``weeks`` before it, since volumes
-    follow the week. It is low or high if it is off by more than ``factor``.
+    A day without lines is always silent. Any other is compared with the median of the same weekday over the
+    ``weeks`` before it, since volumes follow the week, and is low or high if it is off by more than ``factor``.
+    That median, ``usual_lines``, is null until there are ``min_weeks`` of history.
     """
     same_weekday = Window.partitionBy("feed", F.weekday("landing_date")).orderBy("landing_date")
     earlier = F.sort_array(F.collect_list("data_lines").over(same_weekday.rowsBetween(-weeks, -1)))
@@ -18,12 +19,13 @@ def volume_alerts(calendar: DataFrame, weeks: int = 8, min_weeks: int = 3, facto
     median = (F.get("earlier", F.shiftright(size - 1, 1)) + F.get("earlier", F.shiftright(size, 1))) / 2
     lines, usual = F.col("data_lines"), F.col("usual_lines")
     alert = (
-        F.when((lines == 0) & (usual > 0), "silent")
+        F.when(lines == 0, "silent")
         .when(lines * factor < usual, "low")
         .when(lines > usual * factor, "high")
     )
-    compared = calendar.withColumn("earlier", earlier).where(size >= min_weeks).withColumn("usual_lines", median)
-    return compared.select("feed", "landing_date", "data_lines", "usual_lines", alert.alias("alert")).dropna()
+    compared = calendar.withColumn("earlier", earlier).withColumn("usual_lines", F.when(size >= min_weeks, median))
+    judged = compared.select("feed", "landing_date", "data_lines", "usual_lines", alert.alias("alert"))
+    return judged.dropna(subset="alert")
 
 
 def suspect_files(reconciliation: DataFrame, min_deviations: float = 6) -> DataFrame:

@@ -14,14 +14,13 @@ volume AS (
         USING (feed, landing_date)
     GROUP BY ALL
 )
-SELECT *, CASE WHEN data_lines = 0 AND usual_lines > 0 THEN 'silent'
+SELECT *, CASE WHEN data_lines = 0 THEN 'silent'
                WHEN data_lines * 3 < usual_lines THEN 'low'
                WHEN data_lines > usual_lines * 3 THEN 'high' END AS alert
 FROM (
-    SELECT this.*, median(earlier.data_lines) AS usual_lines
-    FROM volume AS this JOIN volume AS earlier USING (feed)
-    WHERE this.landing_date - earlier.landing_date IN (7, 14, 21, 28, 35, 42, 49, 56)
+    SELECT this.*, CASE WHEN count(earlier.feed) >= 3 THEN median(earlier.data_lines) END AS usual_lines
+    FROM volume AS this LEFT JOIN volume AS earlier
+        ON this.feed = earlier.feed AND this.landing_date - earlier.landing_date IN (7, 14, 21, 28, 35, 42, 49, 56)
     GROUP BY ALL
-    HAVING count(*) >= 3
 )
 WHERE alert IS NOT NULL
