@@ -131,11 +131,19 @@ def test_recommendations_beat_the_most_bought_categories(spark, folder):
 def test_customers_who_own_the_leading_categories_get_the_rest(spark):
     baskets = {"all": "ABCDEF", "most": "ABCDE", "half": "ABCD", "leading": "ABC", "both": "AB", "one": "A"}
     purchases = [(customer, "2024-01-01", 1.0, category) for customer, own in baskets.items() for category in own]
-    found = rows(recommendations.recommend(stored_transactions(spark, purchases), CUTOFF, modelled=2))
+    found = rows(recommendations.recommend(stored_transactions(spark, purchases), CUTOFF))
     offers = {"most": "F", "half": "EF", "leading": "DEF", "both": "CDE", "one": "BCD"}
     assert found == sorted((customer, *pick) for customer, own in offers.items() for pick in enumerate(own, start=1))
 
 
+def test_an_affinity_in_the_long_tail_is_recommended(spark):
+    baskets = [[f"common {(at + step) % 100}" for step in range(2)] for at in range(3000)]
+    baskets += [["rare", "rarer", "rarest"]] * 5 + [["rare"]]
+    purchases = [(f"c{at}", "2024-01-01", 1.0, category) for at, own in enumerate(baskets) for category in own]
+    found = recommendations.recommend(stored_transactions(spark, purchases), CUTOFF)
+    assert rows(found.where("customer_id = 'c3005'"), "place", "category")[:2] == [(1, "rarer"), (2, "rarest")]
+
+
 def test_category_prediction(spark, folder):
     expected = select(
         folder,

@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import AS_IF_HUGE, data_dir
 from tillhouse import catalog
@@ -59,6 +61,17 @@ def test_totals_read_two_columns_and_add_up_before_the_shuffle(spark):
     assert "partial_sum" in plans[0]
 
 
+def test_anomaly_scores_read_the_transactions_twice(spark):
+    plans, write, take = [], DataFrameWriter.parquet, DataFrame.take
+    with (
+        patch.object(DataFrameWriter, "parquet", lambda own, path: (plans.append(plan_of(own._df)), write(own, path))),
+        patch.object(DataFrame, "take", lambda own, count: plans.append(plan_of(own)) or take(own, count)),
+        settings(spark, AS_IF_HUGE),
+    ):
+        plans.append(plan_of(catalog.queries()["transaction_anomaly_scores"](spark, data_dir("sf0.001"))))
+    assert "".join(plans).count("stored_transactions") == 2
+
+
 def test_reading_a_few_keys_of_a_merged_table_shuffles_only_those(spark, target):
     table = tables.Table(spark, target)
     for _ in range(2):

@@ -3,6 +3,8 @@
 Amount, category and time of day each give a surprise: the negative logarithm of how likely the value
 was. A customer's habits are those of their other transactions, so an odd purchase can't excuse itself.
 They are blended with the whole shop's, which is all there is for new and unnamed customers.
+
+All habits follow from one aggregate by customer and category, which is joined back to the transactions once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from tillhouse.functions import dates
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.skew import hot_key_test
-from tillhouse.session import run_together
+from tillhouse.sources.scratch import materialize
 
 # The shop's habits weigh as much as this many of the customer's own purchases.
 _PRIOR_PURCHASES = 10
@@ -29,34 +31,47 @@ def _day_part() -> Column:
     return F.coalesce(F.floor(second * _DAY_PARTS / dates.SECONDS_PER_DAY).cast("int"), F.lit(_DAY_PARTS))
 
 
-def _per_day_part() -> Column:
-    return F.array(*[F.count_if(F.col("part") == part) for part in range(_DAY_PARTS + 1)])
+def _cells(rows: DataFrame) -> DataFrame:
+    """Per customer and category: the purchases, the sums of their sizes and squares, and their times of day."""
+    cells = rows.groupBy("customer_id", "category").agg(
+        F.count("*").alias("purchases"),
+        F.sum("size").alias("sizes"),
+        F.sum(F.col("size") ** 2).alias("squares"),
+        F.array(*[F.count_if(F.col("part") == part) for part in range(_DAY_PARTS + 1)]).alias("parts"),
+    )
+    return materialize(cells)
 
 
-def _category_habits(rows: DataFrame) -> Lookup:
-    # A rare category's spread is pulled towards 1, which also keeps it above 0.
-    spread = F.sqrt((F.count("*") * F.var_pop("size") + _PRIOR_PURCHASES) / (F.count("*") + _PRIOR_PURCHASES))
-    habits = rows.groupBy("category").agg(
-        F.count("*").alias("sold"), F.sum("size").alias("sizes"), spread.alias("spread"), _per_day_part().alias("parts")
-    )
+def _summed_parts() -> list[Column]:
+    return [F.sum(F.col("parts")[part]) for part in range(_DAY_PARTS + 1)]
+
+
+def _category_habits(cells: DataFrame, shop_size: float) -> Lookup:
+    """``slope`` times a size, less ``level``, is its excess: how large it is among the category's other sizes.
+
+    That is in standard deviations. A rare category's spread is pulled towards 1, which also keeps it above 0.
+    """
+    sold, sizes = F.sum("purchases"), F.sum("sizes")
+    spread = F.sqrt((F.sum("squares") - sizes**2 / sold + _PRIOR_PURCHASES) / (sold + _PRIOR_PURCHASES))
+    slope, level = (1 + 1 / sold) / spread, (sizes + shop_size) / sold / spread
+    habits = cells.groupBy("category").agg(sold.alias("sold"), slope.alias("slope"), level.alias("level"))
     return Lookup(habits, ["category"])
 
 
-def _with_customer_habits(rows: DataFrame, is_hot: Column) -> DataFrame:
-    named = rows.where(is_filled("customer_id"))
-    overall = named.groupBy("customer_id").agg(
-        F.count("*").alias("own"),
-        F.sum("excess").alias("own_excess"),
-        F.sum(F.col("excess") ** 2).alias("own_squares"),
-        _per_day_part().alias("own_parts"),
-    )
-    in_category = named.groupBy("customer_id", "category").agg(F.count("*").alias("own_in_category"))
-    by_customer, by_category = run_together(
-        rows.sparkSession,
-        lambda: Lookup(overall, ["customer_id"]),
-        lambda: Lookup(in_category, ["customer_id", "category"]),
+def _habits(cells: DataFrame, shop_size: float) -> Lookup:
+    """For each cell, the habits of its category and, if it names a customer, of that customer."""
+    known, slope, level = _category_habits(cells, shop_size).attach(cells), F.col("slope"), F.col("level")
+    squared_excess = slope**2 * F.col("squares") - 2 * slope * level * F.col("sizes") + level**2 * F.col("purchases")
+    customers = known.where(is_filled("customer_id")).groupBy("customer_id")
+    customers = customers.agg(
+        F.sum("purchases").alias("own"),
+        F.sum(slope * F.col("sizes") - level * F.col("purchases")).alias("own_excess"),
+        F.sum(squared_excess).alias("own_squares"),
+        F.array(*_summed_parts()).alias("own_parts"),
     )
-    return by_customer.attach(by_category.attach(rows, is_hot=is_hot), is_hot=is_hot)
+    own_in_category = F.when(is_filled("customer_id"), F.col("purchases")).alias("own_in_category")
+    narrow = known.select("customer_id", "category", "sold", "slope", "level", own_in_category)
+    return Lookup(narrow.join(customers, "customer_id", "left"), ["customer_id", "category"])
 
 
 def _blended(others: Column, shop: Column | float) -> Column:
@@ -73,20 +88,13 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     rows = transactions.select(
         "transaction_id", "customer_id", "category", F.log1p("amount").alias("size"), _day_part().alias("part")
     )
-    categories = _category_habits(rows)
-    shop_sums = [F.sum("sizes"), *[F.sum(F.col("parts")[part]) for part in range(_DAY_PARTS + 1)]]
-    shop_sizes, *shop_parts = categories.rows.agg(*map(F.zeroifnull, shop_sums)).first()
+    cells = _cells(rows)
+    shop_sizes, *shop_parts = cells.agg(*map(F.zeroifnull, [F.sum("sizes"), *_summed_parts()])).first()
     shop_rows = max(sum(shop_parts), 1)
+    is_hot = hot_key_test(cells, ["customer_id"], counts="purchases")
+    compared = _habits(cells, shop_sizes / shop_rows).attach(rows, is_hot=is_hot)
 
-    # The excess says how large an amount is for its category, in standard deviations on a log scale.
-    usual_size = (F.col("sizes") - F.col("size") + shop_sizes / shop_rows) / F.col("sold")
-    sized = categories.attach(rows).withColumn("excess", (F.col("size") - usual_size) / F.col("spread"))
-    compared = _with_customer_habits(
-        sized.select("transaction_id", "customer_id", "category", "part", "sold", "excess"),
-        hot_key_test(rows, ["customer_id"]),
-    )
-
-    excess = F.col("excess")
+    excess = F.col("slope") * F.col("size") - F.col("level")
     offset = _blended(F.col("own_excess") - excess, 0.0)
     variance = _blended(F.col("own_squares") - excess**2, 1.0) - offset**2
     surprises = {

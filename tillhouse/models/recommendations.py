@@ -1,121 +1,106 @@
 """Recommending categories that a customer hasn't bought, from what similar customers buy.
 
-The model is naive Bayes on co-purchases. A category starts from its overall demand, and each category
-that the customer buys raises or lowers it by how much more or less that category's buyers want it. It is
-learned in one pass and has no random start, so the same history always gives the same recommendations.
+Each category says what else its buyers want: their other purchases, pulled towards the overall demand. A
+customer's score for a category is the mean of those wants over the categories that they buy. The model is a
+sparse table over all categories, learned in one pass, so the same history gives the same recommendations.
 
-Only the leading categories have enough buyers to learn from. Customers who have bought nearly all of
-those are offered the remaining categories by their number of buyers.
+No score exceeds a category's ceiling, the most that the buyers of any one category want it. Categories are
+scored in falling order of that, and a customer is done when their picks beat every ceiling that is left. So
+the result is that of scoring everything, while the long tail is scored only for those whom it could suit.
 """
 
-import sys
-from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, with_running
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dated_purchases
 
 # What a category's buyers want is pulled towards the overall demand with this much weight.
-_PRIOR_WEIGHT = 20
+_PRIOR_WEIGHT = 5
 
-# Send this module's functions along with the tasks, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def _rounded(score: Column) -> Column:
+    """So that the order in which a sum was taken breaks no tie."""
+    return F.rint(score * 1e10)
 
-def _purchase_matrix(customers: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A batch of customers as a matrix of purchases per leading category, and each row's total, at least 1."""
-    purchases = np.zeros((len(customers), width))
-    purchases[customers["axis"].value_parent_indices(), customers["axis"].flatten()] = customers["purchases"].flatten()
-    return purchases, purchases.sum(axis=1, keepdims=True).clip(min=1)
 
+def _tastes(history: DataFrame) -> DataFrame:
+    """Per customer and category, the ``mix`` that the model learns from and the ``say`` in the customer's scores.
 
-def _co_purchases(customers: DataFrame, width: int) -> np.ndarray:
-    """How much two leading categories go together. Only a customer's mix counts, not the volume."""
-
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((width, width))
-        for batch in batches:
-            mix = np.sqrt(np.divide(*_purchase_matrix(batch, width)))
-            together += mix.T @ mix
-        yield pa.record_batch({"cell": np.arange(together.size), "weight": together.ravel()})
-
-    together = np.zeros((width, width))
-    cells = customers.mapInArrow(of_partition, "cell bigint, weight double").groupBy("cell").sum("weight")
-    for cell, weight in cells.collect():
-        together.flat[cell] = weight
-    np.fill_diagonal(together, 0)
-    return together
-
-
-def _leading_picks(customers: DataFrame, leading: list[str], count: int) -> DataFrame:
-    width = len(leading)
-    together = _co_purchases(customers, width)
-    demand = (together.sum(axis=0) + 1) / (together.sum() + width)
-    wanted = (together + _PRIOR_WEIGHT * demand) / (together.sum(axis=1, keepdims=True) + _PRIOR_WEIGHT)
-    log_lift = np.log(wanted / demand)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            purchases, total = _purchase_matrix(batch, width)
-            # A customer's purchases aren't independent, so the evidence grows with the root of their number.
-            scores = np.where(purchases > 0, -np.inf, np.log(demand) + purchases / np.sqrt(total) @ log_lift)
-            best = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :count]
-            row, place = np.nonzero(np.take_along_axis(purchases, best, axis=1) == 0)
-            customer_id = batch["customer_id"].take(row)
-            yield pa.record_batch({"customer_id": customer_id, "place": place + 1, "axis": best[row, place]})
-
-    picks = customers.mapInArrow(pick, "customer_id string, place bigint, axis bigint")
-    category = F.get(F.lit(leading), F.col("axis").cast("int")).alias("category")
-    return picks.select("customer_id", F.col("place").cast("int"), category)
-
-
-def _tail_picks(customers: DataFrame, owned: DataFrame, tail: DataFrame, count: int) -> DataFrame:
-    """Fill the places that the leading categories left open.
-
-    A customer who has bought n categories of the tail finds enough others among its first n + ``count``,
-    so the work grows with the purchases and never with customers times categories.
+    Neither depends on how much the customer buys in all. A favourite category has far more say than a stray one.
     """
-    ranked = with_running(tail, [], [F.desc("buyers"), "category"], {"rank": Running("sum", F.lit(1))})
-    unserved = customers.where(F.col("unbought_leading") < count)
-    shortlists = unserved.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("bought_of_tail") + count)))
-    bought = owned.join(unserved, "customer_id", "left_semi")
-    unbought = shortlists.join(ranked, "rank").join(bought, ["customer_id", "category"], "left_anti")
-    picks = top_per_key(unbought, ["customer_id"], ["rank"], count)
-    placed = picks.select("customer_id", (F.col("unbought_leading") + F.col("place")).alias("place"), "category")
-    return placed.where(F.col("place") <= count)
+    owned = history.groupBy("customer_id", "category").agg(F.count("*").cast("double").alias("purchases"))
+    purchases, customer = F.col("purchases"), Window.partitionBy("customer_id")
+    mix, say = F.sqrt(purchases / F.sum(purchases).over(customer)), purchases**2 / F.sum(purchases**2).over(customer)
+    return materialize(owned.select("customer_id", "category", mix.alias("mix"), say.alias("say")))
 
 
-def recommend(transactions: DataFrame, cutoff: date, count: int = 3, modelled: int = 64) -> DataFrame:
-    """The best ``count`` unbought categories for every customer, from the purchases before ``cutoff``.
+def _model(tastes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buyers of ``category`` want ``offer`` by the ``affinity`` of the two, plus ``openness`` times ``demand``.
 
-    The ``modelled`` categories with the most buyers are the leading ones.
+    Gives the pairs with an affinity, and the categories with their openness, demand, ceiling and ``rank`` by it.
     """
-    history = dated_purchases(transactions.where(is_filled("category"))).where(F.col("date") < F.lit(cutoff))
-    owned = materialize(history.groupBy("customer_id", "category").agg(F.count("*").alias("purchases")))
-    categories = materialize(owned.groupBy("category").agg(F.count("*").alias("buyers")))
-    leading = [row.category for row in categories.orderBy(F.desc("buyers"), "category").take(modelled)]
-    if not leading:
-        return owned.select("customer_id", F.lit(1).alias("place"), "category")
-
-    is_leading = F.col("category").isin(leading)
-    axis = (F.array_position(F.lit(leading), F.col("category")) - 1).alias("axis")
-    customers = materialize(
-        owned.groupBy("customer_id")
-        .agg(
-            F.collect_list(F.when(is_leading, F.struct(axis, "purchases"))).alias("bought"),
-            (len(leading) - F.count_if(is_leading)).cast("int").alias("unbought_leading"),
-            F.count_if(~is_leading).alias("bought_of_tail"),
-        )
-        .select("customer_id", "bought.axis", "bought.purchases", "unbought_leading", "bought_of_tail")
+    others = tastes.select("customer_id", F.col("category").alias("offer"), F.col("mix").alias("other_mix"))
+    weight = F.when(F.col("category") != F.col("offer"), F.col("mix") * F.col("other_mix")).otherwise(0.0)
+    pairs = materialize(tastes.join(others, "customer_id").groupBy("category", "offer").agg(F.sum(weight).alias("weight")))
+    total = pairs.agg(F.zeroifnull(F.sum("weight")) + F.count_if(F.col("category") == F.col("offer"))).first()[0]
+
+    categories = pairs.groupBy("category").agg(
+        (_PRIOR_WEIGHT / (F.sum("weight") + _PRIOR_WEIGHT)).alias("openness"), ((F.sum("weight") + 1) / total).alias("demand")
+    )
+    categories = Lookup(categories, ["category"])
+    demands = categories.rows.select(F.col("category").alias("offer"), "demand")
+    pairs = categories.attach(pairs).drop("demand").join(demands, "offer")
+    pairs = pairs.withColumn("affinity", F.col("weight") * F.col("openness") / _PRIOR_WEIGHT)
+
+    wanted = F.greatest(F.col("affinity") + F.col("openness") * F.col("demand"), "demand")
+    ceilings = pairs.groupBy(F.col("offer").alias("category")).agg(F.max(wanted).alias("ceiling"))
+    bounded = materialize(ceilings.join(categories.rows, "category"))
+    ranked = with_running(bounded, [], [F.desc("ceiling"), "category"], {"rank": Running("sum", F.lit(1))})
+    return pairs.select("category", "offer", "affinity"), materialize(ranked)
+
+
+def _picks(tastes: DataFrame, pairs: DataFrame, categories: DataFrame, depth: int, count: int) -> DataFrame:
+    """Each customer's ``count`` best unbought categories among the first ``depth``, with ``score`` and ``place``."""
+    offers = categories.where(F.col("rank") <= depth).select(F.col("category").alias("offer"), "rank", "demand")
+    by_affinity = Lookup(pairs.join(offers, "offer"), ["category"]).attach(tastes, "inner")
+    by_affinity = by_affinity.select(
+        "customer_id", "rank", (F.col("say") * F.col("affinity")).alias("liking"), (F.col("category") == F.col("offer")).alias("owns")
     )
-    rest = _tail_picks(customers, owned.where(~is_leading), categories.where(~is_leading), count)
-    return _leading_picks(customers, leading, count).unionByName(rest)
+    openness = Lookup(categories.select("category", "openness"), ["category"]).attach(tastes).groupBy("customer_id")
+    by_demand = openness.agg(F.sum(F.col("say") * F.col("openness")).alias("openness"))
+    by_demand = by_demand.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(depth))))
+
+    summed = by_affinity.unionByName(by_demand, allowMissingColumns=True).groupBy("customer_id", "rank")
+    summed = summed.agg(F.sum("liking").alias("liking"), F.sum("openness").alias("openness"), F.count_if("owns").alias("owns"))
+    unbought = Lookup(offers, ["rank"]).attach(summed.where(F.col("owns") == 0), "inner", is_hot=F.lit(True))
+    score = _rounded(F.zeroifnull("liking") + F.col("openness") * F.col("demand")).alias("score")
+    return top_per_key(unbought.select("customer_id", "offer", score), ["customer_id"], [F.desc("score"), "offer"], count)
+
+
+def recommend(transactions: DataFrame, cutoff: date, count: int = 3) -> DataFrame:
+    """The best ``count`` unbought categories for every customer, from the purchases before ``cutoff``."""
+    tastes = _tastes(dated_purchases(transactions.where(is_filled("category"))).where(F.col("date") < F.lit(cutoff)))
+    pairs, categories = _model(tastes)
+    settled, depth = [], 16 * count
+    while True:
+        spread = tastes.repartition(shuffle_partitions(tastes.sparkSession), "customer_id")
+        picks = materialize(_picks(spread, pairs, categories, depth, count))
+        unscored = categories.where(F.col("rank") == depth + 1).select(_rounded(F.col("ceiling"))).first()
+        if unscored is None:
+            settled.append(picks)
+            break
+        done = picks.where((F.col("place") == count) & (F.col("score") > unscored[0])).select("customer_id")
+        settled.append(picks.join(done, "customer_id", "left_semi"))
+        tastes, depth = materialize(tastes.join(done, "customer_id", "left_anti")), 8 * depth
+        if tastes.isEmpty():
+            break
+    return reduce(DataFrame.union, settled).select("customer_id", "place", F.col("offer").alias("category"))
