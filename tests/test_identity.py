@@ -59,3 +59,25 @@ def test_persons_are_resolved_despite_typos_placeholders_and_common_names(spark)
     assert dict(rows(resolution.by_account(), "customer_id", "person_id")) == person_of
     profile = resolution.persons.rows.where(f"person_id = '{best}'")
     assert rows(profile, "accounts", *master.FIELDS) == [(2, "Maria", "Okafor", "new@mail.example")]
+
+
+def test_namesakes_stay_apart_unless_their_emails_are_near(spark):
+    draw = random.Random(1)
+
+    def word():
+        return "".join(draw.choices(string.ascii_lowercase, k=8))
+
+    names = [(word(), word()) for _ in range(100)]
+    profiles = [(f"a{at:04}", *names[at % 100], f"{word()}@mail.example", "2023-01-01") for at in range(3000)]
+    person_of = {profile[0]: profile[0] for profile in profiles}
+    for customer_id, first, last, email, day in profiles[:100]:
+        profiles.append((f"b{customer_id}", first, last, f"x{email}", day))
+        person_of[f"b{customer_id}"] = customer_id
+    profiles += [(f"c{at:02}", "Maria", "Okafor", "maria@mail.example", "2023-01-01") for at in range(11)]
+    person_of |= {f"c{at:02}": "c00" for at in range(11)} | {"undated": "undated"}
+    lines = ["undated,Una,Dated,una@mail.example,", "CUSTOMER_ID,FIRST_NAME,LAST_NAME,EMAIL,SIGNUP_DATE"]
+    landed = frame(spark, schemas.LINES, [(1, line_no, None, line) for line_no, line in enumerate(lines, start=2)])
+
+    found = master.resolve_persons(master.profile_versions(stored_profiles(spark, profiles), landed)).by_account()
+    assert dict(rows(found, "customer_id", "person_id")) == person_of
+    assert rows(found.where("customer_id = 'c10'"), "accounts", "email") == [(11, "maria@mail.example")]

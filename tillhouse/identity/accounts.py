@@ -77,14 +77,15 @@ def email_clusters(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
     All versions of a profile count. The holders of an address are linked to the smallest among them
     instead of to each other, so an address with n holders makes n edges.
     """
-    held = profiles.select("customer_id", mail_address("email").alias("address")).dropna()
+    accounts = materialize(profiles.select("customer_id", mail_address("email").alias("address")).distinct())
+    held = accounts.dropna()
     shared = (
         held.groupBy("address")
         .agg(F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder"))
         .where(F.col("first_holder") != F.col("last_holder"))
     )
-    edges = Lookup(shared, ["address"]).attach(held.distinct(), "inner").select("customer_id", "first_holder")
-    customers = profiles.select("customer_id").distinct().join(spend_by_customer(transactions), "customer_id", "left")
+    edges = Lookup(shared, ["address"]).attach(held, "inner").select("customer_id", "first_holder")
+    customers = accounts.select("customer_id").distinct().join(spend_by_customer(transactions), "customer_id", "left")
     members = materialize(connected_components(customers, "customer_id", edges))
     clusters = members.groupBy("component").agg(
         F.min("customer_id").alias("cluster_id"),

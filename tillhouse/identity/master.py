@@ -2,8 +2,8 @@
 
 The model is that of Fellegi and Sunter ("A theory for record linkage", 1969). Two accounts agree on each
 of first name, last name and email exactly, nearly or not at all. How often that happens by chance
-follows from how common the values are, so a placeholder email or a very common name proves little. How
-often it happens within one person is learned from the candidates by expectation maximisation.
+follows from how common the values and the whole name are, so a placeholder or a common name proves little.
+How often it happens within one person is learned from the candidates by expectation maximisation.
 """
 
 from dataclasses import dataclass
@@ -32,13 +32,20 @@ _EQUAL, _NEAR, _DIFFERENT, _MISSING = range(4)
 # as after a change of name. Each level is credited with this share of the matches on top of its own.
 _UNSEEN_SHARE = 0.01
 
-# An address that more accounts hold is a placeholder, and is never chosen as a person's email.
-_MAX_EMAIL_HOLDERS = 10
+# An address that more persons hold is a placeholder, and is never chosen as a person's email.
+_MAX_EMAIL_PERSONS = 10
 
-# Accounts that agree on one of these are all compared with a single one among them. Whatever the key
-# proves between two of them it also proves between each and that one, so no other pair is needed.
+# The values whose holders are counted. People don't combine first and last names at random.
+_COUNTED = {**{field: (field,) for field in FIELDS}, "name": ("first_name", "last_name")}
+
+# Accounts that agree on one of these are all compared with a single one among them: what the key alone proves
+# between two of them, it also proves between each and that one. Pairs that have more in common than the key
+# meet again in a block with a longer key, or as near values.
 _BLOCKS = (("email",), ("email", "first_name"), ("email", "last_name"), ("first_name", "last_name"), FIELDS)
 
+# A field that may be mistyped, and the fields that have to agree for such a pair to be looked at.
+_TYPOS = (("first_name", "last_name"), ("last_name", "first_name"), ("email", "first_name"), ("email", "last_name"))
+
 
 @dataclass(frozen=True)
 class Resolution:
@@ -65,8 +72,9 @@ class MatchModel:
 
 
 def profile_versions(profiles: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored and the landed versions of all profiles. Lines are read with quoting, and must have a date."""
-    landed = quoted_profiles(lines).where(F.col("signup_date").rlike(r"^ *\d+[-/]\d+[-/]\d"))
+    """The stored and the landed versions of all profiles. Lines are read with quoting; headers are none."""
+    is_header = F.lower("customer_id").endswith(PROFILE.key) | F.col("customer_id").startswith("#")
+    landed = quoted_profiles(lines).where(~is_header)
     versions = profiles.select(*PROFILE.fields).unionByName(landed.select(*PROFILE.fields))
     return versions.where(is_filled("customer_id")).select(
         "customer_id",
@@ -90,37 +98,38 @@ def _key(*fields: str) -> Column:
 
 def _common_values(variants: DataFrame) -> Lookup:
     """The number of ``holders`` of each value that more than two accounts hold."""
-    held = variants.select(F.explode(F.array(*map(_key, FIELDS))).alias("value"), "account").dropna()
+    values = F.array(*[_key(*fields) for fields in _COUNTED.values()])
+    held = variants.select(F.explode(values).alias("value"), "account").dropna()
     counted = held.groupBy("value").agg(F.count_distinct("account").alias("holders"))
     return Lookup(counted.where(F.col("holders") > 2), ["value"])
 
 
 def _candidates(variants: DataFrame) -> DataFrame:
-    """The hashes ``one``, ``other`` of variants that share a block or have names one edit apart."""
+    """The hashes ``one``, ``other`` of variants that share a block or are one edit apart in a field."""
     keys = F.array(*[_key(*block) for block in _BLOCKS])
     filed = variants.select(F.explode(keys).alias("block"), "account", F.col("variant").alias("one")).dropna()
     blocks = filed.groupBy("block").agg(
         F.min("one").alias("other"), (F.min("account") != F.max("account")).alias("is_shared")
     )
-    named = variants.dropna(subset=["first_name", "last_name"]).groupBy("first_name", "last_name")
-    firsts, names = run_together(
+    spellings = F.array(*[F.struct(F.lit(at).alias("typo"), F.col(mistyped).alias("text"), F.col(same).alias("same")) for at, (mistyped, same) in enumerate(_TYPOS)])
+    spelled = variants.select("variant", F.inline(spellings)).dropna().groupBy("typo", "same", "text")
+    firsts, texts = run_together(
         variants.sparkSession,
         lambda: Lookup(blocks.where("is_shared"), ["block"]),
-        lambda: materialize(named.agg(F.min("variant").alias("variant"))),
+        lambda: materialize(spelled.agg(F.min("variant").alias("variant"))),
     )
-    pairs = firsts.attach(filed, "inner").select("one", "other")
-    for mistyped, same in (("first_name", "last_name"), ("last_name", "first_name")):
-        pairs = pairs.union(one_edit_pairs(names, mistyped, within=[same]).select("one.variant", "other.variant"))
+    near = one_edit_pairs(texts, "text", within=["typo", "same"]).select("one.variant", "other.variant")
+    pairs = firsts.attach(filed, "inner").select("one", "other").union(near)
     return materialize(pairs.where(F.col("one") != F.col("other")).distinct())
 
 
 def _described(candidates: DataFrame, variants: DataFrame, common: Lookup) -> DataFrame:
     """The candidates with each hash replaced by a struct of the variant's values and their holders."""
     involved = variants.join(candidates.select(F.stack(F.lit(2), "one", "other").alias("variant")), "variant", "semi")
-    involved = involved.withColumns({f"{field}_key": _key(field) for field in FIELDS})
-    for field in FIELDS:
-        involved = common.attach(involved, value=f"{field}_key", holders=f"{field}_holders")
-    details = F.struct("customer_id", *FIELDS, *[f"{field}_holders" for field in FIELDS]).alias("details")
+    involved = involved.withColumns({f"{name}_key": _key(*fields) for name, fields in _COUNTED.items()})
+    for name in _COUNTED:
+        involved = common.attach(involved, value=f"{name}_key", holders=f"{name}_holders")
+    details = F.struct("customer_id", *FIELDS, *[f"{name}_holders" for name in _COUNTED]).alias("details")
     lookup = Lookup(involved.select("variant", details), ["variant"])
     pairs = candidates.toDF("one_hash", "other_hash")
     for side in ("one", "other"):
@@ -144,15 +153,22 @@ def _level(field: str) -> Column:
 def _compared(candidates: DataFrame, accounts: int) -> DataFrame:
     """Per pair of accounts, the levels of the variants whose agreement is the least likely by chance."""
 
-    def log_chance(field: str) -> Column:
-        other_holders = F.greatest(f"one.{field}_holders", f"other.{field}_holders", F.lit(2)) - 1
-        return F.when(F.col(field) <= _NEAR, F.log(other_holders / max(accounts - 1, 1))).otherwise(0.0)
+    def log_chance(name: str) -> Column:
+        other_holders = F.greatest(f"one.{name}_holders", f"other.{name}_holders", F.lit(2)) - 1
+        agrees = F.greatest(F.lit(_EQUAL), *_COUNTED[name]) <= _NEAR
+        return F.when(agrees, F.log(other_holders / max(accounts - 1, 1))).otherwise(0.0)
+
+    # A name that only these two have may be as rare as its parts suggest. A more common one is as common as it is.
+    by_parts = log_chance("first_name") + log_chance("last_name")
+    is_common = F.greatest("one.name_holders", "other.name_holders").isNotNull()
+    agree_on_both = F.greatest("first_name", "last_name") <= _NEAR
+    of_all = F.greatest(by_parts, F.when(is_common & agree_on_both, log_chance("name"))) + log_chance("email")
 
     ids = ("one.customer_id", "other.customer_id")
     pairs = (
         candidates.where(F.col(ids[0]) != F.col(ids[1]))
         .withColumns({field: _level(field) for field in FIELDS})
-        .withColumns({"a": F.least(*ids), "b": F.greatest(*ids), "log_chance": sum(map(log_chance, FIELDS))})
+        .withColumns({"a": F.least(*ids), "b": F.greatest(*ids), "log_chance": of_all})
         .drop("one", "other")
     )
     return materialize(keep_first(pairs, ["a", "b"], ["log_chance", *FIELDS]))
@@ -173,7 +189,7 @@ def _learn(pairs: DataFrame, accounts: int, steps: int = 50) -> MatchModel:
     return MatchModel(float(prior), agreement)
 
 
-def _best_profiles(versions: DataFrame, common: Lookup) -> DataFrame:
+def _best_profiles(versions: DataFrame) -> DataFrame:
     """Per person: the names that most versions use, so typos lose; the newest real email; the first date."""
     votes = (
         versions.unpivot(["person_id", "date"], ["first_name", "last_name"], "field", "value")
@@ -191,8 +207,9 @@ def _best_profiles(versions: DataFrame, common: Lookup) -> DataFrame:
             for name in ("first_name", "last_name")
         ]
     )
-    is_real = F.col("email").isNotNull() & (F.zeroifnull("holders") <= _MAX_EMAIL_HOLDERS)
-    mailable = common.attach(versions.withColumn("value", _key("email")))
+    held = versions.dropna(subset="email").groupBy("email").agg(F.count_distinct("person_id").alias("persons"))
+    mailable = Lookup(held.where(F.col("persons") > _MAX_EMAIL_PERSONS), ["email"]).attach(versions)
+    is_real = F.col("email").isNotNull() & F.col("persons").isNull()
     others = mailable.groupBy("person_id").agg(
         F.count_distinct("customer_id").alias("accounts"),
         F.max(F.when(is_real, F.struct("date", "email")))["email"].alias("email"),
@@ -217,4 +234,4 @@ def resolve_persons(versions: DataFrame, min_probability: float = 0.5) -> Resolu
     grouped = materialize(connected_components(accounts, "customer_id", pairs.where(is_match).select("a", "b")))
     ids = Lookup(grouped.groupBy("component").agg(F.min("customer_id").alias("person_id")), ["component"])
     members = Lookup(ids.attach(grouped).drop("component"), ["customer_id"])
-    return Resolution(members.rows, Lookup(_best_profiles(members.attach(versions), common), ["person_id"]))
+    return Resolution(members.rows, Lookup(_best_profiles(members.attach(versions)), ["person_id"]))
