@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import catalog, schemas
 from tillhouse.analytics import customers
 from tillhouse.feeds import FEEDS, PROFILE, TRANSACTION
-from tillhouse.plans import daily, gold, headers, history, landing, monthly, silver, totals, upkeep
+from tillhouse.plans import backfill, daily, gold, headers, history, landing, mart, monthly, silver, totals, upkeep
+from tillhouse.plans.mirror import mirror_files
 from tillhouse.quality import accounting
 from tillhouse.sources import tables
 from tillhouse.sources.deliveries import as_landed_lines, read_lines
@@ -40,6 +41,20 @@ def profile_history(spark: SparkSession, source: str, target: str) -> None:
     history.fold_into_history(read_lines(spark, source), target)
 
 
+def spending_history(spark: SparkSession, profile_lines: str, transaction_lines: str, target: str) -> None:
+    """Replace ``target`` with the spending report of every past day, from two tables of landed lines."""
+    feeds = [tables.read_table(spark, lines, schemas.LINES) for lines in (profile_lines, transaction_lines)]
+    backfill.publish_spending_history(*feeds, target)
+
+
+def mirror(spark: SparkSession, zone: str, target: str) -> None:
+    """Copy the files that the folder ``target`` lacks, and fail if one that it has differs from the zone's."""
+    damaged = mirror_files(spark, zone, target).where("status = 'differs'")
+    if count := damaged.count():
+        damaged.show(truncate=False)
+        raise SystemExit(f"{count} files in {target} differ")
+
+
 def store_by_month(spark: SparkSession, transactions: str, target: str) -> None:
     """Replace ``target`` with the transactions, in one folder per month."""
     monthly.write_monthly(tables.read_table(spark, transactions, schemas.TRANSACTIONS), target)
@@ -138,6 +153,7 @@ def stream(
 COMMANDS: dict[str, Callable[..., object]] = {
     "daily": daily.run_daily,
     "land": landing.land_files,
+    "mirror": mirror,
     "load-profiles": silver.load_profiles,
     "append-profiles": silver.append_profiles,
     "load-transactions": silver.load_transactions,
@@ -149,6 +165,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "totals": gold.publish_totals,
     "sql": sql,
     "export": export,
+    "publish": mart.publish_warehouse,
+    "star-schema": mart.publish_star_schema,
+    "spending-history": spending_history,
     "upsert-profiles": upkeep.upsert_profiles,
     "upsert-transactions": upkeep.upsert_transactions,
     "compact-profiles": upkeep.compact_profiles,

@@ -1,11 +1,12 @@
 """The loads, run on a snapshot folder. Each writes its tables to scratch space and returns their rows."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import DATE_PARTS, TRANSACTION
-from tillhouse.plans import daily, gold, headers, history, landing, monthly, silver, totals, upkeep
+from tillhouse.plans import backfill, daily, gold, headers, history, landing, monthly, mart, silver, totals, upkeep
 from tillhouse.sources import deliveries, snapshot
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_table
@@ -148,3 +149,23 @@ def monthly_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "monthly").uri
     monthly.write_monthly(snapshot.transactions(spark, data_dir), target)
     return monthly.refresh_months(spark, snapshot.location(data_dir, "transaction_lines"), target)
+
+
+def warehouse_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean tables and the reports in a new database of the catalog, and describe their columns."""
+    database = f"tillhouse_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=scratch_folder(spark, "database").uri)
+    stored = [snapshot.location(data_dir, name) for name in ("stored_profiles", "stored_transactions")]
+    return mart.publish_warehouse(spark, *stored, database)
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the sales mart, and read each sale back through its customer, category and date."""
+    stored = [snapshot.location(data_dir, name) for name in ("stored_profiles", "stored_transactions")]
+    return mart.publish_star_schema(spark, *stored, scratch_folder(spark, "mart").uri)
+
+
+def spending_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the spending report of every past day from the landed lines, as periods without change."""
+    feeds = [snapshot.read(spark, data_dir, name) for name in ("profile_lines", "transaction_lines")]
+    return backfill.publish_spending_history(*feeds, scratch_folder(spark, "backfill").uri)
