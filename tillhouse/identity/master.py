@@ -36,7 +36,7 @@ _UNSEEN_SHARE = 0.01
 _MAX_EMAIL_PERSONS = 10
 
 # The values whose holders are counted. People don't combine first and last names at random.
-_COUNTED = {**{field: (field,) for field in FIELDS}, "name": ("first_name", "last_name")}
+_COUNTED = {**{field: (field,) for field in FIELDS}, "name": ("first_name", "last_name"), "all": FIELDS}
 
 # Accounts that agree on one of these are all compared with a single one among them: what the key alone proves
 # between two of them, it also proves between each and that one. Pairs that have more in common than the key
@@ -111,8 +111,11 @@ def _candidates(variants: DataFrame) -> DataFrame:
     blocks = filed.groupBy("block").agg(
         F.min("one").alias("other"), (F.min("account") != F.max("account")).alias("is_shared")
     )
-    spellings = F.array(*[F.struct(F.lit(at).alias("typo"), F.col(mistyped).alias("text"), F.col(same).alias("same")) for at, (mistyped, same) in enumerate(_TYPOS)])
-    spelled = variants.select("variant", F.inline(spellings)).dropna().groupBy("typo", "same", "text")
+    spellings = [
+        F.struct(F.lit(at).alias("typo"), F.col(mistyped).alias("text"), F.col(same).alias("same"))
+        for at, (mistyped, same) in enumerate(_TYPOS)
+    ]
+    spelled = variants.select("variant", F.inline(F.array(*spellings))).dropna().groupBy("typo", "same", "text")
     firsts, texts = run_together(
         variants.sparkSession,
         lambda: Lookup(blocks.where("is_shared"), ["block"]),
@@ -153,8 +156,12 @@ def _level(field: str) -> Column:
 def _compared(candidates: DataFrame, accounts: int) -> DataFrame:
     """Per pair of accounts, the levels of the variants whose agreement is the least likely by chance."""
 
+    def strangers(side: str, name: str) -> Column:
+        """Accounts that agree in all fields don't make each other's values common."""
+        return F.col(f"{side}.{name}_holders") - F.coalesce(f"{side}.all_holders", F.lit(2))
+
     def log_chance(name: str) -> Column:
-        other_holders = F.greatest(f"one.{name}_holders", f"other.{name}_holders", F.lit(2)) - 1
+        other_holders = F.greatest(strangers("one", name), strangers("other", name), F.lit(0)) + 1
         agrees = F.greatest(F.lit(_EQUAL), *_COUNTED[name]) <= _NEAR
         return F.when(agrees, F.log(other_holders / max(accounts - 1, 1))).otherwise(0.0)
 
