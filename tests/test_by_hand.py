@@ -105,19 +105,28 @@ def test_every_line_of_a_file_is_accounted_for(report):
 
 
 def test_copies_conflict_as_raw_text(report):
-    lines = file(1, ",1,d,5.0,x", ",1,d,5.00,X", "a,1,d,5,x", "alone,1,d,5,x") + file(2, ",1,d,5.0,x", "a,1,d,5,x,extra")
+    lines = file(1, ",1,d,5.0,x", ",1,d,5.00,X", "a,1,d,5,x", "alone,1,d,5,x")
+    lines += file(2, ",1,d,5.0,x", "a,1,d,5,x,extra")
     found = report("transaction_copy_conflicts", transaction_lines=lines)
     assert_rows(found, [("", 3, 2, 2, "amount,category"), ("a", 2, 2, 1, "")])
 
 
 def test_the_greatest_raw_category_against_the_newest_date(report):
     differing = ["a,1,2025-01-01,5,books", "a,1,2025-01-02,-5,Toys", "a,1,2025-01-02,7, zoo"]
-    found = report("dedup_rule_impact", transaction_lines=file(1, *differing, "b,1,2025-01-01,5,A", "b,1,2025-01-01,6,B"))
+    found = report(
+        "dedup_rule_impact", transaction_lines=file(1, *differing, "b,1,2025-01-01,5,A", "b,1,2025-01-01,6,B")
+    )
     assert_rows(found, [("a", "2025-01-01", "books", 5.0, "2025-01-02", "Toys", None)])
 
 
 def test_a_customer_is_rescued_only_if_the_top_line_is_invalid(report):
-    lines = ["1,A,L,NULL,2024-01-01", "1,A,L,null,2024-01-01", "2,B,L,,2024-9-1", "2,B,L,null,2024-10-1", "3,C,L,c,2024"]
+    lines = [
+        "1,A,L,NULL,2024-01-01",
+        "1,A,L,null,2024-01-01",
+        "2,B,L,,2024-9-1",
+        "2,B,L,null,2024-10-1",
+        "3,C,L,c,2024",
+    ]
     assert_rows(
         report("profile_last_valid_version", profile_lines=file(1, *lines)),
         [("1", "A", "L", "NULL", "2024-01-01", True), ("2", "B", "L", "", "2024-9-1", False)],
@@ -125,11 +134,16 @@ def test_a_customer_is_rescued_only_if_the_top_line_is_invalid(report):
 
 
 def test_a_column_profile_keeps_null_and_empty_apart(report):
-    stored = sales(*[(None, None, 1.0, category) for category in (None, None, None, "", "b", "b", "NULL", "NULL", "ééé")])
+    stored = sales(
+        *[(None, None, 1.0, category) for category in (None, None, None, "", "b", "b", "NULL", "NULL", "ééé")]
+    )
     found = report("stored_column_profile", stored_transactions=stored)
     assert_rows(
         found.where("column_name IN ('category', 'transaction_date')").drop("table_name"),
-        [("category", 9, 3, 1, 4, "", "ééé", 4, "NULL", 2), ("transaction_date", 9, 9, 0, 0, None, None, None, None, 0)],
+        [
+            ("category", 9, 3, 1, 4, "", "ééé", 4, "NULL", 2),
+            ("transaction_date", 9, 9, 0, 0, None, None, None, None, 0),
+        ],
     )
 
 
@@ -159,7 +173,10 @@ def test_a_stored_null_is_not_a_subtotal(report):
 
 def test_a_month_of_zeros_is_not_a_missing_month(report):
     stored = sales(
-        (None, "2024-01-31", 0.004, None), ("1", "2024-12-01", 0.004, None), ("1", "2024-02-29", 0.0, ""), ("1", "x", 9.0, "")
+        (None, "2024-01-31", 0.004, None),
+        ("1", "2024-12-01", 0.004, None),
+        ("1", "2024-02-29", 0.0, ""),
+        ("1", "x", 9.0, ""),
     )
     assert_rows(
         report("category_month_pivot", stored_transactions=stored),
@@ -169,7 +186,9 @@ def test_a_month_of_zeros_is_not_a_missing_month(report):
 
 def test_growth_never_skips_a_missing_month(report):
     totals = {"2023-03": 5.0, "2024-01": 7.0, "2024-03": 10.0, "2024-04": 0.0, "2024-05": 1.0}
-    stored = sales(*[("1", f"{month}-15", total, None) for month, total in totals.items()], ("1", "2024-03-01", 30.0, ""))
+    stored = sales(
+        *[("1", f"{month}-15", total, None) for month, total in totals.items()], ("1", "2024-03-01", 30.0, "")
+    )
     assert_rows(
         report("category_monthly_growth", stored_transactions=stored),
         [
@@ -184,7 +203,9 @@ def test_growth_never_skips_a_missing_month(report):
 
 
 def test_a_tie_for_tenth_place_goes_to_the_smaller_id_as_text(report):
-    stored = sales(*[(str(number), None, 5.0, "Toys") for number in range(1, 12)], ("", None, 9.0, "Toys"), ("1", None, 9.0, ""))
+    stored = sales(
+        *[(str(number), None, 5.0, "Toys") for number in range(1, 12)], ("", None, 9.0, "Toys"), ("1", None, 9.0, "")
+    )
     known = profiles(("1", "2024-01-01", "old"), ("1", "2024-01-02", "new"), ("1", "2024-01-02", None))
     others = enumerate(["10", "11", "2", "3", "4", "5", "6", "7", "8"], start=2)
     assert_rows(
@@ -223,7 +244,19 @@ def test_waits_at_the_edges_and_their_even_median(report):
 
 
 def test_only_the_current_email_is_judged(report):
-    emails = [" A@X.Example ", "b+c@x.example", None, "", " NULL", "a@x", "a@x..example", "é@x.example", "a@x.example\n"]
-    known = profiles(*[(str(at), "2024-01-02", email) for at, email in enumerate(emails)], ("2", "2024-01-01", "a@y.example"))
+    emails = [
+        " A@X.Example ",
+        "b+c@x.example",
+        None,
+        "",
+        " NULL",
+        "a@x",
+        "a@x..example",
+        "é@x.example",
+        "a@x.example\n",
+    ]
+    known = profiles(
+        *[(str(at), "2024-01-02", email) for at, email in enumerate(emails)], ("2", "2024-01-01", "a@y.example")
+    )
     found = report("email_reachability", stored_profiles=known, stored_transactions=sales(("2", None, 4.0, "x")))
     assert_rows(found, [("valid", "x.example", 2, 0.0), ("missing", None, 3, 4.0), ("malformed", None, 4, 0.0)])

@@ -68,7 +68,9 @@ def test_large_files_land_in_bounded_parts_whatever_they_hold(spark, tmp_path, t
         (tmp_path / "large.parquet" / name).write_bytes(content)
     receipts = land_files(spark, f"files={tmp_path}/large.parquet", target)
     assert landed(spark, target) == contents
-    assert_rows(receipts.select("object_name", "sha256"), [(name, sha256(raw).hexdigest()) for name, raw in contents.items()])
+    assert_rows(
+        receipts.select("object_name", "sha256"), [(name, sha256(raw).hexdigest()) for name, raw in contents.items()]
+    )
     assert read_table(spark, target).where("length(content) > 256 * 1024").isEmpty()
 
 

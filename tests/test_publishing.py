@@ -39,18 +39,25 @@ def test_the_published_names_forget_what_they_held(spark):
     for amount in (1.0, 2.5):
         described = publish_warehouse(spark, *as_views(spark, [("1", None)], [("1", None, amount, "Toys")]), "shop")
     assert rows(spark.sql("SELECT * FROM shop.customer_totals")) == [("1", 2.5)]
-    assert_rows(described.where("column_name = 'total_spending'").drop("column_name"), [("customer_spending", "double", 1, 0, 2.5)])
+    assert_rows(
+        described.where("column_name = 'total_spending'").drop("column_name"),
+        [("customer_spending", "double", 1, 0, 2.5)],
+    )
 
 
 def test_members_keep_their_keys_in_later_runs(spark, target):
     first = [("m", "2024-05-01 10:00:00", 1.0, "Toys"), ("", "2024-02-30", 2.0, None), (None, None, 3.0, "")]
-    found = publish_star_schema(spark, *as_views(spark, [("m", "a"), ("m", "b"), ("idle", "c"), ("", "d")], first), target)
+    found = publish_star_schema(
+        spark, *as_views(spark, [("m", "a"), ("m", "b"), ("idle", "c"), ("", "d")], first), target
+    )
     assert rows(found) == [
         ("t0", 2, 1, 1, "m", True, "b", "Toys", date(2024, 5, 1), 1.0),
         ("t1", 0, 0, 0, None, False, None, None, None, 2.0),
         ("t2", 0, 0, 0, None, False, None, None, None, 3.0),
     ]
-    found = publish_star_schema(spark, *as_views(spark, [("m", "new")], [("a", "2024-04-01", 4.0, "Art"), first[0]]), target)
+    found = publish_star_schema(
+        spark, *as_views(spark, [("m", "new")], [("a", "2024-04-01", 4.0, "Art"), first[0]]), target
+    )
     assert rows(found, "customer_key", "category_key", "date_key", "email") == [(2, 1, 1, "new"), (3, 2, 2, None)]
     customers = read_table(spark, f"{target}/dim_customer")
     assert rows(customers, "customer_key", "customer_id") == [(0, None), (1, "idle"), (2, "m"), (3, "a")]
@@ -58,7 +65,9 @@ def test_members_keep_their_keys_in_later_runs(spark, target):
 
 def test_a_past_report_shows_the_winners_of_its_day(spark, target):
     def landed(*lines):
-        return frame(spark, schemas.LINES, [(at, 2, datetime(2025, 1, day), line) for at, (day, line) in enumerate(lines)])
+        return frame(
+            spark, schemas.LINES, [(at, 2, datetime(2025, 1, day), line) for at, (day, line) in enumerate(lines)]
+        )
 
     profiles = landed((1, "1,A,L,a,2024-01-01"), (5, "1,A,L,null,2024-02-01"), (6, "1,A,L,a,2024-03-01"))
     sales = landed((2, "t,1,1-2-3,5,A"), (3, "t,1,1-2-3,5,B"), (4, "t,2,1-2-3,5,C"))

@@ -50,11 +50,13 @@ def _model(tastes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     others = tastes.select("customer_id", F.col("category").alias("offer"), F.col("mix").alias("other_mix"))
     weight = F.when(F.col("category") != F.col("offer"), F.col("mix") * F.col("other_mix")).otherwise(0.0)
-    pairs = materialize(tastes.join(others, "customer_id").groupBy("category", "offer").agg(F.sum(weight).alias("weight")))
+    together = tastes.join(others, "customer_id").groupBy("category", "offer")
+    pairs = materialize(together.agg(F.sum(weight).alias("weight")))
     total = pairs.agg(F.zeroifnull(F.sum("weight")) + F.count_if(F.col("category") == F.col("offer"))).first()[0]
 
     categories = pairs.groupBy("category").agg(
-        (_PRIOR_WEIGHT / (F.sum("weight") + _PRIOR_WEIGHT)).alias("openness"), ((F.sum("weight") + 1) / total).alias("demand")
+        (_PRIOR_WEIGHT / (F.sum("weight") + _PRIOR_WEIGHT)).alias("openness"),
+        ((F.sum("weight") + 1) / total).alias("demand"),
     )
     categories = Lookup(categories, ["category"])
     demands = categories.rows.select(F.col("category").alias("offer"), "demand")
@@ -73,17 +75,24 @@ def _picks(tastes: DataFrame, pairs: DataFrame, categories: DataFrame, depth: in
     offers = categories.where(F.col("rank") <= depth).select(F.col("category").alias("offer"), "rank", "demand")
     by_affinity = Lookup(pairs.join(offers, "offer"), ["category"]).attach(tastes, "inner")
     by_affinity = by_affinity.select(
-        "customer_id", "rank", (F.col("say") * F.col("affinity")).alias("liking"), (F.col("category") == F.col("offer")).alias("owns")
+        "customer_id",
+        "rank",
+        (F.col("say") * F.col("affinity")).alias("liking"),
+        (F.col("category") == F.col("offer")).alias("owns"),
     )
     openness = Lookup(categories.select("category", "openness"), ["category"]).attach(tastes).groupBy("customer_id")
     by_demand = openness.agg(F.sum(F.col("say") * F.col("openness")).alias("openness"))
     by_demand = by_demand.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(depth))))
 
     summed = by_affinity.unionByName(by_demand, allowMissingColumns=True).groupBy("customer_id", "rank")
-    summed = summed.agg(F.sum("liking").alias("liking"), F.sum("openness").alias("openness"), F.count_if("owns").alias("owns"))
+    summed = summed.agg(
+        F.sum("liking").alias("liking"), F.sum("openness").alias("openness"), F.count_if("owns").alias("owns")
+    )
     unbought = Lookup(offers, ["rank"]).attach(summed.where(F.col("owns") == 0), "inner", is_hot=F.lit(True))
     score = _rounded(F.zeroifnull("liking") + F.col("openness") * F.col("demand")).alias("score")
-    return top_per_key(unbought.select("customer_id", "offer", score), ["customer_id"], [F.desc("score"), "offer"], count)
+    return top_per_key(
+        unbought.select("customer_id", "offer", score), ["customer_id"], [F.desc("score"), "offer"], count
+    )
 
 
 def recommend(transactions: DataFrame, cutoff: date, count: int = 3) -> DataFrame:

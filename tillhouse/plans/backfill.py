@@ -22,7 +22,8 @@ def _reigns(lines: DataFrame, feed: Feed) -> DataFrame:
     before = F.max("best").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     contenders = daily.agg(F.max(F.struct(*feed.precedence)).alias("best")).withColumn("before", before)
     winners = contenders.where(F.col("before").isNull() | (F.col("best") > F.col("before")))
-    return winners.select(feed.key, "best.*", "since", F.lead("since").over(by_day).alias("until")).where(feed.defect().isNull())
+    reigns = winners.select(feed.key, "best.*", "since", F.lead("since").over(by_day).alias("until"))
+    return reigns.where(feed.defect().isNull())
 
 
 def _events(reigns: DataFrame, **values: Column) -> DataFrame:
@@ -34,8 +35,10 @@ def _events(reigns: DataFrame, **values: Column) -> DataFrame:
 def spending_history(profile_lines: DataFrame, transaction_lines: DataFrame) -> DataFrame:
     """Each customer's ``email`` and ``total_spending`` as reported from ``valid_from`` until before ``valid_to``."""
     sign = F.col("sign")
-    sales = _events(_reigns(transaction_lines, TRANSACTION), kept=sign, cents=sign * money.cents(money.parse_amount("amount")))
-    profiles = _events(_reigns(profile_lines, PROFILE), profile=F.struct("sign", F.when(sign > 0, F.col("email")).alias("email")))
+    cents = sign * money.cents(money.parse_amount("amount"))
+    profile = F.struct("sign", F.when(sign > 0, F.col("email")).alias("email"))
+    sales = _events(_reigns(transaction_lines, TRANSACTION), kept=sign, cents=cents)
+    profiles = _events(_reigns(profile_lines, PROFILE), profile=profile)
     days = sales.unionByName(profiles, allowMissingColumns=True).groupBy("customer_id", "day")
     days = days.agg(F.sum("kept").alias("kept"), F.sum("cents").alias("cents"), F.max("profile").alias("profile"))
 

@@ -101,4 +101,6 @@ def publish_star_schema(spark: SparkSession, profiles: str, transactions: str, t
     facts = Table(spark, f"{target}/fact_sales").replace(sales.select("transaction_id", *keys, "amount")).read()
     for members, key in zip(dimensions, keys):
         facts = Lookup(members, [key]).attach(facts, "inner")
-    return facts.select("transaction_id", *keys, "customer_id", "has_profile", "email", "category", "sale_date", "amount")
+    return facts.select(
+        "transaction_id", *keys, "customer_id", "has_profile", "email", "category", "sale_date", "amount"
+    )

@@ -56,11 +56,14 @@ def mirror_files(spark: SparkSession, zone: str, mirror: str) -> DataFrame:
                 copies.files.move(draft, path)
         return [{"size_bytes": size, "sha256": checksum, "mirror_sha256": _checksum(copies, object_name)[1]}]
 
-    work = files.select("object_name").join(held.select("object_name", F.lit(True).alias("was_held")), "object_name", "left")
+    held = held.select("object_name", F.lit(True).alias("was_held"))
+    work = files.select("object_name").join(held, "object_name", "left")
+    found = on_tasks(work, zone_uri, mirrored, "size_bytes bigint, sha256 string, mirror_sha256 string")
     drafts.create()
     try:
-        report = materialize(on_tasks(work, zone_uri, mirrored, "size_bytes bigint, sha256 string, mirror_sha256 string"))
+        report = materialize(found)
     finally:
         drafts.remove()
-    status = F.when(F.col("sha256") != F.col("mirror_sha256"), "differs").when(F.col("was_held"), "verified")
-    return report.select("object_name", status.otherwise("copied").alias("status"), "size_bytes", "sha256", "mirror_sha256")
+    differs = F.col("sha256") != F.col("mirror_sha256")
+    status = F.when(differs, "differs").when(F.col("was_held"), "verified").otherwise("copied")
+    return report.select("object_name", status.alias("status"), "size_bytes", "sha256", "mirror_sha256")

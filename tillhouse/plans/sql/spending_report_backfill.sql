@@ -19,7 +19,8 @@ change AS (
     SELECT customer_id, valid_from, CASE WHEN winner.is_valid THEN winner.email END AS email, total_spending
     FROM profile LEFT JOIN spent USING (customer_id, valid_from)
     WINDOW by_day AS (PARTITION BY customer_id ORDER BY valid_from)
-    QUALIFY email IS DISTINCT FROM lag(email) OVER by_day OR total_spending IS DISTINCT FROM lag(total_spending) OVER by_day
+    QUALIFY email IS DISTINCT FROM lag(email) OVER by_day
+        OR total_spending IS DISTINCT FROM lag(total_spending) OVER by_day
 )
 SELECT customer_id, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
        email, total_spending

@@ -15,7 +15,8 @@ WITH published AS (
     ) AS spending
 ),
 declared AS (
-    SELECT unnest(['profiles', 'customer_spending']) AS table_name, column_name, column_type FROM (DESCRIBE stored_profiles)
+    SELECT unnest(['profiles', 'customer_spending']) AS table_name, column_name, column_type
+    FROM (DESCRIBE stored_profiles)
     UNION ALL
     SELECT 'transactions', column_name, column_type FROM (DESCRIBE stored_transactions)
     UNION ALL
@@ -25,6 +26,7 @@ declared AS (
 )
 SELECT table_name, column_name, replace(lower(column_type), 'varchar', 'string') AS data_type,
        count(record) AS row_count, count(record) - count(record ->> column_name) AS null_count,
-       round(sum(CASE WHEN column_type = 'DOUBLE' THEN (record ->> column_name)::DECIMAL(28, 9) END), 2)::DOUBLE AS column_sum
+       round(sum(CASE WHEN column_type = 'DOUBLE' THEN (record ->> column_name)::DECIMAL(28, 9) END), 2)::DOUBLE
+           AS column_sum
 FROM declared LEFT JOIN published USING (table_name)
 GROUP BY ALL

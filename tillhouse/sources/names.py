@@ -30,7 +30,8 @@ def kind_of(spark: SparkSession, name: str) -> str | None:
 
 def _differs_in_location_only(identifier: str, files: Files) -> bool:
     described = {row.col_name: row.data_type for row in files.spark.sql(f"DESCRIBE EXTENDED {identifier}").collect()}
-    is_plain = described.get("Provider") == "parquet" and not {"# Partition Information", "Num Buckets"} & set(described)
+    is_divided = "# Partition Information" in described or "Num Buckets" in described
+    is_plain = described.get("Provider") == "parquet" and not is_divided
     return is_plain and files.spark.table(identifier).schema.simpleString() == files.schema.simpleString()
 
 
@@ -39,13 +40,14 @@ def _query(files: Files, change_sets: Sequence[str], key: Sequence[str]) -> str:
 
     def scan(folder: str, recency: int) -> str:
         partition, _, value = folder.rpartition("/")[2].partition("=")
-        has_action = recency and ACTION in files.spark.read.parquet(folder).columns
+        action = ACTION if recency and ACTION in files.spark.read.parquet(folder).columns else "NULL"
         values = [f"'{value}'" if files.base and name == partition else _quoted(name) for name in files.schema.names]
-        return f"SELECT {', '.join(values)}, {ACTION if has_action else 'NULL'}, {recency} FROM parquet.{_quoted(folder)}"
+        return f"SELECT {', '.join(values)}, {action}, {recency} FROM parquet.{_quoted(folder)}"
 
     typed = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {_quoted(column.name)}" for column in files.schema]
     scans = [f"SELECT {', '.join(typed)}, '' AS _action, 0 AS _recency WHERE false"]
-    scans += [scan(folder, 0) for folder in files.folders] + [scan(folder, at) for at, folder in enumerate(change_sets, 1)]
+    scans += [scan(folder, 0) for folder in files.folders]
+    scans += [scan(folder, at) for at, folder in enumerate(change_sets, 1)]
     latest = f"max(_recency) OVER (PARTITION BY {', '.join(map(_quoted, key))})" if change_sets else "0"
     return f"""SELECT {", ".join(map(_quoted, files.schema.names))}
         FROM (SELECT *, {latest} AS _latest FROM ({" UNION ALL ".join(scans)}))

@@ -76,7 +76,8 @@ def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
 
     They are measured on their way to the files, so compression can't hide a large table.
     """
-    row_bytes, observation = sum(_bytes_in_memory(rows[column.name], column.dataType) for column in rows.schema), Observation()
+    observation = Observation()
+    row_bytes = sum(_bytes_in_memory(rows[column.name], column.dataType) for column in rows.schema)
     written = materialize(rows.observe(observation, F.sum(row_bytes).alias("bytes")))
     return written, observation.get["bytes"] or 0
 

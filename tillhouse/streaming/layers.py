@@ -33,16 +33,17 @@ def ingest_files(
 
     def acknowledge(batch: DataFrame, receipts: Table, progress: Progress) -> None:
         status = F.when((F.col("earlier") == 0) & F.col("is_listed").isNull(), "copied").otherwise("refused")
-        judged = listed.attach(batch, is_hot=F.lit(False))
-        receipts.append(judged.select("object_name", "upload.feed", "upload.uploaded_at", status.alias("status")), progress)
+        judged = listed.attach(batch, is_hot=F.lit(False)).withColumn("status", status)
+        receipts.append(judged.select("object_name", "upload.feed", "upload.uploaded_at", "status"), progress)
 
     marked = uploads.withColumn("batch", batch_mark()).groupBy("object_name")
     by_name = marked.agg(F.sort_array(F.collect_list(F.struct("batch", "uploaded_at", "feed"))).alias("uploads"))
     each = by_name.select("*", F.posexplode("uploads").alias("earlier", "upload"))
     arrived = each.where(F.col("upload.batch") == F.array_max("uploads.batch")).drop("uploads")
+    receipts = Table(objects.sparkSession, target).side_table("receipts").root.uri
     return [
         for_each_batch(uploads.dropDuplicates(["object_name"]), target, land, trigger),
-        for_each_batch(arrived, Table(objects.sparkSession, target).side_table("receipts").root.uri, acknowledge, trigger),
+        for_each_batch(arrived, receipts, acknowledge, trigger),
     ]
 
 

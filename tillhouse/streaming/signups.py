@@ -42,7 +42,8 @@ def match_first_week(
     signups = dated.where(is_filled("customer_id")).select("customer_id", "signup_date").dropDuplicates()
     # A first week touches two calendar weeks at most, so a purchase meets no more than thirteen signups.
     weeks = F.sequence(_week_of("signup_date"), _week_of(F.date_add("signup_date", _WEEK_DAYS - 1)))
-    waiting = signups.withColumn("week", F.explode(weeks)).withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    waiting = signups.withColumn("week", F.explode(weeks))
+    waiting = waiting.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
 
     purchases = timed_transactions(transaction_lines).where(is_filled("customer_id")).select(
         "customer_id",
