@@ -86,7 +86,7 @@ def test_a_running_job_takes_lines_as_they_come(spark, inbox, target):
             query.stop()
 
 
-def test_totals_take_amounts_back_once_despite_a_stop_between_two_tables(spark, inbox, target):
+def test_totals_take_amounts_back_once_despite_a_stop(spark, inbox, target):
     inbox.put_lines("a,moved,2025-01-09,1500,Books", "b,stays,2025-01-09,0.1,Books", "c,stays,2025-01-09,9,Books")
     drain(totals.keep_customer_totals(inbox.stream, target))
     inbox.put_lines("a,stays,2025-01-09,0.2,Toys", "c,stays,2025-01-09,-9,Toys")
@@ -98,6 +98,14 @@ def test_totals_take_amounts_back_once_despite_a_stop_between_two_tables(spark,
     assert rows(read_table(spark, target), *columns) == [("stays", 2, 0, 0.3)]
 
 
+def test_a_batch_reads_no_table_and_writes_only_the_totals_that_it_moves(spark, inbox, target):
+    for lines in ([f"t{at},c{at},2025-01-09,5,Books" for at in range(50)], ["t0,c1,2025-01-09,7,Books\0"]):
+        inbox.put_lines(*lines)
+        with patch.object(Table, "read", side_effect=AssertionError):
+            drain(totals.keep_customer_totals(inbox.stream, target))
+    assert rows(Table(spark, target).changes_since(1), "customer_id", "total_amount") == [("c0", 0.0), ("c1", 12.0)]
+
+
 def test_daily_totals_count_the_earliest_timely_line_in_any_order(spark, inbox, target):
     too_late = "b,1,2025-01-06 23:59:59,2,Books"
     inbox.put_lines("a,1,2025-01-07 00:00:00,1,Books!", too_late, "c,1,2025-02-01 00:00:00,4,Toys")

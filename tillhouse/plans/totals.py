@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
@@ -15,7 +15,8 @@ from tillhouse.sources.tables import Table
 _MEASURES = ("transactions", "large_transactions", "cents")
 
 
-def _contributions(rows: DataFrame, group_by: Sequence[str], sign: int) -> DataFrame:
+def contributions(rows: DataFrame, group_by: Sequence[str], sign: Column | int) -> DataFrame:
+    """What each row adds to its group's totals or, with a negative sign, takes back."""
     return rows.select(
         *group_by,
         F.lit(sign).alias("transactions"),
@@ -24,7 +25,8 @@ def _contributions(rows: DataFrame, group_by: Sequence[str], sign: int) -> DataF
     )
 
 
-def _summed(group_by: Sequence[str], *parts: DataFrame) -> DataFrame:
+def summed(group_by: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Contributions and earlier totals, added up."""
     rows = reduce(DataFrame.unionByName, [part.select(*group_by, *_MEASURES) for part in parts])
     sums = rows.groupBy(*group_by).agg(*[F.sum(name).alias(name) for name in _MEASURES])
     return sums.withColumn("total_amount", money.to_amount("cents"))
@@ -43,13 +45,13 @@ def refresh_totals(source: Table, totals: Table, group_by: Sequence[str]) -> Tab
     progress = {source.root.uri: source.version.number}
     changes = source.changes_since(shown)
     if changes is None:
-        return totals.replace(_summed(group_by, _contributions(source.read(), group_by, 1)), progress=progress)
+        return totals.replace(summed(group_by, contributions(source.read(), group_by, 1)), progress=progress)
 
     displaced = source.read(shown, among=changes.select(*source.version.key))
-    added, taken_back = _contributions(surviving(changes), group_by, 1), _contributions(displaced, group_by, -1)
-    deltas = materialize(_summed(group_by, added, taken_back))
+    added, taken_back = contributions(surviving(changes), group_by, 1), contributions(displaced, group_by, -1)
+    deltas = materialize(summed(group_by, added, taken_back))
     concerned = totals.read(among=deltas.select(*group_by))
-    totals.merge(deleting(_summed(group_by, concerned, deltas), F.col("transactions") == 0), group_by, progress)
+    totals.merge(deleting(summed(group_by, concerned, deltas), F.col("transactions") == 0), group_by, progress)
     return totals
 
 

@@ -111,10 +111,8 @@ class Table:
 
     def changes_since(self, number: int) -> DataFrame | None:
         """The net changes merged after a version, or None if more than merges happened since."""
-        if not (number and self.version.key):
-            return None
         steps = list(pairwise(map(self._load, range(number, self.version.number + 1))))
-        if any(then.folders != now.folders or then.merges > now.merges for then, now in steps):
+        if not (number and self.version.key) or any(a.folders != b.folders or a.merges > b.merges for a, b in steps):
             return None
         return self._changes(self.version, [now.change_sets[-1] for then, now in steps if now.merges > then.merges])
 
@@ -169,9 +167,8 @@ class Table:
 
     def compact(self) -> "Table":
         """Rewrite the table to files of even size, folding in all appended folders and pending changes."""
-        version = self.version
-        rows = self.read().hint("rebalance", *filter(None, [version.partition_by]))
-        return self.replace(rows, version.partition_by)
+        partition_by = self.version.partition_by
+        return self.replace(self.read().hint("rebalance", *filter(None, [partition_by])), partition_by)
 
     def _settled(self) -> "Table":
         return self.compact() if self.version.change_sets else self

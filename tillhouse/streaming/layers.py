@@ -1,7 +1,5 @@
 """The raw and silver layers, kept current as files and lines arrive."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,11 +56,7 @@ def landed_line_counts(lines: DataFrame) -> DataFrame:
 
 
 def keep_clean_table(
-    lines: DataFrame,
-    feed: Feed,
-    target: str,
-    trigger: Trigger = UNTIL_DRAINED,
-    after_batch: Callable[[Table], object] | None = None,
+    lines: DataFrame, feed: Feed, target: str, trigger: Trigger = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
     """Keep ``target`` equal to what a full load of all lines so far would give.
 
@@ -76,8 +70,6 @@ def keep_clean_table(
 
     def merge(batch: DataFrame, table: Table, progress: Progress) -> None:
         table.merge(batch, [feed.key], progress)
-        if after_batch:
-            after_batch(table)
 
     return [
         for_each_batch(changes, target, merge, trigger),

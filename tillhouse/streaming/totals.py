@@ -1,32 +1,45 @@
 """Spending totals, kept current from arriving transaction lines.
 
-Each job keeps the transactions that count in a side table, and moves the totals by that table's
-changes. A copy that displaces another therefore takes its amount back from wherever it had gone.
+One state holds the copy that counts for each transaction, and another the totals. A copy that displaces
+another takes its amount back from wherever it had gone. A batch reads no table, and writes only the totals
+that it has moved.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import TRANSACTION, timed_transactions
-from tillhouse.functions import dates
+from tillhouse.functions import dates, money
 from tillhouse.functions.text import clean_category
-from tillhouse.plans.totals import refresh_totals
-from tillhouse.sources.deliveries import ARRIVAL_ORDER
+from tillhouse.operators.changes import deleting
+from tillhouse.plans.totals import contributions, summed
 from tillhouse.sources.tables import Progress, Table
-from tillhouse.streaming.layers import keep_clean_table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside
+from tillhouse.streaming.winners import changing_winners, greatest_texts, least_numbers
 
 
-def keep_customer_totals(lines: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED) -> list[StreamingQuery]:
-    """Keep in ``target`` each customer's number of clean transactions, of large ones, and their total."""
-    spark = lines.sparkSession
+def _keep_totals(changes: DataFrame, group_by: Sequence[str], target: str, trigger: Trigger) -> StreamingQuery:
+    def merge(batch: DataFrame, totals: Table, progress: Progress) -> None:
+        totals.merge(deleting(batch, F.col("transactions") == 0), group_by, progress)
 
-    def refresh(counted: Table) -> None:
-        refresh_totals(counted, Table(spark, target), ["customer_id"])
+    return for_each_batch(summed(group_by, contributions(changes, group_by, F.col("sign"))), target, merge, trigger)
 
-    counted = Table(spark, target).side_table("counted").root.uri
-    return keep_clean_table(lines, TRANSACTION, counted, trigger, after_batch=refresh)
+
+def keep_customer_totals(lines: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED) -> list[StreamingQuery]:
+    """Keep in ``target`` each customer's number of clean transactions, of large ones, and their total.
+
+    An invalid winner counts nowhere, and keeps out the losers. Short lines go to the ``quarantine`` side table.
+    """
+    amount = F.when(TRANSACTION.defect().isNull(), money.parse_amount("amount")).alias("amount")
+    rank = greatest_texts(*TRANSACTION.precedence)
+    changes = changing_winners(TRANSACTION.records(lines), TRANSACTION.key, rank, "customer_id", amount)
+    return [
+        _keep_totals(changes.dropna(subset="amount"), ["customer_id"], target, trigger),
+        set_aside(TRANSACTION.short_lines(lines), target, "quarantine", trigger),
+    ]
 
 
 def keep_daily_category_totals(
@@ -37,24 +50,13 @@ def keep_daily_category_totals(
     Lines that landed more than ``max_delay_hours`` after their time go to the ``late`` side table.
     That is judged by the line's own two times, not by a watermark, so batch boundaries can't change it.
     """
-    spark = lines.sparkSession
     records = timed_transactions(lines)
     delay_seconds = (F.unix_micros("landed_at") - F.unix_micros("moment")) / 1e6
     is_late = delay_seconds > max_delay_hours * dates.SECONDS_PER_HOUR
-    first = F.min(F.struct(*ARRIVAL_ORDER, "moment", "category", "amount")).alias("first")
-    firsts = records.where(~is_late).groupBy("transaction_id").agg(first)
-    changes = firsts.select(
-        "transaction_id",
-        dates.utc_date("first.moment").alias("business_date"),
-        clean_category("first.category").alias("category"),
-        "first.amount",
-    )
-
-    def merge(batch: DataFrame, counted: Table, progress: Progress) -> None:
-        counted.merge(batch, ["transaction_id"], progress)
-        refresh_totals(counted, Table(spark, target), ["business_date", "category"])
-
+    arrival = least_numbers(F.unix_micros("landed_at"), F.col("file_id"), F.col("line_no"))
+    values = [dates.utc_date("moment").alias("business_date"), clean_category("category").alias("category"), "amount"]
+    changes = changing_winners(records.where(~is_late), TRANSACTION.key, arrival, *values)
     return [
-        for_each_batch(changes, Table(spark, target).side_table("counted").root.uri, merge, trigger),
+        _keep_totals(changes, ["business_date", "category"], target, trigger),
         set_aside(records.where(is_late).select(lines.columns), target, "late", trigger),
     ]
