@@ -1,7 +1,8 @@
 """From raw documents to training shards: quality, near duplicates, benchmark leaks, mixing and sharding.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, which holds
-the ``labels`` and the ``benchmark``. All but the last return the columns that they were given.
+the ``labels`` and the ``benchmark``. All but the last return the columns that they were given, whatever those
+are called. Every stage takes long texts whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +12,44 @@ from tillhouse.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the line classifier rejects."""
+    """Drop the documents that the line classifier rejects.
+
+    Null and blank texts go, and a score right at the threshold stays. Only the text decides, so repeated rows
+    share their fate and nulls in other columns don't matter.
+    """
     model = recipe.quality_model(docs, recipe.read(spark, sf_dir, "labels"))
     return quality.keep_good(docs, model, recipe.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one document of each class of exact and near copies: that with the least id, a null id last.
+
+    Of repeated rows one stays. Null and empty texts are copies of each other.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Null and empty texts stay. Only the text decides, so repeated rows share their fate.
+    """
     return decontamination.remove_contaminated(docs, recipe.read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: not at all, once or twice."""
+    """Give each document as often as the mix takes it: not at all, once or twice.
+
+    Null is a source of its own. Null and empty texts cost nothing, and repeated rows are taken equally often.
+    """
     return recipe.mix(docs).apply(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the ``shard`` and ``slot`` of each row."""
+    """Add the ``shard`` and ``slot`` of each row, in place of any columns of those names.
+
+    Rows with the same id, or a null one, share a shard and get a slot each. Null and empty texts are kept.
+    """
     return sharding.assign_shards(docs, recipe.SHARD_WEIGHTS, ties=["text"])
 
 
