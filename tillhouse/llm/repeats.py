@@ -64,8 +64,10 @@ def _fragment_bounds(texts: pa.Array, length: int, slack: int) -> pa.Array:
 
 def _cut(contents: DataFrame, bounds: DataFrame, length: int, slack: int) -> DataFrame:
     """The fragments with these bounds, each once however many copies its text has."""
-    listed = bounds.groupBy("digest", "text_id").agg(F.collect_list(F.struct("start", "left", "right", "crowded")).alias("bounds"))
-    texts = keep_first(Lookup(listed, ["digest"]).attach(contents, "inner"), ["text_id"], ["text_id"])
+    listed = F.collect_list(F.struct("start", "left", "right", "crowded")).alias("bounds")
+    by_text = materialize(bounds.groupBy("digest", "text_id").agg(listed))
+    wanted = Lookup(by_text.drop("bounds"), ["digest"]).attach(contents, "inner").drop("digest")
+    texts = keep_first(wanted, ["text_id"], ["text_id"]).join(by_text.hint("merge"), "text_id")
     anchor_start = F.col("start") + F.col("left") + 1
     return texts.select("text_id", "content", F.inline("bounds")).select(
         "text_id",
