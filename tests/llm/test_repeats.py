@@ -51,6 +51,7 @@ def test_columns_build_the_sorted_suffixes(tmp_path, block_rows):
 def test_short_windows_over_a_small_alphabet(spark, length, bounds, route):
     chance = random.Random(length)
     texts = ["".join(chance.choices("aabé", k=chance.randint(0, 120))) for _ in range(150)] + ["xyz"]
+    texts += ["cd" * 40 + "e" + "cd" * 7, "d" + "cd" * 6 + "f", "g" * 30 + "h" * 30]
     with settings(spark, route):
         assert_as_brute_force(remove_repeats(documents(spark, enumerate(texts)), length, **bounds), length)
 

@@ -40,13 +40,27 @@ _TAG_MARK, _TAG_BYTES = 0xFE, 4
 
 # ``left`` and ``right`` are the bytes around the anchor. A window takes ``slack`` of them, in any split.
 _FRAGMENT = ("text_id", "start", "anchor", "left", "right", "slack")
+_BOUNDS = """bounds array<struct<hash: long, start: int, left: int, right: int>>,
+    stutters array<struct<start: int, end: int>>"""
+
+
+def _stutters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each fragment overlaps and equals the one before, as in a text that repeats a word over and over."""
+    repeats = np.zeros(len(starts) + 1, bool)
+    repeats[1:-1] = (hashes[1:] == hashes[:-1]) & (starts[1:] < ends[:-1]) & (np.diff(starts) == np.diff(ends))
+    for first, last in np.flatnonzero(np.diff(repeats)).reshape(-1, 2):
+        repeats[first + 1 : last + 1] = np.array_equal(data[starts[first] : ends[last - 1]], data[starts[first + 1] : ends[last]])
+    return repeats[:-1]
 
 
 def _fragment_bounds(texts: pa.Array, length: int, slack: int) -> pa.Array:
-    """Per text, the ``hash`` of each fragment's anchor, its ``start``, and the sizes ``left`` and ``right``."""
+    """Per text, the ``bounds`` of its fragments: the ``hash`` of the anchor, ``start``, ``left`` and ``right``.
+
+    Of equal fragments in a row only the first is given, and the span of them all is among the ``stutters``.
+    """
     data, offsets = arrays.flat_bytes(texts)
-    anchor = length - slack
-    hashes = arrays.Fingerprints(data).of(slice(0, max(len(data) + 1 - anchor, 0)), slice(anchor, None))
+    anchor, prints = length - slack, arrays.Fingerprints(data)
+    hashes = prints.of(slice(0, max(len(data) + 1 - anchor, 0)), slice(anchor, None))
     least = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
     while step := min(width, slack + 1 - width):
@@ -57,9 +71,17 @@ def _fragment_bounds(texts: pa.Array, length: int, slack: int) -> pa.Array:
     firsts, lasts = cuts[:-1], np.minimum(cuts[1:] - 1, offsets[rows + 1] - length)
     rows, firsts, lasts = (part[firsts <= lasts] for part in (rows, firsts, lasts))
     anchors = least[firsts].astype(np.uint32).astype(np.int64)
-    sizes = {"start": firsts - offsets[rows], "left": anchors - firsts, "right": lasts + slack - anchors}
-    bounds = arrays.structs(hash=hashes[anchors].view(np.int64), **{name: size.astype(np.int32) for name, size in sizes.items()})
-    return arrays.lists_by_row(rows, len(texts), bounds)
+    starts, ends = (firsts - offsets[rows]).astype(np.int32), (lasts + length - offsets[rows]).astype(np.int32)
+    left, right = (anchors - firsts).astype(np.int32), (lasts + slack - anchors).astype(np.int32)
+    bounds = arrays.structs(hash=hashes[anchors].view(np.int64), start=starts, left=left, right=right)
+
+    kept = np.flatnonzero(~_stutters(data, firsts, lasts + length, prints.of(firsts, lasts + length)))
+    through = kept + np.diff(kept, append=len(rows)) - 1
+    stutters = arrays.structs(start=starts[kept], end=ends[through]).filter(through > kept)
+    return arrays.structs(
+        bounds=arrays.lists_by_row(rows[kept], len(texts), bounds.take(kept)),
+        stutters=arrays.lists_by_row(rows[kept][through > kept], len(texts), stutters),
+    )
 
 
 def _cut(contents: DataFrame, bounds: DataFrame, length: int, slack: int) -> DataFrame:
@@ -166,10 +188,9 @@ def _repeated_spans(documents: DataFrame, length: int, anchor_fragments: int, co
     slack = min(_SLACK, length // 2)
     contents = documents.select(text_bytes().alias("content")).where(F.length("content") >= length)
     contents = contents.withColumn("digest", digest(F.col("content")))
-    shape = "array<struct<hash: long, start: int, left: int, right: int>>"
-    bounds = arrays.text_function(lambda texts: _fragment_bounds(texts, length, slack), shape)(F.col("content").cast("string"))
-    texts = contents.select("digest", F.length("content").alias("size"), bounds.alias("bounds"))
-    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    cutter = arrays.text_function(lambda texts: _fragment_bounds(texts, length, slack), _BOUNDS)
+    texts = contents.select("digest", F.length("content").alias("size"), cutter(F.col("content").cast("string")).alias("cuts"))
+    texts = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), "digest", "size", "cuts.*"))
 
     copied = texts.groupBy("digest").agg(F.min("text_id").alias("original"), F.count("*").alias("copies"))
     originals = Lookup(copied.where(F.col("copies") > 1), ["digest"]).attach(texts)
@@ -188,7 +209,8 @@ def _repeated_spans(documents: DataFrame, length: int, anchor_fragments: int, co
     uri, collections = folder.uri, max(1, math.ceil(fragments.count() / collection_fragments))
     dealt = fragments.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(collections)))
     found = dealt.applyInArrow(lambda held: _repeats_in_collection(held, length, uri), "text_id long, start int, end int")
-    maximal = _maximal(reduce(DataFrame.union, [found, whole_texts, *spans]))
+    stutters = originals.select("text_id", F.inline("stutters"))
+    maximal = _maximal(reduce(DataFrame.union, [found, whole_texts, stutters, *spans]))
     return maximal.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
 
 
