@@ -35,6 +35,12 @@ class Bags(NamedTuple):
     def masses(self) -> np.ndarray:
         return np.bincount(self.row, self.weight, self.count).astype(np.int64)
 
+    def take(self, rows: np.ndarray) -> "Bags":
+        offsets = np.searchsorted(self.row, np.arange(self.count + 1))
+        sizes = np.diff(offsets)[rows]
+        entries = arrays.ranges(offsets[rows], sizes)
+        return Bags(len(rows), np.repeat(np.arange(len(rows)), sizes), self.shingle[entries], self.weight[entries])
+
 
 def _keys(row: np.ndarray, shingle: np.ndarray) -> np.ndarray:
     return row.astype(np.uint64) << np.uint64(_SHINGLE_BITS) | shingle

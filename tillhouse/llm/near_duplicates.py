@@ -10,13 +10,16 @@ A bucket may hold a good part of the corpus, so its pairs are never listed:
    That sends away the nodes that have only some boilerplate in common.
 2. Each node is verified against one leader of its buckets, which joins up most groups of near copies.
 3. Buckets that still hold several classes are cut into tiles. A tile compares nodes of different classes
-   only, and passes on the pairs that neither the bound nor the signatures rule out.
+   only, and verifies the pairs that neither the bound nor the signatures rule out.
+
+Pairs are verified in batches over a bounded set of nodes. A text travels once for each batch, not for each
+pair, and a batch passes on only as many links as it takes to connect its nodes.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +29,20 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from tillhouse.llm.rows import digest, packed, text_or_empty, unpacked
-from tillhouse.operators.columns import with_column_once
-from tillhouse.operators.components import connected_components
+from tillhouse.operators.components import connected_components, lowest_connected
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import Lookup, join_salted
-from tillhouse.operators.skew import hot_key_test
 from tillhouse.sources.scratch import materialize
 
 # The chance that a pair right at the threshold agrees in too few registers to be verified.
 _SCREEN_MISS = 1e-6
 
+# In a tile, a long text counts as one node for each so many shingles.
+_SHINGLES_PER_NODE = 512
+
+# A batch of pairs: ``ones`` and ``others`` are positions in ``nodes``.
+_BATCH = pa.schema({"nodes": pa.list_(pa.int64()), "ones": pa.list_(pa.int32()), "others": pa.list_(pa.int32())})
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -63,26 +70,23 @@ class Likeness:
         return sum(at_most <= _SCREEN_MISS for at_most in accumulate(exactly))
 
 
-class _Corpus:
-    """The distinct texts of some documents as ``nodes``, and the way back from a node to its text."""
+def _load() -> Column:
+    return F.ceil(F.col("mass") / _SHINGLES_PER_NODE)
+
 
-    def __init__(self, documents: DataFrame, likeness: Likeness):
-        def sketch(texts: pa.Array) -> pa.Array:
-            bags = shingle_bags(texts, likeness.shingle_words)
-            signed = pa.array([row.tobytes() for row in signatures(bags, likeness.registers)], pa.binary())
-            return arrays.structs(mass=bags.masses(), signature=signed)
+def _nodes(rows: DataFrame, likeness: Likeness) -> DataFrame:
+    """A ``node`` for each distinct text, with its ``digest``, ``mass``, ``signature``, ``first_id`` and ``copies``."""
 
-        self._texts = documents.select("doc_id", digest(text_or_empty()).alias("digest"), "text")
-        sketched = self._texts.withColumn("text", arrays.text_function(sketch, "mass long, signature binary")("text"))
-        distinct = sketched.groupBy("digest", "text.mass", "text.signature").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-        )
-        self.nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    def sketch(texts: pa.Array) -> pa.Array:
+        bags = shingle_bags(texts, likeness.shingle_words)
+        signed = pa.array([row.tobytes() for row in signatures(bags, likeness.registers)], pa.binary())
+        return arrays.structs(mass=bags.masses(), signature=signed)
 
-    def texts(self, nodes: DataFrame) -> DataFrame:
-        """``node`` and ``text``, once for each of the nodes named."""
-        wanted = Lookup(self.nodes.join(nodes.distinct(), "node").select("digest", "node"), ["digest"])
-        return keep_first(wanted.attach(self._texts, "inner").select("node", "text"), ["node"], ["node"])
+    sketched = rows.withColumn("sketch", arrays.text_function(sketch, "mass long, signature binary")("text"))
+    distinct = sketched.groupBy("digest", "sketch.mass", "sketch.signature").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -99,7 +103,14 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(shared.attach(members, "inner"))
 
 
-def _with_overlap_bounds(members: DataFrame, corpus: _Corpus, likeness: Likeness) -> DataFrame:
+def _member_texts(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of all that share a bucket, and whether one of those is ``crowded``."""
+    sharing = members.groupBy("node").agg(F.max("crowded").alias("crowded"))
+    wanted = Lookup(sharing.join(nodes.select("node", "digest"), "node"), ["digest"])
+    return materialize(keep_first(wanted.attach(rows, "inner").select("node", "crowded", "text"), ["node"], ["node"]))
+
+
+def _with_overlap_bounds(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Add ``shareable``, the most that a node can overlap with another in its bucket, and drop the hopeless."""
 
     def listed(texts: pa.Array) -> pa.Array:
@@ -107,7 +118,7 @@ def _with_overlap_bounds(members: DataFrame, corpus: _Corpus, likeness: Likeness
         return arrays.lists_by_row(bags.row, bags.count, arrays.structs(shingle=bags.shingle.view(np.int64), weight=bags.weight))
 
     bag = arrays.text_function(listed, "array<struct<shingle: long, weight: long>>")("text")
-    shingles = corpus.texts(members.where("crowded").select("node")).select("node", F.inline(bag))
+    shingles = texts.where("crowded").select("node", F.inline(bag))
     held = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *[F.max(name).alias(name) for name in ("node", "weight")])
     own = Lookup(held.where(F.col("holders") == 1).groupBy("node").agg(F.sum("weight").alias("own")), ["node"])
     shareable = F.col("mass") - F.zeroifnull(F.when(F.col("crowded"), F.col("own")))
@@ -115,12 +126,19 @@ def _with_overlap_bounds(members: DataFrame, corpus: _Corpus, likeness: Likeness
     return materialize(bounded.where(F.col("shareable") / F.col("mass") >= likeness.threshold))
 
 
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """For each node ``a``, the node ``b`` that leads most of its buckets. The node with least of its own leads."""
+def _batches_with_leaders(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pair each node with the one that leads most of its buckets. The node with the least of its own leads."""
     standing = F.struct(F.col("shareable") / F.col("mass"), "node")
-    leaders = Lookup(members.groupBy("bucket").agg(F.max(standing)["node"].alias("b")), ["bucket"])
-    led = leaders.attach(members, "inner").where(F.col("node") != F.col("b")).groupBy(F.col("node").alias("a"), "b").count()
-    return keep_first(led, ["a"], [F.desc("count"), "b"]).drop("count")
+    leaders = Lookup(members.groupBy("bucket").agg(F.max(standing)["node"].alias("leader")), ["bucket"])
+    led = leaders.attach(members, "inner").where(F.col("node") != F.col("leader"))
+    followers = keep_first(led.groupBy("node", "mass", "leader").count(), ["node"], [F.desc("count"), "leader"])
+    placed = followers.withColumn("room", F.ceil(likeness.tile_nodes / _load()))
+    listed = placed.groupBy("leader", "room", F.expr("node div room")).agg(F.collect_list("node").alias("followers"))
+    return listed.select(
+        F.array_prepend("followers", F.col("leader")).alias("nodes"),
+        F.array_repeat(F.lit(0), F.size("followers")).alias("ones"),
+        F.sequence(F.lit(1), F.size("followers")).alias("others"),
+    )
 
 
 def _tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -129,14 +147,18 @@ def _tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFram
     The largest class of a bucket has blocks of its own, which meet the other blocks but not each other. Each
     of the other blocks also meets itself, in a row whose ``far`` is empty.
     """
-    sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
-    sizes = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("count"))
-    mixed = sizes.where(F.col("count") > F.col("largest.count")).select(
-        "bucket",
-        F.col("largest.component").alias("largest"),
-        F.ceil((F.col("count") - F.col("largest.count")) / likeness.tile_nodes).alias("loose"),
-        F.ceil(F.col("largest.count") / likeness.tile_nodes).alias("settled"),
+
+    def blocks(count: Column, load: Column) -> Column:
+        return F.least(count, F.ceil(load / likeness.tile_nodes))
+
+    classes = members.groupBy("bucket", "component").agg(F.count("*").alias("count"), F.sum(_load()).alias("load"))
+    largest = F.max(F.struct("count", "load", "component"))
+    sizes = classes.groupBy("bucket").agg(
+        largest["component"].alias("largest"),
+        blocks(F.sum("count") - largest["count"], F.sum("load") - largest["load"]).alias("loose"),
+        blocks(largest["count"], largest["load"]).alias("settled"),
     )
+    mixed = sizes.where(F.col("loose") > 0)
     open_members = Lookup(mixed, ["bucket"]).attach(members, "inner").join(nodes.select("node", "signature"), "node")
 
     is_settled, loose, draw = F.col("component") == F.col("largest"), F.col("loose"), F.xxhash64("node")
@@ -150,15 +172,15 @@ def _tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFram
     return tiles.select((F.col("bucket") % likeness.bands).alias("band"), "near", "far")
 
 
-def _pairs_across_classes(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs ``a``, ``b`` that could still join two classes, each from the first band that the two share."""
+def _batches_across_classes(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per tile, the pairs that could still join two classes, each from the first band that the two share."""
     least_agreement = likeness.least_agreement()
 
     def columns(block: pa.StructArray) -> list[np.ndarray]:
         *numbers, signed = block.flatten()
         return [*(part.to_numpy() for part in numbers), arrays.flat_bytes(signed)[0].view(np.uint16).reshape(len(block), -1)]
 
-    def compare(band: int, near: pa.StructArray, far: pa.StructArray) -> pa.RecordBatch:
+    def compare(band: int, near: pa.StructArray, far: pa.StructArray) -> dict[str, np.ndarray]:
         node, component, mass, shareable, signature = columns(pa.concat_arrays([near, far]))
         a, b = np.nonzero(component[: len(near), None] != component)
         overlap = np.minimum(shareable[a], shareable[b])
@@ -167,42 +189,64 @@ def _pairs_across_classes(tiles: DataFrame, likeness: Likeness) -> DataFrame:
         is_equal = signature[a] == signature[b]
         first_band = is_equal.reshape(-1, likeness.bands, likeness.band_registers).all(axis=2).argmax(axis=1)
         is_candidate = (first_band == band) & (is_equal.sum(axis=1) >= least_agreement)
-        return pa.record_batch({"a": node[a[is_candidate]], "b": node[b[is_candidate]]})
+        involved, ends = np.unique([a[is_candidate], b[is_candidate]], return_inverse=True)
+        return dict(zip(_BATCH.names, [node[involved], *ends.reshape(2, -1).astype(np.int32)]))
+
+    def compare_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            found = (compare(band.as_py(), near.values, far.values) for band, near, far in zip(*chunk.columns))
+            batches = (batch for batch in found if len(batch["nodes"]))
+            while some := list(islice(batches, 64)):
+                yield pa.RecordBatch.from_pylist(some, _BATCH)
 
-    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.concat_batches([compare(band.as_py(), near.values, far.values) for band, near, far in zip(*batch.columns)])
+    return tiles.mapInArrow(compare_all, "nodes array<long>, ones array<int>, others array<int>")
 
-    return tiles.mapInArrow(compare_all, "a long, b long")
 
+def _connect(texts: pa.Array, ones: np.ndarray, others: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """For each text, the first that verified pairs lead to. A pair that is connected already is passed over."""
+    bags, lowest = shingle_bags(texts, likeness.shingle_words), np.arange(len(texts))
+    sizes = np.bincount(bags.row)
+    for run in arrays.runs_within(sizes[ones] + sizes[others], 1 << 16):
+        is_apart = lowest[ones[run]] != lowest[others[run]]
+        a, b = ones[run][is_apart], others[run][is_apart]
+        is_link = weighted_jaccard(bags.take(a), bags.take(b)) >= likeness.threshold
+        lowest = lowest_connected(lowest[a[is_link]], lowest[b[is_link]], len(texts))[lowest]
+    return lowest
 
-def _verified(pairs: DataFrame, corpus: _Corpus, likeness: Likeness) -> DataFrame:
-    """The pairs whose texts reach the threshold."""
 
-    def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(weighted_jaccard(*(shingle_bags(texts, likeness.shingle_words) for texts in (ones, others))))
+def _verified(batches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same nodes as the pairs whose texts reach the threshold."""
 
-    with_texts = pairs = materialize(pairs)
-    if pairs.isEmpty():
-        return pairs
-    texts = materialize(corpus.texts(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
-    for end in "ab":
-        named = texts.toDF(end, f"text_{end}").hint("merge")
-        with_texts = join_salted(with_texts, named, [end], is_hot=hot_key_test(pairs, [end]))
-    measured = with_column_once(with_texts, "similarity", arrays.text_function(similarity, "double")("text_a", "text_b"))
-    return measured.where(F.col("similarity") >= likeness.threshold).select("a", "b")
+    def edges(nodes: pa.Array, ones: pa.Array, others: pa.Array, texts: pa.Array) -> np.ndarray:
+        ends = nodes.to_numpy()
+        return np.array([ends, ends[_connect(texts, ones.to_numpy(), others.to_numpy(), likeness)]])
+
+    def verify(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            a, b = np.hstack([edges(*(listed.values for listed in batch)) for batch in zip(*chunk.columns)])
+            yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
+
+    batches = materialize(batches.withColumn("batch", F.monotonically_increasing_id()))
+    wanted = batches.select("batch", F.posexplode("nodes").alias("place", "node"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    gathered = join_salted(wanted, texts.hint("merge"), ["node"]).groupBy("batch").agg(in_order.alias("texts"))
+    complete = gathered.join(batches.hint("merge"), "batch").select(*_BATCH.names, "texts")
+    return complete.mapInArrow(verify, "a long, b long")
 
 
 def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """For each text in a class of several rows: ``digest``, ``copies``, ``class_id``, ``class_size``, ``leads``."""
-    corpus = _Corpus(documents, likeness)
-    members = _with_overlap_bounds(_shared_buckets(corpus.nodes, likeness), corpus, likeness)
-    stars = _verified(_pairs_with_leaders(members), corpus, likeness)
+    rows = documents.select("doc_id", digest(text_or_empty()).alias("digest"), "text")
+    nodes = _nodes(rows, likeness)
+    members = _shared_buckets(nodes, likeness)
+    texts = _member_texts(members, nodes, rows)
+    members = _with_overlap_bounds(members, texts, likeness)
+    stars = _verified(_batches_with_leaders(members, likeness), texts, likeness)
     members = materialize(connected_components(members, "node", stars))
-    bridges = _verified(_pairs_across_classes(_tiles(members, corpus.nodes, likeness), likeness), corpus, likeness)
+    bridges = _verified(_batches_across_classes(_tiles(members, nodes, likeness), likeness), texts, likeness)
 
     links = members.select("node", "component").union(bridges)
-    nodes = connected_components(corpus.nodes.drop("signature"), "node", links)
+    nodes = connected_components(nodes.drop("signature"), "node", links)
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
     classes = nodes.groupBy("component").agg(first.alias("first"), F.sum("copies").alias("class_size"))
     classed = Lookup(classes.where(F.col("class_size") > 1), ["component"]).attach(nodes, "inner")
@@ -234,8 +278,5 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     rows = _with_classes(documents, likeness)
     rows = rows.where(F.col("leads").isNull() | (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))))
     has_copies = F.coalesce(F.col("copies") > 1, F.lit(False))
-    return unpacked(rows.where(~has_copies).union(keep_first(rows.where(has_copies), ["digest"], [_as_text("row")])))
-
-
-def _as_text(name: str) -> Column:
-    return F.col(name).cast("string")
+    one_copy = keep_first(rows.where(has_copies), ["digest"], [F.col("row").cast("string")])
+    return unpacked(rows.where(~has_copies).union(one_copy))
