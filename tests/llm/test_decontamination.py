@@ -34,12 +34,19 @@ def by_brute_force(doc_id, text, items, window):
 
 
 def babble(chance, most):
-    return "".join(chance.choice(["a", "B", "b", "é", "É", "7"]) + chance.choice(" _\n-") for _ in range(chance.randint(0, most)))
+    return "".join(
+        chance.choice(["a", "B", "b", "é", "É", "7"]) + chance.choice(" _\n-") for _ in range(chance.randint(0, most))
+    )
 
 
 def test_suffixes_are_sorted_up_to_their_separator():
     chance = np.random.default_rng(0)
-    for symbols in (chance.choice(3, 500, p=[0.02, 0.9, 0.08]), np.tile([1, 2, 0], 40), np.ones(300, int), np.zeros(2, int)):
+    for symbols in (
+        chance.choice(3, 500, p=[0.02, 0.9, 0.08]),
+        np.tile([1, 2, 0], 40),
+        np.ones(300, int),
+        np.zeros(2, int),
+    ):
         text = bytes(symbols.tolist())
         order = SuffixArray(np.append(symbols, 0)).order
         suffixes = [text[at:].split(b"\0")[0] for at in order]
@@ -79,7 +86,15 @@ def test_the_rule_at_its_boundary(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     items = [(1, None), (2, ""), (10, "go go"), (9, "Go, go!"), (9, "stop"), (None, "no id"), (5, "on " * 50_000)]
-    values = [(1, None), (2, ""), (3, "go go go"), (3, "go go go"), (None, "stop: no id"), (4, "on " * 100_000), (5, "?")]
+    values = [
+        (1, None),
+        (2, ""),
+        (3, "go go go"),
+        (3, "go go go"),
+        (None, "stop: no id"),
+        (4, "on " * 100_000),
+        (5, "?"),
+    ]
     table = with_columns_named(documents(spark, values), "n_hit", "found", "spans", "key")
     expected = ordered(by_brute_force(*value, items, 13) for value in values)
     assert rows(find_contamination(table, benchmark(spark, items)), *RESULT) == expected

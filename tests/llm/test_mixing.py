@@ -61,7 +61,13 @@ def test_the_mix_does_not_depend_on_order_or_plan_and_is_applied_as_planned(spar
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    values = [(1, "a", None), (2, "a", ""), (None, None, "x\ty\u00a0z"), (3, "a", "w " * 200_000), (5, "unweighted", "w")]
+    values = [
+        (1, "a", None),
+        (2, "a", ""),
+        (None, None, "x\ty\u00a0z"),
+        (3, "a", "w " * 200_000),
+        (5, "unweighted", "w"),
+    ]
     values += [(4, "a", "same words")] * 2
     table = with_columns_named(frame(spark, SCHEMA, values), "size", "weight", "ticket", "row", "last_turn")
     mix = Mix(table, {"a": 1, None: 1}, budget_share=3, epochs=2)

@@ -49,7 +49,8 @@ def hard_texts():
 
 
 @pytest.mark.parametrize(
-    ("one", "other"), [([1] * 300, [1] * 240 + [0] * 60), ([5], [7]), ([1000, 3, 1], [600, 90, 0]), ([1, 2, 3], [3, 2, 1])]
+    ("one", "other"),
+    [([1] * 300, [1] * 240 + [0] * 60), ([5], [7]), ([1000, 3, 1], [600, 90, 0]), ([1, 2, 3], [3, 2, 1])],
 )
 def test_signatures_estimate_weighted_jaccard_without_bias(one, other):
     def signed(weights):
@@ -72,7 +73,9 @@ def test_bags_and_signatures_do_not_depend_on_their_neighbours():
 
 
 @pytest.mark.parametrize(
-    ("likeness", "route"), [(Likeness(), {}), (Likeness(crowded_nodes=3, tile_nodes=4), AS_IF_HUGE)], ids=["small", "huge"]
+    ("likeness", "route"),
+    [(Likeness(), {}), (Likeness(crowded_nodes=3, tile_nodes=4), AS_IF_HUGE)],
+    ids=["small", "huge"],
 )
 def test_classes_are_those_of_all_pairs(spark, likeness, route):
     texts = hard_texts()
@@ -90,9 +93,12 @@ def test_odd_rows_and_clashing_columns(spark):
     classed = [(1, None, 1), (2, "", 1), (3, " ", 3), (4, "same", 4), (4, "same", 4), (5, "SAME", 4), (None, "same", 4)]
     classed += [(None, "alone", None), (6, " ".join(edited(chance, long_text, 50)), 6), (7, " ".join(long_text), 6)]
     classed += [(8, " ".join(edge), 8), (9, " ".join(edge[:-2]), 8), (10, " ".join(edge[3:]), 10)]
-    table = with_columns_named(documents(spark, [row[:2] for row in classed]), "class_id", "digest", "node", "row", "copies")
+    table = with_columns_named(
+        documents(spark, [row[:2] for row in classed]), "class_id", "digest", "node", "row", "copies"
+    )
     assert Counter(rows(find_near_duplicates(table), "doc_id", "text", "class_id")) == Counter(classed)
-    assert rows(drop_near_duplicates(table)) == rows(table.where("doc_id IN (1, 3, 4, 6, 8, 10) OR text = 'alone'").distinct())
+    survivors = table.where("doc_id IN (1, 3, 4, 6, 8, 10) OR text = 'alone'").distinct()
+    assert rows(drop_near_duplicates(table)) == rows(survivors)
 
 
 def test_empty_table(spark):

@@ -33,7 +33,9 @@ def spans_of(spark, texts):
 def test_base_kinds_are_those_of_a_plain_scan(spark):
     chance = random.Random(9)
     pieces = [*"0123456789", "25", "007", "1.2", "4111", *"...--  ++@@()", "a", "b.c", "é", "😀", "_", "\n", "A1", ":"]
-    texts = ["".join(chance.choices(pieces[: chance.choice([17, 23, 99])], k=chance.randint(0, 80))) for _ in range(4000)]
+    texts = [
+        "".join(chance.choices(pieces[: chance.choice([17, 23, 99])], k=chance.randint(0, 80))) for _ in range(4000)
+    ]
     seen = set()
     for text, spans in zip(texts, spans_of(spark, texts), strict=True):
         scanned = [
@@ -65,9 +67,21 @@ def test_cues_and_schemes_add_kinds(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(random.Random(0), 20_000)
-    hostile = ["1" * 200_000, "1." * 100_000 + "x", "a" * 200_000 + "@" * 200_000, "+1" + " " * 200_000, "A1:" * 100_000]
+    hostile = [
+        "1" * 200_000,
+        "1." * 100_000 + "x",
+        "a" * 200_000 + "@" * 200_000,
+        "+1" + " " * 200_000,
+        "A1:" * 100_000,
+    ]
     spans = spans_of(spark, [None, "", "a@b.c", "a@b.c", f"{long_text} a@b.c", *hostile])
-    assert spans[:5] == [[], [], [("email", 0, 5)], [("email", 0, 5)], [("email", len(long_text) + 1, len(long_text) + 6)]]
+    assert spans[:5] == [
+        [],
+        [],
+        [("email", 0, 5)],
+        [("email", 0, 5)],
+        [("email", len(long_text) + 1, len(long_text) + 6)],
+    ]
     assert list(map(len, spans[5:])) == [0, 25_000, 0, 0, 0]
 
     found = find_personal_data(with_columns_named(documents(spark, [(None, "x")]), "spans", "kind"))

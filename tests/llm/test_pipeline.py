@@ -13,7 +13,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long,
 
 
 def write_corpus(folder, texts, labels=(), items=()):
-    documents = [(doc_id, text, None, [None, "a", "b"][at % 3], None, "x", "y", "z") for at, (doc_id, text) in enumerate(texts)]
+    documents = [
+        (doc_id, text, None, [None, "a", "b"][at % 3], None, "x", "y", "z") for at, (doc_id, text) in enumerate(texts)
+    ]
     pq.write_table(arrow_table(DOCUMENTS, documents), folder / "documents.parquet")
     pq.write_table(arrow_table("doc_id long, quality int", labels), folder / "labels.parquet")
     pq.write_table(arrow_table("item_id long, text string", items), folder / "benchmark.parquet")

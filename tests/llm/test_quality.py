@@ -60,7 +60,16 @@ def test_lines_are_labelled_singly_and_weighed_by_length(spark, model):
 def test_odd_rows_and_clashing_columns(spark, model):
     chance = random.Random(4)
     fine, long_text = prose(chance, 5), "\n".join(prose(chance, 1) for _ in range(30_000))
-    values = [(1, None), (2, ""), (3, " \n\t"), (4, fine), (4, fine), (None, fine), (5, long_text), (6, junk(chance, 99))]
+    values = [
+        (1, None),
+        (2, ""),
+        (3, " \n\t"),
+        (4, fine),
+        (4, fine),
+        (None, fine),
+        (5, long_text),
+        (6, junk(chance, 99)),
+    ]
     table = with_columns_named(documents(spark, values), "score", "row")
     scored = score_quality(table, model)
     assert rows(scored.where("score = 0"), "doc_id")[:3] == [(1,), (2,), (3,)]

@@ -55,7 +55,8 @@ def test_shards_describe_the_records(spark):
 
 def test_digests_of_untouched_and_emptied_texts(spark):
     stored, found = texts(spark), queries.repeated_passages(spark, FOLDER).collect()
-    untouched, emptied = [row for row in found if not row.n_spans], [row for row in found if row.n_removed == row.n_bytes]
+    untouched = [row for row in found if not row.n_spans]
+    emptied = [row for row in found if row.n_removed == row.n_bytes]
     assert untouched and all(row.kept_sha256 == hashlib.sha256(stored[row.doc_id]).hexdigest() for row in untouched)
     assert {(row.n_spans, row.kept_sha256) for row in emptied} == {(1, hashlib.sha256().hexdigest())}
 

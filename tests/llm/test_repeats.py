@@ -32,7 +32,8 @@ def assert_as_brute_force(result, length):
 @pytest.mark.parametrize("block_rows", [1, 7, 1 << 17])
 def test_columns_build_the_sorted_suffixes(tmp_path, block_rows):
     chance = random.Random(block_rows)
-    strings = [bytes(chance.choices(b"aab\0\xfe", k=chance.randint(0, 14))) for _ in range(40)] + [b"aaaaaa", b"aaaaaa", b""]
+    strings = [bytes(chance.choices(b"aab\0\xfe", k=chance.randint(0, 14))) for _ in range(40)]
+    strings += [b"aaaaaa", b"aaaaaa", b""]
     text = b"".join(string + bytes([END]) for string in strings)
     expected = sorted((text[at : text.index(END, at)], at) for at in range(len(text)))
     (folder := tmp_path / "with a space").mkdir()
@@ -76,7 +77,8 @@ def test_odd_rows_and_clashing_columns(spark):
     values += [(9, long_text[:300]), (10, long_text[300:600])]
     table = with_columns_named(documents(spark, values), "spans", "kept", "digest", "content", "row", "start")
     found = assert_as_brute_force(remove_repeats(table), 400)
-    assert len(found) == len(values) and {(row.digest, row.content, row.row) for row in found} == {("digest", "content", "row")}
+    assert len(found) == len(values)
+    assert {(row.digest, row.content, row.row) for row in found} == {("digest", "content", "row")}
 
 
 def test_empty_table(spark):

@@ -13,13 +13,16 @@ def vectors(spark, values):
 
 def by_brute_force(queries, data, k):
     for query_id, query in queries:
-        losses = sorted((-sum(a * b for a, b in zip(query, held)), vec_id) for vec_id, held in data if vec_id != query_id)
+        losses = sorted(
+            (-sum(a * b for a, b in zip(query, held)), vec_id) for vec_id, held in data if vec_id != query_id
+        )
         yield from ((query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(losses[:k], 1))
 
 
 def clustered(count, width, spread):
     chance = np.random.default_rng(6)
-    return chance.integers(-300, 300, (40, width))[chance.integers(0, 40, count)] + chance.integers(0, spread, (count, width))
+    centres = chance.integers(-300, 300, (40, width))
+    return centres[chance.integers(0, 40, count)] + chance.integers(0, spread, (count, width))
 
 
 def test_nodes_cover_their_points_and_children_part_them():
@@ -45,7 +48,9 @@ def test_the_dual_tree_is_exact_and_prunes_clustered_data(width, spread, most_sc
 def test_many_blocks_with_ties_and_a_hot_vector(spark):
     chance = np.random.default_rng(2)
     data = [(at, [2, 1, 0, 1] if at % 3 == 0 else chance.integers(-2, 3, 4).tolist()) for at in range(-50, 400)]
-    found = top_inner_products(vectors(spark, data[::7]), vectors(spark, data), 20, query_block_rows=25, data_block_rows=60)
+    found = top_inner_products(
+        vectors(spark, data[::7]), vectors(spark, data), 20, query_block_rows=25, data_block_rows=60
+    )
     assert rows(found) == ordered(by_brute_force(data[::7], data, 20))
 
 
@@ -55,7 +60,8 @@ def test_odd_rows_and_clashing_columns(spark):
     unusable = [(None, [1, 1]), (8, None), (9, [1, None]), (10, [2**40, 0])]
     table = with_columns_named(vectors(spark, data + unusable), "score", "rank", "query_block")
     assert rows(top_inner_products(table, table, 20)) == ordered(by_brute_force(usable, data, 20))
-    assert top_inner_products(table, table.limit(0), 3).isEmpty() and top_inner_products(table.limit(0), table, 3).isEmpty()
+    assert top_inner_products(table, table.limit(0), 3).isEmpty()
+    assert top_inner_products(table.limit(0), table, 3).isEmpty()
 
 
 def test_quantising_floors_and_marks_what_is_not_finite(spark):

@@ -64,7 +64,9 @@ def test_a_shared_short_hash_is_not_a_match(spark):
     for host in map("h{}".format, count()):
         if (other := seen.setdefault(hashlib.sha256(f"{host}#/".encode()).digest()[:4], host)) != host:
             break
-    judged = judge_urls(pages(spark, [f"x://{host}/", f"x://{other}/"]), frame(spark, RULE_SCHEMA, [(host, "/", "block")]))
+    judged = judge_urls(
+        pages(spark, [f"x://{host}/", f"x://{other}/"]), frame(spark, RULE_SCHEMA, [(host, "/", "block")])
+    )
     assert dict(rows(judged, "host", "verdict")) == {host: "block", other: "allow"}
 
 

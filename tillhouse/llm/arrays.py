@@ -21,7 +21,9 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_function(compute: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
+def text_function(compute: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[
+    ..., Column
+]:
     """Make a Spark function of ``compute``, which maps Arrow arrays of texts to one value per row.
 
     Null texts arrive as empty ones. A call gets ``slice_bytes`` of text or one longer row, so the working
@@ -31,7 +33,8 @@ def text_function(compute: Callable[..., pa.Array], returns: str, slice_bytes: i
     @F.arrow_udf(returns)
     def over_slices(*texts: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) + 64 for column in texts)
-        return pa.concat_arrays([compute(*[column[run] for column in texts]) for run in runs_within(sizes, slice_bytes)])
+        runs = runs_within(sizes, slice_bytes)
+        return pa.concat_arrays([compute(*[column[run] for column in texts]) for run in runs])
 
     return lambda *texts: over_slices(*[F.coalesce(text, F.lit("")) for text in texts])
 

@@ -6,17 +6,15 @@ what it has in common with its two neighbours there, follow from one scan over t
 So each step reads one file from front to back and writes the next, and no suffixes are ever compared.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from tillhouse.llm.arrays import flat_bytes, offsets_of
+from tillhouse.sources.folders import Folder
 
 # Follows each string and matches nothing. The strings must not hold this byte.
 END = 0xFF
@@ -41,9 +39,9 @@ class _Column(NamedTuple):
 class _BlockFile:
     """Blocks written once to a new file, and read once in the same order."""
 
-    def __init__(self, files: fs.FileSystem, folder: str, types: Block, blocks: Iterable[Block]):
-        self._files, self._path, self._types, self._sizes = files, f"{folder}/{uuid4().hex}", types, []
-        with files.open_output_stream(self._path, compression=None) as stream:
+    def __init__(self, folder: Folder, types: Block, blocks: Iterable[Block]):
+        self._files, self._path, self._types, self._sizes = folder.files, folder.path(uuid4().hex), types, []
+        with self._files.open_output_stream(self._path, compression=None) as stream:
             for block in blocks:
                 self._sizes.append(len(block.bwt))
                 for part in block:
@@ -107,7 +105,8 @@ class _Scan:
         order = np.argsort(entries.bwt, kind="stable")[: np.count_nonzero(entries.bwt != END)]
         row = strings + offsets_of(self._counts)[entries.bwt[order]] + self._rank[order]
         suffix = entries.suffix[order] - 1
-        return _Column(Block(text[suffix - 1], self._above[order].astype(entries.lcp.dtype), suffix), row, self._below[order])
+        extended = Block(text[suffix - 1], self._above[order].astype(entries.lcp.dtype), suffix)
+        return _Column(extended, row, self._below[order])
 
 
 def _merged(earlier: _BlockFile, column: _Column, scan: _Scan, block_rows: int) -> Iterator[Block]:
@@ -143,13 +142,13 @@ def sorted_suffixes(strings: pa.Array, folder: str, block_rows: int = 1 << 17) -
     data, offsets = flat_bytes(strings)
     text, count = np.insert(data, offsets[1:], END), len(strings)
     types = Block(np.dtype(np.uint8), np.min_scalar_type(np.diff(offsets).max()), np.dtype(np.int32))
-    files, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe="/:@"))
+    files = Folder(folder)
 
     suffix, nothing = (offsets[1:] + np.arange(count)).astype(types.suffix), np.zeros(count, types.lcp)
     column = _Column(Block(text[suffix - 1], nothing, suffix), np.arange(count), nothing)
-    built = _BlockFile(files, path, types, [Block(*(np.zeros(0, kind) for kind in types))])
+    built = _BlockFile(files, types, [Block(*(np.zeros(0, kind) for kind in types))])
     while len(column.row):
         scan = _Scan(column)
-        built = _BlockFile(files, path, types, _merged(built, column, scan, block_rows))
+        built = _BlockFile(files, types, _merged(built, column, scan, block_rows))
         column = scan.next_column(text, count)
     yield from built.drain()

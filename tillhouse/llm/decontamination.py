@@ -197,7 +197,8 @@ def find_contamination(
     rows = rows.withColumns({"spans": F.array_sort("spans"), "item_ids": F.array_distinct(F.array_compact("item_ids"))})
     rows = rows.withColumns({"n_hit": _covered("spans"), "item_ids": F.array_sort("item_ids")})
     is_contaminated = (F.col("n_hit") > 0) & (one_word_in * F.col("n_hit") >= F.col("n_words"))
-    return unpacked(rows.withColumn("contaminated", is_contaminated), "n_words", "n_hit", "spans", "item_ids", "contaminated")
+    rows = rows.withColumn("contaminated", is_contaminated)
+    return unpacked(rows, "n_words", "n_hit", "spans", "item_ids", "contaminated")
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:

@@ -80,10 +80,11 @@ class Mix:
             raise ValueError("a mix needs weights and a budget that aren't negative, and at least one epoch")
         self._epochs = epochs
         self._ticket = F.xxhash64(F.lit(seed), "doc_id", text_or_empty())
-        size = F.zeroifnull(word_count() if size is None else size).cast("long")
-        self._sized = materialize(documents.select("doc_id", "source", size.alias("size"), self._ticket.alias("ticket")))
+        size = F.zeroifnull(word_count() if size is None else size).cast("long").alias("size")
+        self._sized = materialize(documents.select("doc_id", "source", size, self._ticket.alias("ticket")))
 
-        sources = _with_weights(materialize(self._sized.groupBy("source").agg(F.sum("size").alias("source_size"))), weights)
+        source_sizes = materialize(self._sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+        sources = _with_weights(source_sizes, weights)
         total_size, total_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
         self.budget = budget_share * (total_size or 0)
         targets = Lookup(_with_targets(sources, self.budget, total_weight or 0.0, epochs), ["source"])
@@ -121,5 +122,6 @@ class Mix:
         turns = weighted.select("doc_id", "source", "size", "weight", F.explode(self._turns()).alias("turn"))
         queued = with_running(turns, ["source"], ["turn"], {"queued": Running("sum", "size")})
         timed = queued.withColumn("finish", F.col("queued") / F.col("weight")).drop("queued", "weight")
-        merged = with_running(timed, [], ["finish", F.asc_nulls_last("source"), "turn"], {"served": Running("sum", "size")})
+        serving_order = ["finish", F.asc_nulls_last("source"), "turn"]
+        merged = with_running(timed, [], serving_order, {"served": Running("sum", "size")})
         return merged.where(F.col("served") <= self.budget)

@@ -66,7 +66,7 @@ class Likeness:
     def least_agreement(self) -> int:
         """The number of equal registers below which a pair is not worth verifying."""
         count, chance = self.registers, self.threshold
-        exactly = (math.comb(count, equal) * chance**equal * (1 - chance) ** (count - equal) for equal in range(count + 1))
+        exactly = (math.comb(count, k) * chance**k * (1 - chance) ** (count - k) for k in range(count + 1))
         return sum(at_most <= _SCREEN_MISS for at_most in accumulate(exactly))
 
 
@@ -115,11 +115,14 @@ def _with_overlap_bounds(members: DataFrame, texts: DataFrame, likeness: Likenes
 
     def listed(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, likeness.shingle_words)
-        return arrays.lists_by_row(bags.row, bags.count, arrays.structs(shingle=bags.shingle.view(np.int64), weight=bags.weight))
+        entries = arrays.structs(shingle=bags.shingle.view(np.int64), weight=bags.weight)
+        return arrays.lists_by_row(bags.row, bags.count, entries)
 
     bag = arrays.text_function(listed, "array<struct<shingle: long, weight: long>>")("text")
     shingles = texts.where("crowded").select("node", F.inline(bag))
-    held = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *[F.max(name).alias(name) for name in ("node", "weight")])
+    held = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.max("node").alias("node"), F.max("weight").alias("weight")
+    )
     own = Lookup(held.where(F.col("holders") == 1).groupBy("node").agg(F.sum("weight").alias("own")), ["node"])
     shareable = F.col("mass") - F.zeroifnull(F.when(F.col("crowded"), F.col("own")))
     bounded = own.attach(members, is_hot=F.lit(False)).select("bucket", "node", "mass", shareable.alias("shareable"))
@@ -165,7 +168,8 @@ def _tiles(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFram
     block = F.when(is_settled, loose + F.pmod(draw, "settled")).otherwise(F.pmod(draw, loose))
     partners = F.when(is_settled, loose).otherwise(loose + F.col("settled"))
     placed = open_members.withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
-    member, is_near = F.struct("node", "component", "mass", "shareable", "signature"), F.col("block") <= F.col("partner")
+    member = F.struct("node", "component", "mass", "shareable", "signature")
+    is_near = F.col("block") <= F.col("partner")
     tiles = placed.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner")).agg(
         F.collect_list(F.when(is_near, member)).alias("near"), F.collect_list(F.when(~is_near, member)).alias("far")
     )
@@ -178,13 +182,15 @@ def _batches_across_classes(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 
     def columns(block: pa.StructArray) -> list[np.ndarray]:
         *numbers, signed = block.flatten()
-        return [*(part.to_numpy() for part in numbers), arrays.flat_bytes(signed)[0].view(np.uint16).reshape(len(block), -1)]
+        registers = arrays.flat_bytes(signed)[0].view(np.uint16).reshape(len(block), -1)
+        return [*(part.to_numpy() for part in numbers), registers]
 
     def compare(band: int, near: pa.StructArray, far: pa.StructArray) -> dict[str, np.ndarray]:
         node, component, mass, shareable, signature = columns(pa.concat_arrays([near, far]))
         a, b = np.nonzero(component[: len(near), None] != component)
         overlap = np.minimum(shareable[a], shareable[b])
-        is_open = (b >= len(near) if len(far) else a < b) & (overlap / (mass[a] + mass[b] - overlap) >= likeness.threshold)
+        could_link = overlap / (mass[a] + mass[b] - overlap) >= likeness.threshold
+        is_open = could_link & (b >= len(near) if len(far) else a < b)
         a, b = a[is_open], b[is_open]
         is_equal = signature[a] == signature[b]
         first_band = is_equal.reshape(-1, likeness.bands, likeness.band_registers).all(axis=2).argmax(axis=1)

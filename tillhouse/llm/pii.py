@@ -129,7 +129,9 @@ KINDS = (
         _shaped(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban, string.ascii_uppercase),
     ),
     Kind("account", _cues("account", "acct"), _after_cue(_LABEL_GAP, r"[0-9][0-9-]{5,20}[0-9]\b")),
-    Kind("ssn", _cues("ssn", "social security"), _after_cue(_LABEL_GAP, r"(?!000|666|9)[0-9]{3}-?[0-9]{2}-?[0-9]{4}\b")),
+    Kind(
+        "ssn", _cues("ssn", "social security"), _after_cue(_LABEL_GAP, r"(?!000|666|9)[0-9]{3}-?[0-9]{2}-?[0-9]{4}\b")
+    ),
     Kind("login", ["://"], _after_cue("", r"[^\s/@:]+:[^\s/@]+(?=@)")),
     Kind("key", ["AKIA", "ghp_", "xoxb-"], _shaped(r"\b(?:AKIA[A-Z0-9]{16}\b|(?:ghp_|xoxb-)[A-Za-z0-9-]{20,})")),
     Kind(

@@ -66,8 +66,9 @@ def describe_lines(texts: pa.Array) -> Lines:
 
     # Lines and the gaps around them alternate.
     stretches = arrays.owners(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]]))
-    kinds = np.bincount(stretches * len(_BYTE_KINDS) + _KIND_OF_BYTE[data], minlength=(2 * count + 1) * len(_BYTE_KINDS))
-    kinds = kinds.reshape(-1, len(_BYTE_KINDS))[1::2, :-1]
+    width = len(_BYTE_KINDS)
+    kinds = np.bincount(stretches * width + _KIND_OF_BYTE[data], minlength=(2 * count + 1) * width)
+    kinds = kinds.reshape(-1, width)[1::2, :-1]
     length = np.maximum(kinds.sum(axis=1), 1)
 
     prints = arrays.Fingerprints(data)
@@ -94,9 +95,10 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int
     """The ``features`` of all lines and the label ``is_good`` of some labelled documents, in a fixed random order."""
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     votes = marked.groupBy("doc_id").agg(F.avg("quality").alias("vote")).where(F.col("vote") != 0.5)
-    with_text = documents.where(F.col("text").isNotNull()).select("doc_id").distinct()
-    drawn = votes.join(with_text, "doc_id").withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_documents)
-    texts = keep_first(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), ["draw"], [F.desc("text")])
+    present = documents.select("doc_id").distinct()
+    shuffled = votes.join(present, "doc_id").withColumn("draw", F.xxhash64("doc_id")).orderBy("draw")
+    drawn = F.broadcast(shuffled.limit(max_documents))
+    texts = keep_first(documents.select("doc_id", "text").join(drawn, "doc_id"), ["draw"], [F.desc("text")])
 
     def flattened(texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts)
@@ -132,7 +134,8 @@ def fit_quality_model(
     offsets = arrays.offsets_of(flat.value_lengths().to_numpy() // width)
     row = arrays.owners(offsets)
     place = np.arange(len(row)) - offsets[row // 2 * 2]
-    return fit_chains(flat.flatten().to_numpy().reshape(-1, width), place, sample["is_good"].to_numpy()[row].astype(float))
+    is_good = sample["is_good"].to_numpy()[row].astype(float)
+    return fit_chains(flat.flatten().to_numpy().reshape(-1, width), place, is_good)
 
 
 def score_quality(documents: DataFrame, model: ChainModel) -> DataFrame:

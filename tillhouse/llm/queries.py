@@ -8,9 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, near_duplicates, pii, quality, recipe, repeats, search, sharding, tokens, urls
+from tillhouse.llm import recipe
+from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.near_duplicates import find_near_duplicates
+from tillhouse.llm.pii import find_personal_data
+from tillhouse.llm.quality import score_quality
 from tillhouse.llm.recipe import read
+from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.rows import text_bytes
+from tillhouse.llm.search import quantized, top_inner_products
+from tillhouse.llm.sharding import assign_shards, shard_of
+from tillhouse.llm.tokens import count_tokens
+from tillhouse.llm.urls import judge_urls
 
 
 def _sha256(items: Column | str) -> Column:
@@ -29,46 +38,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for each document, from a model that hasn't seen the held-out third of the labels."""
     documents = _texts(spark, data_dir)
-    scored = quality.score_quality(documents, recipe.quality_model(documents, read(spark, data_dir, "labels")))
+    scored = score_quality(documents, recipe.quality_model(documents, read(spark, data_dir, "labels")))
     predicted = (F.col("score") >= recipe.QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of each page is allowed or blocked, and by which rule."""
-    judged = urls.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), recipe.url_rules(spark))
+    judged = judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), recipe.url_rules(spark))
     return judged.drop("url")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document, and where it would go if there were one shard more."""
     size = (F.length(text_bytes()).cast("long") + recipe.RECORD_OVERHEAD_BYTES).alias("size")
-    records = _texts(spark, data_dir).select("doc_id", size, F.crc32(text_bytes()).alias("text_crc32"), F.lit("key").alias("law"))
-    placed = sharding.assign_shards(records, recipe.SHARD_WEIGHTS, ties=["text_crc32", "size"])
-    return placed.withColumn("grown_shard", sharding.shard_of("doc_id", [*recipe.SHARD_WEIGHTS, 1.0]))
+    checksum = F.crc32(text_bytes()).alias("text_crc32")
+    records = _texts(spark, data_dir).select("doc_id", size, checksum, F.lit("key").alias("law"))
+    placed = assign_shards(records, recipe.SHARD_WEIGHTS, ties=["text_crc32", "size"])
+    return placed.withColumn("grown_shard", shard_of("doc_id", [*recipe.SHARD_WEIGHTS, 1.0]))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens in each document, and whether they overflow the context. ``TOKENIZER_DIR`` holds the tokenizer."""
-    counts = tokens.count_tokens(_texts(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], recipe.TOKENIZER_FILE))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], recipe.TOKENIZER_FILE)
+    counts = count_tokens(_texts(spark, data_dir), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > recipe.CONTEXT_TOKENS)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the greatest inner product after quantising."""
-    vectors = read(spark, data_dir, "embeddings").select("vec_id", search.quantized("embedding", 64).alias("vector"))
-    return search.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 64).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of exact and near copies that each document is in, named by its least id."""
-    return near_duplicates.find_near_duplicates(_texts(spark, data_dir)).drop("text")
+    return find_near_duplicates(_texts(spark, data_dir)).drop("text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, when all repeats of 400 bytes are removed."""
     n_bytes = F.length(text_bytes()).cast("long")
-    return repeats.remove_repeats(_texts(spark, data_dir), length=400).select(
+    return remove_repeats(_texts(spark, data_dir), length=400).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -87,7 +98,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def spelled(spans: Column | str) -> Column:
         return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
-    return pii.find_personal_data(_texts(spark, data_dir)).select(
+    return find_personal_data(_texts(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         _sha256(spelled(of_kinds(*base))).alias("base_sha256"),
@@ -97,7 +108,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are quoted from benchmark items, from which, and whether that is too many."""
-    return decontamination.find_contamination(_texts(spark, data_dir), read(spark, data_dir, "benchmark")).select(
+    return find_contamination(_texts(spark, data_dir), read(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -1,6 +1,5 @@
 """The production parameters of the training corpus, shared by the queries and the pipeline."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,4 +42,5 @@ def mix(documents: DataFrame) -> Mix:
 
 
 def url_rules(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
+    rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
+    return spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("host", "path", "verdict")

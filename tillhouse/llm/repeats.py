@@ -49,7 +49,8 @@ def _stutters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np
     repeats = np.zeros(len(starts) + 1, bool)
     repeats[1:-1] = (hashes[1:] == hashes[:-1]) & (starts[1:] < ends[:-1]) & (np.diff(starts) == np.diff(ends))
     for first, last in np.flatnonzero(np.diff(repeats)).reshape(-1, 2):
-        repeats[first + 1 : last + 1] = np.array_equal(data[starts[first] : ends[last - 1]], data[starts[first + 1] : ends[last]])
+        earlier, later = data[starts[first] : ends[last - 1]], data[starts[first + 1] : ends[last]]
+        repeats[first + 1 : last + 1] = np.array_equal(earlier, later)
     return repeats[:-1]
 
 
@@ -117,8 +118,9 @@ def _lengthened(fragments: DataFrame, slack: int) -> DataFrame:
         "left": F.substring("left", trimmed + 1, rest),
         "right": F.substring("right", growth + 1, rest),
     }
-    grown = fragments.where(left_size >= growth).withColumns(leftward)
-    return grown.union(fragments.where(F.length("right") >= growth).withColumns(rightward)).withColumn("slack", F.lit(rest))
+    grown_left = fragments.where(left_size >= growth).withColumns(leftward)
+    grown_right = fragments.where(F.length("right") >= growth).withColumns(rightward)
+    return grown_left.union(grown_right).withColumn("slack", F.lit(rest))
 
 
 def _thinned(crowded: DataFrame, length: int, slack: int, limit: int) -> tuple[list[DataFrame], list[DataFrame]]:
@@ -150,7 +152,8 @@ def _repeats_in_collection(fragments: pa.Table, length: int, folder: str) -> pa.
     group = anchor.dictionary_encode().indices.to_numpy()
     digits = [np.full(len(group), _TAG_MARK), *(group // _TAG_MARK**place % _TAG_MARK for place in range(3))]
     tags = pa.array(np.column_stack(digits).astype(np.uint8).view(np.uint32).ravel()).view(pa.binary(_TAG_BYTES))
-    tagged = pc.binary_join_element_wise(left, tags.cast(left.type), right, pa.scalar(b"", left.type)).dictionary_encode()
+    nothing = pa.scalar(b"", left.type)
+    tagged = pc.binary_join_element_wise(left, tags.cast(left.type), right, nothing).dictionary_encode()
     _, example, string, copies = np.unique(tagged.indices, return_index=True, return_inverse=True, return_counts=True)
 
     sizes, needed = pc.binary_length(tagged.dictionary).to_numpy(), slack.to_numpy()[example] + _TAG_BYTES
@@ -189,13 +192,13 @@ def _repeated_spans(documents: DataFrame, length: int, anchor_fragments: int, co
     contents = documents.select(text_bytes().alias("content")).where(F.length("content") >= length)
     contents = contents.withColumn("digest", digest(F.col("content")))
     cutter = arrays.text_function(lambda texts: _fragment_bounds(texts, length, slack), _BOUNDS)
-    texts = contents.select("digest", F.length("content").alias("size"), cutter(F.col("content").cast("string")).alias("cuts"))
+    texts = contents.withColumns({"size": F.length("content"), "cuts": cutter(F.col("content").cast("string"))})
     texts = materialize(texts.select(F.monotonically_increasing_id().alias("text_id"), "digest", "size", "cuts.*"))
 
     copied = texts.groupBy("digest").agg(F.min("text_id").alias("original"), F.count("*").alias("copies"))
     originals = Lookup(copied.where(F.col("copies") > 1), ["digest"]).attach(texts)
     originals = originals.where(F.coalesce(F.col("original") == F.col("text_id"), F.lit(True)))
-    whole_texts = originals.where(F.col("copies") > 1).select("text_id", F.lit(0).alias("start"), F.col("size").alias("end"))
+    whole_texts = originals.where(F.col("copies") > 1).selectExpr("text_id", "0 AS start", "size AS end")
 
     anchors = originals.select("digest", "text_id", F.inline("bounds"))
     shared = Lookup(anchors.groupBy("hash").count().where(F.col("count") > 1), ["hash"])
@@ -208,7 +211,9 @@ def _repeated_spans(documents: DataFrame, length: int, anchor_fragments: int, co
     folder.create()
     uri, collections = folder.uri, max(1, math.ceil(fragments.count() / collection_fragments))
     dealt = fragments.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(collections)))
-    found = dealt.applyInArrow(lambda held: _repeats_in_collection(held, length, uri), "text_id long, start int, end int")
+    found = dealt.applyInArrow(
+        lambda held: _repeats_in_collection(held, length, uri), "text_id long, start int, end int"
+    )
     stutters = originals.select("text_id", F.inline("stutters"))
     maximal = _maximal(reduce(DataFrame.union, [found, whole_texts, stutters, *spans]))
     return maximal.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
@@ -236,6 +241,7 @@ def remove_repeats(
     rows repeat each other, whatever their ids. An empty table stays empty. Columns named like a result are replaced.
     """
     spans = Lookup(_repeated_spans(documents, length, anchor_fragments, collection_fragments), ["digest"])
-    rows = spans.attach(packed(documents, digest=digest(text_bytes()))).withColumn("spans", F.coalesce("spans", F.array()))
+    rows = spans.attach(packed(documents, digest=digest(text_bytes())))
+    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     rows = with_column_once(rows, "content", F.coalesce("row.text", F.lit("")).cast("binary"))
     return unpacked(rows.withColumn("kept", _without(F.col("content"), F.col("spans"))), "spans", "kept")

@@ -39,7 +39,8 @@ def quantized(vector: Column | str, scale: int) -> Column:
 def _usable(rows: DataFrame) -> DataFrame:
     identified = rows.select(F.col("vec_id").cast("long"), "vector").where(F.col("vec_id").isNotNull())
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    return where_known(identified, "vector", F.col("vector").cast("array<long>")).where(squared_length < _MAX_SQUARED_LENGTH)
+    known = where_known(identified, "vector", F.col("vector").cast("array<long>"))
+    return known.where(squared_length < _MAX_SQUARED_LENGTH)
 
 
 def _in_blocks(rows: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, int]:

@@ -39,7 +39,9 @@ def _hashed(rules: DataFrame) -> DataFrame:
     """The usable rules with their ``digest``, and a ``ruling`` that sorts by precedence."""
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
-    ruling = F.struct(F.length(rule).alias("length"), F.length(host).alias("host_length"), "verdict", rule.alias("rule"))
+    ruling = F.struct(
+        F.length(rule).alias("length"), F.length(host).alias("host_length"), "verdict", rule.alias("rule")
+    )
     return rules.where(host.isNotNull() & F.col("verdict").isin("allow", "block")).select(
         _digest(host, path).alias("digest"),
         ruling.alias("ruling"),
