@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
-from tillhouse.llm.rows import digest, packed, text_or_empty, unpacked
+from tillhouse.llm.rows import attach_by_digest, digest, packed, text_or_empty, unpacked
 from tillhouse.operators.components import connected_components, lowest_connected
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import Lookup, join_salted
@@ -106,8 +106,8 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 def _member_texts(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """``node`` and ``text`` of all that share a bucket, and whether one of those is ``crowded``."""
     sharing = members.groupBy("node").agg(F.max("crowded").alias("crowded"))
-    wanted = Lookup(sharing.join(nodes.select("node", "digest"), "node"), ["digest"])
-    return materialize(keep_first(wanted.attach(rows, "inner").select("node", "crowded", "text"), ["node"], ["node"]))
+    wanted = attach_by_digest(sharing.join(nodes.select("node", "digest", "copies"), "node"), rows, "inner")
+    return materialize(keep_first(wanted.select("node", "crowded", "text"), ["node"], ["node"]))
 
 
 def _with_overlap_bounds(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -262,7 +262,7 @@ def _classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _with_classes(documents: DataFrame, likeness: Likeness) -> DataFrame:
     rows = packed(documents, doc_id="doc_id", digest=digest(text_or_empty()))
-    return Lookup(_classes(documents, likeness), ["digest"]).attach(rows)
+    return attach_by_digest(_classes(documents, likeness), rows)
 
 
 def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -277,12 +277,10 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one row of each class of :func:`find_near_duplicates`, one with the least id, with all its columns.
-
-    Only the rows whose text has copies are shuffled, in case their id is repeated too.
-    """
+    """Exactly one row of each class of :func:`find_near_duplicates`, one with the least id, with all its columns."""
     rows = _with_classes(documents, likeness)
     rows = rows.where(F.col("leads").isNull() | (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    # Only where the text has copies can the id be repeated as well.
     has_copies = F.coalesce(F.col("copies") > 1, F.lit(False))
     one_copy = keep_first(rows.where(has_copies), ["digest"], [F.col("row").cast("string")])
     return unpacked(rows.where(~has_copies).union(one_copy))

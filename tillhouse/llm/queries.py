@@ -73,7 +73,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of exact and near copies that each document is in, named by its least id."""
-    return find_near_duplicates(_texts(spark, data_dir)).drop("text")
+    return find_near_duplicates(_texts(spark, data_dir)).select("doc_id", "class_id")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

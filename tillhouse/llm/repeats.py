@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.column_bwt import sorted_suffixes
-from tillhouse.llm.rows import digest, packed, text_bytes, unpacked
+from tillhouse.llm.rows import attach_by_digest, digest, packed, text_bytes, unpacked
 from tillhouse.operators.columns import with_column_once
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import Lookup
@@ -88,8 +88,10 @@ def _fragment_bounds(texts: pa.Array, length: int, slack: int) -> pa.Array:
 def _cut(contents: DataFrame, bounds: DataFrame, length: int, slack: int) -> DataFrame:
     """The fragments with these bounds, each once however many copies its text has."""
     listed = F.collect_list(F.struct("start", "left", "right", "crowded")).alias("bounds")
-    by_text = materialize(bounds.groupBy("digest", "text_id").agg(listed))
-    wanted = Lookup(by_text.drop("bounds"), ["digest"]).attach(contents, "inner").drop("digest")
+    by_text = materialize(bounds.groupBy("digest", "text_id", "copies").agg(listed))
+    # Copies differ only in the task that read them, and by that a hot text is spread.
+    located = contents.withColumn("reader", F.spark_partition_id())
+    wanted = attach_by_digest(by_text.drop("bounds"), located, "inner").select("text_id", "content")
     texts = keep_first(wanted, ["text_id"], ["text_id"]).join(by_text.hint("merge"), "text_id")
     anchor_start = F.col("start") + F.col("left") + 1
     return texts.select("text_id", "content", F.inline("bounds")).select(
@@ -187,7 +189,7 @@ def _maximal(spans: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(documents: DataFrame, length: int, anchor_fragments: int, collection_fragments: int) -> DataFrame:
-    """``digest`` and ``spans`` of each distinct text that holds a repeat."""
+    """``digest``, ``copies`` and ``spans`` of each distinct text that holds a repeat."""
     slack = min(_SLACK, length // 2)
     contents = documents.select(text_bytes().alias("content")).where(F.length("content") >= length)
     contents = contents.withColumn("digest", digest(F.col("content")))
@@ -200,7 +202,7 @@ def _repeated_spans(documents: DataFrame, length: int, anchor_fragments: int, co
     originals = originals.where(F.coalesce(F.col("original") == F.col("text_id"), F.lit(True)))
     whole_texts = originals.where(F.col("copies") > 1).selectExpr("text_id", "0 AS start", "size AS end")
 
-    anchors = originals.select("digest", "text_id", F.inline("bounds"))
+    anchors = originals.select("digest", "text_id", "copies", F.inline("bounds"))
     shared = Lookup(anchors.groupBy("hash").count().where(F.col("count") > 1), ["hash"])
     wanted = shared.attach(anchors, "inner").withColumn("crowded", F.col("count") > anchor_fragments)
     cut = materialize(_cut(contents, wanted, length, slack))
@@ -216,7 +218,7 @@ def _repeated_spans(documents: DataFrame, length: int, anchor_fragments: int, co
     )
     stutters = originals.select("text_id", F.inline("stutters"))
     maximal = _maximal(reduce(DataFrame.union, [found, whole_texts, stutters, *spans]))
-    return maximal.join(texts.select("text_id", "digest"), "text_id").drop("text_id")
+    return maximal.join(originals.select("text_id", "digest", "copies"), "text_id").drop("text_id")
 
 
 def _without(content: Column, spans: Column) -> Column:
@@ -240,8 +242,8 @@ def remove_repeats(
     A null text is empty. A text shorter than ``length`` loses nothing, and a long one is searched whole. Repeated
     rows repeat each other, whatever their ids. An empty table stays empty. Columns named like a result are replaced.
     """
-    spans = Lookup(_repeated_spans(documents, length, anchor_fragments, collection_fragments), ["digest"])
-    rows = spans.attach(packed(documents, digest=digest(text_bytes())))
+    spans = _repeated_spans(documents, length, anchor_fragments, collection_fragments)
+    rows = attach_by_digest(spans, packed(documents, digest=digest(text_bytes())))
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     rows = with_column_once(rows, "content", F.coalesce("row.text", F.lit("")).cast("binary"))
     return unpacked(rows.withColumn("kept", _without(F.col("content"), F.col("spans"))), "spans", "kept")

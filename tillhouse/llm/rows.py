@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import as_column
+from tillhouse.operators.joins import Lookup
+from tillhouse.operators.skew import hot_key_test
 
 
 def packed(rows: DataFrame, **working: Column | str) -> DataFrame:
@@ -29,3 +31,9 @@ def text_bytes() -> Column:
 def digest(content: Column) -> Column:
     """The first 128 bits of SHA-256: enough to stand in for the content in any corpus."""
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+
+
+def attach_by_digest(entries: DataFrame, rows: DataFrame, how: str = "left") -> DataFrame:
+    """Join on ``digest``. The entries' ``copies`` say which texts are hot, so the corpus isn't read to find out."""
+    lookup = Lookup(entries, ["digest"])
+    return lookup.attach(rows, how, None if lookup.is_small else hot_key_test(lookup.rows, ["digest"], "copies"))
