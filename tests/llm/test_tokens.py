@@ -11,8 +11,9 @@ from tests.support import ordered, rows
 from tillhouse.llm.tokens import count_tokens
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-PIECES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "\x00", "a", "The", "'s", "'LL", "12", "...", "e\u0301"]
+PIECES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "\x00"]
 PIECES += ["\u0301", "İ", "ΟΔΟΣ", "中文", "😀", "\u1100\u1161", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|"]
+PIECES += ["a", "The", "'s", "'LL", "12", "...", "e\u0301", "é", "×", "я", ",", "'", "=\u0338"]
 
 
 def odd_documents() -> list[tuple]:

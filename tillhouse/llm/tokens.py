@@ -4,11 +4,16 @@ A subword tokenizer first cuts a text into pre-tokens and then splits each into
 neighbours. So the pieces are counted once for each distinct pre-token of the corpus. Those counts are joined
 to the documents' pre-token frequencies and summed. The commonest pre-tokens, which would be hot keys, are
 joined by broadcast inside the scan, and only the rare ones are shuffled.
+
+The scans don't call the tokenizer. They cut the bytes wherever it is sure to cut too, and keep the pre-tokens
+as they are written. Where that leaves several in one string, such as ``1984``, it is counted as a whole.
 """
 
 import json
-import re
-from itertools import accumulate, chain
+import os
+import string
+from collections.abc import Iterator
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -19,57 +24,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import byte_set, flat_bytes, lists_by_row, offsets_of, owners, ranges, structs, text_function
+from tillhouse.llm.arrays import byte_set, flat_bytes, lists_by_row, owners, structs, text_function
 from tillhouse.llm.rows import text_or_empty
 from tillhouse.sources.scratch import materialize
 
-# Large slices repeat more of their words, and the pre-tokenizer sees each word of a slice once.
+# Large slices repeat more of their pre-tokens, and pass on fewer.
 _SLICE_BYTES = 8 << 20
 
 # The first bytes in UTF-8 of the control and white-space characters.
 _BLANK_STARTS = bytes(range(33)) + b"\xc2\xe1\xe2\xe3"
 
+# The characters that take two bytes in UTF-8, among them accented Latin, Greek, Cyrillic and Arabic letters.
+_WIDE = [chr(point) for point in range(0x80, 0x800)]
+
 
-class PreTokenizer:
-    """The steps of a ``tokenizers`` definition that come before its model, over many texts at a time."""
+class _Cutter:
+    """Cuts texts before each space that leads a word, and where a word meets punctuation or a line ends."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self._split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        self._pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self._starts_word = ~byte_set(_BLANK_STARTS + bytes(token.encode()[0] for token in self.special))
+    def __init__(self, tokenizer: Tokenizer):
+        def pre_tokens(text: str) -> list[str]:
+            normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
 
-    def pieces(self, pre_token: str) -> int:
-        return 1 if pre_token in self.special else len(self.tokenizer.model.tokenize(pre_token))
+        def is_parted(one: str, other: str) -> bool:
+            return pre_tokens(one + other) == pre_tokens(one) + pre_tokens(other)
 
-    def occurrences(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._is_cut = np.zeros((256, 256), bool)
+        word_ends = product(string.ascii_letters, string.punctuation + "\n")
+        for one, other in [*word_ends, *product(string.punctuation, "\n")]:
+            self._is_cut[ord(one), ord(other)] = is_parted(one, other) and other not in "".join(special)
+        self._starts_word = ~byte_set(_BLANK_STARTS + bytes(token.encode()[0] for token in special))
+        self._is_wide_letter = np.zeros((256, 256), bool)
+        for letter in filter(str.isalpha, _WIDE):
+            self._is_wide_letter[tuple(letter.encode())] = is_parted(letter, ".")
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, and for each occurrence the number of its text and of its pre-token."""
-        words, word_offsets = self._words(texts)
-        cut = [self._cut(word) for word in words.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        pre_tokens = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
-        used = words.indices.to_numpy()
-        numbers = pre_tokens.indices.to_numpy()[ranges(offsets_of(sizes)[used], sizes[used])]
-        return pre_tokens.dictionary, np.repeat(owners(word_offsets), sizes[used]), numbers
-
-    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """Cut before each space that leads a word. No pre-token spans such a place or depends on what is beyond."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        marks = np.flatnonzero((data[2:] < ord("A")) & (data[2:] != ord(" "))) + 2
+        before = np.where(self._is_wide_letter[data[marks - 2], data[marks - 1]], ord("a"), data[marks - 1])
+        is_cut[marks] = self._is_cut[before, data[marks]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return words.dictionary_encode(), np.searchsorted(cuts, offsets)
-
-    def _cut(self, word: str) -> tuple[str, ...]:
-        parts = self._split_special(word)
-        if len(parts) == 1:
-            return tuple([pre_token for pre_token, _ in self._pre_tokenize(self._normalize(word))])
-        return tuple(chain.from_iterable([part] if part in self.special else self._cut(part) for part in parts))
+        occurrences = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        used = occurrences.dictionary_encode()
+        return used.dictionary.cast(pa.string()), owners(np.searchsorted(cuts, offsets)), used.indices.to_numpy()
 
 
 def _definition(tokenizer_path: str) -> str:
@@ -85,18 +88,22 @@ def _definition(tokenizer_path: str) -> str:
     return text
 
 
-def _piece_counts(documents: DataFrame, definition: Broadcast) -> DataFrame:
+def _piece_counts(documents: DataFrame, cutter: _Cutter, definition: Broadcast) -> DataFrame:
     """Each distinct ``pre_token`` with its ``uses`` in the corpus and its number of ``pieces``."""
 
     def tally(texts: pa.Array) -> pa.Array:
-        pre_tokens, _, numbers = PreTokenizer(definition.value).occurrences(texts)
+        pre_tokens, _, numbers = cutter.cut(texts)
         tallies = structs(pre_token=pre_tokens, uses=np.bincount(numbers, minlength=len(pre_tokens)))
         return lists_by_row(np.arange(len(tallies)) * len(texts) // max(len(tallies), 1), len(texts), tallies)
 
-    def count_pieces(batches):
-        cutter = PreTokenizer(definition.value)
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         for batch in batches:
-            yield batch.append_column("pieces", pa.array(map(cutter.pieces, batch["pre_token"].to_pylist()), pa.int64()))
+            encoded = tokenizer.encode_batch_fast(batch["pre_token"].to_pylist(), add_special_tokens=False)
+            yield batch.append_column("pieces", pa.array(list(map(len, encoded)), pa.int64()))
 
     tallies = text_function(tally, "array<struct<pre_token: string, uses: long>>", _SLICE_BYTES)
     vocabulary = documents.select(F.inline(tallies("text"))).groupBy("pre_token").agg(F.sum("uses").alias("uses"))
@@ -125,23 +132,25 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, broadcast_bytes: int
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(_definition(tokenizer_path))
-    counts = _piece_counts(documents, definition)
+    cutter = _Cutter(Tokenizer.from_str(definition.value))
+    counts = _piece_counts(documents, cutter, definition)
     common = context.broadcast(_commonest(counts, broadcast_bytes))
 
     def frequencies(texts: pa.Array) -> pa.Array:
         """Per text, the tokens of its common pre-tokens and the frequency of each rare one."""
-        pre_tokens, rows, numbers = PreTokenizer(definition.value).occurrences(texts)
-        entries = pc.index_in(pre_tokens, common.value["pre_token"].combine_chunks().cast(pa.string()))
-        pieces = common.value["pieces"].take(entries).fill_null(0).to_numpy()
-        is_rare = entries.is_null().to_numpy(zero_copy_only=False)[numbers]
+        pre_tokens, rows, numbers = cutter.cut(texts)
+        pieces = np.full(len(pre_tokens) + 1, -1)
+        pieces[pc.index_in(common.value["pre_token"], pre_tokens).fill_null(-1)] = common.value["pieces"]
+        is_rare = pieces[numbers] < 0
         pairs, uses = np.unique(rows[is_rare] << 32 | numbers[is_rare], return_counts=True)
         rare = structs(pre_token=pre_tokens.take(pairs & 0xFFFFFFFF), frequency=uses)
-        tokens = np.bincount(rows, pieces[numbers], len(texts)).astype(np.int64)
+        tokens = np.bincount(rows, pieces.clip(min=0)[numbers], len(texts)).astype(np.int64)
         return structs(common_tokens=tokens, rare=lists_by_row(pairs >> 32, len(texts), rare))
 
     shape = "common_tokens long, rare array<struct<pre_token: string, frequency: long>>"
     found = text_function(frequencies, shape, _SLICE_BYTES)("text")
-    scanned = documents.select("doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), found.alias("found"))
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    scanned = documents.select("doc_id", n_bytes, found.alias("found"))
     scanned = materialize(scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes", "found.*"))
 
     rare = scanned.select("row", F.inline("rare")).join(counts.hint("merge"), "pre_token")
