@@ -5,11 +5,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 19
 
+# A batch on its way to Python is held several times outside the heap. Spark's default allows 64 MiB each time.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to ``limit`` at most. A larger item is a run by itself."""
@@ -27,8 +30,12 @@ def text_function(compute: Callable[..., pa.Array], returns: str, slice_bytes: i
     """Make a Spark function of ``compute``, which maps Arrow arrays of texts to one value per row.
 
     Null texts arrive as empty ones. A call gets ``slice_bytes`` of text or one longer row, so the working
-    memory of a task follows the longest text and not the partition.
+    memory of a task follows the longest text and not the partition. To the same end this makes the session's
+    Arrow batches smaller, unless their size has been set.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(returns)
     def over_slices(*texts: pa.Array) -> pa.Array:

@@ -169,7 +169,7 @@ def find_contamination(
     window: int = 13,
     one_word_in: int = 20,
     block_bytes: int = 8 << 20,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Say of each document how much of its ``text`` is taken from ``benchmark`` (``item_id``, ``text``).
 
@@ -208,7 +208,7 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int)
 
 
 def longest_matches(
-    documents: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8 << 20, shard_bytes: int = 4 << 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 8 << 20, shard_bytes: int = 2 << 20
 ) -> DataFrame:
     """For each item of which a window occurs, its longest verbatim match in any shard.
 
