@@ -22,12 +22,16 @@ def keyed(spark):
     return lambda *values: frame(spark, "key string, value int", values)
 
 
-def test_replace_keeps_earlier_versions_readable(spark, keyed, target):
+def test_replaced_rows_are_seen_only_by_readers_that_opened_the_table_before(spark, keyed, target):
+    readers = {}
     for value in range(1, 7):
         Table(spark, target).replace(keyed(("a", value)))
-        assert Table(spark, target).version.number == value
+        readers[value] = Table(spark, target)
+        assert readers[value].version.number == value
     assert rows(read_table(spark, target)) == [("a", 6)]
-    assert rows(Table(spark, target).read(2)) == [("a", 2)]
+    assert rows(readers[2].read()) == [("a", 2)]
+    with pytest.raises(ValueError, match="rewritten"):
+        Table(spark, target).read(2)
 
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, keyed, target):

@@ -85,11 +85,13 @@ class Table:
         return Table(self.spark, f"{self.root.uri}/_{name}")
 
     def read(self, number: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows now, or as they were in an earlier version.
+        """The rows now, or as they were before the merges that followed version ``number``.
 
         ``among`` limits them to its values of the merge key, before anything is shuffled.
         """
         version = self.version if number is None else self._load(number)
+        if list(version.folders) != list(self.version.folders):
+            raise ValueError(f"{self.root.uri} has been rewritten or appended to since version {number}")
         rows = _limited(self._files(version).read(), among)
         if not version.change_sets:
             return rows
