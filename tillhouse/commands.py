@@ -10,6 +10,7 @@ from tillhouse import catalog, schemas
 from tillhouse.analytics import customers
 from tillhouse.feeds import FEEDS, PROFILE, TRANSACTION
 from tillhouse.plans import backfill, daily, gold, headers, history, landing, mart, monthly, silver, totals, upkeep
+from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.plans.mirror import mirror_files
 from tillhouse.quality import accounting
 from tillhouse.sources import tables
@@ -175,6 +176,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "update-customer-totals": totals.update_customer_totals,
     "store-by-month": store_by_month,
     "refresh-months": monthly.refresh_months,
+    "erase-inactive": erase_inactive_customers,
     "stream": stream,
     "query": query,
     "adopt": tables.adopt,

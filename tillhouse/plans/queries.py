@@ -6,7 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import DATE_PARTS, TRANSACTION
-from tillhouse.plans import backfill, daily, gold, headers, history, landing, monthly, mart, silver, totals, upkeep
+from tillhouse.plans import backfill, daily, gold, headers, history, landing, mart, monthly, silver, totals, upkeep
+from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.sources import deliveries, snapshot
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import read_table
@@ -169,3 +170,10 @@ def spending_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the spending report of every past day from the landed lines, as periods without change."""
     feeds = [snapshot.read(spark, data_dir, name) for name in ("profile_lines", "transaction_lines")]
     return backfill.publish_spending_history(*feeds, scratch_folder(spark, "backfill").uri)
+
+
+def inactive_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers last active before 2024 from the landed lines and the stored tables, and log who went."""
+    names = ("stored_profiles", "stored_transactions", "profile_lines", "transaction_lines")
+    tables = [snapshot.writable(spark, data_dir, name) for name in names]
+    return erase_inactive_customers(spark, *tables, scratch_folder(spark, "erasures").uri, date(2024, 1, 1))
