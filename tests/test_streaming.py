@@ -4,6 +4,7 @@ All customers and purchases in this file are made up for the tests.
 """
 
 import os
+import re
 import time
 from datetime import date, datetime
 from pathlib import Path
@@ -106,6 +107,28 @@ def test_a_batch_reads_no_table_and_writes_only_the_totals_that_it_moves(spark,
     assert rows(Table(spark, target).changes_since(1), "customer_id", "total_amount") == [("c0", 0.0), ("c1", 12.0)]
 
 
+def assert_no_python_step(query, capsys):
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Pandas|Arrow|Python", plan)
+
+
+def test_customer_totals_follow_every_change_of_lead_without_python(spark, inbox, target, capsys):
+    crowd = [f",c{at:03},2025-01-09,1,Books" for at in range(300)]
+    steps = [
+        (["a,x,2025-01-09,9,Books", "a,y,2025-01-09,8,Cars", *crowd], [("c299", 1, 1.0), ("y", 1, 8.0)]),
+        (["a,y,2025-01-09,8,Cars", ",y,2025-01-09,2,Cars", *crowd], [("y", 2, 10.0)]),
+        (["a,x,2025-01-09,7,Dolls", "a,x,2025-01-09,bad,Games"], [("y", 1, 2.0)]),
+        (["a,x,2025-01-09,5,Toys", ",x,2025-01-09,1,Toys", "a,y,2025-01-09,6,Hats"], [("x", 2, 6.0)]),
+    ]
+    for lines, expected in steps:
+        inbox.put_lines(*lines)
+        queries = totals.keep_customer_totals(inbox.stream, target)
+        drain(queries)
+        assert rows(read_table(spark, target), "customer_id", "transactions", "total_amount") == expected
+    assert_no_python_step(queries[0], capsys)
+
+
 def test_daily_totals_count_the_earliest_timely_line_in_any_order(spark, inbox, target):
     too_late = "b,1,2025-01-06 23:59:59,2,Books"
     inbox.put_lines("a,1,2025-01-07 00:00:00,1,Books!", too_late, "c,1,2025-02-01 00:00:00,4,Toys")

@@ -17,15 +17,17 @@ from tillhouse.functions.text import clean_category
 from tillhouse.operators.changes import deleting
 from tillhouse.plans.totals import contributions, summed
 from tillhouse.sources.tables import Progress, Table
-from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside
-from tillhouse.streaming.winners import changing_winners, greatest_texts, least_numbers
+from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside, starting_with
+from tillhouse.streaming.winners import CHAINED_AGGREGATES, changing_winners, greatest_texts, least_numbers
 
 
 def _keep_totals(changes: DataFrame, group_by: Sequence[str], target: str, trigger: Trigger) -> StreamingQuery:
     def merge(batch: DataFrame, totals: Table, progress: Progress) -> None:
         totals.merge(deleting(batch, F.col("transactions") == 0), group_by, progress)
 
-    return for_each_batch(summed(group_by, contributions(changes, group_by, F.col("sign"))), target, merge, trigger)
+    sums = summed(group_by, contributions(changes, group_by, F.col("sign")))
+    with starting_with(changes.sparkSession, CHAINED_AGGREGATES):
+        return for_each_batch(sums, target, merge, trigger)
 
 
 def keep_customer_totals(lines: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED) -> list[StreamingQuery]:
