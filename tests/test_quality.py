@@ -1,12 +1,16 @@
 """Checks on a few made-up and deliberately damaged lines, with results worked out by hand."""
 
+import re
 from datetime import date, timedelta
 
 from tests.samples import CLEAN_PROFILES, PROFILE_LINES
 from tests.support import TRANSACTION_HEADER, assert_rows, frame, rows, stored_transactions
 from tillhouse import schemas
 from tillhouse.feeds import PROFILE
+from tillhouse.operators.sizing import TASK_ROWS_SETTING
 from tillhouse.quality import accounting, corrections, duplicates, formats, monitors
+from tillhouse.quality.stored import column_profiles
+from tillhouse.session import settings
 
 
 def landed(spark, *lines):
@@ -90,3 +94,18 @@ def test_a_small_file_needs_a_larger_share_of_rejects_to_be_suspect(spark):
     files = [(1, 1, 1), (2, 50, 50), *[(file_id, 2, 98) for file_id in range(3, 40)]]
     reconciliation = frame(spark, "file_id bigint, rejected_lines bigint, loaded_lines bigint", files)
     assert_rows(monitors.suspect_files(reconciliation).select("file_id", "lines", "rejected_lines"), [(2, 100, 50)])
+
+
+def test_a_larger_table_is_profiled_by_more_tasks(spark, capsys):
+    for tasks in (spark.sparkContext.defaultParallelism + more for more in (1, 9)):
+        cells = [(f"{at:04}", ["é", "", None, "é"][at % 4], None) for at in range(4 * tasks)]
+        with settings(spark, {TASK_ROWS_SETTING: "4", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+            found = column_profiles({"t": frame(spark, "id string, mark string, void string", cells)})
+            expected = [
+                ("t", "id", 4 * tasks, 0, 0, 4 * tasks, "0000", cells[-1][0], 4, "0000", 1),
+                ("t", "mark", 4 * tasks, tasks, tasks, 2, "", "é", 1, "é", 2 * tasks),
+                ("t", "void", 4 * tasks, 4 * tasks, 0, 0, None, None, None, None, 0),
+            ]
+            assert_rows(found, expected)
+        found.explain()
+        assert re.search(rf"hashpartitioning\(position#\d+, value#\d+, {tasks}\)", capsys.readouterr().out)

@@ -1,19 +1,39 @@
 """Checks on the stored tables: their columns, and how well transactions and profiles fit together."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.groups import including
+from tillhouse.operators.sizing import spread_by
+from tillhouse.session import ship_with_tasks
 from tillhouse.warehouse import spend_by_customer
 
+ship_with_tasks(__name__)
+
 _MATCH_BUCKETS = ["no_id", "no_profile", "one_profile", "many_profiles"]
 
 
+def _counted_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each column's values a batch at a time, so that a task never holds all the values that it reads."""
+    for batch in batches:
+        for position, column in enumerate(batch.columns):
+            values, counts = column.value_counts().flatten()
+            positions = pa.repeat(pa.scalar(position, pa.int32()), len(values))
+            yield pa.record_batch({"position": positions, "value": values, "count": counts})
+
+
+def _value_counts(table: DataFrame) -> DataFrame:
+    """The ``count`` of each ``value``, null included, in the text column at each ``position``."""
+    cells = table.mapInArrow(_counted_cells, "position int, value string, count bigint")
+    return spread_by(cells, table, "position", "value").groupBy("position", "value").agg(F.sum("count").alias("count"))
+
+
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact nulls, blanks, distinct values, extremes and the dominant value of every text column.
 
@@ -23,8 +43,7 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def of_table(name: str, table: DataFrame) -> DataFrame:
         columns = [column for column, kind in table.dtypes if kind == "string"]
-        cells = table.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-        counts = including(cells.groupBy("position", "value").count(), "position", range(len(columns)))
+        counts = including(_value_counts(table.select(*columns)), "position", range(len(columns)))
         top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("negated_count"), value)))
         measures = counts.groupBy("position").agg(
             F.zeroifnull(F.sum(count)).alias("row_count"),
