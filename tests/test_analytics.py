@@ -1,12 +1,15 @@
 """Reports on a few made-up purchases, with results worked out by hand and parameters other than the defaults."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_rows, frame, rows, stored_transactions
 from tillhouse import schemas
 from tillhouse.analytics import amounts, baskets, lifecycle, rankings, timelines
+from tillhouse.operators.sizing import TASK_ROWS_SETTING
 from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tillhouse.session import settings
 
@@ -110,3 +113,12 @@ def test_sets_on_the_threshold_are_frequent(four_baskets):
         ("B", 0.5),
         ("C", 0.5),
     ]
+
+
+def test_no_task_gets_more_visits_as_the_table_grows(spark):
+    for customers in (200, 800):
+        stored = stored_transactions(spark, [(f"c{at}", str(START), 1.0, "Books") for at in range(customers)])
+        with settings(spark, {TASK_ROWS_SETTING: "25"}):
+            by_task = timelines.visits(stored).select("*", F.spark_partition_id().alias("task"))
+            sizes = Counter(row.task for row in by_task.collect())
+        assert sizes.total() == customers and max(sizes.values()) <= 50

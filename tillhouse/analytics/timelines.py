@@ -13,6 +13,7 @@ from tillhouse.operators.columns import where_known
 from tillhouse.operators.dedup import descending, keep_first
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, with_running
+from tillhouse.operators.sizing import spread_by
 from tillhouse.operators.skew import hot_key_test
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import timed_purchases
@@ -101,7 +102,8 @@ def visits(transactions: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     """
     purchases = timed_purchases(transactions).select("transaction_id", "customer_id", "second", "category", "amount")
     is_hot = hot_key_test(transactions, ["customer_id"])
-    ordinary = _numbered_visits(purchases.where(~is_hot), "second", "second", pause_seconds)
+    by_customer = spread_by(purchases.where(~is_hot), transactions, "customer_id")
+    ordinary = _numbered_visits(by_customer, "second", "second", pause_seconds)
 
     slot = ["customer_id", "slot"]
     slotted = purchases.where(is_hot).withColumn("slot", F.floor(F.col("second") / (pause_seconds + 1)))
