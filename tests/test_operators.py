@@ -13,7 +13,7 @@ from tests.support import AS_IF_HUGE, assert_rows, frame, ordered, rows
 from tillhouse.operators.clipping import sigma_clip
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import descending, keep_first
-from tillhouse.operators.edits import one_edit_pairs
+from tillhouse.operators.edits import _patterns, _with_shared_halves, one_edit_pairs
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, exact_quantiles, with_running
 from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test
@@ -135,6 +135,23 @@ def test_one_edit_pairs_are_complete(spark):
     assert_rows(pairs.select("one.group", F.least(*both), F.greatest(*both)), expected)
 
 
+@both_routes
+def test_an_edit_is_found_at_every_place_of_a_longer_text(spark, route):
+    words, edits = {"abcdefgh", "abcdefghi"}, [("x", 0), ("x", 1), ("", 1)]
+    words |= {f"{word[:at]}{new}{word[at + cut :]}" for word in words for at in range(10) for new, cut in edits}
+    expected = [pair for pair in combinations(sorted(words), 2) if is_one_edit(*pair)]
+    with settings(spark, route):
+        pairs = one_edit_pairs(frame(spark, "text string", zip(words)), "text")
+        assert_rows(pairs.select(F.least("one.text", "other.text"), F.greatest("one.text", "other.text")), expected)
+
+
+def test_only_texts_that_share_a_half_are_filed_under_patterns(spark):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=40)) for _ in range(200)]
+    texts = frame(spark, "text string", zip([*words, f"x{words[0][1:]}"]))
+    assert _patterns(_with_shared_halves(texts, "text", []), "text", []).count() == 2 * 20
+
+
 @pytest.mark.parametrize("route, chunk_edges", [({}, 10_000), (AS_IF_HUGE, 100)], ids=["small", "huge"])
 def test_components_of_chains_hubs_and_loners(spark, route, chunk_edges):
     names = [str(number) for number in random.Random(4).sample(range(1000), 420)]

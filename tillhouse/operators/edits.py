@@ -3,14 +3,59 @@
 Each text is filed under its patterns: itself with one character blanked, and itself with a blank put
 in between. Two texts share a pattern exactly when one replacement, insertion or deletion turns one into
 the other, and a pattern is shared by at most one text per character of the alphabet, plus one.
+
+A blank lies in one half of its pattern, so such texts have the other half in common. The halves are compared
+first, four per text whatever its length, and patterns are only made around a half that is shared.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import Lookup
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
+
+
+def _is_insertion() -> Column:
+    """Halves 0 and 1 are those of a replacement's pattern, 2 and 3 those of an insertion's."""
+    return F.col("_half") >= 2
+
+
+def _is_front() -> Column:
+    return F.col("_half") % 2 == 0
+
+
+def _middle(text: str) -> Column:
+    """The length of the pattern's front half."""
+    return F.shiftright(F.length(text) + _is_insertion().cast("int"), 1)
+
+
+def _with_shared_halves(texts: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """The rows that may have a partner, with an ``_id`` and the numbers of the ``_halves`` that they share."""
+    named = texts.dropna(subset=text).withColumn("_id", F.xxhash64(*within, text))
+    inserted = _is_insertion().cast("int")
+    length = F.length(text) + inserted
+    front, back = F.left(F.col(text), _middle(text)), F.right(F.col(text), length - _middle(text))
+    key = F.xxhash64(*within, length, _is_front(), F.when(_is_front(), front).otherwise(back))
+    halves = named.withColumn("_half", F.explode(F.lit([0, 1, 2, 3]))).select(key.alias("key"), "_id", "_half")
+    # Of two texts that share a pattern, at least one is as long as the pattern.
+    is_shared = (F.count("*") > 1) & (F.min(inserted) == 0)
+    shared = Lookup(halves.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key"), ["key"])
+    listed = shared.attach(halves, "left_semi").groupBy("_id").agg(F.collect_list("_half").alias("_halves"))
+    return named.join(listed, "_id")
+
+
+def _patterns(suspects: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """The hash of each ``pattern`` that leaves one of the row's ``_halves`` whole, with the row's ``_id``."""
+    inserted = _is_insertion().cast("int")
+    places = F.sequence(F.lit(0), F.greatest(F.length(text) + inserted - 1, F.lit(0)))
+    blanks = suspects.withColumn("_half", F.explode("_halves")).withColumn("_blank", F.explode(places))
+    blank = F.col("_blank")
+    blanks = blanks.where(((blank >= _middle(text)) == _is_front()) & (blank < F.length(text) + inserted))
+    before, after = F.left(F.col(text), blank), F.substr(F.col(text), blank + 2 - inserted)
+    return blanks.select(F.xxhash64(*within, before, after).alias("pattern"), "_id")
 
 
 def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
@@ -18,14 +63,10 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
 
     No two rows may have the same text and ``within``. Each pair comes once, as the structs ``one`` and ``other``.
     """
-    named = texts.withColumn("_id", F.xxhash64(*within, text))
+    suspects = materialize(_with_shared_halves(texts, text, within))
     # The work grows with the square of a text's length, which Spark can't tell from the size of the input.
-    spread = named.repartition(shuffle_partitions(texts.sparkSession), "_id")
-    # Steps alternate between the gap before a character (even) and that character itself (odd).
-    steps = spread.withColumn("_step", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    kept = F.shiftright("_step", 1)
-    before, after = F.left(F.col(text), kept), F.substr(F.col(text), kept + F.col("_step") % 2 + 1)
-    filed = steps.select(F.xxhash64(*within, before, after).alias("pattern"), "_id").hint("merge")
+    spread = suspects.repartition(shuffle_partitions(texts.sparkSession), "_id")
+    filed = _patterns(spread, text, within).hint("merge")
 
     # Only hashes are shuffled to find who meets. The rows are fetched for the few that do, and checked.
     met = (
@@ -35,7 +76,7 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
         .select("one_id", "other_id")
         .distinct()
     )
-    rows = named.select("_id", F.struct(*texts.columns))
+    rows = suspects.select("_id", F.struct(*texts.columns))
     pairs = met.join(rows.toDF("one_id", "one"), "one_id").join(rows.toDF("other_id", "other"), "other_id")
     for column in within:
         pairs = pairs.where(F.col("one")[column] == F.col("other")[column])
