@@ -140,6 +140,16 @@ def test_daily_totals_count_the_earliest_timely_line_in_any_order(spark, inbox,
     assert side_rows(spark, target, "late", "line") == [(too_late,)]
 
 
+def test_daily_totals_move_to_ever_earlier_lines_without_python(spark, inbox, target, capsys):
+    for file_id, line_no, category in [(7, 3, "Toys"), (7, 2, "Cars"), (-1, 9, "Art")]:
+        lines = [(file_id, line_no, category), (8, line_no, "Later")]
+        inbox.put([(file, at, LANDED_AT, f"a,1,2025-01-09 08:00:00,5,{name}") for file, at, name in lines])
+        queries = totals.keep_daily_category_totals(inbox.stream, target)
+        drain(queries)
+        assert rows(read_table(spark, target), "category", "transactions", "total_amount") == [(category, 1, 5.0)]
+    assert_no_python_step(queries[0], capsys)
+
+
 def test_an_alert_is_raised_once_even_if_its_batch_is_repeated(spark, inbox, target):
     profile = ("1", "Ann", "Lee", "ann@x.example", "2024-01-01", "2024", "01", "01")
     contacts = alerts.contact_list(frame(spark, schemas.PROFILES, [profile, profile]))
