@@ -6,19 +6,25 @@ All customers and purchases in this file are made up for the tests.
 import os
 import re
 import time
+from collections import Counter
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import PROFILE_HEADER, arrow_table, frame, rows, stopped_before_publishing, stored_transactions
 from tillhouse import schemas
 from tillhouse.feeds import PROFILE, TRANSACTION
+from tillhouse.session import settings
 from tillhouse.sources.folders import read_uploads
+from tillhouse.sources.storage import FreshFolder
 from tillhouse.sources.tables import Table, read_table
 from tillhouse.streaming import alerts, layers, signups, totals
+from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runtime import UNTIL_DRAINED, drain, read_stream, set_aside
 
 LANDED_AT = datetime(2025, 1, 10)
@@ -150,6 +156,61 @@ def test_daily_totals_move_to_ever_earlier_lines_without_python(spark, inbox, ta
     assert_no_python_step(queries[0], capsys)
 
 
+def test_daily_totals_keep_one_state_entry_for_a_transaction_that_came_once(spark, inbox, target):
+    inbox.put_lines(*[f"t{at},1,2025-01-09 08:00:00,5,Books" for at in range(200)])
+    queries = totals.keep_daily_category_totals(inbox.stream, target)
+    drain(queries)
+    assert rows(read_table(spark, target), "transactions", "total_amount") == [(200, 1000.0)]
+    assert sorted(state.numRowsUpdated for state in queries[0].lastProgress.stateOperators) == [1, 1, 200]
+
+
+def test_daily_totals_are_right_however_copies_fall_into_batches(spark, inbox, target):
+    # In each batch an id comes in none, one or two of these files. The least file and line wins.
+    histories = list(product([(), (1,), (2,), (3,), (3, 2), (1, 3)], repeat=3))
+    winners = {}
+    for batch in range(3):
+        lines = []
+        for at, history in enumerate(histories):
+            for file in history[batch]:
+                line_no, category, amount = 2 + 1000 * batch + at, f"Aisle{(at + file) % 5}", 10 * at + 3 * batch + file
+                lines.append((file, line_no, LANDED_AT, f"t{at},1,2025-01-09 08:00:00,{amount},{category}"))
+                copy = (file, line_no, category, amount)
+                winners[at] = min(winners.get(at, copy), copy)
+        inbox.put(lines)
+        drain(totals.keep_daily_category_totals(inbox.stream, target))
+        counts, amounts = Counter(), Counter()
+        for *_, category, amount in winners.values():
+            counts[category] += 1
+            amounts[category] += amount
+        expected = [(category, counts[category], amounts[category]) for category in sorted(counts)]
+        assert rows(read_table(spark, target), "category", "transactions", "total_amount") == expected
+
+
+def test_a_delivery_that_one_task_wrote_is_read_by_several(spark, target):
+    stored = spark.range(200_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("line"))
+
+    def start(arriving):
+        return [set_aside(arriving.select(F.spark_partition_id().alias("task")), target, "tasks", UNTIL_DRAINED)]
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        replay(start, stored, deliveries=1)
+    shares = Counter(side_rows(spark, target, "tasks"))
+    assert shares.total() == 200_000 and max(shares.values()) < 100_000
+
+
+def test_a_backfill_gives_all_cores_equally_many_state_partitions(spark):
+    cores, partitions = spark.sparkContext.defaultParallelism, []
+
+    def start(arriving):
+        partitions.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return []
+
+    one_too_many = patch.object(FreshFolder, "size", return_value=(cores + 1) * 16 * 2**20)
+    with one_too_many, settings(spark, {"spark.sql.shuffle.partitions": str(10 * cores)}):
+        replay(start, spark.range(1), deliveries=1)
+    assert partitions == [2 * cores]
+
+
 def test_an_alert_is_raised_once_even_if_its_batch_is_repeated(spark, inbox, target):
     profile = ("1", "Ann", "Lee", "ann@x.example", "2024-01-01", "2024", "01", "01")
     contacts = alerts.contact_list(frame(spark, schemas.PROFILES, [profile, profile]))

@@ -15,14 +15,18 @@ from tillhouse.sources.tables import Table
 _MEASURES = ("transactions", "large_transactions", "cents")
 
 
+def measures(sign: Column | int = 1) -> dict[str, Column]:
+    """What a row adds to each of its group's totals or, with a negative sign, takes back."""
+    return {
+        "transactions": F.lit(sign),
+        "large_transactions": F.when(money.is_large("amount"), sign).otherwise(0),
+        "cents": money.cents() * sign,
+    }
+
+
 def contributions(rows: DataFrame, group_by: Sequence[str], sign: Column | int) -> DataFrame:
-    """What each row adds to its group's totals or, with a negative sign, takes back."""
-    return rows.select(
-        *group_by,
-        F.lit(sign).alias("transactions"),
-        F.when(money.is_large("amount"), sign).otherwise(0).alias("large_transactions"),
-        (money.cents() * sign).alias("cents"),
-    )
+    """The group and the :func:`measures` of each row."""
+    return rows.select(*group_by, *[measure.alias(name) for name, measure in measures(sign).items()])
 
 
 def summed(group_by: Sequence[str], *parts: DataFrame) -> DataFrame:

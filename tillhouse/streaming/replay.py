@@ -1,5 +1,6 @@
 """Backfilling a streaming job from stored rows, in several deliveries of a manageable size."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,9 @@ from tillhouse.streaming.runtime import drain, read_stream, starting_with
 
 _BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
 
+# Rows stored in their order of arrival leave a delivery in a few files, which tasks can share only by row groups.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def _delivery_of(rows: DataFrame, deliveries: int) -> Column:
     """Rows that say when they arrived come again in that order; others are dealt out evenly."""
@@ -23,9 +27,13 @@ def _delivery_of(rows: DataFrame, deliveries: int) -> Column:
 
 
 def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
-    """Spark can't merge small partitions of a stream's state, and each costs several files per batch."""
-    needed = max(input_bytes // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
-    return min(needed, shuffle_partitions(spark))
+    """Spark can't merge small partitions of a stream's state, and each costs several files per batch.
+
+    All cores get the same number of them, or most would wait while a few work off the rest.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    per_core = max(math.ceil(input_bytes // _BYTES_PER_STATE_PARTITION / cores), 1)
+    return min(per_core * cores, shuffle_partitions(spark))
 
 
 def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, deliveries: int = 3) -> None:
@@ -38,7 +46,8 @@ def replay(start: Callable[..., list[StreamingQuery]], *tables: DataFrame, deliv
     folders = [scratch_folder(spark, "replay") for _ in tables]
     for rows, folder in zip(tables, folders):
         numbered = rows.withColumn("delivery", _delivery_of(rows, deliveries))
-        numbered.write.parquet(f"{folder.uri}/waiting", partitionBy="delivery")
+        writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{folder.uri}/waiting", partitionBy="delivery")
     partitions = _state_partitions(spark, sum(folder.size() for folder in folders))
 
     for number in range(deliveries):

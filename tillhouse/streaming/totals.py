@@ -1,6 +1,6 @@
 """Spending totals, kept current from arriving transaction lines.
 
-One state holds the copy that counts for each transaction, and another the totals. A copy that displaces
+The state holds the copy that counts for each transaction, and the totals. A copy that displaces
 another takes its amount back from wherever it had gone. A batch reads no table, and writes only the totals
 that it has moved.
 """
@@ -15,19 +15,19 @@ from tillhouse.feeds import TRANSACTION, timed_transactions
 from tillhouse.functions import dates, money
 from tillhouse.functions.text import clean_category
 from tillhouse.operators.changes import deleting
-from tillhouse.plans.totals import contributions, summed
+from tillhouse.plans.totals import measures
 from tillhouse.sources.tables import Progress, Table
 from tillhouse.streaming.runtime import UNTIL_DRAINED, Trigger, for_each_batch, set_aside, starting_with
-from tillhouse.streaming.winners import CHAINED_AGGREGATES, changing_winners, greatest_texts, least_numbers
+from tillhouse.streaming.winners import CHAINED_AGGREGATES, greatest_texts, least_numbers, new_leaders, winning_sums
 
 
-def _keep_totals(changes: DataFrame, group_by: Sequence[str], target: str, trigger: Trigger) -> StreamingQuery:
+def _keep_totals(leaders: DataFrame, group_by: Sequence[str], target: str, trigger: Trigger) -> StreamingQuery:
     def merge(batch: DataFrame, totals: Table, progress: Progress) -> None:
         totals.merge(deleting(batch, F.col("transactions") == 0), group_by, progress)
 
-    sums = summed(group_by, contributions(changes, group_by, F.col("sign")))
-    with starting_with(changes.sparkSession, CHAINED_AGGREGATES):
-        return for_each_batch(sums, target, merge, trigger)
+    sums = winning_sums(leaders, group_by, measures(), counts=F.col("amount").isNotNull())
+    with starting_with(leaders.sparkSession, CHAINED_AGGREGATES):
+        return for_each_batch(sums.withColumn("total_amount", money.to_amount("cents")), target, merge, trigger)
 
 
 def keep_customer_totals(lines: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED) -> list[StreamingQuery]:
@@ -37,9 +37,9 @@ def keep_customer_totals(lines: DataFrame, target: str, trigger: Trigger = UNTIL
     """
     amount = F.when(TRANSACTION.defect().isNull(), money.parse_amount("amount")).alias("amount")
     rank = greatest_texts(*TRANSACTION.precedence)
-    changes = changing_winners(TRANSACTION.records(lines), TRANSACTION.key, rank, "customer_id", amount)
+    leaders = new_leaders(TRANSACTION.records(lines), TRANSACTION.key, rank, "customer_id", amount)
     return [
-        _keep_totals(changes.dropna(subset="amount"), ["customer_id"], target, trigger),
+        _keep_totals(leaders, ["customer_id"], target, trigger),
         set_aside(TRANSACTION.short_lines(lines), target, "quarantine", trigger),
     ]
 
@@ -57,8 +57,8 @@ def keep_daily_category_totals(
     is_late = delay_seconds > max_delay_hours * dates.SECONDS_PER_HOUR
     arrival = least_numbers(F.unix_micros("landed_at"), F.col("file_id"), F.col("line_no"))
     values = [dates.utc_date("moment").alias("business_date"), clean_category("category").alias("category"), "amount"]
-    changes = changing_winners(records.where(~is_late), TRANSACTION.key, arrival, *values)
+    leaders = new_leaders(records.where(~is_late), TRANSACTION.key, arrival, *values)
     return [
-        _keep_totals(changes, ["business_date", "category"], target, trigger),
+        _keep_totals(leaders, ["business_date", "category"], target, trigger),
         set_aside(records.where(is_late).select(lines.columns), target, "late", trigger),
     ]
