spending_report_backfill: shuffle each landed line once

Symptom: Rebuilding the report history shuffled 185 MB, written and read, for 31 MB of landed lines.
Evidence: Each feed was shuffled by key and day and then again by key, though the daily grouping only took 1,219,785 transaction lines to 1,152,770 rows. Profiles then went through both shuffles by customer too.
Fix: Lines are shuffled once by key and cut into fields afterwards, and profiles stay in those partitions. Only hot keys are still reduced to one line a day first; finding them takes one more scan of each feed, and reducing them another if there are any. A row count sets the number of tasks.
Effect: at 1 GB of input CPU 510 -> 432 s, shuffle 2.01 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.92 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 1639 -> 1243 s, shuffle 12.58 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 6.19 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 471 -> 495 s, shuffle 2.01 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.92 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -14,6 +14,7 @@ from tillhouse.functions import dates, money
 from tillhouse.functions.text import clean_category, has_parts
 from tillhouse.operators.columns import where_known, with_column_once
 from tillhouse.operators.dedup import descending, keep_first
+from tillhouse.operators.skew import hot_key_test
 from tillhouse.sources.deliveries import data_lines, origin
 
 DATE_PARTS = ("year", "month", "day")
@@ -84,6 +85,17 @@ class Feed:
         """The complete data lines, with a text column for each field."""
         return self.parsed(lines).where(self.is_complete()).drop("extra")
 
+    def gathered(self, lines: DataFrame, tasks: int) -> DataFrame:
+        """The :meth:`records`, shuffled to ``tasks`` so that groups and windows by key need no further shuffle.
+
+        A line travels as one text, which is smaller than its fields apart. All copies of a key go to one task, so
+        use :func:`split_off_hot` first.
+        """
+        needed = lines.where(~self.is_short()).withColumn("line", F.substring_index("line", ",", len(self.fields)))
+        shuffled = needed.repartition(tasks, _line_key())
+        # Spark only knows that the rows lie together if the key is the expression that they were shuffled by.
+        return self.records(shuffled).withColumn(self.key, _line_key())
+
     def ranking(self, lines: DataFrame) -> list[Column | str]:
         """The order among the copies of a key. Of equal copies, the one from the earliest file and line wins."""
         return [*descending(self.precedence), *origin(lines)]
@@ -98,6 +110,18 @@ class Feed:
         return {**{name: F.col(name) for name in self.fields}, **derived}
 
 
+def _line_key() -> Column:
+    """The first field of ``line``. It is still split, which replaces invalid UTF-8 as in :meth:`Feed.parsed`."""
+    return F.get(F.split(F.substring_index("line", ",", 1), ","), 0)
+
+
+def split_off_hot(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The data lines of ordinary keys, and those of the keys that come too often for one task."""
+    keyed = data_lines(lines).withColumn("_key", _line_key())
+    is_hot = hot_key_test(keyed, ["_key"])
+    return keyed.where(~is_hot).drop("_key"), keyed.where(is_hot).drop("_key")
+
+
 def quarantine_columns(lines: DataFrame, reason: Column, line: Column) -> dict[str, Column]:
     """A quarantine row. Its ``file`` is the id or the name, so that lines from any source fit one table."""
     file, line_no = map(F.col, origin(lines))

@@ -4,16 +4,25 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tillhouse.session import shuffle_partitions
+
 TASK_ROWS_SETTING = "spark.tillhouse.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 
+def _tasks_needed(table: DataFrame) -> int:
+    return math.ceil(table.count() / int(table.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def shuffle_tasks(table: DataFrame) -> int:
+    """A task for every ``spark.tillhouse.taskRows`` of the table, and no fewer than the session gives a shuffle."""
+    return max(_tasks_needed(table), shuffle_partitions(table.sparkSession))
+
+
 def spread_by(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ``rows`` by ``keys``, with a task for every ``spark.tillhouse.taskRows`` of the ``table`` they stem from.
 
     Spark never adds tasks to a grouping, and merges them by their compressed size. That says little about the
     memory it takes to sort many short rows.
     """
-    spark = rows.sparkSession
-    needed = math.ceil(table.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
-    return rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(max(_tasks_needed(table), rows.sparkSession.sparkContext.defaultParallelism), *keys)

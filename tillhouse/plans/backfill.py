@@ -1,8 +1,8 @@
 """The spending report of every past day, rebuilt from the landed lines in one pass.
 
 No day is loaded on its own. Each key's winning line changes on a few days only, and those changes are carried
-to the customers as additions and withdrawals. Lines are reduced to one per key and day before they are
-shuffled, so the calendar bounds every window, also that of the busiest account.
+to the customers as additions and withdrawals. Most keys come once, so their lines are shuffled by key as they are.
+A hot key's lines and each customer's sales are first reduced to one a day, so the calendar bounds their windows.
 """
 
 from datetime import date
@@ -10,19 +10,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import PROFILE, TRANSACTION, Feed
+from tillhouse.feeds import PROFILE, TRANSACTION, Feed, split_off_hot
 from tillhouse.functions import dates, money
+from tillhouse.operators.dedup import descending, keep_first
+from tillhouse.operators.sizing import shuffle_tasks
 from tillhouse.sources.tables import Table
 
 
-def _reigns(lines: DataFrame, feed: Feed) -> DataFrame:
+def _reigns(lines: DataFrame, feed: Feed, tasks: int) -> DataFrame:
     """The fields of each valid line that was ever its key's winner, with the days ``since`` and ``until`` when."""
-    by_day = Window.partitionBy(feed.key).orderBy("since")
-    daily = feed.records(lines).groupBy(feed.key, dates.utc_date("landed_at").alias("since"))
-    before = F.max("best").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    contenders = daily.agg(F.max(F.struct(*feed.precedence)).alias("best")).withColumn("before", before)
-    winners = contenders.where(F.col("before").isNull() | (F.col("best") > F.col("before")))
-    reigns = winners.select(feed.key, "best.*", "since", F.lead("since").over(by_day).alias("until"))
+    day = dates.utc_date("landed_at")
+    ordinary, hot = split_off_hot(lines)
+    best_of_day = keep_first(feed.records(hot), [feed.key, day], descending(feed.precedence))
+    records = feed.gathered(ordinary.unionByName(best_of_day.select(ordinary.columns)), tasks)
+    copies = records.select(feed.key, day.alias("since"), F.struct(*feed.precedence).alias("copy"))
+
+    # A day's best copy comes first, so no other copy of that day can win.
+    by_day = Window.partitionBy(feed.key).orderBy("since", F.desc("copy"))
+    contenders = copies.withColumn("before", F.max("copy").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    winners = contenders.where(F.col("before").isNull() | (F.col("copy") > F.col("before")))
+    reigns = winners.select(feed.key, "copy.*", "since", F.lead("since").over(by_day).alias("until"))
     return reigns.where(feed.defect().isNull())
 
 
@@ -36,14 +43,17 @@ def spending_history(profile_lines: DataFrame, transaction_lines: DataFrame) ->
     """Each customer's ``email`` and ``total_spending`` as reported from ``valid_from`` until before ``valid_to``."""
     sign = F.col("sign")
     cents = sign * money.cents(money.parse_amount("amount"))
-    profile = F.struct("sign", F.when(sign > 0, F.col("email")).alias("email"))
-    sales = _events(_reigns(transaction_lines, TRANSACTION), kept=sign, cents=cents)
-    profiles = _events(_reigns(profile_lines, PROFILE), profile=profile)
-    days = sales.unionByName(profiles, allowMissingColumns=True).groupBy("customer_id", "day")
-    days = days.agg(F.sum("kept").alias("kept"), F.sum("cents").alias("cents"), F.max("profile").alias("profile"))
+    profile = F.struct("day", "sign", F.when(sign > 0, F.col("email")).alias("email"))
+    tasks = max(shuffle_tasks(profile_lines), shuffle_tasks(transaction_lines))
+    sales = _events(_reigns(transaction_lines, TRANSACTION, tasks), kept=sign, cents=cents)
+    profiles = _events(_reigns(profile_lines, PROFILE, tasks), profile=profile)
+    daily_sales = sales.groupBy("customer_id", "day").agg(F.sum("kept").alias("kept"), F.sum("cents").alias("cents"))
+    # The profiles already lie by customer. They stay where they are if the sales are dealt out in the same way.
+    days = daily_sales.repartition(tasks, "customer_id").unionByName(profiles, allowMissingColumns=True)
 
+    # All rows of a day see the whole day, so only the first of them can be a change.
     by_day = Window.partitionBy("customer_id").orderBy("day")
-    email = F.last("profile", ignorenulls=True).over(by_day)["email"]
+    email = F.max("profile").over(by_day)["email"]
     total = F.when(F.sum("kept").over(by_day) > 0, money.to_amount(F.sum("cents").over(by_day)))
     reported = days.select("customer_id", "day", email.alias("email"), total.alias("total_spending"))
     entry = F.struct("email", "total_spending")
