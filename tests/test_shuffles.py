@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tillhouse import schemas
+from tillhouse.analytics.periods import calendar_rollup
 from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tillhouse.plans.backfill import spending_history
 from tillhouse.session import settings
@@ -123,3 +124,49 @@ def test_the_history_reads_ids_in_another_encoding_as_the_load_does(spark, any_r
     sales = landed(spark, (1, "é,1,1-2-3,5,A"), (1, "è,1,1-2-3,7,B"))
     sales = sales.withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
     assert_rows(spending_history(landed(spark, (1, "1,A,L,a,2024-01-01")), sales), [period("1", 1, None, "a", 7.0)])
+
+
+def many_purchases(spark, customer):
+    """Stored transactions on twelve days, with the customer given as SQL on the row's ``id``."""
+    texts = {"customer_id": customer, "year": "id % 2", "month": "id div 2 % 2", "day": "id % 3"}
+    columns = [f"cast({value} AS string) AS {name}" for name, value in texts.items()]
+    return spark.range(ROWS, numPartitions=2).selectExpr(*columns, "5d AS amount", "false AS is_large_transaction")
+
+
+def test_the_rollup_shuffles_a_purchase_once_for_all_levels(spark, shuffled):
+    assert shuffled(calendar_rollup(many_purchases(spark, "id"))) < 1.5 * ROWS
+
+
+def test_the_rollup_reduces_a_hot_customer_before_it_shuffles(spark, shuffled):
+    assert shuffled(calendar_rollup(many_purchases(spark, "1000"))) < 200
+
+
+def test_the_rollup_of_repeated_and_odd_rows(spark, any_route):
+    purchases = [
+        *[("1", 1.0, "2024", "01", "01")] * 2,
+        ("1", 2.0, "2024", "02", "01"),
+        ("1", 4.0, "2023", "02", "01"),
+        ("1", 8.0, "2024", None, "01"),
+        *[("2", 16.0, None, None, None)] * 2,
+        *[(None, 2000.0, "2024", "01", "01")] * 3,
+        ("", 32.0, "2024", "01", ""),
+    ]
+    stored = [("t", customer, None, amount, None, amount > 1000, *parts) for customer, amount, *parts in purchases]
+    assert_rows(
+        calendar_rollup(frame(spark, schemas.TRANSACTIONS, stored)),
+        [
+            ("day", "2024", "01", "01", 5, 6002.0, 3, 6000.0, 1),
+            ("day", "2024", "01", "", 1, 32.0, 0, 0.0, 0),
+            ("day", "2024", "02", "01", 1, 2.0, 0, 0.0, 1),
+            ("day", "2023", "02", "01", 1, 4.0, 0, 0.0, 1),
+            ("day", "2024", None, "01", 1, 8.0, 0, 0.0, 1),
+            ("month", "2024", "01", None, 6, 6034.0, 3, 6000.0, 1),
+            ("month", "2024", "02", None, 1, 2.0, 0, 0.0, 1),
+            ("month", "2023", "02", None, 1, 4.0, 0, 0.0, 1),
+            ("month", "2024", None, None, 1, 8.0, 0, 0.0, 1),
+            ("year", "2024", None, None, 8, 6044.0, 3, 6000.0, 1),
+            ("year", "2023", None, None, 1, 4.0, 0, 0.0, 1),
+            *[(level, None, None, None, 2, 32.0, 0, 0.0, 1) for level in ("day", "month", "year")],
+            ("all", None, None, None, 11, 6080.0, 3, 6000.0, 2),
+        ],
+    )

spend_calendar_rollup: count customers of all levels in one narrow shuffle

Symptom: The calendar rollup shuffled 83 MB, written and read, for a 42 MB table.
Evidence: Every transaction was expanded to four levels and grouped by customer with its four sums, so the first stage turned 3,000,000 rows into 3,938,418 and wrote 82 MB.
Fix: Amounts are added up by day, without customers. Only customer and date are shuffled, once, and each customer's first day in a period is counted. Hot customers are first reduced to one row a day, and the number of tasks follows the table's rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 335 s, shuffle 0.88 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.41 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 604 -> 76 MB; at 6 GB of input CPU 2257 -> 1116 s, shuffle 4.73 -> 1.44 GB, spill 3.48 -> 0.00 GB, read 0.99 -> 2.49 GB, longest task 54 -> 6 s, peak JVM execution memory of a task 1040 -> 403 MB; with hot keys, at 1 GB of input CPU 372 -> 363 s, shuffle 0.82 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.41 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 570 -> 76 MB.

@@ -1,14 +1,50 @@
 """Spending by day, month and year."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import DATE_PARTS
 from tillhouse.functions import dates, money
 from tillhouse.operators.groups import including
+from tillhouse.operators.sizing import spread_by
+from tillhouse.operators.skew import hot_key_test
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dated
 
+_LEVELS = {"day": DATE_PARTS, "month": DATE_PARTS[:2], "year": DATE_PARTS[:1], "all": ()}
+
+
+def _first_purchases(transactions: DataFrame) -> DataFrame:
+    """A row per customer and day. ``first_in_<level>`` is 1 on the customer's first day in that period, else 0.
+
+    Unlike distinct counts, these marks add up to a period's customers, so one shuffle by customer serves all levels.
+    A hot customer is reduced to one row a day before it.
+    """
+    purchases = transactions.where(F.col("customer_id") != "").select("customer_id", *DATE_PARTS)
+    is_hot = hot_key_test(purchases, ["customer_id"])
+    reduced = purchases.where(~is_hot).unionByName(purchases.where(is_hot).distinct())
+    in_order = Window.partitionBy("customer_id").orderBy(*DATE_PARTS)
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in purchases.columns}
+    compared = spread_by(reduced, transactions, "customer_id").withColumns(previous)
+
+    def is_first(level: str) -> Column:
+        names = ["customer_id", *_LEVELS[level]]
+        return reduce(or_, [~F.col(name).eqNullSafe(F.col(f"previous_{name}")) for name in names])
+
+    marks = [is_first(level).cast("int").alias(f"first_in_{level}") for level in _LEVELS]
+    return compared.where(is_first("day")).select(*DATE_PARTS, *marks)
+
+
+def _at_every_level(days: DataFrame) -> DataFrame:
+    """Each day once per ``level``, with only the date parts of that level and the ``customers`` that it adds there."""
+    customers = F.map_from_arrays(F.lit(list(_LEVELS)), F.array(*[f"first_in_{level}" for level in _LEVELS]))
+    used_in = {part: [level for level, parts in _LEVELS.items() if part in parts] for part in DATE_PARTS}
+    used_parts = {part: F.when(F.col("level").isin(levels), F.col(part)) for part, levels in used_in.items()}
+    return days.select("*", F.explode(customers).alias("level", "customers")).withColumns(used_parts)
+
 
 def calendar_rollup(transactions: DataFrame) -> DataFrame:
     """Spending, large transactions and distinct customers per day, month, year and overall.
@@ -16,26 +52,23 @@ def calendar_rollup(transactions: DataFrame) -> DataFrame:
     The stored date parts are taken as they are. ``level`` tells a stored null from a subtotal.
     """
     is_large = F.col("is_large_transaction")
-    levels = {"day": DATE_PARTS, "month": DATE_PARTS[:2], "year": DATE_PARTS[:1], "all": ()}
-    parts_left_out = F.grouping("year") + F.grouping("month") + F.grouping("day")
-    per_customer = transactions.groupingSets(
-        [[*parts, "customer_id"] for parts in levels.values()], *DATE_PARTS, "customer_id"
-    ).agg(
-        F.get(F.lit(list(levels)), parts_left_out).alias("level"),
+    spending = transactions.groupBy(*DATE_PARTS).agg(
         F.count("*").alias("rows"),
         F.sum(money.cents()).alias("cents"),
         F.count_if(is_large).alias("large_rows"),
         F.sum(F.when(is_large, money.cents())).alias("large_cents"),
     )
+    figures = spending.unionByName(_first_purchases(transactions), allowMissingColumns=True)
+    days = figures.groupBy(*DATE_PARTS).agg(*[F.sum(name).alias(name) for name in figures.drop(*DATE_PARTS).columns])
     return (
-        including(per_customer, "level", ["all"])
+        including(_at_every_level(days), "level", ["all"])
         .groupBy("level", *DATE_PARTS)
         .agg(
             F.sum("rows").alias("transactions"),
             money.to_amount(F.sum("cents")).alias("total_amount"),
             F.sum("large_rows").alias("large_transactions"),
             money.to_amount(F.sum("large_cents")).alias("large_amount"),
-            F.count_if(F.col("customer_id") != "").alias("customers"),
+            F.sum("customers").alias("customers"),
         )
         .fillna(0)
     )
