@@ -10,6 +10,7 @@ from tillhouse import schemas
 from tillhouse.analytics.periods import calendar_rollup
 from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tillhouse.plans.backfill import spending_history
+from tillhouse.quality.duplicates import rule_impact
 from tillhouse.session import settings
 
 ROWS = 6000
@@ -170,3 +171,22 @@ def test_the_rollup_of_repeated_and_odd_rows(spark, any_route):
             ("all", None, None, None, 11, 6080.0, 3, 6000.0, 2),
         ],
     )
+
+
+def test_the_rule_comparison_shuffles_no_more_than_the_lines(spark, shuffled):
+    lines = many_sales(spark, "id")
+    assert shuffled(rule_impact(lines), "dataSize") <= shuffled(lines.select("line").repartition("line"), "dataSize")
+
+
+def test_the_rule_comparison_reduces_a_hot_id_before_it_shuffles(spark, shuffled):
+    assert shuffled(rule_impact(many_sales(spark, "''"))) < 10
+
+
+def test_the_rule_comparison_of_repeated_and_odd_lines(spark, any_route):
+    unusable = [None, None, None, "", "a,9,2026-01-01,9"]
+    agreeing = [*["same,1,2025-01-01,5,A"] * 3, "same,1,2025-01-01,5,A,extra", "alone,1,2025-01-01,5,A"]
+    differing = ["a,1,2025-01-01,5,B,extra", "a,1,2025-01-02,1e1,", *[",1,2025-01-01,NaN,B", ",,2025-01-02,7,A"] * 2]
+    assert_rows(
+        rule_impact(landed(spark, *[(1, line) for line in unusable + agreeing + differing])),
+        [("a", "2025-01-01", "B", 5.0, "2025-01-02", "", 10.0), ("", "2025-01-01", "B", None, "2025-01-02", "A", 7.0)],
+    )

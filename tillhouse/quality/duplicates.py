@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import PROFILE, TRANSACTION, transaction_defect
+from tillhouse.feeds import PROFILE, TRANSACTION, split_off_hot, transaction_defect
 from tillhouse.functions.text import names_where
 from tillhouse.operators.joins import Lookup
 from tillhouse.operators.running import Running, with_running
+from tillhouse.operators.sizing import shuffle_tasks
 from tillhouse.operators.skew import hot_key_test
 from tillhouse.warehouse import timed_purchases
 
@@ -33,13 +34,18 @@ def rule_impact(lines: DataFrame) -> DataFrame:
     """The transaction ids for which the greatest category and the newest date pick different copies.
 
     A pick's amount is null if the load would drop that pick.
+
+    Most ids come once, and picking before the shuffle would send their fields twice, once for each rule.
+    So that is done for hot ids only. The others are shuffled as they are, and compared if they come again.
     """
     rules = {"current": TRANSACTION, "newest": TRANSACTION.decided_by("transaction_date")}
-    picks = (
-        TRANSACTION.records(lines)
-        .groupBy("transaction_id")
-        .agg(*[F.max(F.struct(*feed.precedence)).alias(pick) for pick, feed in rules.items()])
-    )
+    ordinary, hot = split_off_hot(lines)
+    copies = F.count("*").over(Window.partitionBy("transaction_id"))
+    repeated = TRANSACTION.gathered(ordinary, shuffle_tasks(lines)).withColumn("copies", copies).where("copies > 1")
+
+    def picked(records: DataFrame) -> DataFrame:
+        greatest = [F.max(F.struct(*feed.precedence)).alias(pick) for pick, feed in rules.items()]
+        return records.groupBy("transaction_id").agg(*greatest)
 
     def raw_fields(pick: str) -> Column:
         return F.array(*[f"{pick}.{field}" for field in TRANSACTION.precedence])
@@ -52,6 +58,7 @@ def rule_impact(lines: DataFrame) -> DataFrame:
             F.when(is_loaded, F.col(f"{pick}.amount").try_cast("double")).alias(f"{pick}_amount"),
         ]
 
+    picks = picked(repeated).unionByName(picked(TRANSACTION.records(hot)))
     differing = picks.where(raw_fields("current") != raw_fields("newest"))
     return differing.select("transaction_id", *described("current"), *described("newest"))
 
